@@ -23,9 +23,8 @@ def extract_date_token(text: Column, pattern: str = DATE_PATTERN) -> Column:
 
 
 def parse_date(token: Column, date_format: str = DATE_FORMAT) -> Column:
-    """The token as a date; null if the calendar has no such day, as in the year 0000."""
-    parsed = F.try_to_date(token, date_format)
-    return F.when(F.year(parsed) > 0, parsed)
+    """The token as a date; null if the calendar has no such day."""
+    return F.try_to_date(F.nullif(token, F.lit("")), date_format)
 
 
 def is_clock_hour(hour: Column) -> Column:
@@ -35,8 +34,8 @@ def is_clock_hour(hour: Column) -> Column:
 
 def parse_hour(text: Column) -> Column:
     """The hour of day from text such as ``7``, ``07`` or ``7.0``; otherwise null."""
-    number = to_number(text)
-    return F.when(number.isin(*map(float, range(HOURS_PER_DAY))), number.try_cast("int"))
+    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+    return F.try_element_at(F.map_from_arrays(hours.cast("array<double>"), hours), to_number(text))
 
 
 def has_hour() -> Column:

@@ -35,7 +35,9 @@ def sentinel_to_null(text: Column, tokens: Sequence[str] = SPREADSHEET_ERRORS) -
 
 def to_number(text: Column) -> Column:
     """Finite ASCII decimal text as a double; anything else is null."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    # Text such as 1e999 overflows. Unlike a CASE, NULLIF evaluates its argument only once.
+    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def to_measure(text: Column, sentinels: Sequence[str] = SPREADSHEET_ERRORS) -> Column:

@@ -9,8 +9,8 @@ from airgrade.layout import NOTE_DEBRIS
 
 # One line with its ending. A leading byte-order mark and the end of the text start no line.
 _LINE = r"(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
-# One field with the comma after it. Possessive repeats keep long fields off the regex stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One field with the comma before it. Possessive repeats keep long fields off the regex stack.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def text_lines(text: Column) -> Column:
@@ -19,19 +19,15 @@ def text_lines(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """All fields of an RFC 4180 line, still quoted.
+    """The values of all fields of an RFC 4180 line.
 
     Unlike ``from_csv``, which pads or cuts a record to its schema, this keeps the true number of
-    fields. Lines without a quote, nearly all of them, take a plain split.
+    fields. Lines without a quote, nearly all of them, take a plain split. The others have their
+    values set apart by a line break, the one character that no line can hold.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The value of one field from :func:`csv_fields`; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+    set_apart = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unescaped = F.replace(F.substr(set_apart, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
 def scrub_text(text: Column, characters: str = NOTE_DEBRIS) -> Column:

@@ -60,12 +60,6 @@ def _task_count(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan of few files before costly per-row work. A large scan is left as it is."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
-
-
 @contextmanager
 def laid_out(
     examples: DataFrame, id_columns: Sequence[str], features: Sequence[str] = FEATURES

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrade.functions.text import csv_fields, unquote
+from airgrade.functions.text import csv_fields
 from airgrade.layout import FIELDS, FIRST_DATA_LINE, LAST_DATA_LINE
 
 
@@ -19,15 +19,18 @@ def slice_lines(
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the raw fields of each ``line``, and their number ``n_fields``."""
+    """Add ``fields``, the values of each ``line``, and their number ``n_fields``."""
     # Filters are not pushed through a generator, so they cannot make Spark split a line again.
     split_once = F.explode(F.array(csv_fields(F.col("line"))))
     return lines.withColumn("fields", split_once).withColumn("n_fields", F.size("fields"))
 
 
 def rename_positional(parsed: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
-    """Replace ``fields`` by one text column per name; ``complete`` says whether the count fits."""
-    named = {name: unquote(F.get("fields", index)) for index, name in enumerate(names)}
+    """Replace ``fields`` by one text column per name, null where the field is empty.
+
+    ``complete`` says whether the line has as many fields as there are names.
+    """
+    named = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(names)}
     return parsed.withColumns({**named, "complete": F.col("n_fields") == len(names)}).drop("fields")
 
 

@@ -60,8 +60,8 @@ def _on_line(site: str, partner_value: Column) -> Column:
     return F.col(f"intercept_{site}") + rise
 
 
-def _refit(lines: DataFrame, site: str) -> DataFrame:
-    """Fit the site's line over its measured hours, pooling shared hours and hours alone."""
+def _refit(site: str) -> dict[str, Column]:
+    """The updates, in order, that fit a site's line over its shared hours and its hours alone."""
     partner = _PARTNERS[site]
     shared = ratio_or_zero(F.col("n_both"), F.col("n_both") + F.col(f"n_alone_{site}"))
     alone = 1 - shared
@@ -78,11 +78,11 @@ def _refit(lines: DataFrame, site: str) -> DataFrame:
     covariance = shared * F.col("cov_both") + alone * cov_alone + between * (y_shared - y_alone)
     slope = F.when(variance >= MIN_VARIANCE, covariance / variance).otherwise(0.0)
     x_mean = F.coalesce(shared * x_shared + alone * x_alone, F.lit(0.0))
-    return (
-        lines.withColumn(f"slope_{site}", slope)
-        .withColumn(f"intercept_{site}", F.col(f"mean_{site}") - F.col(f"slope_{site}") * x_mean)
-        .withColumn(f"blind_{site}", _on_line(site, F.col(f"blind_{partner}")))
-    )
+    return {
+        f"slope_{site}": slope,
+        f"intercept_{site}": F.col(f"mean_{site}") - F.col(f"slope_{site}") * x_mean,
+        f"blind_{site}": _on_line(site, F.col(f"blind_{partner}")),
+    }
 
 
 def impute_from_partner(
@@ -91,9 +91,9 @@ def impute_from_partner(
     """Fill the gaps of ``co_a`` and ``co_b`` and mark them in ``gap_a`` and ``gap_b``."""
     measured = rows.withColumns({name: finite(name) for name in READINGS})
     lines = _start_at_means(_moments(measured, by))
-    for _ in range(iterations):
-        for site in SITES:
-            lines = _refit(lines, site)
+    one_iteration = [update for site in SITES for update in _refit(site).items()]
+    for name, value in one_iteration * iterations:
+        lines = lines.withColumn(name, value)
     lines = lines.select(*by, "n_rows", *site_columns(["intercept", "slope", "blind"]))
 
     gaps = {f"gap_{site}": F.isnull(f"co_{site}") for site in SITES}

@@ -1,4 +1,4 @@
-"""Unbroken stretches of hours: episodes of high readings and outages.
+"""Unbroken stretches of hours: episodes of high readings, outages and alert states.
 
 Stretches are first found within blocks of hours. Only those at either end of a block can continue
 in another, so only they meet in a second, per-site step.
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airgrade.functions.clock import hour_index_of
 from airgrade.functions.text import scrub_text
 from airgrade.layout import VERY_HIGH_ABOVE
 from airgrade.operators.series import block_of
@@ -115,3 +116,25 @@ def outages(series: DataFrame) -> DataFrame:
         F.col("remark.note").alias("first_note"),
     )
     return stretches.where(F.col("first_hour") <= F.col("last_hour"))
+
+
+def alert_changes(hours: DataFrame, open_alerts: DataFrame) -> DataFrame:
+    """The hours at which a site's ``co_8h`` turns Very High (``raised``) or back (``cleared``).
+
+    Sites start clear unless they are in ``open_alerts``. Hours without a value change nothing.
+    """
+    alert = F.when(F.col("co_8h") > VERY_HIGH_ABOVE, "raised").otherwise("cleared")
+    in_block = Window.partitionBy(*SITE_KEY, block_of(hour_index_of(F.col("hour_at"))))
+    in_site = Window.partitionBy(*SITE_KEY)
+    at_start = open_alerts.select(*SITE_KEY, F.col("alert").alias("at_start"))
+    before = F.coalesce(F.lag("alert").over(in_site.orderBy("hour_at")), "at_start", F.lit("cleared"))
+    return (
+        hours.dropna(subset="co_8h")
+        .withColumn("alert", alert)
+        .withColumn("before", F.lag("alert").over(in_block.orderBy("hour_at")))
+        .where(~F.col("alert").eqNullSafe(F.col("before")))
+        .join(at_start, list(SITE_KEY), "left")
+        .withColumn("before", before)
+        .where(F.col("alert") != F.col("before"))
+        .select(*SITE_KEY, "hour_at", "alert", "co_8h")
+    )

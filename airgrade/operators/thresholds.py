@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.functions.bands import risk_band
-from airgrade.functions.numbers import denoise, is_finite
+from airgrade.functions.numbers import is_finite
 from airgrade.layout import BAND_EDGES
-from airgrade.operators.joins import BROADCAST_GROUPS
-from airgrade.sources.workspace import cached, materialize
+from airgrade.operators import lloyd
+from airgrade.sources.workspace import materialize
+
+# The helper travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(lloyd)
 
 START_CENTRES = (0.1, 0.3, 0.5, 0.7)
 REFINEMENTS = 20
-_REFINEMENTS_PER_PLAN = 5
+# A group with more distinct values than this (48 MB with their counts) never enters one task.
+MAX_VALUES_IN_TASK = 2_000_000
+_REFINED_SCHEMA = "group bigint, band int, upper_edge double, n bigint, centre double"
 # Quantile sketches are off by at most one rank in this many values.
 QUANTILE_ACCURACY = 5_000
 
@@ -45,54 +53,58 @@ def with_network_band(values: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def _refine_once(histogram: DataFrame, state: DataFrame, by: str, n_bands: int) -> DataFrame:
-    """Band the values at the midpoints of the centres, then move each centre to its band's mean."""
-    centres = [F.col(f"centre_{band}") for band in range(n_bands)]
-    edges = {
-        f"edge_{band}": denoise((low + high) / 2)
-        for band, (low, high) in enumerate(pairwise(centres))
-    }
-    banded = histogram.join(state.select(by, *centres).withColumns(edges), by).withColumn(
-        "band", risk_band(F.col("value"), [*map(F.col, edges)])
-    )
-    updates = [F.max(name).alias(name) for name in edges]
-    for band, centre in enumerate(centres):
-        weight = F.when(F.col("band") == band, F.col("count")).otherwise(0)
-        mean = F.try_divide(F.sum(weight * F.col("value")), F.sum(weight))
-        updates.append(F.sum(weight).alias(f"n_{band}"))
-        updates.append(F.coalesce(mean, F.max(centre)).alias(f"centre_{band}"))
-    return banded.groupBy(by).agg(*updates)
+def _refine_in_tasks(histogram: DataFrame, start: Sequence[float], iterations: int) -> DataFrame:
+    def refine_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        values, counts = rows["value"].to_numpy(), rows["count"].to_numpy()
+
+        def tally(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            bands = np.searchsorted(edges[0], values)
+            sizes = np.bincount(bands, counts, len(start))
+            return sizes[None], np.bincount(bands, counts * values, len(start))[None]
+
+        return lloyd.iterate(key, tally, start, iterations)
+
+    return histogram.groupBy("group").applyInPandas(refine_group, _REFINED_SCHEMA)
+
+
+def _refine_distributed(
+    histogram: DataFrame, groups: Sequence[int], start: Sequence[float], iterations: int
+) -> DataFrame:
+    spark = histogram.sparkSession
+    band = risk_band(F.col("value"), [F.col("edges")[place] for place in range(len(start) - 1)])
+
+    def tally(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = zip(groups, range(len(groups)), edges.tolist())
+        lookup = spark.createDataFrame(rows, "group bigint, place int, edges array<double>")
+        banded = histogram.join(F.broadcast(lookup), "group").groupBy("place", band)
+        sums = banded.agg(F.sum("count"), F.sum(F.col("count") * F.col("value")))
+        sizes, totals = np.zeros((2, len(groups), len(start)))
+        for place, number, size, total in sums.collect():
+            sizes[place, number], totals[place, number] = size, total
+        return sizes, totals
+
+    refined = lloyd.iterate(groups, tally, start, iterations)
+    return spark.createDataFrame(pa.Table.from_pandas(refined), _REFINED_SCHEMA)
 
 
 def refine_edges(
     values: DataFrame,
     by: str,
-    centres: Sequence[float] = START_CENTRES,
+    start: Sequence[float] = START_CENTRES,
     iterations: int = REFINEMENTS,
+    max_values_in_task: int = MAX_VALUES_IN_TASK,
 ) -> DataFrame:
-    """One-dimensional k-means of ``value`` per group: ``band``, ``upper_edge``, ``n``, ``centre``.
+    """One-dimensional k-means of ``value`` per id ``by``: ``band``, ``upper_edge``, ``n``, ``centre``.
 
-    The table is scanned once, into counts of distinct values. All groups iterate together on
-    those counts, which stay spread over the cluster however large one group is.
+    The table is scanned once, into counts of distinct values, and each group's size is checked.
+    Groups with few distinct values iterate in one task each. The others stay spread over the
+    cluster and iterate together, with one aggregate per iteration.
     """
-    with cached(values.groupBy(by, "value").count()) as histogram:
-        start = {f"centre_{band}": F.lit(centre) for band, centre in enumerate(centres)}
-        state = histogram.select(by).distinct().withColumns(start)
-        is_small = state.count() <= BROADCAST_GROUPS
-        for done in range(1, iterations + 1):
-            state = F.broadcast(state) if is_small else state
-            state = _refine_once(histogram, state, by, len(centres))
-            if done % _REFINEMENTS_PER_PLAN == 0 or done == iterations or not is_small:
-                state = materialize(state)
-
-    upper_edges = [*[F.col(f"edge_{band}") for band in range(len(centres) - 1)], F.lit(None)]
-    bands = [
-        F.struct(
-            F.lit(band).alias("band"),
-            edge.cast("double").alias("upper_edge"),
-            F.col(f"n_{band}").alias("n"),
-            F.col(f"centre_{band}").alias("centre"),
-        )
-        for band, edge in enumerate(upper_edges)
-    ]
-    return state.select(by, F.inline(F.array(*bands)))
+    histogram = materialize(values.groupBy(F.col(by).alias("group"), "value").count())
+    sizes = histogram.groupBy("group").agg(F.count("*").alias("n_values"))
+    large = [row.group for row in sizes.where(F.col("n_values") > max_values_in_task).collect()]
+    is_large = F.col("group").isin(large)
+    refined = _refine_in_tasks(histogram.where(~is_large), start, iterations)
+    if large:
+        refined = refined.union(_refine_distributed(histogram, large, start, iterations))
+    return refined.withColumnRenamed("group", by)

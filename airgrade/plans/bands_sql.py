@@ -61,7 +61,8 @@ WITH RECURSIVE {_VALUES}, steps AS (
         SELECT *, len(list_filter(midpoints, lambda edge: edge < value)) AS band
         FROM (
             SELECT *, list_transform(
-                [1, 2, 3], lambda i: round((centres[i] + centres[i + 1]) / 2, 9)) AS midpoints
+                [1, 2, 3], lambda i: round(round((centres[i] + centres[i + 1]) * 5e11) / 1e3) / 1e9
+            ) AS midpoints
             FROM steps WHERE step < 20
         ) JOIN site_values USING (network_id))
     GROUP BY network_id, step, centres, midpoints

@@ -8,7 +8,6 @@ from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airgrade.functions.clock import month_start
 from airgrade.functions.draws import split_name, uniform_draw
@@ -188,7 +187,7 @@ def walk_forward_backtest(
 
         in_parallel(spark, classify_month, reversed(rows_before), threads=2)
 
-    scored = read_published(spark, f"{out_dir}/scored", StructType.fromDDL(_BACKTEST_SCHEMA))
+    scored = read_published(spark, f"{out_dir}/scored", _BACKTEST_SCHEMA)
     model = ["site", "month_start"]
     metrics = evaluation.model_metrics(evaluation.confusion_counts(scored, model), model)
     publish(metrics.select(*model, "n", "accuracy", "f1"), f"{out_dir}/metrics")

@@ -20,7 +20,7 @@ from airgrade.operators.profiling import infer_types
 from airgrade.sources.landing import read_export_lines, restored_landing
 from airgrade.sources.lines import explode_lines
 from airgrade.sources.store import publish
-from airgrade.sources.tables import read_table
+from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import new_folder
 
 
@@ -40,6 +40,10 @@ def store_labelled_table(
     return publish(labelled, f"{out_dir}/labelled"), means
 
 
+def _kept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_fields(explode_lines(use_all_cores(read_table(spark, data_dir, "export_files"))))
+
+
 def number_export_lines(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
@@ -57,7 +61,7 @@ def split_export_fields(
     stored table ``fields``, with that number and their text.
     """
     out_dir = out_dir or new_folder(spark, "export-fields")
-    fields = export_fields(explode_lines(read_table(spark, data_dir, "export_files")))
+    fields = _kept_fields(spark, data_dir)
     misfit = F.when(~F.col("complete"), F.col("line")).alias("line")
     report = fields.select("file_id", "line_no", *FIELDS, "n_fields", misfit, "complete")
     stored = publish(report, f"{out_dir}/fields", ["complete"])
@@ -66,7 +70,7 @@ def split_export_fields(
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each field's type in each export, to show where junk turns numbers into text."""
-    fields = export_fields(explode_lines(read_table(spark, data_dir, "export_files")))
+    fields = _kept_fields(spark, data_dir)
     return infer_types(fields.where("complete"), FIELDS, by=["file_id"])
 
 

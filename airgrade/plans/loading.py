@@ -6,11 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from airgrade.functions.clock import has_hour
 from airgrade.functions.text import text_lines
-from airgrade.layout import AVERAGES, FIELDS, FLAGS, MEASURES
+from airgrade.layout import FIELDS, FLAGS, MEASURES
 from airgrade.operators.cleaning import (
     BY_OUTCOME,
     accepted,
@@ -19,16 +17,9 @@ from airgrade.operators.cleaning import (
     clean_fields,
     date_parts,
 )
+from airgrade.operators.peaks import PEAKS_SCHEMA, daily_peaks, hour_versions, stored_hour_versions
 from airgrade.operators.profiling import junk_tokens
-from airgrade.operators.summaries import daily_peaks
-from airgrade.operators.versions import (
-    ARCHIVE_ORDER,
-    HOUR_KEY,
-    archive_versions,
-    merge_versions,
-    newest,
-    staged_versions,
-)
+from airgrade.operators.versions import archive_versions, merge_versions, staged_versions
 from airgrade.sources.backfill import arrival_slices
 from airgrade.sources.lines import explode_lines
 from airgrade.sources.store import (
@@ -38,7 +29,7 @@ from airgrade.sources.store import (
     publish,
     read_folders,
 )
-from airgrade.sources.tables import read_table
+from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import cached, new_folder
 
 LEDGER_SCHEMA = """
@@ -60,7 +51,7 @@ class ExportLoader:
 
     def ledger(self) -> DataFrame:
         """One row per file taken in so far."""
-        return self._read("ledger", StructType.fromDDL(LEDGER_SCHEMA))
+        return self._read("ledger", LEDGER_SCHEMA)
 
     def lines(self) -> DataFrame:
         """The accepted and quarantined lines of all loaded files, as a checked frame."""
@@ -79,14 +70,17 @@ class ExportLoader:
         pending = recent.join(known, "file_id", "left_anti")
 
         with cached(_receipts(pending, ledger)) as receipts:
+            # Once the receipts' size is known, Spark can join them without moving the texts.
+            receipts.count()
             originals = receipts.where(F.col("status") == "loaded").select("file_id")
-            checked = check_export_lines(explode_lines(recent.join(originals, "file_id", "semi")))
+            new_files = use_all_cores(recent).join(originals, "file_id", "semi")
+            checked = check_export_lines(explode_lines(new_files))
             with new_version(self.spark, self.path) as folder:
                 checked.write.partitionBy(*BY_OUTCOME).parquet(f"{folder}/part=lines")
                 stored = self.spark.read.schema(checked.schema).parquet(f"{folder}/part=lines")
                 _with_line_counts(receipts, stored).write.parquet(f"{folder}/part=ledger")
 
-    def _read(self, part: str, schema: StructType | None = None) -> DataFrame:
+    def _read(self, part: str, schema: str | None = None) -> DataFrame:
         folders = [f"{run}/part={part}" for run in committed_versions(self.spark, self.path)]
         return read_folders(self.spark, self.path, folders, schema)
 
@@ -120,18 +114,10 @@ def _with_line_counts(receipts: DataFrame, checked: DataFrame) -> DataFrame:
     return receipts.join(counts, "file_id", "left").fillna(0, ["rows_loaded", "lines_rejected"])
 
 
-def refresh_daily_peaks(load: DataFrame, out_dir: str) -> None:
-    """Apply newly loaded archive rows to the tables ``hours`` and ``daily_peaks``.
-
-    A revision can lower a peak, so the newest version of each hour is kept and the peaks of the
-    touched days are taken afresh from it.
-    """
-    spark = load.sparkSession
-    changes = load.where(has_hour()).select(*HOUR_KEY, *AVERAGES, *ARCHIVE_ORDER)
-    touched_days = DailyTable(spark, f"{out_dir}/hours").upsert(
-        changes, lambda versions: newest(versions, HOUR_KEY, ARCHIVE_ORDER)
-    )
-    DailyTable(spark, f"{out_dir}/daily_peaks").replace_days(daily_peaks(touched_days))
+def refresh_daily_peaks(table: DailyTable, load: DataFrame) -> None:
+    """Apply newly loaded archive rows to the days they touch. Applying them again is harmless."""
+    known = stored_hour_versions(table.read_touched(load, PEAKS_SCHEMA))
+    table.replace_days(daily_peaks(hour_versions(load).unionByName(known)))
 
 
 def ingest_exports_resumable(
@@ -175,7 +161,7 @@ def merge_staged_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not current.exists():
         archive = read_table(spark, data_dir, "hourly_readings")
         current.upsert(archive_versions(archive), merge_versions)
-    checked = check_staged_rows(read_table(spark, data_dir, "staged_rows"))
+    checked = check_staged_rows(use_all_cores(read_table(spark, data_dir, "staged_rows")))
     changes = staged_versions(accepted(publish(checked, f"{out_dir}/staged", BY_OUTCOME)))
     current.upsert(changes, merge_versions)
     return current.read(changes.schema)
@@ -188,8 +174,8 @@ def daily_peak_bands(
 
     The archive is applied in ``loads`` parts, oldest first; the result does not depend on the cuts.
     """
-    out_dir = out_dir or new_folder(spark, "daily-peaks")
+    table = DailyTable(spark, f"{out_dir or new_folder(spark, 'daily-peaks')}/daily_peaks")
     archive = read_table(spark, data_dir, "hourly_readings")
     for load in arrival_slices(archive, "loaded_at", loads):
-        refresh_daily_peaks(load, out_dir)
-    return DailyTable(spark, f"{out_dir}/daily_peaks").read(daily_peaks(archive).schema)
+        refresh_daily_peaks(table, load)
+    return table.read(PEAKS_SCHEMA).drop("hours")

@@ -52,8 +52,7 @@ def cleaned(table: str) -> str:
     )
     return f"""
     SELECT * REPLACE (
-        CASE WHEN {token} NOT LIKE '%/0000' THEN try_strptime({token}, '%d/%m/%Y')::DATE END
-            AS obs_date,
+        try_strptime({token}, '%d/%m/%Y')::DATE AS obs_date,
         CASE WHEN {hour} BETWEEN 0 AND 23 AND {hour} = floor({hour})
             THEN TRY_CAST({hour} AS INTEGER) END AS obs_time,
         {per_site})

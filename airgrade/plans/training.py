@@ -13,13 +13,7 @@ from airgrade.functions.draws import split_name
 from airgrade.layout import FEATURES, READINGS
 from airgrade.models import features
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import (
-    SHALLOW,
-    feature_importances,
-    fit_forest,
-    laid_out,
-    use_all_cores,
-)
+from airgrade.models.forests import SHALLOW, feature_importances, fit_forest, laid_out
 from airgrade.models.pair_forests import pair_statistics, score_each_pair
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.tuning import tune_site_forests, with_folds
@@ -30,7 +24,7 @@ from airgrade.operators.series import banded_hours
 from airgrade.operators.sites import with_setting
 from airgrade.operators.versions import current_site_hours
 from airgrade.sources.store import new_version, publish, small_table
-from airgrade.sources.tables import read_table
+from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import materialize, new_folder
 
 POOLED_FEATURES = ("obs_time", "co", "flag", "day", "month", "year", "setting_index")

@@ -9,7 +9,7 @@ time; old versions are left to the storage's retention rules.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airgrade.sources.filesystem import glob, touch
-from airgrade.sources.workspace import cached
 
 COMMIT_MARKER = "_COMMITTED"
 
+Schema = StructType | str
+
+
+def _fields(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
 
 def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -50,9 +55,9 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     touch(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
     """A handful of fitted values as a frame of literals, which needs no Python worker."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = _fields(schema)
     structs = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
         for row in rows
@@ -62,7 +67,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 
 def read_folders(
-    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType | None = None
+    spark: SparkSession, path: str, folders: Sequence[str], schema: Schema | None = None
 ) -> DataFrame:
     """Read some folders of the table at ``path``. An empty table needs its ``schema``."""
     reader = spark.read.option("basePath", path)
@@ -70,7 +75,7 @@ def read_folders(
         return reader.parquet(*folders).drop("batch", "version")
     if not folders:
         return small_table(spark, [], schema)
-    return reader.schema(schema).parquet(*folders).select(*schema.names)
+    return reader.schema(schema).parquet(*folders).select(*_fields(schema).names)
 
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +86,7 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return read_folders(spark, path, [folder], frame.schema)
 
 
-def read_published(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_published(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """The content that :func:`publish` stored last."""
     return read_folders(spark, path, committed_versions(spark, path)[-1:], schema)
 
@@ -91,16 +96,21 @@ def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
     return bool(committed_versions(spark, f"{path}/batch={batch_id}"))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: Schema) -> DataFrame:
+    """One batch that :func:`append_once` has stored; empty if there is no such batch."""
+    return read_published(spark, f"{path}/batch={batch_id}", schema)
+
+
 def append_once(
     frame: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add a batch to a growing table unless an earlier attempt has, and return it as stored."""
     if has_batch(frame.sparkSession, path, batch_id):
-        return read_published(frame.sparkSession, f"{path}/batch={batch_id}", frame.schema)
+        return read_batch(frame.sparkSession, path, batch_id, frame.schema)
     return publish(frame, f"{path}/batch={batch_id}", partition_by)
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """All batches that :func:`append_once` has stored."""
     return read_folders(spark, path, committed_versions(spark, f"{path}/batch=*"), schema)
 
@@ -119,12 +129,16 @@ class DailyTable:
         """Whether a first write has finished."""
         return bool(committed_versions(self.spark, self.path))
 
-    def read(
-        self, schema: StructType | None = None, days: Collection[str] | None = None
-    ) -> DataFrame:
-        """The current rows of all days, or of the given ISO dates."""
-        current = self._current_folders()
-        folders = [folder for day, folder in current.items() if days is None or day in days]
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """The current rows of all days."""
+        return read_folders(self.spark, self.path, list(self._current_folders().values()), schema)
+
+    def read_touched(self, changes: DataFrame, schema: Schema) -> DataFrame:
+        """The current rows of the days that occur in ``changes``. Other days are not opened."""
+        current, folders = self._current_folders(), []
+        if current:
+            days = changes.select("obs_date").distinct().select(F.col("obs_date").cast("string"))
+            folders = [current[day] for (day,) in days.collect() if day in current]
         return read_folders(self.spark, self.path, folders, schema)
 
     def replace_days(self, frame: DataFrame) -> DataFrame:
@@ -138,12 +152,8 @@ class DailyTable:
         ``merge`` receives stored and new rows together and reduces them to one row per key. If it
         ignores order and repeats, so does the table, and a failed upsert can simply be repeated.
         """
-        if not self.exists():
-            return self.replace_days(merge(changes))
-        with cached(changes):
-            touched = changes.select("obs_date").distinct().select(F.col("obs_date").cast("string"))
-            stored = self.read(changes.schema, {row.obs_date for row in touched.collect()})
-            return self.replace_days(merge(changes.unionByName(stored)))
+        stored = self.read_touched(changes, changes.schema)
+        return self.replace_days(merge(changes.unionByName(stored)))
 
     def superseded_folders(self) -> list[str]:
         """Day folders that later writes have replaced, for a retention job to clear."""

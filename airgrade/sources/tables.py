@@ -61,3 +61,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table where it lies: first its present files, then those added later."""
     # Spark streams a plain path only if it is a folder; a glob may also match a single file.
     return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan of few splits before costly per-row work. A large scan is left as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned

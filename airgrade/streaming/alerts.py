@@ -2,54 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from airgrade.layout import VERY_HIGH_ABOVE
-from airgrade.operators.versions import SITE_KEY
-from airgrade.sources.workspace import new_folder
-from airgrade.streaming.averages import HOURS_SCHEMA, replay_feed, start_hour_closing
-from airgrade.streaming.runner import start_parquet_sink
+from airgrade.operators.spells import alert_changes
+from airgrade.operators.versions import SITE_KEY, newest
+from airgrade.sources.store import append_once, read_appended, read_batch
+from airgrade.sources.workspace import cached, new_folder
+from airgrade.streaming.averages import closed_hours, replay_feed
+from airgrade.streaming.runner import start
 
 ALERTS_SCHEMA = "pair_id bigint, site string, hour_at timestamp_ntz, alert string, co_8h double"
 
 
-def alert_changes(closed_hours: DataFrame) -> DataFrame:
-    """A stream of the hours at which a site's alert is ``raised`` or ``cleared``.
+def start_alerts(messages: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Append each change of a site's state to ``alerts`` as soon as its hour has closed.
 
-    Its input has one row per site and newly closed hour, however many messages lie behind it, and
-    the only state is a marker for each site that is raised at present.
+    The alerts still open after a batch are stored with that batch in ``open_alerts``. A batch
+    reads only those of the batch before it, so repeating it after a stop gives the same alerts.
     """
 
-    def follow_site(
-        site: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        hours = pd.concat(batches).sort_values("hour_at")
-        is_raised = hours["co_8h"].to_numpy() > VERY_HIGH_ABOVE
-        has_changed = is_raised != [state.exists, *is_raised[:-1]]
-        if is_raised[-1]:
-            state.update((True,))
-        elif state.exists:
-            state.remove()
-        if has_changed.any():
-            alerts = ["raised" if raised else "cleared" for raised in is_raised[has_changed]]
-            yield hours[has_changed].assign(alert=alerts)
-
-    measured = closed_hours.dropna(subset="co_8h").select(*SITE_KEY, "hour_at", "co_8h")
-    return measured.groupBy(*SITE_KEY).applyInPandasWithState(
-        follow_site, ALERTS_SCHEMA, "raised boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_alerts(spark: SparkSession, out_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Follow the ``hours`` that :func:`start_hour_closing` writes and append to ``alerts``."""
-    # No limit on files per batch: the files of one commit of hours must be read together.
-    hours = spark.readStream.schema(HOURS_SCHEMA).parquet(f"{out_dir}/hours")
-    return start_parquet_sink(alert_changes(hours), out_dir, "alerts", interval)
+    def follow(hours: DataFrame, batch_id: int) -> None:
+        open_path = f"{out_dir}/open_alerts"
+        was_open = read_batch(hours.sparkSession, open_path, batch_id - 1, ALERTS_SCHEMA)
+        with cached(hours):
+            # The window state advances only if the batch is computed, even on a repeat.
+            hours.count()
+            changes = append_once(alert_changes(hours, was_open), f"{out_dir}/alerts", batch_id)
+        latest = newest(was_open.unionByName(changes), SITE_KEY, ["hour_at"])
+        append_once(latest.where(F.col("alert") == "raised"), open_path, batch_id)
+
+    writer = closed_hours(messages).writeStream.foreachBatch(follow)
+    return start(writer, out_dir, "alerts", interval)
 
 
 def stream_exceedance_alerts(
@@ -58,6 +43,5 @@ def stream_exceedance_alerts(
     """Raise an alert when a site's live average turns Very High and clear it when it falls back."""
     out_dir = out_dir or new_folder(spark, "alerts")
     for feed in replay_feed(spark, data_dir, out_dir, deliveries):
-        start_hour_closing(feed, out_dir).awaitTermination()
-        start_alerts(spark, out_dir).awaitTermination()
-    return spark.read.schema(ALERTS_SCHEMA).parquet(f"{out_dir}/alerts")
+        start_alerts(feed, out_dir).awaitTermination()
+    return read_appended(spark, f"{out_dir}/alerts", ALERTS_SCHEMA)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_export_lines
 from airgrade.operators.labelling import with_bands
@@ -43,4 +42,4 @@ def stream_export_files(
         landing_dir = f"{out_dir}/landing"
         restore_exports(read_table(spark, data_dir, "export_files"), landing_dir)
     start_export_intake(stream_export_lines(spark, landing_dir), out_dir).awaitTermination()
-    return accepted(read_appended(spark, f"{out_dir}/lines", StructType.fromDDL(_BANDED_LINES)))
+    return accepted(read_appended(spark, f"{out_dir}/lines", _BANDED_LINES))

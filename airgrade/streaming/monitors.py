@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airgrade.operators import evaluation
 from airgrade.operators.labelling import band_tallies, settle_gaps
+from airgrade.operators.versions import newest
 from airgrade.sources.store import DailyTable, publish, read_published
 from airgrade.sources.tables import stream_table
 from airgrade.sources.workspace import new_folder
@@ -45,8 +45,10 @@ def start_model_metrics(log: DataFrame, out_dir: str, interval: str | None = Non
         touched_days = DailyTable(spark, f"{out_dir}/counted").upsert(batch, DataFrame.distinct)
         counts = evaluation.confusion_counts(touched_days, _MODEL_DAY)
         metrics = evaluation.model_metrics(counts, _MODEL_DAY)
-        daily = metrics.select(*_MODEL_DAY, "n", "accuracy", "f1")
-        DailyTable(spark, f"{out_dir}/metrics").replace_days(daily)
+        stored = read_published(spark, f"{out_dir}/metrics", _DAILY_METRICS)
+        # A day's rows only ever grow, so of two versions the one with more rows is the newer.
+        both = stored.unionByName(metrics.select(*stored.columns))
+        publish(newest(both, _MODEL_DAY, ["n"]), f"{out_dir}/metrics")
 
     holdout = log.where((F.col("split") == "holdout") & evaluation.has_valid_bands())
     rows = holdout.select("log_id", *_MODEL_DAY, "label", "prediction")
@@ -57,7 +59,7 @@ def stream_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep each network's hours per risk band current, with gaps following the running mean."""
     out_dir = out_dir or new_folder(spark, "running-band-counts")
     start_band_counts(stream_table(spark, data_dir, "hourly_readings"), out_dir).awaitTermination()
-    return read_published(spark, f"{out_dir}/band_counts", StructType.fromDDL(_BAND_COUNTS))
+    return read_published(spark, f"{out_dir}/band_counts", _BAND_COUNTS)
 
 
 def stream_model_metrics(
@@ -66,4 +68,4 @@ def stream_model_metrics(
     """Keep each model's daily holdout accuracy and weighted F1 current as scored rows arrive."""
     out_dir = out_dir or new_folder(spark, "running-metrics")
     start_model_metrics(stream_table(spark, data_dir, "prediction_log"), out_dir).awaitTermination()
-    return DailyTable(spark, f"{out_dir}/metrics").read(StructType.fromDDL(_DAILY_METRICS))
+    return read_published(spark, f"{out_dir}/metrics", _DAILY_METRICS)

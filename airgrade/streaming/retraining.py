@@ -8,7 +8,6 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airgrade.functions.draws import uniform_draw
 from airgrade.layout import FEATURES, NOTES, READINGS, SITES, TRAIN_RATE
@@ -42,7 +41,7 @@ def is_validation_day() -> Column:
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per contest and site letter. A model is named by the batch that it was fitted after."""
-    return read_appended(spark, f"{out_dir}/decisions", StructType.fromDDL(DECISIONS_SCHEMA))
+    return read_appended(spark, f"{out_dir}/decisions", DECISIONS_SCHEMA)
 
 
 def _quality(forests: SiteForests, cleaned: DataFrame) -> dict[str, Row]:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import laid_out, use_all_cores
+from airgrade.models.forests import laid_out
 from airgrade.models.site_forests import SiteForests
 from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_staged_rows
 from airgrade.sources.store import append_once, committed_versions, read_appended
-from airgrade.sources.tables import read_table, stream_table
+from airgrade.sources.tables import read_table, stream_table, use_all_cores
 from airgrade.sources.workspace import new_folder
 from airgrade.streaming.runner import start
 
@@ -59,4 +58,4 @@ def stream_score_readings(
                 SiteForests.fit(train, means).save(spark, models_dir)
     staged = stream_table(spark, data_dir, "staged_rows")
     start_scoring(staged, models_dir, out_dir).awaitTermination()
-    return read_appended(spark, f"{out_dir}/predictions", StructType.fromDDL(_PREDICTIONS))
+    return read_appended(spark, f"{out_dir}/predictions", _PREDICTIONS)
