@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airgrade.functions.numbers import to_number
+from airgrade.functions.numbers import to_measure
 from airgrade.layout import DATE_FORMAT, DATE_PATTERN
 
 HOURS_PER_DAY = 24
@@ -35,7 +35,7 @@ def is_clock_hour(hour: Column) -> Column:
 def parse_hour(text: Column) -> Column:
     """The hour of day from text such as ``7``, ``07`` or ``7.0``; otherwise null."""
     hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
-    return F.try_element_at(F.map_from_arrays(hours.cast("array<double>"), hours), to_number(text))
+    return F.try_element_at(F.map_from_arrays(hours.cast("array<double>"), hours), to_measure(text))
 
 
 def has_hour() -> Column:

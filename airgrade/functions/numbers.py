@@ -29,25 +29,28 @@ def finite(value: Column | str) -> Column:
 
 
 def sentinel_to_null(text: Column, tokens: Sequence[str] = SPREADSHEET_ERRORS) -> Column:
-    """Null where the text is exactly one of the sender's markers for "no value"."""
+    """Null where the text is exactly one of the sender's markers for "no value".
+
+    :func:`to_measure` needs this only for markers that look like numbers, such as ``-999``.
+    """
     return F.when(~text.isin(*tokens), text)
 
 
-def to_number(text: Column) -> Column:
-    """Finite ASCII decimal text as a double; anything else is null."""
+def is_number(text: Column) -> Column:
+    """Whether the text is a finite ASCII decimal, outer spaces aside."""
+    return text.rlike(DECIMAL_TEXT) & is_finite(text.try_cast("double"))
+
+
+def to_measure(text: Column) -> Column:
+    """Text that :func:`is_number` as a double; anything else is null."""
     parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     # Text such as 1e999 overflows. Unlike a CASE, NULLIF evaluates its argument only once.
     return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def to_measure(text: Column, sentinels: Sequence[str] = SPREADSHEET_ERRORS) -> Column:
-    """A concentration. List markers that look like numbers, such as -999, in ``sentinels``."""
-    return to_number(sentinel_to_null(text, sentinels))
-
-
 def to_code(text: Column) -> Column:
     """A flag: the number truncated toward zero, null if it does not fit 32 bits."""
-    return to_number(text).try_cast("int")
+    return to_measure(text).try_cast("int")
 
 
 def denoise(value: Column) -> Column:

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgrade.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, to_number
+from airgrade.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, is_number
 
 # From narrowest to widest: each type holds every value of those before it.
 TYPE_LADDER = ("int", "bigint", "double", "string")
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The place in the ladder of the first type that holds a value; null for a blank."""
-    value = F.trim(text)
+def _narrowest_type(value: Column) -> Column:
+    """The place in the ladder of the first type that holds a trimmed value; null for a blank."""
     step = TYPE_LADDER.index
     whole = (
         F.when(value.try_cast("int").isNotNull(), step("int"))
@@ -29,28 +28,29 @@ def _narrowest_type(text: Column) -> Column:
     )
 
 
+def _tokens(raw: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    cells = raw.unpivot(list(keep), list(columns), "field", "token")
+    return cells.withColumn("token", F.trim("token"))
+
+
 def infer_types(raw: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``field``: the ``inferred_type`` that fits all ``n_values`` non-blank values.
 
     One junk value makes a field a string, and so does having no values.
     """
-    steps = raw.select(*by, *[_narrowest_type(F.col(name)).alias(name) for name in columns])
-    findings = [
-        F.struct(
-            F.lit(name).alias("field"),
-            F.coalesce(F.get(F.lit(list(TYPE_LADDER)), F.max(name)), F.lit("string")).alias(
-                "inferred_type"
-            ),
-            F.count(name).alias("n_values"),
+    widest = F.get(F.lit(list(TYPE_LADDER)), F.max("step"))
+    return (
+        _tokens(raw, columns, by)
+        .withColumn("step", _narrowest_type(F.col("token")))
+        .groupBy(*by, "field")
+        .agg(
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
+            F.count("step").alias("n_values"),
         )
-        for name in columns
-    ]
-    per_group = steps.groupBy(*by).agg(F.array(*findings).alias("findings"))
-    return per_group.select(*by, F.inline("findings"))
+    )
 
 
 def junk_tokens(raw: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per value that is neither blank nor a number: ``field``, ``token`` and ``keep``."""
-    values = raw.unpivot(list(keep), list(columns), "field", "token")
-    tokens = values.withColumn("token", F.trim("token"))
-    return tokens.where((F.col("token") != "") & to_number(F.col("token")).isNull())
+    token = F.col("token")
+    return _tokens(raw, columns, keep).where((token != "") & ~is_number(token))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.sources.filesystem import make_folder
-from airgrade.sources.lines import locate_lines, number_lines
-from airgrade.sources.tables import FILES_PER_BATCH, read_table
+from airgrade.sources.lines import number_lines
+from airgrade.sources.tables import read_table
 from airgrade.sources.workspace import new_folder
 
 _NAME_FORMAT = "file-%d_network-%d_pair-%d.csv"
@@ -41,14 +41,6 @@ def read_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return number_lines(spark, landing_dir, export_ids)
 
 
-def stream_export_lines(
-    spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of exports as they land. A batch always holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return locate_lines(reader.text(landing_dir, recursiveFileLookup=True))
-
-
 def restore_exports(files: DataFrame, landing_dir: str) -> None:
     """Write rows of ``export_files`` back to a landing folder, byte for byte, from the executors.
 

@@ -1,15 +1,20 @@
-"""Text files as numbered lines, for any number of files of any size."""
+"""Text files as numbered lines, for any number of files of any size.
+
+An ordinary file is read in one piece and cut into lines where it stands. A large file is read in
+splits by many tasks, whose line counts are then added up. The size test is applied to the file
+listing, so each file is read in only one of the two ways.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airgrade.functions.text import text_lines
 
-# Files up to this size are read in one piece; larger ones are shared among tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 # Turns a file's path into the columns that identify the file in a result.
@@ -21,14 +26,10 @@ def path_column(path: Column) -> list[Column]:
     return [path.alias("file")]
 
 
-def _read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
-    return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-
-
 def scan_lines(spark: SparkSession, path: str, identify: FileColumns = path_column) -> DataFrame:
     """One row per line of each file at or below ``path``: the file's columns and ``line``."""
-    file_columns = identify(F.col("_metadata.file_path"))
-    return _read_text(spark, path).select(*file_columns, F.col("value").alias("line"))
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return text.select(*identify(F.col("_metadata.file_path")), F.col("value").alias("line"))
 
 
 def explode_lines(files: DataFrame, content: str = "content") -> DataFrame:
@@ -38,28 +39,46 @@ def explode_lines(files: DataFrame, content: str = "content") -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no").cast("long"))
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag each line of a batch or streaming text source with its file and its split's offset."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+def _read_pieces(
+    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int
+) -> DataFrame:
+    """A row per small file, marked ``is_whole``, and a row per line of the large files."""
+
+    def pieces(whole: bool) -> DataFrame:
+        text = reader.text(path, wholetext=whole, recursiveFileLookup=True)
+        is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        return text.where(is_small if whole else ~is_small).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.lit(whole).alias("is_whole"),
+            "value",
+        )
 
+    return pieces(whole=True).unionByName(pieces(whole=False))
 
-def number_located_lines(located: DataFrame, identify: FileColumns = path_column) -> DataFrame:
-    """Number the lines of :func:`locate_lines` without gathering a file in one task.
+
+def _number_across_splits(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to the lines of large files without gathering a file in one task.
 
     A task reads a split in order, so a running id gives the position within the split. Only the
     splits' line counts pass through a window to give each split its starting number.
     """
     split = ["file", "split_start"]
-    lines = located.withColumn("position", F.monotonically_increasing_id())
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("origin"))
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("origin"))
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n")
     shifts = sizes.select(*split, (lines_before - F.col("origin")).alias("shift"))
-    return lines.join(shifts, split).select(
-        *identify(F.col("file")), (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    return placed.join(shifts, split).withColumn("line_no", F.col("position") + F.col("shift"))
+
+
+def number_pieces(pieces: DataFrame, identify: FileColumns = path_column) -> DataFrame:
+    """The file's columns, ``line_no`` and ``line`` for a batch of :func:`stream_pieces`."""
+    # Scans deal out small files by their number. Parsing and output files need them by size.
+    whole = pieces.where("is_whole").hint("rebalance", "file")
+    small = explode_lines(whole.select(*identify(F.col("file")), "value"), "value")
+    large = _number_across_splits(pieces.where(~F.col("is_whole")))
+    return small.unionByName(
+        large.select(*identify(F.col("file")), "line_no", F.col("value").alias("line"))
     )
 
 
@@ -69,13 +88,13 @@ def number_lines(
     identify: FileColumns = path_column,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Every line of every file with its position in that file: ``line_no`` and ``line``.
+    """Every line of every file at or below ``path``, with its position ``line_no`` in that file."""
+    return number_pieces(_read_pieces(spark.read, path, whole_file_bytes), identify)
 
-    Ordinary files need one scan and no shuffle. The size test is applied to the file listing, so
-    each file is read by only one of the two methods.
-    """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = _read_text(spark, path, whole=True).where(is_small)
-    large = _read_text(spark, path).where(~is_small)
-    whole = explode_lines(small.select(*identify(F.col("_metadata.file_path")), "value"), "value")
-    return whole.unionByName(number_located_lines(locate_lines(large), identify))
+
+def stream_pieces(
+    spark: SparkSession, path: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The text of files as they arrive, for :func:`number_pieces`. No file spans two batches."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _read_pieces(reader, path, whole_file_bytes)

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_export_lines
 from airgrade.operators.labelling import with_bands
-from airgrade.sources.landing import export_ids, restore_exports, stream_export_lines
-from airgrade.sources.lines import number_located_lines
+from airgrade.sources.landing import export_ids, restore_exports
+from airgrade.sources.lines import number_pieces, stream_pieces
 from airgrade.sources.store import append_once, read_appended
-from airgrade.sources.tables import read_table
-from airgrade.sources.workspace import new_folder
+from airgrade.sources.tables import FILES_PER_BATCH, read_table
+from airgrade.sources.workspace import cached, new_folder
 from airgrade.streaming.runner import start
 
 _BANDED_LINES = """
@@ -21,15 +21,16 @@ _BANDED_LINES = """
 
 
 def start_export_intake(
-    located_lines: DataFrame, out_dir: str, interval: str | None = None
+    pieces: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each batch of exports to ``lines``: accepted with bands, or quarantined."""
+    """Append the exports in a :func:`stream_pieces` to ``lines``, banded or quarantined."""
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        checked = check_export_lines(number_located_lines(batch, export_ids))
-        append_once(with_bands(checked), f"{out_dir}/lines", batch_id, BY_OUTCOME)
+        with cached(batch):
+            checked = check_export_lines(number_pieces(batch, export_ids))
+            append_once(with_bands(checked), f"{out_dir}/lines", batch_id, BY_OUTCOME)
 
-    return start(located_lines.writeStream.foreachBatch(take_in), out_dir, "lines", interval)
+    return start(pieces.writeStream.foreachBatch(take_in), out_dir, "lines", interval)
 
 
 def stream_export_files(
@@ -41,5 +42,6 @@ def stream_export_files(
         # The stream knows files by their paths, so a rerun has to restore them to the same place.
         landing_dir = f"{out_dir}/landing"
         restore_exports(read_table(spark, data_dir, "export_files"), landing_dir)
-    start_export_intake(stream_export_lines(spark, landing_dir), out_dir).awaitTermination()
+    pieces = stream_pieces(spark, landing_dir, FILES_PER_BATCH)
+    start_export_intake(pieces, out_dir).awaitTermination()
     return accepted(read_appended(spark, f"{out_dir}/lines", _BANDED_LINES))
