@@ -1,33 +1,22 @@
-"""Fitting and applying one distributed random forest, and running several fits at once."""
+"""Fitting and applying distributed random forests."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import NamedTuple, TypeVar
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airgrade.concurrency import in_parallel
 from airgrade.layout import BANDS, FEATURES, SEED
 from airgrade.models.features import assemble_features
-from airgrade.sources.workspace import cached
+from airgrade.models.training_set import BINS, training_set
 
 Forest = RandomForestClassificationModel
-Key = TypeVar("Key", bound=Hashable)
-Result = TypeVar("Result")
-
-PARALLEL_FITS = 4
-# Each task ships a histogram per open tree node, so a task needs enough rows to be worth that.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 2_000_000
-# The histograms a task holds at once. Kept modest because several fits share each executor.
-HISTOGRAM_MEGABYTES = 64
+
 # Rows remember their tree nodes between passes; that lineage is cut after this many passes.
 PASSES_PER_CHECKPOINT = 20
 
@@ -43,77 +32,60 @@ SHALLOW = ForestSize(num_trees=50, max_depth=5)
 DEEP = ForestSize(num_trees=50, max_depth=10)
 
 
-def in_parallel(
-    spark: SparkSession,
-    work: Callable[[Key], Result],
-    keys: Iterable[Key],
-    threads: int = PARALLEL_FITS,
-) -> dict[Key, Result]:
-    """Run Spark work for several keys at once. One fit alone idles the cluster between levels."""
-    with ThreadPoolExecutor(threads) as pool:
-        runs = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
-        return {key: run.result() for key, run in runs.items()}
-
-
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-
-
-@contextmanager
-def laid_out(
-    examples: DataFrame, id_columns: Sequence[str], features: Sequence[str] = FEATURES
-) -> Iterator[DataFrame]:
-    """Cache examples for the many passes of training, evenly spread and in a fixed order.
-
-    A partition rebuilt after an executor's loss then draws the same bootstrap sample as before.
-    Ordering by the features sends neighbouring rows down the same branches, which is faster.
-    """
-    tasks = _task_count(examples.sparkSession, examples.count())
-    spread = examples.repartition(tasks, *id_columns).sortWithinPartitions(*features, *id_columns)
-    with cached(spread):
-        spread.count()
-        yield spread
-
-
 def forest_estimator(size: ForestSize = SHALLOW, seed: int = SEED) -> RandomForestClassifier:
-    """A seeded Gini forest on the columns of :func:`training_frame`."""
+    """A seeded Gini forest on the columns of :func:`labelled_vectors`."""
     return RandomForestClassifier(
         numTrees=size.num_trees,
         maxDepth=size.max_depth,
+        maxBins=BINS,
         impurity="gini",
+        weightCol="weight",
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=PASSES_PER_CHECKPOINT,
-        maxMemoryInMB=HISTOGRAM_MEGABYTES,
     )
 
 
-def training_frame(
+def labelled_vectors(
     train: DataFrame, label: str, features: Sequence[str] = FEATURES, classes: int = len(BANDS)
 ) -> DataFrame:
-    """Add ``features`` and ``label``, which declares all classes even if some never occur."""
-    n_rows = train.count()
-    if n_rows == 0:
-        raise ValueError(f"There are no training rows for {label}.")
+    """The rows of a training set that have a ``label``, as MLlib takes them.
+
+    All classes are declared, so a model gives each a probability even if it never met one.
+    """
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     return (
-        assemble_features(train.coalesce(_task_count(train.sparkSession, n_rows)), features)
+        assemble_features(train.dropna(subset=label), features)
         .withColumn("label", F.col(label).cast("double"))
         .withMetadata("label", nominal)
     )
 
 
+def fit_per_target(
+    rows: DataFrame,
+    labels: Sequence[str],
+    size: ForestSize = SHALLOW,
+    features: Sequence[str] = FEATURES,
+    classes: int = len(BANDS),
+) -> dict[str, Forest]:
+    """Fit one forest per label column, side by side on one shared training set."""
+    with training_set(rows, labels, features) as train:
+
+        def fit(label: str) -> Forest:
+            return forest_estimator(size).fit(labelled_vectors(train, label, features, classes))
+
+        return in_parallel(rows.sparkSession, fit, labels)
+
+
 def fit_forest(
-    train: DataFrame,
+    rows: DataFrame,
     label: str,
     size: ForestSize = SHALLOW,
     features: Sequence[str] = FEATURES,
     classes: int = len(BANDS),
-    seed: int = SEED,
 ) -> Forest:
     """Fit one forest that predicts the column ``label`` from the columns ``features``."""
-    return forest_estimator(size, seed).fit(training_frame(train, label, features, classes))
+    return fit_per_target(rows, [label], size, features, classes)[label]
 
 
 def predict(

@@ -15,18 +15,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airgrade.concurrency import in_parallel
 from airgrade.functions.clock import has_hour
 from airgrade.functions.draws import shuffle_key, split_name
 from airgrade.layout import FEATURES, MEASURES, SEED, SITES, TRAIN_RATE
 from airgrade.models import small_forest
 from airgrade.models.features import LABELS
-from airgrade.models.forests import SHALLOW, ForestSize, in_parallel, laid_out
+from airgrade.models.forests import SHALLOW, ForestSize
 from airgrade.models.site_forests import SiteForests
 from airgrade.operators.cleaning import date_parts
 from airgrade.operators.imputation import fill_constant, fill_from_groups, group_means
 from airgrade.operators.labelling import with_bands
 from airgrade.operators.sampling import exact_share
 from airgrade.operators.sites import by_site
+from airgrade.sources.tables import use_all_cores
 from airgrade.sources.workspace import new_folder
 
 # More than ten years of hourly rows, and a few hundred megabytes in the task that fits them.
@@ -74,10 +76,10 @@ def _predict_distributed(examples: DataFrame, pair_ids: list[int], size: ForestS
     examples.write.partitionBy("pair_id").parquet(f"{folder}/examples")
 
     def predict_pair(pair_id: int) -> None:
-        with laid_out(spark.read.parquet(f"{folder}/examples/pair_id={pair_id}"), ["row_id"]) as rows:
-            rows = rows.withColumn("is_train", exact_share(rows, "row_id", TRAIN_RATE, "train"))
-            forests = SiteForests.fit(rows.where("is_train"), means={}, size=size)
-            forests.predict(rows).write.parquet(f"{folder}/predicted/pair_id={pair_id}")
+        rows = spark.read.parquet(f"{folder}/examples/pair_id={pair_id}")
+        rows = rows.withColumn("is_train", exact_share(rows, "row_id", TRAIN_RATE, "train"))
+        forests = SiteForests.fit(rows.where("is_train"), means={}, size=size)
+        forests.predict(use_all_cores(rows)).write.parquet(f"{folder}/predicted/pair_id={pair_id}")
 
     in_parallel(spark, predict_pair, pair_ids)
     return spark.read.schema(_PREDICTED).parquet(f"{folder}/predicted")

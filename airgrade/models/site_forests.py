@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgrade.concurrency import in_parallel
 from airgrade.layout import FEATURES, SITES
-from airgrade.models.features import observed_examples
-from airgrade.models.forests import SHALLOW, Forest, ForestSize, fit_forest, in_parallel, predict
+from airgrade.models.features import LABELS, observed_examples
+from airgrade.models.forests import SHALLOW, Forest, ForestSize, fit_per_target, predict
 from airgrade.operators.imputation import Means
 from airgrade.operators.sites import by_site
 from airgrade.sources.store import latest_version, new_version, small_table
@@ -34,12 +35,8 @@ class SiteForests:
         features: Sequence[str] = FEATURES,
     ) -> SiteForests:
         """Fit each site's forest on the rows of ``train`` that have a band for that site."""
-
-        def fit_site(site: str) -> Forest:
-            label = f"band_{site}"
-            return fit_forest(train.dropna(subset=label), label, size, features)
-
-        return cls(in_parallel(train.sparkSession, fit_site, SITES), means, features)
+        forests = fit_per_target(train, LABELS, size, features)
+        return cls(dict(zip(SITES, forests.values())), means, features)
 
     def prepare(self, cleaned: DataFrame) -> DataFrame:
         """Make new rows ready for scoring, with the fill values of the training data."""

@@ -12,18 +12,20 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airgrade.concurrency import in_parallel
 from airgrade.functions.draws import fold_number
 from airgrade.layout import FEATURES, FOLDS, SITES
+from airgrade.models.features import LABELS
 from airgrade.models.forests import (
     SHALLOW,
     Forest,
     ForestSize,
     feature_importances,
     forest_estimator,
-    in_parallel,
-    training_frame,
+    labelled_vectors,
 )
 from airgrade.models.site_forests import SiteForests
+from airgrade.models.training_set import training_set
 from airgrade.operators.imputation import Means
 from airgrade.sources.store import small_table
 
@@ -58,13 +60,13 @@ def with_folds(train: DataFrame, id_columns: Sequence[str]) -> DataFrame:
 
 
 def _weighted_f1() -> MulticlassClassificationEvaluator:
-    return MulticlassClassificationEvaluator(metricName="f1")
+    return MulticlassClassificationEvaluator(metricName="f1", weightCol="weight")
 
 
 def cross_validate(
-    folded: DataFrame, label: str, candidates: Sequence[ForestSize] = CANDIDATES
+    train: DataFrame, label: str, candidates: Sequence[ForestSize] = CANDIDATES
 ) -> tuple[Forest, dict[ForestSize, float]]:
-    """The first best candidate refitted on all rows, and every candidate's mean F1."""
+    """On a training set with folds: the first best candidate, refitted, and each one's mean F1."""
     estimator = forest_estimator()
     search = CrossValidator(
         estimator=estimator,
@@ -76,7 +78,7 @@ def cross_validate(
         numFolds=FOLDS,
         foldCol="fold",
         parallelism=len(candidates),
-    ).fit(training_frame(folded, label).select("features", "label", "fold"))
+    ).fit(labelled_vectors(train, label).select("features", "label", "weight", "fold"))
     return search.bestModel, dict(zip(candidates, map(float, search.avgMetrics)))
 
 
@@ -85,7 +87,10 @@ def tune_site_forests(
 ) -> tuple[SiteForests, DataFrame]:
     """Each site's best forest, and a table of all candidates' ``cv_f1`` with the ``chosen`` one."""
     spark = folded.sparkSession
-    searches = in_parallel(spark, lambda s: cross_validate(folded, f"band_{s}", candidates), SITES)
+    with training_set(folded, [*LABELS, "fold"]) as train:
+        searches = in_parallel(
+            spark, lambda site: cross_validate(train, f"band_{site}", candidates), SITES
+        )
     rows = [
         (site, *size, f1, size == max(scores, key=scores.get))
         for site, (_, scores) in searches.items()
@@ -96,33 +101,42 @@ def tune_site_forests(
 
 
 def _assess(
-    folded: DataFrame, label: str, features: Sequence[str], size: ForestSize
+    train: DataFrame, label: str, features: Sequence[str], size: ForestSize
 ) -> tuple[float, str]:
     """The mean F1 of a feature set and its least important member, from the same fits."""
-    frame = training_frame(folded, label, features)
+    frame = labelled_vectors(train, label, features)
 
     def run_fold(fold: int) -> tuple[float, dict[str, float]]:
         forest = forest_estimator(size).fit(frame.where(F.col("fold") != fold))
         f1 = _weighted_f1().evaluate(forest.transform(frame.where(F.col("fold") == fold)))
         return f1, feature_importances(forest, features)
 
-    scores, importances = zip(*in_parallel(folded.sparkSession, run_fold, range(FOLDS)).values())
+    scores, importances = zip(*in_parallel(train.sparkSession, run_fold, range(FOLDS)).values())
     return fmean(scores), min(features, key=lambda name: sum(fold[name] for fold in importances))
 
 
-def backward_elimination(
-    folded: DataFrame, label: str, features: Sequence[str] = FEATURES, size: ForestSize = SHALLOW
+def _eliminate(
+    train: DataFrame, label: str, features: Sequence[str], size: ForestSize
 ) -> list[EliminationStep]:
-    """Drop the least important feature and refit, until F1 falls or one feature is left.
-
-    All steps are returned, the one at which F1 fell included.
-    """
     steps: list[EliminationStep] = []
     remaining, dropped = tuple(features), None
     while remaining:
-        f1, weakest = _assess(folded, label, remaining, size)
+        f1, weakest = _assess(train, label, remaining, size)
         steps.append(EliminationStep(remaining, dropped, f1))
         if len(steps) > 1 and f1 < steps[-2].cv_f1:
             break
         remaining, dropped = tuple(name for name in remaining if name != weakest), weakest
     return steps
+
+
+def backward_elimination(
+    folded: DataFrame, features: Sequence[str] = FEATURES, size: ForestSize = SHALLOW
+) -> dict[str, list[EliminationStep]]:
+    """Per site letter, drop the least important feature and refit until F1 falls or one is left.
+
+    All steps are returned, the one at which F1 fell included.
+    """
+    with training_set(folded, [*LABELS, "fold"], features) as train:
+        return in_parallel(
+            train.sparkSession, lambda site: _eliminate(train, f"band_{site}", features, size), SITES
+        )

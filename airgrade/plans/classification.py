@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrade.concurrency import in_parallel
 from airgrade.layout import BANDS, FEATURES, FIELDS
 from airgrade.models.features import LABELS
-from airgrade.models.forests import ForestSize, in_parallel, laid_out
+from airgrade.models.forests import ForestSize
 from airgrade.models.tuning import CANDIDATES, tune_site_forests, with_folds
 from airgrade.operators import evaluation
 from airgrade.operators.sampling import fit_fractions, holdout_except, stratified_sample
@@ -98,8 +99,7 @@ def classify_exports(
     holdout = holdout_except(sampled, F.col("is_train"), compared)
     train = sampled.where("is_train")
 
-    with laid_out(train.select(*LINE_ID, *model_columns), LINE_ID) as cached_train:
-        forests, scores = tune_site_forests(with_folds(cached_train, LINE_ID), means, candidates)
+    forests, scores = tune_site_forests(with_folds(train, LINE_ID), means, candidates)
     forests.save(spark, f"{out_dir}/models")
 
     both_splits = train.select(*model_columns, F.lit("train").alias("split")).unionByName(

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
-from itertools import accumulate, product
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrade.concurrency import in_parallel
 from airgrade.functions.clock import month_start
 from airgrade.functions.draws import split_name, uniform_draw
 from airgrade.layout import BANDS, FEATURES, FLAGS, READINGS, SITES, TRAIN_RATE
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import DEEP, SHALLOW, fit_forest, in_parallel, laid_out, predict
+from airgrade.models.forests import DEEP, SHALLOW, Forest, fit_forest, predict
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.tuning import backward_elimination, with_folds
 from airgrade.operators import evaluation, series
@@ -23,11 +25,13 @@ from airgrade.operators.sampling import fit_fractions, fraction_of_stratum
 from airgrade.operators.sites import by_site
 from airgrade.operators.versions import current_site_hours
 from airgrade.sources.store import new_version, publish, read_published, small_table
-from airgrade.sources.tables import read_table
+from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import materialize, new_folder
 
 RECENT_LAGS = (1, 2, 3)
 TRAINING_SIZES_PCT = (5, 10, 20, 40, 80)
+# Each trial fits two forests side by side, so two trials at a time fill the cluster.
+_TRIALS_AT_ONCE = 2
 
 _ELIMINATION_SCHEMA = """
     site string, step int, dropped_feature string, n_features int, features string,
@@ -42,74 +46,70 @@ def _train_draw() -> Column:
     return uniform_draw(["row_id"], "train")
 
 
-def _union(frames: dict[object, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames.values())
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def compare_split_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share-weighted sampling costs the rare bands, against a flat 80% on one holdout."""
     examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
     is_holdout = _train_draw() >= TRAIN_RATE
+    stratum_share = fraction_of_stratum(fit_fractions(examples, rate=1.0))
+    trains_on = {
+        "flat": ~is_holdout,
+        "share": ~is_holdout & (uniform_draw(["row_id"], "thinning") < stratum_share),
+    }
 
-    def band_row(band: int) -> Column:
+    def band_row(mode: str, band: int) -> Column:
         in_band = F.col("label") == band
         n_holdout = F.count_if(in_band & is_holdout)
-        found = F.count_if(in_band & is_holdout & evaluation.is_correct())
+        n_found = F.count_if(in_band & evaluation.is_correct())
         return F.struct(
+            F.lit(mode).alias("split_mode"),
             F.lit(band).alias("band"),
             F.count_if(in_band).alias("n_rows"),
-            F.count_if(in_band & F.col("is_train")).alias("n_train"),
+            F.count_if(in_band & trains_on[mode]).alias("n_train"),
             n_holdout.alias("n_holdout"),
-            F.try_divide(found, n_holdout).alias("band_recall"),
+            F.try_divide(n_found, n_holdout).alias("band_recall"),
         )
 
-    with laid_out(examples, ["row_id"]) as rows:
-        stratum_share = fraction_of_stratum(fit_fractions(rows, rate=1.0))
-        trains_on = {
-            "flat": ~is_holdout,
-            "share": ~is_holdout & (uniform_draw(["row_id"], "thinning") < stratum_share),
-        }
-
-        def try_mode(mode: str) -> DataFrame:
-            marked = rows.withColumn("is_train", trains_on[mode])
-            forests = SiteForests.fit(marked.where("is_train"), means, DEEP)
-            scored = forests.score(marked.where(is_holdout), ["row_id", "is_train"])
-            unscored = by_site(marked.where(~is_holdout), ["row_id", "is_train"], ["band"])
-            per_site = (
-                scored.unionByName(unscored.withColumnRenamed("band", "label"), True)
-                .groupBy("site")
-                .agg(F.array(*map(band_row, BANDS)).alias("bands"))
-            )
-            mode_name = F.lit(mode).alias("split_mode")
-            return materialize(per_site.select("site", mode_name, F.inline("bands")))
-
-        return _union(in_parallel(spark, try_mode, trains_on))
+    def try_mode(mode: str) -> DataFrame:
+        forests = SiteForests.fit(examples.where(trains_on[mode]), means, DEEP)
+        scored = forests.score(use_all_cores(examples.where(is_holdout)), ["row_id", "stratum"])
+        others = by_site(examples.where(~is_holdout), ["row_id", "stratum"], ["band"])
+        return materialize(
+            scored.unionByName(others.withColumnRenamed("band", "label"), allowMissingColumns=True)
+            .groupBy("site")
+            .agg(F.array(*[band_row(mode, band) for band in BANDS]).alias("bands"))
+            .select("site", F.inline("bands"))
+        )
+
+    return _union(in_parallel(spark, try_mode, trains_on, _TRIALS_AT_ONCE).values())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether more data cures overfitting: accuracy on nested training sets of five sizes."""
     examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
-    draw, correct = F.col("draw"), evaluation.is_correct().cast("int")
-    is_holdout = draw >= TRAIN_RATE
-
-    with laid_out(examples.withColumn("draw", _train_draw()), ["row_id"]) as rows:
-        n_rows = rows.count()
-
-        def try_size(train_pct: int) -> DataFrame:
-            is_train = draw < train_pct / 100
-            forests = SiteForests.fit(rows.where(is_train), means, DEEP)
-            scored = forests.score(rows.where(is_train | is_holdout), ["draw"])
-            point = scored.groupBy("site").agg(
-                F.lit(train_pct).alias("train_pct"),
-                F.lit(n_rows).cast("long").alias("n_rows"),
-                F.count_if(is_train).alias("n_train"),
-                F.count_if(is_holdout).alias("n_holdout"),
-                F.avg(F.when(is_train, correct)).alias("train_accuracy"),
-                F.avg(F.when(is_holdout, correct)).alias("holdout_accuracy"),
-            )
-            return materialize(point)
+    n_rows = examples.count()
+    is_holdout = _train_draw() >= TRAIN_RATE
+    correct = evaluation.is_correct().cast("int")
+
+    def try_size(train_pct: int) -> DataFrame:
+        is_train = _train_draw() < train_pct / 100
+        forests = SiteForests.fit(examples.where(is_train), means, DEEP)
+        scored = forests.score(use_all_cores(examples.where(is_train | is_holdout)), ["row_id"])
+        point = scored.groupBy("site").agg(
+            F.lit(train_pct).alias("train_pct"),
+            F.lit(n_rows).cast("long").alias("n_rows"),
+            F.count_if(is_train).alias("n_train"),
+            F.count_if(is_holdout).alias("n_holdout"),
+            F.avg(F.when(is_train, correct)).alias("train_accuracy"),
+            F.avg(F.when(is_holdout, correct)).alias("holdout_accuracy"),
+        )
+        return materialize(point)
 
-        return _union(in_parallel(spark, try_size, reversed(TRAINING_SIZES_PCT), threads=2))
+    largest_first = reversed(TRAINING_SIZES_PCT)
+    return _union(in_parallel(spark, try_size, largest_first, _TRIALS_AT_ONCE).values())
 
 
 def forest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,23 +128,24 @@ def forest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare_at(site: str) -> DataFrame:
         fills = {**means, **dict.fromkeys(lags, means[f"co_{site}"])}
-        with laid_out(fill_gaps(examples.where(F.col("site") == site), fills), ["row_id"]) as rows:
-            train, scored = rows.where(is_train), rows
-            forests = in_parallel(
-                spark, lambda name: fit_forest(train, "band", DEEP, feature_sets[name]), feature_sets
-            )
-            for name, forest in forests.items():
-                scored = predict(forest, scored, feature_sets[name], suffix=f"_{name}")
-            result = scored.select(
-                "row_id",
-                "site",
-                split_name(is_train).alias("split"),
-                F.col("band").alias("label"),
-                *[F.col(f"prediction_{name}").alias(f"{name}_prediction") for name in forests],
-            )
-            return materialize(result)
-
-    return _union(in_parallel(spark, compare_at, SITES))
+        rows = fill_gaps(examples.where(F.col("site") == site), fills)
+
+        def fit(name: str) -> Forest:
+            return fit_forest(rows.where(is_train), "band", DEEP, feature_sets[name])
+
+        scored = use_all_cores(rows)
+        for name, forest in in_parallel(spark, fit, feature_sets).items():
+            scored = predict(forest, scored, feature_sets[name], suffix=f"_{name}")
+        result = scored.select(
+            "row_id",
+            "site",
+            split_name(is_train).alias("split"),
+            F.col("band").alias("label"),
+            *[F.col(f"prediction_{name}").alias(f"{name}_prediction") for name in feature_sets],
+        )
+        return materialize(result)
+
+    return _union(in_parallel(spark, compare_at, SITES, _TRIALS_AT_ONCE).values())
 
 
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +154,8 @@ def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per site and step tried; ``chosen`` marks the smallest set with the best F1.
     """
     examples, _ = archive_examples(read_table(spark, data_dir, "hourly_readings"))
-    with laid_out(with_folds(examples, ["row_id"]), ["row_id"]) as folded:
-        paths = in_parallel(spark, lambda site: backward_elimination(folded, f"band_{site}"), SITES)
     rows = []
-    for site, steps in paths.items():
+    for site, steps in backward_elimination(with_folds(examples, ["row_id"])).items():
         best = max(reversed(steps), key=lambda step: step.cv_f1)
         for number, (features, dropped, cv_f1) in enumerate(steps):
             is_best = features == best.features
@@ -173,19 +172,20 @@ def walk_forward_backtest(
     """
     out_dir = out_dir or new_folder(spark, "backtest")
     examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
-    month = month_start("obs_date")
+    sizes = dict(sorted(examples.groupBy(month_start("obs_date")).count().collect()))
+    rows_before = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
+    day = F.col("obs_date")
 
-    with laid_out(examples, ["row_id"]) as rows, new_version(spark, f"{out_dir}/scored") as folder:
-        sizes = dict(sorted(rows.groupBy(month).count().collect()))
-        rows_before = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
+    with new_version(spark, f"{out_dir}/scored") as folder:
 
         def classify_month(start: date) -> None:
-            forests = SiteForests.fit(rows.where(month < start), means, SHALLOW)
-            scored = forests.score(rows.where(month == start), ["row_id"])
+            forests = SiteForests.fit(examples.where(day < start), means, SHALLOW)
+            month = examples.where(day.between(start, F.last_day(F.lit(start))))
+            scored = forests.score(use_all_cores(month), ["row_id"])
             counted = scored.withColumn("n_train", F.lit(rows_before[start]).cast("long"))
             counted.write.parquet(f"{folder}/month_start={start}")
 
-        in_parallel(spark, classify_month, reversed(rows_before), threads=2)
+        in_parallel(spark, classify_month, reversed(rows_before), _TRIALS_AT_ONCE)
 
     scored = read_published(spark, f"{out_dir}/scored", _BACKTEST_SCHEMA)
     model = ["site", "month_start"]

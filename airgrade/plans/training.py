@@ -13,7 +13,7 @@ from airgrade.functions.draws import split_name
 from airgrade.layout import FEATURES, READINGS
 from airgrade.models import features
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import SHALLOW, feature_importances, fit_forest, laid_out
+from airgrade.models.forests import SHALLOW, feature_importances, fit_forest
 from airgrade.models.pair_forests import pair_statistics, score_each_pair
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.tuning import tune_site_forests, with_folds
@@ -65,8 +65,7 @@ def tune_and_save_forests(
     out_dir = out_dir or new_folder(spark, "tuning")
     examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
     sampled = stratified_sample(examples, fit_fractions(examples), ["row_id"])
-    with laid_out(sampled.where("is_train"), ["row_id"]) as train:
-        forests, scores = tune_site_forests(with_folds(train, ["row_id"]), means)
+    forests, scores = tune_site_forests(with_folds(sampled.where("is_train"), ["row_id"]), means)
     forests.save(spark, f"{out_dir}/models")
     return publish(scores, f"{out_dir}/candidates")
 
@@ -84,8 +83,7 @@ def score_with_saved_forests(
     examples, means = archive_examples(archive, forests and forests.means)
     sampled = stratified_sample(examples, fit_fractions(examples), ["row_id"])
     if forests is None:
-        with laid_out(sampled.where("is_train"), ["row_id"]) as train:
-            SiteForests.fit(train, means).save(spark, f"{out_dir}/models")
+        SiteForests.fit(sampled.where("is_train"), means).save(spark, f"{out_dir}/models")
         forests = SiteForests.load(spark, f"{out_dir}/models")
 
     scored = forests.score(use_all_cores(sampled), ["row_id", "is_train"], "probability").select(
@@ -102,8 +100,7 @@ def score_with_saved_forests(
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest per site letter on the whole archive and show what it relies on."""
     examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
-    with laid_out(examples, ["row_id"]) as train:
-        forests = SiteForests.fit(train, means, SHALLOW).forests
+    forests = SiteForests.fit(examples, means, SHALLOW).forests
     rows = [
         (site, feature, importance)
         for site, forest in forests.items()
@@ -152,11 +149,10 @@ def pooled_site_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     examples = materialize(described.withColumnRenamed("band", "label").drop("co_8h", "hour"))
     is_held_out = exact_share(examples, "pair_id", POOLED_HOLDOUT_SHARE, "holdout")
 
-    with laid_out(examples, ["row_id", "site"], ["obs_time", "co"]) as rows:
-        model = _fit_pooled(rows.where(~is_held_out))
-        with new_version(spark, f"{out_dir}/model") as folder:
-            model.save(folder)
-        scored = model.transform(rows).withColumns(
-            {"split": split_name(~is_held_out), "prediction": F.col("prediction").cast("int")}
-        )
-        return publish(scored.select(*_SITE_SCORES), f"{out_dir}/scored")
+    model = _fit_pooled(examples.where(~is_held_out))
+    with new_version(spark, f"{out_dir}/model") as folder:
+        model.save(folder)
+    scored = model.transform(examples).withColumns(
+        {"split": split_name(~is_held_out), "prediction": F.col("prediction").cast("int")}
+    )
+    return publish(scored.select(*_SITE_SCORES), f"{out_dir}/scored")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.functions.draws import uniform_draw
-from airgrade.layout import FEATURES, NOTES, READINGS, SITES, TRAIN_RATE
-from airgrade.models.features import LABELS, observed_examples
-from airgrade.models.forests import SHALLOW, ForestSize, laid_out
+from airgrade.layout import NOTES, READINGS, SITES, TRAIN_RATE
+from airgrade.models.features import observed_examples
+from airgrade.models.forests import SHALLOW, ForestSize
 from airgrade.models.site_forests import SiteForests
 from airgrade.operators import evaluation
 from airgrade.operators.cleaning import accepted, check_staged_rows
 from airgrade.operators.imputation import fit_means
-from airgrade.operators.versions import HOUR_KEY, archive_versions, merge_versions, staged_versions
+from airgrade.operators.versions import archive_versions, merge_versions, staged_versions
 from airgrade.sources.backfill import arrival_slices, replay
 from airgrade.sources.store import append_once, has_batch, read_appended, small_table
 from airgrade.sources.tables import read_table
@@ -105,12 +105,9 @@ class RetrainingScorer:
         versions = archive_versions(archive).unionByName(staged_versions(accepted(staged)))
         with cached(merge_versions(versions.where(~is_validation_day()).drop(*NOTES))) as hours:
             means = fit_means(hours, READINGS)
-            examples = observed_examples(hours, means).select(
-                "pair_id", "obs_date", *FEATURES, *LABELS
-            )
-            with laid_out(examples, HOUR_KEY) as train:
-                n_train = train.agg(*[F.count(f"band_{site}").alias(site) for site in SITES])
-                return SiteForests.fit(train, means, self.size), n_train.first()
+            train = observed_examples(hours, means)
+            n_train = train.agg(*[F.count(f"band_{site}").alias(site) for site in SITES]).first()
+            return SiteForests.fit(train, means, self.size), n_train
 
     def _hold_contest(
         self, batch: DataFrame, cleaned: DataFrame, batch_id: int, serving: int | None

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import laid_out
 from airgrade.models.site_forests import SiteForests
 from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_staged_rows
 from airgrade.sources.store import append_once, committed_versions, read_appended
@@ -54,8 +53,7 @@ def stream_score_readings(
         models_dir = f"{out_dir}/models"
         if not committed_versions(spark, models_dir):
             examples, means = archive_examples(read_table(spark, data_dir, "hourly_readings"))
-            with laid_out(examples, ["row_id"]) as train:
-                SiteForests.fit(train, means).save(spark, models_dir)
+            SiteForests.fit(examples, means).save(spark, models_dir)
     staged = stream_table(spark, data_dir, "staged_rows")
     start_scoring(staged, models_dir, out_dir).awaitTermination()
     return read_appended(spark, f"{out_dir}/predictions", _PREDICTIONS)
