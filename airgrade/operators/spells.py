@@ -1,4 +1,4 @@
-"""Unbroken stretches of hours: episodes of high readings, outages and alert states.
+"""Unbroken stretches of hours: high episodes, stuck readings, outages and alert states.
 
 Stretches are first found within blocks of hours. Only those at either end of a block can continue
 in another, so only they meet in a second, per-site step.
@@ -14,53 +14,66 @@ from pyspark.sql import functions as F
 from airgrade.functions.clock import hour_index_of
 from airgrade.functions.text import scrub_text
 from airgrade.layout import VERY_HIGH_ABOVE
-from airgrade.operators.series import block_of
+from airgrade.operators.series import at_offset, block_of, with_windows
 from airgrade.operators.versions import SITE_KEY
 
 _BLOCK_KEY = (*SITE_KEY, "block")
 
 
-def _pool_block_ends(stretches: DataFrame) -> DataFrame:
+def _pool_block_ends(stretches: DataFrame, keys: Sequence[str] = SITE_KEY) -> DataFrame:
     """Move each block's first and last stretch to a block of their own, the null block."""
-    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("first_hour")
+    in_block = Window.partitionBy(*keys, "block").orderBy("first_hour")
     before, after = F.lag("first_hour").over(in_block), F.lead("first_hour").over(in_block)
     is_inner = before.isNotNull() & after.isNotNull()
     return stretches.withColumn("block", F.when(is_inner, F.col("block")))
 
 
-def _join_touching(stretches: DataFrame, combine: Sequence[Column]) -> DataFrame:
+def _join_touching(
+    stretches: DataFrame, keys: Sequence[str], combine: Sequence[Column]
+) -> DataFrame:
     """Join the stretches of a block that follow each other without a break."""
-    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy("first_hour")
+    in_block = Window.partitionBy(*keys, "block").orderBy("first_hour")
     after_break = F.col("first_hour") > F.lag("last_hour").over(in_block) + 1
     return (
         stretches.withColumn("after_break", after_break)
         .withColumn("run", F.count_if("after_break").over(in_block))
-        .groupBy(*_BLOCK_KEY, "run")
+        .groupBy(*keys, "block", "run")
         .agg(
             F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"), *combine
         )
     )
 
 
-def episodes_above(series: DataFrame, threshold: float = VERY_HIGH_ABOVE) -> DataFrame:
-    """Each longest run of consecutive hours with ``co_8h`` above ``threshold``.
+def _as_stretches(hours: DataFrame) -> DataFrame:
+    hour = F.col("hour")
+    return hours.withColumns({"block": block_of(hour), "first_hour": hour, "last_hour": hour})
+
 
-    Per site it gives ``first_hour``, ``last_hour``, the ``peak`` and its earliest ``peak_hour``.
+def consecutive_runs(hours: DataFrame, keys: Sequence[str], *combine: Column) -> DataFrame:
+    """``first_hour`` and ``last_hour`` of each longest run of consecutive hours per key.
+
+    Each aggregate in ``combine`` is applied twice, so it must keep its column's name and meaning.
     """
-    hour = F.col("hour")
-    single_hours = series.where(F.col("co_8h") > threshold).select(
-        *SITE_KEY,
-        block_of(hour).alias("block"),
-        hour.alias("first_hour"),
-        hour.alias("last_hour"),
-        F.struct(F.col("co_8h").alias("peak"), (-hour).alias("earliness")).alias("top"),
-    )
-    highest = [F.max("top").alias("top")]
-    episodes = _join_touching(_pool_block_ends(_join_touching(single_hours, highest)), highest)
+    within_blocks = _join_touching(_as_stretches(hours), keys, combine)
+    return _join_touching(_pool_block_ends(within_blocks, keys), keys, combine).drop("block", "run")
+
+
+def episodes_above(series: DataFrame, threshold: float = VERY_HIGH_ABOVE) -> DataFrame:
+    """The runs with ``co_8h`` above ``threshold``, with their ``peak`` and its earliest hour."""
+    top = F.struct(F.col("co_8h").alias("peak"), (-F.col("hour")).alias("earliness"))
+    high_hours = series.where(F.col("co_8h") > threshold).withColumn("top", top)
+    episodes = consecutive_runs(high_hours, SITE_KEY, F.max("top").alias("top"))
     peak_hour = (-F.col("top.earliness")).alias("peak_hour")
     return episodes.select(*SITE_KEY, "first_hour", "last_hour", "top.peak", peak_hour)
 
 
+def flat_runs(series: DataFrame) -> DataFrame:
+    """The runs of two or more hours in which a site reports the very same reading ``co``."""
+    with_next = with_windows(series, {"next_co": at_offset("co", 1)}, ahead=1)
+    repeated = consecutive_runs(with_next.where(F.col("co") == F.col("next_co")), [*SITE_KEY, "co"])
+    return repeated.withColumn("last_hour", F.col("last_hour") + 1)
+
+
 def _between_readings(pieces: DataFrame) -> DataFrame:
     """Combine the pieces of a block that follow the same reading.
 
@@ -98,15 +111,13 @@ def outages(series: DataFrame) -> DataFrame:
     ``first_note``. Absent hours are never generated: an outage is what lies between two readings.
     """
     hour, note, is_out = F.col("hour"), scrub_text(F.col("note")), F.isnull("co")
-    single_hours = series.select(
-        *SITE_KEY,
-        block_of(hour).alias("block"),
-        hour.alias("first_hour"),
-        hour.alias("last_hour"),
-        F.lit(None).cast("long").alias("after"),
-        F.when(~is_out, hour).alias("until"),
-        is_out.cast("long").alias("n_empty"),
-        F.when(is_out & (note != ""), F.struct(hour, note.alias("note"))).alias("remark"),
+    single_hours = _as_stretches(series).withColumns(
+        {
+            "after": F.lit(None).cast("long"),
+            "until": F.when(~is_out, hour),
+            "n_empty": is_out.cast("long"),
+            "remark": F.when(is_out & (note != ""), F.struct(hour, note.alias("note"))),
+        }
     )
     stretches = _between_readings(_pool_block_ends(_between_readings(single_hours))).select(
         *SITE_KEY,

@@ -17,7 +17,7 @@ from airgrade.operators.thresholds import (
     refine_edges,
     with_network_band,
 )
-from airgrade.operators.versions import SITE_KEY
+from airgrade.operators.versions import ARCHIVE_ORDER, HOUR_KEY, SITE_KEY
 from airgrade.sources.tables import read_table
 
 QUARTILES_PCT = (25, 50, 75)
@@ -43,6 +43,22 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("site", "band", name, "n", "n_filled", share.alias("share"))
 
 
+def band_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far first deliveries can be trusted as labels: redelivered hours by first and last band.
+
+    A null band stands for a delivery without an 8-hour value.
+    """
+    deliveries = with_bands(read_table(spark, data_dir, "hourly_readings").where(has_hour()))
+    version = F.struct(*ARCHIVE_ORDER)
+    hours = deliveries.groupBy(*HOUR_KEY).agg(
+        F.count("*").alias("n_deliveries"),
+        *[F.min_by(f"band_{site}", version).alias(f"first_band_{site}") for site in SITES],
+        *[F.max_by(f"band_{site}", version).alias(f"last_band_{site}") for site in SITES],
+    )
+    redelivered = by_site(hours.where(F.col("n_deliveries") > 1), [], ["first_band", "last_band"])
+    return redelivered.groupBy("site", "first_band", "last_band").agg(F.count("*").alias("n"))
+
+
 def bands_by_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hours per band when each network sets its own edges, in any number."""
     sites = by_site(read_table(spark, data_dir, "hourly_readings"), ["network_id"], ["co_8h"])

@@ -24,6 +24,17 @@ SELECT site, band, {band_name("band")} AS band_name, count(*) AS n,
 FROM filled_bands GROUP BY site, band
 """
 
+BAND_REVISIONS = f"""
+WITH histories AS (
+    SELECT site, list({band("value")} ORDER BY loaded_at, row_id) AS bands
+    FROM (SELECT *, unnest(['a', 'b']) AS site, unnest([co_8h_a, co_8h_b]) AS value
+          FROM hourly_readings WHERE obs_date IS NOT NULL AND obs_time BETWEEN 0 AND 23)
+    GROUP BY pair_id, obs_date, obs_time, site
+)
+SELECT site, bands[1] AS first_band, bands[-1] AS last_band, count(*) AS n
+FROM histories WHERE len(bands) > 1 GROUP BY ALL
+"""
+
 BANDS_BY_NETWORK_EDGES = f"""
 WITH {_VALUES}, own_edges AS (
     SELECT DISTINCT * FROM (SELECT network_id, unnest(band_edges) AS edge FROM networks)

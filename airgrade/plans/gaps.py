@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airgrade.functions.draws import portable_draw, split_name
-from airgrade.layout import MEASURES, READINGS, TRAIN_RATE
+from airgrade.functions.draws import portable_draw, split_name, uniform_draw
+from airgrade.functions.numbers import finite
+from airgrade.layout import MEASURES, READINGS, SITES, TRAIN_RATE
 from airgrade.operators import imputation
 from airgrade.operators.partner_imputation import impute_from_partner
-from airgrade.operators.sites import site_columns
+from airgrade.operators.sites import by_site, site_columns
 from airgrade.sources.store import publish
 from airgrade.sources.tables import read_table
 from airgrade.sources.workspace import new_folder
@@ -53,3 +57,38 @@ def impute_from_partner_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's missing readings from its partner's, by alternating regression."""
     rows = read_table(spark, data_dir, "hourly_readings").select("row_id", "pair_id", *READINGS)
     return impute_from_partner(rows).drop("pair_id")
+
+
+def compare_fill_methods(
+    spark: SparkSession, data_dir: str, held_out_share: float = 0.1
+) -> DataFrame:
+    """Measure each fill method's error on measured readings that it was not allowed to see.
+
+    Whole days of a site are held out, as in a real outage.
+    """
+    rows = read_table(spark, data_dir, "hourly_readings").select("pair_id", "obs_date", *READINGS)
+    for site in SITES:
+        is_held_out = uniform_draw(["pair_id", "obs_date"], f"held out {site}") < held_out_share
+        co = finite(f"co_{site}")
+        rows = rows.withColumns(
+            {f"truth_{site}": F.when(is_held_out, co), f"co_{site}": F.when(~is_held_out, co)}
+        )
+    methods = {
+        "column_mean": imputation.impute_mean(rows, READINGS),
+        "site_mean": imputation.impute_mean(rows, READINGS, by=["pair_id"]),
+        "partner_site": impute_from_partner(rows),
+    }
+    trials = [
+        by_site(filled.withColumn("method", F.lit(method)), ["method"], ["co", "truth"])
+        for method, filled in methods.items()
+    ]
+    error = F.col("co") - F.col("truth")
+    return (
+        reduce(DataFrame.unionByName, trials)
+        .groupBy("site", "method")
+        .agg(
+            F.count(error).alias("n"),
+            F.avg(F.abs(error)).alias("mean_absolute_error"),
+            F.sqrt(F.avg(error * error)).alias("root_mean_square_error"),
+        )
+    )

@@ -131,6 +131,25 @@ def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alert_curve(rows, MODEL)
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether a model is right as often as it claims, per tenth of its confidence.
+
+    Confidence is the probability given to the predicted band; an overfitted forest overstates it.
+    """
+    confidence = F.get("probability", "prediction")
+    rated = _log(spark, data_dir, "holdout").where(confidence.between(0, 1))
+    tenth = F.least(F.floor(F.col("confidence") * 10), F.lit(9))
+    return (
+        evaluation.counted_once(rated, *MODEL, confidence.alias("confidence"))
+        .groupBy(*MODEL, (tenth * 10).cast("int").alias("from_pct"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.avg(evaluation.is_correct().cast("int")).alias("accuracy"),
+        )
+    )
+
+
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three model-free guesses of the band on the archive, as a yardstick for any forest."""
     hours = current_site_hours(read_table(spark, data_dir, "hourly_readings"), ["co", "co_8h"])

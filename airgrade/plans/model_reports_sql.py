@@ -108,6 +108,15 @@ SELECT *, hits / nullif(hits + false_alarms, 0) AS alert_precision,
 FROM counts
 """
 
+CONFIDENCE_CALIBRATION = f"""
+WITH {COUNTED_LOG}
+SELECT run_id, site, (least(floor(confidence * 10), 9) * 10)::INTEGER AS from_pct, count(*) AS n,
+       avg(confidence) AS mean_confidence, avg((label = prediction)::INTEGER) AS accuracy
+FROM (SELECT *, probability[prediction + 1] AS confidence FROM log WHERE split = 'holdout')
+WHERE confidence BETWEEN 0 AND 1
+GROUP BY ALL
+"""
+
 BASELINE_ACCURACY = f"""
 WITH {SITE_HOURS}, labelled AS (
     SELECT *, {band("co_8h")} AS label FROM site_hours WHERE co_8h IS NOT NULL

@@ -9,7 +9,7 @@ from airgrade.functions.bands import risk_band
 from airgrade.functions.clock import hour_start
 from airgrade.functions.numbers import denoise
 from airgrade.operators import series
-from airgrade.operators.spells import episodes_above, outages
+from airgrade.operators.spells import episodes_above, flat_runs, outages
 from airgrade.operators.versions import SITE_KEY, current_messages, current_site_hours
 from airgrade.sources.tables import read_table
 
@@ -82,6 +82,12 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.select(*SITE_KEY, *_span(), "peak", hour_start("peak_hour").alias("peak_at"))
 
 
+def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_hours: int = 12) -> DataFrame:
+    """Find long stretches of one unchanging reading, which pass for data but teach a model nothing."""
+    runs = flat_runs(_site_hours(spark, data_dir, "co")).select(*SITE_KEY, *_span(), "co")
+    return runs.where(F.col("n_hours") >= min_hours)
+
+
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how likely each band is to turn into each other band 1, 8 and 24 hours later."""
     return series.transition_counts(_site_hours(spark, data_dir, "co_8h"), TRANSITION_LEADS)

@@ -75,6 +75,17 @@ SELECT pair_id, site, min(hour_at) AS start_at, max(hour_at) AS end_at,
 FROM high_hours GROUP BY pair_id, site, run
 """
 
+STUCK_SENSOR_SPELLS = f"""
+WITH {SITE_HOURS}, measured AS (
+    SELECT *, hour_at - to_hours(
+        row_number() OVER (PARTITION BY pair_id, site, co ORDER BY hour_at)) AS run
+    FROM site_hours WHERE co IS NOT NULL
+)
+SELECT pair_id, site, min(hour_at) AS start_at, max(hour_at) AS end_at,
+       count(*)::INTEGER AS n_hours, co
+FROM measured GROUP BY pair_id, site, co, run HAVING count(*) >= 12
+"""
+
 BAND_TRANSITIONS = f"""
 WITH {SITE_HOURS}, banded AS (
     SELECT pair_id, site, hour_at, {band("co_8h")} AS band FROM site_hours WHERE co_8h IS NOT NULL
