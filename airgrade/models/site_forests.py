@@ -49,8 +49,8 @@ class SiteForests:
         return examples
 
     def score(self, examples: DataFrame, keep: Sequence[str], *per_site: str) -> DataFrame:
-        """One row per example and ``site``: ``keep``, ``label``, ``prediction`` and ``per_site``."""
-        scored = by_site(self.predict(examples), keep, ["band", "prediction", *per_site])
+        """One row per example and ``site``: ``keep``, ``per_site``, ``label``, ``prediction``."""
+        scored = by_site(self.predict(examples), keep, [*per_site, "band", "prediction"])
         return scored.withColumnRenamed("band", "label")
 
     def save(self, spark: SparkSession, path: str) -> None:

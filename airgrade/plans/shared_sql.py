@@ -14,8 +14,8 @@ def finite(value: str) -> str:
 
 
 def filled(value: str, mean_over: str = "OVER ()") -> str:
-    """The value, or for a gap the mean over a window."""
-    return f"coalesce({finite(value)}, avg({finite(value)}) {mean_over})"
+    """The value, or for a gap the mean over a window, without the noise of summation."""
+    return f"coalesce({finite(value)}, round(avg({finite(value)}) {mean_over}, 13))"
 
 
 def band(value: str) -> str:
@@ -106,11 +106,11 @@ hours AS (
     QUALIFY row_number() OVER (
         PARTITION BY pair_id, obs_date, obs_time ORDER BY loaded_at DESC, row_id DESC) = 1
 ), site_hours AS (
-    SELECT pair_id, 'a' AS site, obs_date, obs_time, hour_at, {finite("co_a")} AS co,
+    SELECT row_id, pair_id, 'a' AS site, obs_date, obs_time, hour_at, {finite("co_a")} AS co,
            {finite("co_8h_a")} AS co_8h, flag_a AS flag, note_a AS note
     FROM hours
     UNION ALL
-    SELECT pair_id, 'b', obs_date, obs_time, hour_at, {finite("co_b")},
+    SELECT row_id, pair_id, 'b', obs_date, obs_time, hour_at, {finite("co_b")},
            {finite("co_8h_b")}, flag_b, note_b
     FROM hours
 )"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,6 +78,14 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_rows(frame, cursor.fetchall())
 
 
+def assert_beats_commonest_label(scored):
+    """For both site letters, the predictions are right more often than the best constant guess."""
+    sites = grouped(scored.select("site", "label", "prediction").collect(), lambda row: row.site)
+    for site in "ab":
+        [(_, commonest)] = Counter(row.label for row in sites[site]).most_common(1)
+        assert sum(row.label == row.prediction for row in sites[site]) > commonest
+
+
 def band_of(value):
     """The risk band of a finite value."""
     return sum(value > edge for edge in (0.2, 0.4, 0.6))
