@@ -44,9 +44,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--data-dir", required=True, help="folder of the input tables")
     command.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is not parameter.empty:
-            kind = str if parameter.default is None else type(parameter.default)
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
+        default = parameter.default
+        if default is not parameter.empty:
+            kind = str if default is None else type(default)
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

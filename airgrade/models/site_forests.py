@@ -44,6 +44,9 @@ class SiteForests:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction_<site>`` and ``probability_<site>``. It also works on a stream."""
+        if not examples.isStreaming:
+            # Similar rows in a row take the same branches, which then stay in the CPU's cache.
+            examples = examples.sortWithinPartitions(*self.features)
         for site, forest in self.forests.items():
             examples = predict(forest, examples, self.features, suffix=f"_{site}")
         return examples

@@ -1,10 +1,10 @@
 """Preparing rows for the many passes that growing a forest takes.
 
 MLlib keeps about a kilobyte per training row and reads it all once per tree level, which a very
-large table cannot afford. But a tree only ever sees which of 32 bins a value falls in. A large table
-is therefore condensed first, to one row per combination of bins and labels, weighted by the number
-of rows it stands for. Every row still counts in every split, the bootstrap draws combinations
-instead of single rows, and the cost of training stops growing with the table.
+large table cannot afford. But a tree only ever sees which of 32 bins a value falls in. So a large
+table is first condensed to one row per combination of bins and labels, weighted by the number of
+rows it stands for. No row is left out, the bootstrap draws combinations instead of single rows,
+and the cost of growing the trees is bounded however long the table is.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def condense(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> D
     fitted on the result applies to the original values as they are.
     """
     steps = BINS * _QUANTILES_PER_BIN
-    quantiles = rows.approxQuantile(list(features), [i / steps for i in range(steps + 1)], 1 / steps)
+    shares = [step / steps for step in range(steps + 1)]
+    quantiles = rows.approxQuantile(list(features), shares, relativeError=1 / steps)
     centres = [_bin_centres(values) for values in quantiles]
     bins = [f"bin_of_{name}" for name in features]
     borders = [_bin_borders(values) for values in centres]

@@ -137,6 +137,8 @@ def backward_elimination(
     All steps are returned, the one at which F1 fell included.
     """
     with training_set(folded, [*LABELS, "fold"], features) as train:
-        return in_parallel(
-            train.sparkSession, lambda site: _eliminate(train, f"band_{site}", features, size), SITES
-        )
+
+        def eliminate_at(site: str) -> list[EliminationStep]:
+            return _eliminate(train, f"band_{site}", features, size)
+
+        return in_parallel(train.sparkSession, eliminate_at, SITES)

@@ -24,7 +24,9 @@ def drop_null_strata(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("stratum").isNotNull())
 
 
-def stratum_fractions(counts: DataFrame, rate: float = TRAIN_RATE, mode: str = "share") -> DataFrame:
+def stratum_fractions(
+    counts: DataFrame, rate: float = TRAIN_RATE, mode: str = "share"
+) -> DataFrame:
     """Add each stratum's sampling probability ``fraction`` to its count.
 
     Mode ``flat`` samples every stratum at ``rate``. Mode ``share`` multiplies the rate by the

@@ -35,7 +35,7 @@ def hours_between(first: int, last: int) -> WindowSpec:
 
 
 def at_offset(name: str, hours: int) -> Column:
-    """A column's value exactly ``hours`` later (earlier if negative); null if that hour is absent."""
+    """A column's value exactly ``hours`` later (earlier if negative), if that hour is there."""
     return F.max(name).over(hours_between(hours, hours))
 
 

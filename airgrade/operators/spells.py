@@ -136,9 +136,9 @@ def alert_changes(hours: DataFrame, open_alerts: DataFrame) -> DataFrame:
     """
     alert = F.when(F.col("co_8h") > VERY_HIGH_ABOVE, "raised").otherwise("cleared")
     in_block = Window.partitionBy(*SITE_KEY, block_of(hour_index_of(F.col("hour_at"))))
-    in_site = Window.partitionBy(*SITE_KEY)
+    in_site = Window.partitionBy(*SITE_KEY).orderBy("hour_at")
     at_start = open_alerts.select(*SITE_KEY, F.col("alert").alias("at_start"))
-    before = F.coalesce(F.lag("alert").over(in_site.orderBy("hour_at")), "at_start", F.lit("cleared"))
+    before = F.coalesce(F.lag("alert").over(in_site), "at_start", F.lit("cleared"))
     return (
         hours.dropna(subset="co_8h")
         .withColumn("alert", alert)

@@ -13,7 +13,7 @@ from airgrade.operators.versions import SITE_KEY
 
 
 def monthly_completeness(series: DataFrame) -> DataFrame:
-    """Hours expected, delivered, measured and approved per site and month, empty months included."""
+    """Hours expected, delivered, measured and approved per site and month, empty months too."""
     is_approved = F.isnotnull("co") & (F.col("flag") == APPROVED_FLAG)
     counts = {
         "hours_delivered": F.count("*"),
@@ -29,7 +29,8 @@ def monthly_completeness(series: DataFrame) -> DataFrame:
 
     # Each delivered month also stands for the empty months up to the next delivered one.
     site = Window.partitionBy(*SITE_KEY)
-    last_covered = F.coalesce(F.add_months(F.lead("month").over(site.orderBy("month")), -1), "month")
+    next_delivered = F.lead("month").over(site.orderBy("month"))
+    last_covered = F.coalesce(F.add_months(next_delivered, -1), "month")
     months = delivered.withColumns(
         {
             "first_hour": F.min("first_hour").over(site),

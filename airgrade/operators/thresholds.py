@@ -39,6 +39,7 @@ def with_network_band(values: DataFrame, networks: DataFrame) -> DataFrame:
     """Band ``value`` by its network's ``band_edges``, or by the standard edges if it has none.
 
     Adds ``band`` and its bounds ``lower_edge`` and ``upper_edge``, null where it is open-ended.
+    The join carries no hint: Spark broadcasts the networks if their stored size allows it.
     """
     own = F.sort_array(F.array_distinct(F.filter("band_edges", lambda edge: is_finite(edge))))
     tidy = networks.select("network_id", own.alias("edges")).where(F.size("edges") > 0)
@@ -94,7 +95,7 @@ def refine_edges(
     iterations: int = REFINEMENTS,
     max_values_in_task: int = MAX_VALUES_IN_TASK,
 ) -> DataFrame:
-    """One-dimensional k-means of ``value`` per id ``by``: ``band``, ``upper_edge``, ``n``, ``centre``.
+    """K-means of ``value`` for each id in ``by``: ``band``, ``upper_edge``, ``n`` and ``centre``.
 
     The table is scanned once, into counts of distinct values, and each group's size is checked.
     Groups with few distinct values iterate in one task each. The others stay spread over the

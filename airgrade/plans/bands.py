@@ -44,9 +44,9 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far first deliveries can be trusted as labels: redelivered hours by first and last band.
+    """Count the hours delivered more than once by their first and last band.
 
-    A null band stands for a delivery without an 8-hour value.
+    This shows how far a fresh label can be trusted. A null band is a missing 8-hour value.
     """
     deliveries = with_bands(read_table(spark, data_dir, "hourly_readings").where(has_hour()))
     version = F.struct(*ARCHIVE_ORDER)

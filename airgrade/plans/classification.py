@@ -16,12 +16,15 @@ from airgrade.models.tuning import CANDIDATES, tune_site_forests, with_folds
 from airgrade.operators import evaluation
 from airgrade.operators.sampling import fit_fractions, holdout_except, stratified_sample
 from airgrade.operators.sites import by_site
+from airgrade.operators.versions import HOUR_KEY
 from airgrade.plans.exports import store_labelled_table
-from airgrade.sources.landing import restored_landing
+from airgrade.sources.landing import export_lines, read_export_lines
 from airgrade.sources.store import publish
 from airgrade.sources.workspace import materialize, new_folder
 
 LINE_ID = ("file_id", "line_no")
+# What makes two rows equal: the pair and the ten fields. The other columns follow from those.
+_ROW_VALUES = ("pair_id", *FIELDS, "day", "month", "year", *LABELS)
 
 
 class Report(NamedTuple):
@@ -78,49 +81,52 @@ def _store_report(
     return Report(band_counts=band_counts, **stored)
 
 
-def classify_exports(
-    spark: SparkSession,
-    landing_dir: str,
+def classify_lines(
+    lines: DataFrame,
     out_dir: str,
     split_mode: str = "share",
     candidates: Sequence[ForestSize] = CANDIDATES,
 ) -> Report:
-    """Clean and label the exports in a folder, tune a forest per site letter and report on it.
+    """Clean and label the lines of exports, tune a forest per site letter and report on it.
 
     Both sites learn from one stratified sample. The holdout is every distinct row that equals no
     training row, so a file that was sent twice cannot flatter the result. Besides the report,
-    ``out_dir`` receives ``lines`` (with the quarantine), ``labelled`` and ``models``.
+    ``out_dir`` receives ``lines`` (with the quarantine), ``labelled``, ``models`` and ``scored``.
     """
-    labelled, means = store_labelled_table(spark, landing_dir, out_dir)
+    labelled, means = store_labelled_table(lines, out_dir)
     examples = labelled.dropna(subset=[*FEATURES, *LABELS])
     sampled = stratified_sample(examples, fit_fractions(examples, mode=split_mode), LINE_ID)
-    model_columns = [*FEATURES, *LABELS]
-    compared = list(dict.fromkeys(["pair_id", *FIELDS, *model_columns]))
-    holdout = holdout_except(sampled, F.col("is_train"), compared)
     train = sampled.where("is_train")
-
     forests, scores = tune_site_forests(with_folds(train, LINE_ID), means, candidates)
-    forests.save(spark, f"{out_dir}/models")
+    forests.save(lines.sparkSession, f"{out_dir}/models")
 
-    both_splits = train.select(*model_columns, F.lit("train").alias("split")).unionByName(
-        holdout.select(*model_columns, F.lit("holdout").alias("split"))
+    holdout = holdout_except(sampled, F.col("is_train"), _ROW_VALUES)
+    both_splits = train.select(*_ROW_VALUES, F.lit("train").alias("split")).unionByName(
+        holdout.withColumn("split", F.lit("holdout"))
     )
-    counts = evaluation.confusion_counts(forests.score(both_splits, ["split"]), ["site", "split"])
-    return _store_report(materialize(counts), examples, scores, out_dir)
+    scored = publish(forests.score(both_splits, [*HOUR_KEY, "split"]), f"{out_dir}/scored")
+    counts = materialize(evaluation.confusion_counts(scored, ["site", "split"]))
+    return _store_report(counts, examples, scores, out_dir)
+
+
+def classify_exports(
+    spark: SparkSession, landing_dir: str, out_dir: str, split_mode: str = "share"
+) -> Report:
+    """Run the whole job from a folder of CSV exports, or a single one, to a folder of results."""
+    return classify_lines(read_export_lines(spark, landing_dir), out_dir, split_mode)
 
 
 def exports_to_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job and return each site's holdout and training figures."""
-    landing_dir = landing_dir or restored_landing(spark, data_dir)
-    return classify_exports(spark, landing_dir, out_dir or new_folder(spark, "classify")).metrics
+    lines = export_lines(spark, data_dir, landing_dir)
+    return classify_lines(lines, out_dir or new_folder(spark, "classify")).metrics
 
 
 def exports_to_confusion_grids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job and return each site's holdout confusion grid."""
-    landing_dir = landing_dir or restored_landing(spark, data_dir)
-    report = classify_exports(spark, landing_dir, out_dir or new_folder(spark, "classify"))
-    return report.confusion_grids
+    lines = export_lines(spark, data_dir, landing_dir)
+    return classify_lines(lines, out_dir or new_folder(spark, "classify")).confusion_grids

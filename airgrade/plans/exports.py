@@ -1,7 +1,6 @@
 """Jobs that read raw CSV exports, up to the labelled training table.
 
-They read text files from ``landing_dir``. Without one, they first restore the files kept in the
-``export_files`` table to a new folder, so that the whole history takes the path of a new delivery.
+They read the text files in ``landing_dir`` or, without one, the exports kept in ``export_files``.
 """
 
 from __future__ import annotations
@@ -17,24 +16,21 @@ from airgrade.operators.imputation import Means, fit_means
 from airgrade.operators.labelling import band_counts, fill_and_label
 from airgrade.operators.parsing import export_fields
 from airgrade.operators.profiling import infer_types
-from airgrade.sources.landing import read_export_lines, restored_landing
+from airgrade.sources.landing import export_lines
 from airgrade.sources.lines import explode_lines
 from airgrade.sources.store import publish
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import new_folder
 
 
-def store_checked_lines(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Parse a folder once into ``lines``, with an accepted and a quarantined partition."""
-    checked = check_export_lines(read_export_lines(spark, landing_dir))
-    return publish(checked, f"{out_dir}/lines", BY_OUTCOME)
+def store_checked_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse exports once into the table ``lines``, with an accepted and a quarantined partition."""
+    return publish(check_export_lines(lines), f"{out_dir}/lines", BY_OUTCOME)
 
 
-def store_labelled_table(
-    spark: SparkSession, landing_dir: str, out_dir: str
-) -> tuple[DataFrame, Means]:
+def store_labelled_table(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Means]:
     """Store ``lines`` and ``labelled``; return the latter and the means it was filled with."""
-    clean = accepted(store_checked_lines(spark, landing_dir, out_dir)).drop("network_id")
+    clean = accepted(store_checked_lines(lines, out_dir)).drop("network_id")
     means = fit_means(clean)
     labelled = assemble_features(fill_and_label(clean, means), on_gap="keep")
     return publish(labelled, f"{out_dir}/labelled"), means
@@ -48,8 +44,7 @@ def number_export_lines(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """Give every line of every export its position in its own file, counted from 0."""
-    lines = read_export_lines(spark, landing_dir or restored_landing(spark, data_dir))
-    return lines.select("file_id", "line_no", "line")
+    return export_lines(spark, data_dir, landing_dir).select("file_id", "line_no", "line")
 
 
 def split_export_fields(
@@ -78,16 +73,16 @@ def ingest_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Load exports into a clean, typed table with one row per usable line. Nothing is filled."""
-    landing_dir = landing_dir or restored_landing(spark, data_dir)
-    return accepted(store_checked_lines(spark, landing_dir, out_dir or new_folder(spark, "ingest")))
+    lines = export_lines(spark, data_dir, landing_dir)
+    return accepted(store_checked_lines(lines, out_dir or new_folder(spark, "ingest")))
 
 
 def quarantine_export_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Store every data line that cannot be used as ``quarantine``, with its place and the reason."""
+    """Store every unusable data line in ``quarantine``, with its place and the reason."""
     out_dir = out_dir or new_folder(spark, "quarantine")
-    lines = read_export_lines(spark, landing_dir or restored_landing(spark, data_dir))
+    lines = export_lines(spark, data_dir, landing_dir)
     unusable = quarantined(check_export_lines(lines))
     report = unusable.select("file_id", "line_no", "reason", F.col("raw").alias("line"))
     return publish(report, f"{out_dir}/quarantine")
@@ -98,7 +93,7 @@ def exports_to_band_counts(
 ) -> DataFrame:
     """Count the hours each site letter spent in each risk band, in one pass over the exports."""
     out_dir = out_dir or new_folder(spark, "band-counts")
-    lines = read_export_lines(spark, landing_dir or restored_landing(spark, data_dir))
+    lines = export_lines(spark, data_dir, landing_dir)
     counts = band_counts(accepted(check_export_lines(lines)))
     named = counts.select("site", "band", band_name(F.col("band")).alias("band_name"), "n")
     return publish(named, f"{out_dir}/band_counts")
@@ -111,6 +106,6 @@ def exports_to_labelled_table(
 
     The stored table ``labelled`` also holds each row's feature vector.
     """
-    landing_dir = landing_dir or restored_landing(spark, data_dir)
-    labelled, _ = store_labelled_table(spark, landing_dir, out_dir or new_folder(spark, "labelled"))
+    lines = export_lines(spark, data_dir, landing_dir)
+    labelled, _ = store_labelled_table(lines, out_dir or new_folder(spark, "labelled"))
     return labelled.drop("features")

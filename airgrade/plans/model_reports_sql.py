@@ -113,7 +113,7 @@ WITH {COUNTED_LOG}
 SELECT run_id, site, (least(floor(confidence * 10), 9) * 10)::INTEGER AS from_pct, count(*) AS n,
        avg(confidence) AS mean_confidence, avg((label = prediction)::INTEGER) AS accuracy
 FROM (SELECT *, probability[prediction + 1] AS confidence FROM log WHERE split = 'holdout')
-WHERE confidence BETWEEN 0 AND 1
+WHERE isfinite(confidence) AND confidence BETWEEN 0 AND 1
 GROUP BY ALL
 """
 

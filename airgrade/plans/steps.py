@@ -37,7 +37,7 @@ def _metric(spark: SparkSession, data_dir: str, split: str, metric: str) -> Data
 
 def scan_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Read every line of every export, without the cost of numbering them."""
-    landing_dir = landing_dir or restored_landing(spark, data_dir)
+    landing_dir = landing_dir or restored_landing(read_table(spark, data_dir, "export_files"))
     return lines.scan_lines(spark, landing_dir, export_ids)
 
 
@@ -60,7 +60,8 @@ def extract_date_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the day-first date that each date text stands for."""
-    return extract_date_token(spark, data_dir).withColumn("result", clock.parse_date(F.col("result")))
+    tokens = extract_date_token(spark, data_dir)
+    return tokens.withColumn("result", clock.parse_date(F.col("result")))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:

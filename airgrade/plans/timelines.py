@@ -83,7 +83,7 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_hours: int = 12) -> DataFrame:
-    """Find long stretches of one unchanging reading, which pass for data but teach a model nothing."""
+    """Find long stretches of one unchanging reading: outages that pass for data."""
     runs = flat_runs(_site_hours(spark, data_dir, "co")).select(*SITE_KEY, *_span(), "co")
     return runs.where(F.col("n_hours") >= min_hours)
 

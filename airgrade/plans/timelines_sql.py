@@ -9,6 +9,9 @@ from airgrade.plans.shared_sql import (
     trailing_averages,
 )
 
+# Equal for a site's consecutive hours, different after every break.
+_RUN = "hour_at - to_hours(row_number() OVER (PARTITION BY pair_id, site ORDER BY hour_at))"
+
 ROLLING_8H_AVERAGE = trailing_averages(newest_messages())
 
 HISTORY_FEATURES = f"""
@@ -43,7 +46,8 @@ FROM matches GROUP BY pair_id, site, hour_at
 AUDIT_SUPPLIED_8H = f"""
 WITH {SITE_HOURS}, compared AS (
     SELECT pair_id, site, hour_at, site_hours.co_8h AS supplied, means.co_8h AS computed, n_hours
-    FROM site_hours JOIN ({trailing_averages("FROM site_hours")}) means USING (pair_id, site, hour_at)
+    FROM site_hours
+    JOIN ({trailing_averages("FROM site_hours")}) means USING (pair_id, site, hour_at)
 )
 SELECT *, CASE WHEN supplied IS NULL AND computed IS NOT NULL THEN 'missing'
                WHEN computed IS NULL AND supplied IS NOT NULL THEN 'unsupported'
@@ -53,8 +57,7 @@ FROM compared WHERE finding IS NOT NULL
 
 OUTAGE_SPELLS = f"""
 WITH {SITE_HOURS}, {EVERY_HOUR}, out_hours AS (
-    SELECT *, {note("note")} AS remark,
-           hour_at - to_hours(row_number() OVER (PARTITION BY pair_id, site ORDER BY hour_at)) AS run
+    SELECT *, {note("note")} AS remark, {_RUN} AS run
     FROM every_hour WHERE co IS NULL
 )
 SELECT pair_id, site, min(hour_at) AS start_at, max(hour_at) AS end_at,
@@ -65,8 +68,7 @@ FROM out_hours GROUP BY pair_id, site, run
 
 EXCEEDANCE_EPISODES = f"""
 WITH {SITE_HOURS}, high_hours AS (
-    SELECT *,
-           hour_at - to_hours(row_number() OVER (PARTITION BY pair_id, site ORDER BY hour_at)) AS run
+    SELECT *, {_RUN} AS run
     FROM site_hours WHERE co_8h > 0.6
 )
 SELECT pair_id, site, min(hour_at) AS start_at, max(hour_at) AS end_at,

@@ -73,7 +73,7 @@ def tune_and_save_forests(
 def score_with_saved_forests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Score the archive with stored forests and keep the predictions beside the bands as ``scored``.
+    """Score the archive with stored forests; ``scored`` holds the predictions beside the bands.
 
     Without ``models_dir``, small forests are first fitted on the training sample and stored.
     """

@@ -4,7 +4,8 @@ from airgrade.plans.gaps_sql import IMPUTE_COLUMN_MEANS
 from airgrade.plans.shared_sql import band
 
 _DATED_AND_FILLED = f"""
-    (SELECT row_id, obs_date, obs_time FROM hourly_readings) JOIN ({IMPUTE_COLUMN_MEANS}) USING (row_id)
+    (SELECT row_id, obs_date, obs_time FROM hourly_readings)
+    JOIN ({IMPUTE_COLUMN_MEANS}) USING (row_id)
     WHERE obs_date IS NOT NULL AND obs_time BETWEEN 0 AND 23 AND co_a + co_b IS NOT NULL
 """
 

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.sources.filesystem import make_folder
-from airgrade.sources.lines import number_lines
+from airgrade.sources.lines import explode_lines, number_lines
 from airgrade.sources.tables import read_table
 from airgrade.sources.workspace import new_folder
 
+# Spark lists a folder in the memory of one process, which limits the number of its files.
+MAX_RESTORED_FILES = 100_000
+
 _NAME_FORMAT = "file-%d_network-%d_pair-%d.csv"
 _NAME_PATTERN = r"\Afile-(-?\d+)_network-(-?\d+)_pair-(-?\d+)\."
 
@@ -48,7 +51,8 @@ def restore_exports(files: DataFrame, landing_dir: str) -> None:
     under a hidden name first, so that neither readers nor a retried task meet half a file. A file
     that is already there is left alone.
     """
-    uri = make_folder(files.sparkSession, landing_dir)
+    # Arrow knows Hadoop's s3a scheme as s3.
+    uri = make_folder(files.sparkSession, landing_dir).replace("s3a://", "s3://")
 
     def write_files(rows: Iterable[Row]) -> None:
         filesystem, root = FileSystem.from_uri(uri)
@@ -69,8 +73,22 @@ def restore_exports(files: DataFrame, landing_dir: str) -> None:
     ).foreachPartition(write_files)
 
 
-def restored_landing(spark: SparkSession, data_dir: str) -> str:
-    """A new landing folder with every export kept in the ``export_files`` table."""
-    landing_dir = new_folder(spark, "landing")
-    restore_exports(read_table(spark, data_dir, "export_files"), landing_dir)
+def restored_landing(files: DataFrame) -> str:
+    """A new landing folder with the exports in some rows of ``export_files``."""
+    landing_dir = new_folder(files.sparkSession, "landing")
+    restore_exports(files, landing_dir)
     return landing_dir
+
+
+def export_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """The numbered lines of the exports in ``landing_dir``, or else of all in ``export_files``.
+
+    Kept exports are restored to a folder, so that they take the same path as a new delivery. If
+    they are too many to list, the same lines are taken straight from the table.
+    """
+    if landing_dir is None:
+        files = read_table(spark, data_dir, "export_files")
+        if files.count() > MAX_RESTORED_FILES:
+            return explode_lines(files.select("file_id", "network_id", "pair_id", "content"))
+        landing_dir = restored_landing(files)
+    return read_export_lines(spark, landing_dir)

@@ -156,8 +156,16 @@ class DailyTable:
         return self.replace_days(merge(changes.unionByName(stored)))
 
     def superseded_folders(self) -> list[str]:
-        """Day folders that later writes have replaced, for a retention job to clear."""
-        return sorted(set(self._day_folders()) - set(self._current_folders().values()))
+        """The versions, and days within versions, that a retention job may clear.
+
+        Clearing them keeps the number of folders, and so the cost of a listing, tied to the number
+        of days rather than of writes.
+        """
+        current = set(self._current_folders().values())
+        in_use = set(map(posixpath.dirname, current))
+        versions = set(committed_versions(self.spark, self.path)[:-1]) - in_use
+        days = {day for day in self._day_folders() if posixpath.dirname(day) in in_use} - current
+        return sorted(versions | days)
 
     def _day_folders(self) -> list[str]:
         versions = committed_versions(self.spark, self.path)

@@ -33,7 +33,9 @@ def start_band_counts(rows: DataFrame, out_dir: str, interval: str | None = None
     return start(writer.foreachBatch(publish_counts), out_dir, "band_counts", interval)
 
 
-def start_model_metrics(log: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_model_metrics(
+    log: DataFrame, out_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``metrics`` per run, site letter and day current from a stream of the prediction log.
 
     A copy may come at any later time, so the ids seen cannot expire. They are kept by day in the

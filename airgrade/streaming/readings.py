@@ -75,7 +75,7 @@ def _as_half_pairs(messages: DataFrame) -> DataFrame:
 
 
 def _merge_halves(pairs: DataFrame) -> DataFrame:
-    """Keep each side's newest message. A message starts with its version, so that is its maximum."""
+    """Keep each side's newest message: the greatest, since a message starts with its version."""
     return _with_sides(pairs.groupBy(*HOUR_KEY).agg(*[F.max(m).alias(m) for m in _MESSAGES]))
 
 

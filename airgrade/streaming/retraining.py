@@ -40,7 +40,7 @@ def is_validation_day() -> Column:
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per contest and site letter. A model is named by the batch that it was fitted after."""
+    """One row per contest and site letter. A model is named after the last batch it knows."""
     return read_appended(spark, f"{out_dir}/decisions", DECISIONS_SCHEMA)
 
 
@@ -101,8 +101,9 @@ class RetrainingScorer:
         spark = batch.sparkSession
         staged = read_appended(spark, f"{self.out_dir}/staged", check_staged_rows(batch).schema)
         now = staged.agg(F.max("received_at")).scalar()
-        archive = read_table(spark, self.data_dir, "hourly_readings").where(F.col("loaded_at") <= now)
-        versions = archive_versions(archive).unionByName(staged_versions(accepted(staged)))
+        archive = read_table(spark, self.data_dir, "hourly_readings")
+        archived = archive_versions(archive.where(F.col("loaded_at") <= now))
+        versions = archived.unionByName(staged_versions(accepted(staged)))
         with cached(merge_versions(versions.where(~is_validation_day()).drop(*NOTES))) as hours:
             means = fit_means(hours, READINGS)
             train = observed_examples(hours, means)

@@ -15,7 +15,9 @@ from tests.support import write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = local_settings(cores=os.cpu_count(), memory="4g") | {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
+        # No query here runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, which must not affect any result.
         "spark.sql.session.timeZone": "America/New_York",

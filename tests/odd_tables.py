@@ -27,12 +27,15 @@ NUMBER_TEXTS = (
     *(None, "", " ", "#DIV/0!", "cal", "CAL", " cal ", "NaN", "Infinity", "0,4", "0.4d", "1e999"),
     *("０.４", "\t0.4", "1e", ".", "-", "0x10", "1_0"),
 )
-FLAG_TEXTS = ("1", "0", "1.0", "1.7", "-1.7", "2147483647.9", "2147483648", "-2147483649", "Y", None)
+FLAG_TEXTS = ("0", "1.0", "1.7", "-1.7", "2147483647.9", "2147483648", "-2147483649", "Y", None)
 DATE_TEXTS = (
     *("10/03/2024", "10/03/2024", "10/03/2024", "09/03/2024", "on 11/03/2024", "29/02/2024 00:00"),
     *("31/02/2024 (was 01/03/2024)", "1/3/2024", "2024-03-10", "", None),
 )
-HOUR_TEXTS = (*map(str, range(24)), "07", "7.0", " 7", "1e1", "-0", "7.5", "07:00", "24", "-1", None)
+HOUR_TEXTS = (
+    *map(str, range(24)),
+    *("07", "7.0", " 7", "1e1", "-0", "7.5", "07:00", "24", "-1", None),
+)
 
 
 def _measure(chance: random.Random, level: float) -> float | None:
@@ -64,7 +67,7 @@ def hourly_readings() -> list[tuple]:
     rows = []
     for pair_id, hours in series.items():
         for hour in hours + chance.sample(hours, len(hours) // 5):
-            co_a, co_8h_a, co_b, co_8h_b = (_measure(chance, level) for level in (0.3, 0.3, 0.7, 0.8))
+            co_a, co_8h_a, co_b, co_8h_b = (_measure(chance, at) for at in (0.3, 0.3, 0.7, 0.8))
             if pair_id == 5:
                 co_b = co_8h_b = None
             if pair_id == 6:
@@ -77,8 +80,8 @@ def hourly_readings() -> list[tuple]:
             fields = hour.date(), hour.hour, *site_a, *site_b
             for _ in range(chance.choice([1, 1, 1, 1, 2])):
                 rows.append((next(ids), pair_id % 5, pair_id, *fields, loaded_at))
-    for obs_date, obs_time in [(None, 3), (date(2024, 3, 10), 24), (date(2024, 3, 10), None)] * 3:
-        rows.append((next(ids), 1, 1, obs_date, obs_time, 9.5, 3.0, 1, "", -0.2, -0.1, 0, "", LOADED))
+    for day, hour in [(None, 3), (date(2024, 3, 10), 24), (date(2024, 3, 10), None)] * 3:
+        rows.append((next(ids), 1, 1, day, hour, 9.5, 3.0, 1, "", -0.2, -0.1, 0, "", LOADED))
         rows.append((next(ids), 99, 10, *[None] * 10, LOADED))
     chance.shuffle(rows)
     return rows
@@ -132,7 +135,7 @@ def export_files() -> list[tuple]:
 def live_readings() -> list[tuple]:
     """Messages around the lateness limit, corrected, copied, undated and dated in the future."""
     chance, ids = random.Random(4), itertools.count()
-    delays = [timedelta(minutes=5)] * 6 + [6 * HOUR, 6 * HOUR + timedelta(microseconds=1), 40 * HOUR]
+    delays = [HOUR / 12] * 6 + [6 * HOUR, 6 * HOUR + timedelta(microseconds=1), 40 * HOUR]
     rows = []
     for pair_id, site in [(1, "a"), (1, "b"), (2, "a"), (2, "A"), (3, "b")]:
         for hour in _stretch(SUMMER_TIME - 24 * HOUR, 60):

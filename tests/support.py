@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
 import uuid
 from collections import Counter, defaultdict
@@ -24,8 +25,8 @@ def write_table(data_dir, name, rows):
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def database(data_dir, **frames):
@@ -46,6 +47,14 @@ def query(data_dir, sql, **frames):
     return database(data_dir, **frames).execute(sql).fetchall()
 
 
+def sql_of(job):
+    """The statement beside a job's module that gives the same result; None if there is none."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def _order(row):
     def rank(value):
         if isinstance(value, float):
@@ -108,10 +117,10 @@ def stopped_before_commit(table, after=0):
         if f"/{table}/" in path:
             seen.append(path)
             if len(seen) > after:
-                raise InterruptedError("stopped by the test")
+                raise InterruptedError("planned stop")
         commit(spark, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned stop"):
         patch.setattr(store, "touch", fail_or_commit)
         yield
 

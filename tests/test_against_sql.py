@@ -1,39 +1,45 @@
-"""Every job with an exactly stated result must equal its SQL, on usual, odd and empty tables."""
+"""Every job with an exactly stated result must equal its SQL, on odd, usual and empty tables."""
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
+import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from airgrade.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_of
 
-JOBS = find_jobs()
+EXACT_JOBS = [job for job in find_jobs().values() if sql_of(job)]
 
+UNSCALABLE_NODE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)"
 
-def statement_of(name):
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
 
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(f"{UNSCALABLE_NODE}|{UNPARTITIONED_WINDOW}", plan)
+    assert_matches_sql(result, data_dir, sql_of(job))
 
-EXACT_JOBS = [name for name in JOBS if statement_of(name)]
 
-
-def assert_plan_scales(frame):
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC) |specifiedwindowframe)", plan)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started together: on tables this small one job keeps one core busy."""
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {
+        (case["job"], case["folder"]): pool.submit(
+            compare, spark, case["job"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir", "empty_dir"])
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_equals_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = JOBS[name](spark, data_dir)
-    assert_plan_scales(result)
-    assert_matches_sql(result, data_dir, statement_of(name))
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_equals_its_sql(comparisons, job, folder):
+    comparisons[job, folder].result()

@@ -14,7 +14,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_takes_its_parameters_as_options(spark, odd_dir, out_dir):
-    cli.main(["worst_sites_per_network", "--data-dir", odd_dir, "--places", "1", "--result", out_dir])
+    options = ["--data-dir", odd_dir, "--places", "1", "--result", out_dir]
+    cli.main(["worst_sites_per_network", *options])
     assert {row.place for row in spark.read.parquet(out_dir).collect()} == {1}
 
 

@@ -41,7 +41,7 @@ def test_the_grid_is_always_square(counts):
 
 def test_metrics_equal_those_of_mllib(spark):
     chance = random.Random(1)
-    rows = [(chance.choice([0.0, 1.0, 1.0, 3.0]), chance.choice([0.0, 1.0, 2.0])) for _ in range(300)]
+    rows = zip(chance.choices([0.0, 1.0, 1.0, 3.0], k=300), chance.choices([0.0, 1.0, 2.0], k=300))
     scored = spark.createDataFrame(rows, "label double, prediction double")
     ours = evaluation.model_metrics(evaluation.confusion_counts(scored, []), []).first()
     for name, mllib_name in MLLIB_NAMES.items():

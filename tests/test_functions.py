@@ -32,7 +32,10 @@ CONVERSIONS = {
         **dict.fromkeys(["#DIV/0!", "cal", "NaN", "Infinity", "0,4", "0.4d", "1e999", "-1e999"]),
         **dict.fromkeys(["0.4\n", "\t0.4", "０.４", ".", "", None]),
     },
-    numbers.to_code: {"1.0": 1, "1.7": 1, "-1.7": -1, "2147483647.9": 2**31 - 1, "2147483648": None},
+    numbers.to_code: {
+        **{"1": 1, "1.0": 1, "1.7": 1, "-1.7": -1, "2147483647.9": 2**31 - 1},
+        **dict.fromkeys(["2147483648", "Y", None]),
+    },
     numbers.sentinel_to_null: {"#DIV/0!": None, "#div/0!": "#div/0!", "0.4": "0.4", None: None},
     clock.parse_hour: {"07": 7, "7.0": 7, "0": 0, "23": 23, "7.5": None, "07:00": None, "24": None},
     clock.extract_date_token: {"on 13/02/2011 or 14/02/2011": "13/02/2011", "1/2/2011": ""},
@@ -68,10 +71,11 @@ def test_a_stratum_needs_both_bands(spark):
 
 
 def test_hours_ignore_the_session_time_zone(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59), datetime(1969, 12, 31, 23)]
-    hours = apply(spark, lambda at: clock.hour_start(clock.hour_index_of(at)), moments, "timestamp_ntz")
+    skipped, repeated = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59)
+    moments, kind = [skipped, repeated, datetime(1969, 12, 31, 23)], "timestamp_ntz"
+    hours = apply(spark, lambda at: clock.hour_start(clock.hour_index_of(at)), moments, kind)
     assert hours == [moment.replace(minute=0) for moment in moments]
-    seconds = apply(spark, lambda at: F.unix_seconds(clock.to_instant(at)), moments, "timestamp_ntz")
+    seconds = apply(spark, lambda at: F.unix_seconds(clock.to_instant(at)), moments, kind)
     assert seconds == [(moment - datetime(1970, 1, 1)).total_seconds() for moment in moments]
 
 

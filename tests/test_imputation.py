@@ -13,6 +13,7 @@ from airgrade.operators.joins import join_group_statistics
 from airgrade.operators.labelling import band_counts
 from airgrade.operators.partner_imputation import impute_from_partner
 from airgrade.plans import exports, gaps
+from airgrade.sources.landing import read_export_lines
 from airgrade.sources.store import read_published
 from tests.support import assert_rows, query, setting
 
@@ -29,7 +30,7 @@ DIRTY_SHEET = "comment\n" * 15 + (
 def test_a_dirty_sheet_is_cleaned_filled_and_banded(spark, tmp_path, out_dir):
     sheet = tmp_path / "sheet.csv"
     sheet.write_text(DIRTY_SHEET)
-    labelled, means = exports.store_labelled_table(spark, str(sheet), out_dir)
+    labelled, means = exports.store_labelled_table(read_export_lines(spark, str(sheet)), out_dir)
 
     assert means == pytest.approx({"co_a": 0.1, "co_8h_a": 0.375, "co_b": 0.5, "co_8h_b": 0.5})
     assert_rows(

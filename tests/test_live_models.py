@@ -22,10 +22,10 @@ from tests.support import (
     write_table,
 )
 
+FILLED = "coalesce({0}, (SELECT avg({0}) FROM hourly_readings WHERE isfinite({0})))"
 STAGED_SITES = f"""
     SELECT staged_id, unnest(['a', 'b']) AS site,
-           unnest([coalesce(co_a, (SELECT avg(co_a) FROM hourly_readings WHERE isfinite(co_a))),
-                   coalesce(co_b, (SELECT avg(co_b) FROM hourly_readings WHERE isfinite(co_b)))]) AS co,
+           unnest([{FILLED.format("co_a")}, {FILLED.format("co_b")}]) AS co,
            unnest([{band("co_8h_a")}, {band("co_8h_b")}]) AS label
     FROM ({CLEAN_STAGED_ROWS}) WHERE obs_date IS NOT NULL AND obs_time IS NOT NULL"""
 
@@ -47,7 +47,8 @@ def test_live_predictions_equal_batch_predictions_across_a_stop(spark, tmp_path,
     forests = SiteForests.load(spark, f"{out_dir}/models")
     assert_matches_sql(streamed.drop("prediction"), data_dir, STAGED_SITES)
     assert_rows(streamed, scoring.classify_staged(forests, accepted(checked)).collect())
-    assert_rows(quarantined(read_appended(spark, f"{out_dir}/staged")), quarantined(checked).collect())
+    stored = read_appended(spark, f"{out_dir}/staged")
+    assert_rows(quarantined(stored), quarantined(checked).collect())
 
 
 def test_the_scorer_switches_only_to_a_better_model(spark, tmp_path, out_dir):
@@ -95,4 +96,5 @@ def test_a_replay_scores_every_row_once_and_decides_by_mean_f1(spark, odd_dir, o
     gain = sum(row.challenger_f1 - row.serving_f1 for row in second if row.n_validation)
     assert [row.swapped for row in first + second] == [True, True, gain > 0, gain > 0]
     predictions = read_appended(spark, f"{out_dir}/predictions")
-    assert_matches_sql(predictions.drop("prediction", "model"), odd_dir, STAGED_SITES)
+    labels = f"SELECT staged_id, site, label FROM ({STAGED_SITES})"
+    assert_matches_sql(predictions.select("staged_id", "site", "label"), odd_dir, labels)

@@ -19,7 +19,8 @@ def assert_holds_all_lines(checked, data_dir, files="SELECT file_id FROM export_
     good = f"FROM ({exports_sql.INGEST_EXPORTS}) WHERE file_id IN ({files})"
     bad = f"FROM ({exports_sql.QUARANTINE_EXPORT_LINES}) WHERE file_id IN ({files})"
     assert_matches_sql(accepted(checked), data_dir, good)
-    assert_rows(quarantined(checked).select("file_id", "line_no", "reason", "raw"), query(data_dir, bad))
+    quarantine = quarantined(checked).select("file_id", "line_no", "reason", "raw")
+    assert_rows(quarantine, query(data_dir, bad))
 
 
 def test_ingesting_twice_leaves_one_table_and_its_quarantine(spark, odd_dir, out_dir):
@@ -34,7 +35,8 @@ def test_lines_without_ten_fields_are_reported(spark, odd_dir, out_dir):
     assert_matches_sql(
         report.select("file_id", "line_no", "n_fields", "line"),
         odd_dir,
-        f"WITH {EXPORT_LINES} SELECT file_id, line_no, n_fields, line FROM fields WHERE n_fields <> 10",
+        f"""WITH {EXPORT_LINES}
+        SELECT file_id, line_no, n_fields, line FROM fields WHERE n_fields <> 10""",
     )
 
 
@@ -65,7 +67,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, out_dir):
         FROM staged_rows raw JOIN ({loading_sql.CLEAN_STAGED_ROWS}) clean USING (staged_id)
         WHERE clean.obs_date IS NULL OR clean.obs_time IS NULL"""
     quarantine = quarantined(read_published(spark, f"{out_dir}/staged"))
-    assert_matches_sql(quarantine.select("staged_id", "raw.obs_date", "raw.obs_time"), odd_dir, rejected)
+    as_sent = quarantine.select("staged_id", "raw.obs_date", "raw.obs_time")
+    assert_matches_sql(as_sent, odd_dir, rejected)
 
 
 @pytest.mark.parametrize("loads", [1, 5])

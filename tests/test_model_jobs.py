@@ -25,10 +25,16 @@ from airgrade.plans import (
 )
 from airgrade.plans.shared_sql import SITE_HOURS, TEN_FIELDS, band, filled
 from airgrade.plans.training_sql import ASSEMBLE_FEATURES, SITE_LABELS
-from airgrade.sources.landing import restored_landing
+from airgrade.sources.landing import export_lines
 from airgrade.sources.store import latest_version, read_published
 from airgrade.sources.tables import read_table
-from tests.support import assert_beats_commonest_label, assert_matches_sql, assert_rows, grouped, query
+from tests.support import (
+    assert_beats_commonest_label,
+    assert_matches_sql,
+    assert_rows,
+    grouped,
+    query,
+)
 
 
 @pytest.fixture(params=["odd_dir", "small_dir"])
@@ -44,7 +50,8 @@ def holdout(scored):
 def test_the_whole_job_reports_consistent_figures(spark, small_dir, out_dir):
     metrics = classification.exports_to_metrics(spark, small_dir, out_dir).collect()
     value = {(row.site, row.split, row.metric): row.value for row in metrics}
-    stored = {name: read_published(spark, f"{out_dir}/{name}") for name in classification.Report._fields}
+    tables = classification.Report._fields
+    stored = {name: read_published(spark, f"{out_dir}/{name}") for name in tables}
 
     assert len(value) == 12 and stored["candidates"].count() == 8
     expected_bands = f"SELECT site, band, n FROM ({exports_sql.EXPORTS_TO_BAND_COUNTS})"
@@ -67,8 +74,8 @@ def test_the_whole_job_reports_consistent_figures(spark, small_dir, out_dir):
 
 
 def test_the_holdout_has_no_copies_of_any_row(spark, odd_dir, out_dir):
-    landing_dir = restored_landing(spark, odd_dir)
-    report = classification.classify_exports(spark, landing_dir, out_dir, "flat", [ForestSize(3, 2)])
+    lines = export_lines(spark, odd_dir)
+    report = classification.classify_lines(lines, out_dir, "flat", [ForestSize(3, 2)])
     [(n_rows, n_distinct)] = query(
         odd_dir,
         f"""SELECT count(*), count(DISTINCT (pair_id, {TEN_FIELDS}))
@@ -119,7 +126,8 @@ def test_every_pair_gets_its_own_forests(spark, data_dir, small_dir, out_dir):
     scored = training.forests_per_pair(spark, data_dir, out_dir)
     own = "OVER (PARTITION BY pair_id)"
     labels = f"""
-        SELECT row_id, unnest(['a', 'b']) AS site, pair_id, unnest([{band("a")}, {band("b")}]) AS label
+        SELECT row_id, unnest(['a', 'b']) AS site, pair_id,
+               unnest([{band("a")}, {band("b")}]) AS label
         FROM (SELECT *, {filled("co_8h_a", own)} AS a, {filled("co_8h_b", own)} AS b,
                      {filled("co_a", own)} + {filled("co_b", own)} AS readings
               FROM hourly_readings WHERE obs_date IS NOT NULL AND obs_time BETWEEN 0 AND 23)
@@ -195,10 +203,8 @@ def test_past_readings_improve_the_forest(spark, data_dir, small_dir):
         SELECT row_id, site, {band("co_8h")} AS label FROM site_hours WHERE co_8h IS NOT NULL"""
     assert_matches_sql(scored.select("row_id", "site", "label"), data_dir, labels)
     if data_dir == small_dir:
-        base, history = (
-            holdout(scored).where(f"label = {name}_prediction").count() for name in ("base", "history")
-        )
-        assert history > base
+        right_without = holdout(scored).where("label = base_prediction").count()
+        assert holdout(scored).where("label = history_prediction").count() > right_without
 
 
 def test_share_weighted_sampling_costs_recall(spark, small_dir):
@@ -214,7 +220,8 @@ def test_share_weighted_sampling_costs_recall(spark, small_dir):
 
 
 def test_more_data_narrows_the_gap_to_the_holdout(spark, small_dir):
-    curves = grouped(sorted(experiments.learning_curve(spark, small_dir).collect()), lambda r: r.site)
+    points = sorted(experiments.learning_curve(spark, small_dir).collect())
+    curves = grouped(points, lambda row: row.site)
     [(n_rows,)] = query(small_dir, f"SELECT count(*) FROM ({ASSEMBLE_FEATURES})")
     for site in "ab":
         assert [row.train_pct for row in curves[site]] == [5, 10, 20, 40, 80]

@@ -86,7 +86,8 @@ def test_a_forest_of_condensed_rows_predicts_the_original_rows(examples, monkeyp
 def test_ties_go_to_fewer_trees_and_then_to_less_depth(examples):
     assert tuning.CANDIDATES == ((50, 5), (50, 10), (100, 5), (100, 10))
     one_band_at_b = tuning.with_folds(examples.withColumn("band_b", F.lit(2)), ["row_id"])
-    forests, scores = tuning.tune_site_forests(one_band_at_b, MEANS, tuning.param_grid([9, 8], [5, 1]))
+    candidates = tuning.param_grid(tree_counts=[9, 8], depths=[5, 1])
+    forests, scores = tuning.tune_site_forests(one_band_at_b, MEANS, candidates)
 
     chosen = {row.site: (row.num_trees, row.max_depth) for row in scores.where("chosen").collect()}
     assert chosen["b"] == (8, 1) and chosen["a"][1] == 5

@@ -19,7 +19,8 @@ def test_fractions_follow_the_share_or_stay_flat(spark):
         [("0_0", 60), ("0_1", 30), ("3_3", 10), (None, 5)], "stratum string, n long"
     )
     assert_rows(
-        sampling.stratum_fractions(counts), [("0_0", 60, 0.48), ("0_1", 30, 0.24), ("3_3", 10, 0.08)]
+        sampling.stratum_fractions(counts),
+        [("0_0", 60, 0.48), ("0_1", 30, 0.24), ("3_3", 10, 0.08)],
     )
     assert_rows(sampling.stratum_fractions(counts, mode="flat").select("fraction"), [(0.8,)] * 3)
     with pytest.raises(ValueError, match="split mode"):
@@ -49,7 +50,8 @@ def test_each_stratum_is_sampled_at_its_fraction(spark, request, folder):
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_the_flat_split_keeps_four_fifths_of_every_stratum_in_even_folds(spark, request, folder):
     rows = splits.flat_split_with_folds(spark, request.getfixturevalue(folder)).collect()
-    assert {(row.split, row.fold) for row in rows} == {("train", 0), ("train", 1), ("holdout", None)}
+    places = {(row.split, row.fold) for row in rows}
+    assert places == {("train", 0), ("train", 1), ("holdout", None)}
     for stratum in grouped(rows, lambda row: row.stratum).values():
         folds = [row.fold for row in stratum if row.split == "train"]
         assert abs(len(folds) - 0.8 * len(stratum)) <= 2 * math.sqrt(len(stratum)) + 1

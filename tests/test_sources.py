@@ -10,9 +10,8 @@ from types import SimpleNamespace
 import pytest
 
 from airgrade.operators.versions import newest
-from airgrade.sources import store
+from airgrade.sources import landing, store
 from airgrade.sources.backfill import arrival_slices
-from airgrade.sources.landing import read_export_lines, restore_exports
 from airgrade.sources.lines import number_lines
 from airgrade.sources.tables import read_table
 from airgrade.sources.workspace import new_folder, shared_folder
@@ -38,19 +37,27 @@ def test_files_read_in_many_splits_are_numbered_like_small_ones(spark, tmp_path)
 
 
 def test_restored_exports_are_the_kept_bytes(spark, odd_dir, tmp_path):
-    landing = tmp_path / "with space"
-    restore_exports(read_table(spark, odd_dir, "export_files"), str(landing))
-    assert {path.name: path.read_bytes() for path in landing.glob("*/*")} == {
+    folder = tmp_path / "with space"
+    landing.restore_exports(read_table(spark, odd_dir, "export_files"), str(folder))
+    assert {path.name: path.read_bytes() for path in folder.glob("*/*")} == {
         f"file-{file_id}_network-{network_id}_pair-{pair_id}.csv": content.encode()
         for file_id, network_id, pair_id, _, _, content in odd_tables.export_files()
         if content is not None
     }
 
 
+def test_exports_too_many_to_restore_give_the_same_lines(spark, odd_dir, monkeypatch):
+    from_files = landing.export_lines(spark, odd_dir)
+    monkeypatch.setattr(landing, "MAX_RESTORED_FILES", 3)
+    from_table = landing.export_lines(spark, odd_dir)
+    assert from_table.dtypes == from_files.dtypes
+    assert_rows(from_table, from_files.collect())
+
+
 def test_exports_with_any_name_are_read_and_stay_apart(spark, tmp_path):
     for name in ("CO export (copy).CSV", "sheet [2].csv"):
         (tmp_path / name).write_text("same\n")
-    rows = read_export_lines(spark, str(tmp_path)).collect()
+    rows = landing.read_export_lines(spark, str(tmp_path)).collect()
     assert len({row.file_id for row in rows}) == 2
     assert {(row.pair_id, row.line_no, row.line) for row in rows} == {(None, 0, "same")}
 
@@ -94,6 +101,8 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, out_dir):
     assert_rows(rewritten, [(2, 5, TUESDAY), (3, 2, TUESDAY)])
     assert_rows(table.read(), [(1, 1, MONDAY), (2, 5, TUESDAY), (3, 2, TUESDAY)])
     assert table.superseded_folders() == [f"file:{out_dir}/version=1/obs_date={TUESDAY}"]
+    upsert((1, 2, MONDAY))
+    assert table.superseded_folders() == [f"file:{out_dir}/version=1"]
 
 
 @pytest.mark.parametrize("slices", [1, 3, 20])

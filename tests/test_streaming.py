@@ -12,40 +12,33 @@ from airgrade.sources.landing import restore_exports
 from airgrade.sources.lines import stream_pieces
 from airgrade.sources.store import read_appended
 from airgrade.sources.tables import read_table, stream_table
-from airgrade.streaming import (
-    alerts,
-    alerts_sql,
-    averages,
-    averages_sql,
-    intake,
-    intake_sql,
-    monitors,
-    monitors_sql,
-    readings,
-    readings_sql,
-)
+from airgrade.streaming import alerts, averages, intake, monitors, readings
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, query, stopped_before_commit, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    query,
+    sql_of,
+    stopped_before_commit,
+    write_table,
+)
 
 NOON = datetime(2024, 5, 2, 12)
 HOUR = timedelta(hours=1)
 
-# Each job with its input, the table it writes last, and its expected result.
-ANY_ORDER = [
-    (intake.stream_export_files, "export_files", "lines", intake_sql.STREAM_EXPORT_FILES),
-    (readings.stream_upsert_readings, "live_readings", "readings", readings_sql.STREAM_UPSERT_READINGS),
-    (readings.stream_pair_sites, "live_readings", "pairs", readings_sql.STREAM_PAIR_SITES),
-    (monitors.stream_band_counts, "hourly_readings", "band_counts", monitors_sql.STREAM_BAND_COUNTS),
-    (monitors.stream_model_metrics, "prediction_log", "metrics", monitors_sql.STREAM_MODEL_METRICS),
-]
+# The jobs to which the order of arrival makes no difference: their input and last written table.
+ANY_ORDER = {
+    intake.stream_export_files: ("export_files", "lines"),
+    readings.stream_upsert_readings: ("live_readings", "readings"),
+    readings.stream_pair_sites: ("live_readings", "pairs"),
+    monitors.stream_band_counts: ("hourly_readings", "band_counts"),
+    monitors.stream_model_metrics: ("prediction_log", "metrics"),
+}
 
 
-@pytest.mark.parametrize(
-    ("job", "source", "target", "sql"), ANY_ORDER, ids=[case[0].__name__ for case in ANY_ORDER]
-)
-def test_a_stream_follows_a_growing_table_across_a_stop(
-    spark, tmp_path, out_dir, job, source, target, sql
-):
+@pytest.mark.parametrize("job", ANY_ORDER)
+def test_a_stream_follows_a_growing_table_across_a_stop(spark, tmp_path, out_dir, job):
+    (source, target), sql = ANY_ORDER[job], sql_of(job)
     rows, data_dir = getattr(odd_tables, source)(), str(tmp_path)
     write_table(data_dir, source, rows[0::3])
     assert_matches_sql(job(spark, data_dir, out_dir), data_dir, sql)
@@ -93,7 +86,7 @@ def test_earlier_gaps_move_with_the_running_mean(spark, tmp_path, out_dir):
 def test_live_bands_do_not_depend_on_batch_sizes(spark, odd_dir, out_dir, deliveries):
     for _ in range(2):
         hours = averages.stream_8h_bands(spark, odd_dir, out_dir, deliveries)
-    assert_matches_sql(hours, odd_dir, averages_sql.STREAM_8H_BANDS)
+    assert_matches_sql(hours, odd_dir, sql_of(averages.stream_8h_bands))
     late = "FROM live_readings WHERE arrived_at > observed_at + INTERVAL 6 HOURS"
     assert_matches_sql(spark.read.parquet(f"{out_dir}/late"), odd_dir, late)
 
@@ -118,4 +111,4 @@ def test_alerts_are_neither_lost_nor_doubled_by_a_stop(spark, odd_dir, out_dir,
     with stopped_before_commit(table, after=3):
         alerts.stream_exceedance_alerts(spark, odd_dir, out_dir, deliveries=3)
     resumed = alerts.stream_exceedance_alerts(spark, odd_dir, out_dir, deliveries=3)
-    assert_matches_sql(resumed, odd_dir, alerts_sql.STREAM_EXCEEDANCE_ALERTS)
+    assert_matches_sql(resumed, odd_dir, sql_of(alerts.stream_exceedance_alerts))
