@@ -1,31 +1,31 @@
-"""Choosing a forest's size and its features by cross-validated weighted F1."""
+"""Choosing a forest's size and its features by cross-validated weighted F1.
+
+MLlib's ``CrossValidator`` grows every candidate from nothing, on its own copy of each fold, one
+fold after the other. Here all folds read one training set side by side, and since a forest's trees
+are independent, a candidate with more trees is the next smaller one plus the missing trees.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Mapping, Sequence
+from itertools import pairwise, product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
 from airgrade.functions.draws import fold_number
-from airgrade.layout import FEATURES, FOLDS, SITES
+from airgrade.functions.numbers import SIGNIFICANT_DECIMALS
+from airgrade.layout import BANDS, FEATURES, FOLDS, SEED, SITES
 from airgrade.models.features import LABELS
-from airgrade.models.forests import (
-    SHALLOW,
-    Forest,
-    ForestSize,
-    feature_importances,
-    forest_estimator,
-    labelled_vectors,
-)
+from airgrade.models.forests import SHALLOW, Forest, ForestSize, forest_estimator, labelled_vectors
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.training_set import training_set
+from airgrade.operators.evaluation import model_metrics
 from airgrade.operators.imputation import Means
 from airgrade.sources.store import small_table
 
@@ -36,6 +36,13 @@ DEPTHS = (5, 10)
 _SCORES_SCHEMA = "site string, num_trees int, max_depth int, cv_f1 double, chosen boolean"
 
 
+class Assessment(NamedTuple):
+    """A forest's weighted F1 and feature importances, on one fold or averaged over all."""
+
+    f1: float
+    importances: np.ndarray
+
+
 class EliminationStep(NamedTuple):
     """A set of features, the one that was dropped to reach it, and its score."""
 
@@ -47,8 +54,8 @@ class EliminationStep(NamedTuple):
 def param_grid(
     tree_counts: Sequence[int] = TREE_COUNTS, depths: Sequence[int] = DEPTHS
 ) -> tuple[ForestSize, ...]:
-    """Every combination, in the order that settles ties: fewer trees first, then less depth."""
-    return tuple(sorted(ForestSize(*size) for size in product(tree_counts, depths)))
+    """Every combination of a number of trees and a depth."""
+    return tuple(ForestSize(*size) for size in product(tree_counts, depths))
 
 
 CANDIDATES = param_grid()
@@ -59,27 +66,68 @@ def with_folds(train: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     return train.withColumn("fold", fold_number(id_columns, FOLDS))
 
 
-def _weighted_f1() -> MulticlassClassificationEvaluator:
-    return MulticlassClassificationEvaluator(metricName="f1", weightCol="weight")
+def _add_votes(forest: Forest, scored: DataFrame, prediction: str) -> DataFrame:
+    """Add a forest's votes to ``votes`` and note the band that now leads as ``prediction``."""
+    votes = F.zip_with("votes", vector_to_array(F.col("rawPrediction")), lambda old, new: old + new)
+    voted = forest.transform(scored).withColumn("votes", votes).select(*scored.columns)
+    return voted.withColumn(prediction, F.array_position("votes", F.array_max("votes")) - 1)
+
+
+def _assess_fold(
+    vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int]
+) -> dict[int, Assessment]:
+    """Grow one forest without ``fold`` and assess it on that fold at each of ``tree_counts``."""
+    in_fold = F.col("fold") == fold
+    scored = vectors.where(in_fold).withColumn("votes", F.lit([0.0] * len(BANDS)))
+    total_importances, importances = 0.0, {}
+    for grown, n_trees in pairwise([0, *sorted(tree_counts)]):
+        estimator = forest_estimator(ForestSize(n_trees - grown, depth), seed=SEED + grown)
+        addition = estimator.fit(vectors.where(~in_fold))
+        scored = _add_votes(addition, scored, prediction=str(n_trees))
+        total_importances += (n_trees - grown) * addition.featureImportances.toArray()
+        importances[n_trees] = total_importances / n_trees
+
+    counts = (
+        scored.unpivot(["label", "weight"], [*map(str, tree_counts)], "n_trees", "prediction")
+        .groupBy(F.col("n_trees").cast("int").alias("n_trees"), "label", "prediction")
+        .agg(F.sum("weight").alias("n"))
+    )
+    metrics = model_metrics(counts, ["n_trees"]).collect()
+    return {row.n_trees: Assessment(row.f1, importances[row.n_trees]) for row in metrics}
 
 
 def cross_validate(
-    train: DataFrame, label: str, candidates: Sequence[ForestSize] = CANDIDATES
-) -> tuple[Forest, dict[ForestSize, float]]:
-    """On a training set with folds: the first best candidate, refitted, and each one's mean F1."""
-    estimator = forest_estimator()
-    search = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=[
-            {estimator.numTrees: size.num_trees, estimator.maxDepth: size.max_depth}
-            for size in candidates
-        ],
-        evaluator=_weighted_f1(),
-        numFolds=FOLDS,
-        foldCol="fold",
-        parallelism=len(candidates),
-    ).fit(labelled_vectors(train, label).select("features", "label", "weight", "fold"))
-    return search.bestModel, dict(zip(candidates, map(float, search.avgMetrics)))
+    train: DataFrame,
+    label: str,
+    candidates: Sequence[ForestSize] = CANDIDATES,
+    features: Sequence[str] = FEATURES,
+) -> dict[ForestSize, Assessment]:
+    """Assess each candidate on every fold of a training set after fitting it on the others."""
+    vectors = labelled_vectors(train, label, features)
+    if vectors.select("fold").distinct().count() < FOLDS:
+        raise ValueError(f"There are too few training rows to fill {FOLDS} folds.")
+
+    def assess(trial: tuple[int, int]) -> dict[int, Assessment]:
+        depth, fold = trial
+        return _assess_fold(vectors, fold, depth, [n for n, d in candidates if d == depth])
+
+    deepest_first = sorted({size.max_depth for size in candidates}, reverse=True)
+    trials = in_parallel(train.sparkSession, assess, product(deepest_first, range(FOLDS)))
+
+    def average(size: ForestSize) -> Assessment:
+        folds = [trials[size.max_depth, fold][size.num_trees] for fold in range(FOLDS)]
+        f1 = round(fmean(fold.f1 for fold in folds), SIGNIFICANT_DECIMALS)
+        return Assessment(f1, np.mean([fold.importances for fold in folds], axis=0))
+
+    return {size: average(size) for size in candidates}
+
+
+def best_model(
+    train: DataFrame, label: str, assessments: Mapping[ForestSize, Assessment]
+) -> tuple[ForestSize, Forest]:
+    """The candidate with the highest F1, refitted on all rows. Ties go to the smaller forest."""
+    best = max(sorted(assessments), key=lambda size: assessments[size].f1)
+    return best, forest_estimator(best).fit(labelled_vectors(train, label))
 
 
 def tune_site_forests(
@@ -88,45 +136,16 @@ def tune_site_forests(
     """Each site's best forest, and a table of all candidates' ``cv_f1`` with the ``chosen`` one."""
     spark = folded.sparkSession
     with training_set(folded, [*LABELS, "fold"]) as train:
-        searches = in_parallel(
-            spark, lambda site: cross_validate(train, f"band_{site}", candidates), SITES
-        )
-    rows = [
-        (site, *size, f1, size == max(scores, key=scores.get))
-        for site, (_, scores) in searches.items()
-        for size, f1 in scores.items()
-    ]
-    best = {site: forest for site, (forest, _) in searches.items()}
-    return SiteForests(best, means), small_table(spark, rows, _SCORES_SCHEMA)
-
-
-def _assess(
-    train: DataFrame, label: str, features: Sequence[str], size: ForestSize
-) -> tuple[float, str]:
-    """The mean F1 of a feature set and its least important member, from the same fits."""
-    frame = labelled_vectors(train, label, features)
-
-    def run_fold(fold: int) -> tuple[float, dict[str, float]]:
-        forest = forest_estimator(size).fit(frame.where(F.col("fold") != fold))
-        f1 = _weighted_f1().evaluate(forest.transform(frame.where(F.col("fold") == fold)))
-        return f1, feature_importances(forest, features)
-
-    scores, importances = zip(*in_parallel(train.sparkSession, run_fold, range(FOLDS)).values())
-    return fmean(scores), min(features, key=lambda name: sum(fold[name] for fold in importances))
-
-
-def _eliminate(
-    train: DataFrame, label: str, features: Sequence[str], size: ForestSize
-) -> list[EliminationStep]:
-    steps: list[EliminationStep] = []
-    remaining, dropped = tuple(features), None
-    while remaining:
-        f1, weakest = _assess(train, label, remaining, size)
-        steps.append(EliminationStep(remaining, dropped, f1))
-        if len(steps) > 1 and f1 < steps[-2].cv_f1:
-            break
-        remaining, dropped = tuple(name for name in remaining if name != weakest), weakest
-    return steps
+
+        def tune(site: str) -> tuple[Forest, list[tuple]]:
+            assessments = cross_validate(train, f"band_{site}", candidates)
+            best, forest = best_model(train, f"band_{site}", assessments)
+            return forest, [(site, *size, a.f1, size == best) for size, a in assessments.items()]
+
+        tuned = in_parallel(spark, tune, SITES)
+    forests = {site: forest for site, (forest, _) in tuned.items()}
+    scores = [row for _, rows in tuned.values() for row in rows]
+    return SiteForests(forests, means), small_table(spark, scores, _SCORES_SCHEMA)
 
 
 def backward_elimination(
@@ -138,7 +157,16 @@ def backward_elimination(
     """
     with training_set(folded, [*LABELS, "fold"], features) as train:
 
-        def eliminate_at(site: str) -> list[EliminationStep]:
-            return _eliminate(train, f"band_{site}", features, size)
-
-        return in_parallel(train.sparkSession, eliminate_at, SITES)
+        def eliminate(site: str) -> list[EliminationStep]:
+            steps: list[EliminationStep] = []
+            remaining, dropped = tuple(features), None
+            while remaining:
+                f1, importances = cross_validate(train, f"band_{site}", [size], remaining)[size]
+                steps.append(EliminationStep(remaining, dropped, f1))
+                if len(steps) > 1 and f1 < steps[-2].cv_f1:
+                    break
+                dropped = remaining[importances.argmin()]
+                remaining = tuple(name for name in remaining if name != dropped)
+            return steps
+
+        return in_parallel(train.sparkSession, eliminate, SITES)

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from airgrade.layout import AVERAGES, FEATURES
 from airgrade.models import small_forest, training_set, tuning
 from airgrade.models.features import assemble_features
-from airgrade.models.forests import ForestSize, fit_forest, predict
+from airgrade.models.forests import (
+    ForestSize,
+    fit_forest,
+    forest_estimator,
+    labelled_vectors,
+    predict,
+)
 from airgrade.models.site_forests import SiteForests
 from tests.support import assert_rows, band_of
 
@@ -95,6 +103,24 @@ def test_ties_go_to_fewer_trees_and_then_to_less_depth(examples):
         assert (forest.getNumTrees, forest.getMaxDepth()) == chosen[site]
 
 
+def test_cross_validated_scores_agree_with_those_of_mllib(examples):
+    sizes = [ForestSize(30, 3), ForestSize(60, 3)]
+    folded = tuning.with_folds(examples, ["row_id"])
+    with training_set.training_set(folded, ["band_a", "fold"]) as train:
+        ours = tuning.cross_validate(train, "band_a", sizes)
+        forest = forest_estimator(sizes[0])
+        theirs = CrossValidator(
+            estimator=forest,
+            estimatorParamMaps=[{forest.numTrees: size.num_trees} for size in sizes],
+            evaluator=MulticlassClassificationEvaluator(metricName="f1"),
+            numFolds=2,
+            foldCol="fold",
+        ).fit(labelled_vectors(train, "band_a"))
+    # The first candidate has the very same trees; the second has other random draws.
+    assert ours[sizes[0]].f1 == pytest.approx(theirs.avgMetrics[0], abs=1e-9)
+    assert ours[sizes[1]].f1 == pytest.approx(theirs.avgMetrics[1], abs=0.02)
+
+
 def test_the_small_forest_is_about_as_good_as_mllib(spark):
     chance = np.random.default_rng(2)
     values = chance.uniform(0, 0.8, (3000, len(FEATURES)))
