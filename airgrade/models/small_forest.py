@@ -12,6 +12,8 @@ import math
 import numpy as np
 
 BINS = 32
+# Multiplying by this matrix sums along the bins, several times faster than cumsum.
+_RUNNING_SUM = np.triu(np.ones((BINS, BINS), np.float32))
 
 
 def _to_bins(values: np.ndarray, is_train: np.ndarray) -> np.ndarray:
@@ -22,19 +24,15 @@ def _to_bins(values: np.ndarray, is_train: np.ndarray) -> np.ndarray:
 
 def _purity(counts: np.ndarray) -> np.ndarray:
     """Rows times one minus the Gini impurity, for class counts along the first axis."""
-    return np.square(counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+    return np.einsum("c...,c...->...", counts, counts) / np.maximum(counts.sum(axis=0), 1)
 
 
-def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From counts by (class, node, candidate, bin): each node's candidate and last left bin.
-
-    A node that no split improves gets the top bin, which sends all its rows to the left child.
-    """
-    left = histogram.cumsum(axis=-1)
+def _best_cuts(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by (class, node, bin): each node's best last bin on the left, and its gain."""
+    left = histogram.astype(np.float32) @ _RUNNING_SUM
     whole = left[..., -1:]
-    gains = (_purity(left) + _purity(whole - left) - _purity(whole)).reshape(left.shape[1], -1)
-    candidate, last_left = np.divmod(gains.argmax(axis=1), BINS)
-    return candidate, np.where(gains.max(axis=1) > 1e-9, last_left, BINS - 1)
+    gains = _purity(left) + _purity(whole - left) - _purity(whole)
+    return gains.argmax(axis=1), gains.max(axis=1)
 
 
 def fit_and_predict(
@@ -47,34 +45,37 @@ def fit_and_predict(
 ) -> np.ndarray:
     """Grow a forest on the rows marked ``is_train`` and return its prediction for every row."""
     classes, targets = np.unique(labels[is_train], return_inverse=True)
-    if len(classes) == 1:
-        return np.full(len(labels), classes[0])
     random = np.random.default_rng(seed)
-    bins = _to_bins(values, is_train)
-    n_rows, n_features = bins.shape
-    n_candidates = math.ceil(math.sqrt(n_features))
+    n_rows, n_features = values.shape
+    bins = _to_bins(values, is_train).ravel()
+    row_start = np.arange(n_rows) * n_features
+
+    # The bootstrap: one entry per tree and training row drawn, weighted by how often it was drawn.
     train = np.flatnonzero(is_train)
     copies = random.multinomial(len(train), np.full(len(train), 1 / len(train)), size=num_trees)
     tree, drawn = np.nonzero(copies)
-    row, target, weight = train[drawn], targets[drawn], copies[tree, drawn]
+    target, weight = targets[drawn], copies[tree, drawn].astype(float)
+    entry, entry_start = tree * n_rows + train[drawn], row_start[train[drawn]]
 
     # node[t, r] is where row r stands in tree t. The children of node k are 2k and 2k + 1.
     node = np.repeat(np.arange(num_trees)[:, None], n_rows, axis=1)
     n_nodes = num_trees
     for _ in range(max_depth):
-        candidates = random.random((n_nodes, n_features)).argsort(axis=1)[:, :n_candidates]
-        place = node[tree, row]
-        cell, shape = (target * n_nodes + place) * BINS, (len(classes), n_nodes, BINS)
-        histograms = [
-            np.bincount(cell + bins[row, feature[place]], weight, math.prod(shape)).reshape(shape)
-            for feature in candidates.T
-        ]
-        chosen, last_left = _best_splits(np.stack(histograms, axis=2))
-        split_feature = candidates[np.arange(n_nodes), chosen]
-        node = 2 * node + (bins[np.arange(n_rows), split_feature[node]] > last_left[node])
+        place, shape = node.take(entry), (len(classes), n_nodes, BINS)
+        cell = (target * n_nodes + place) * BINS
+        # Until a candidate gains something, a node sends all its rows to the left.
+        feature, last_left, best = np.zeros(n_nodes, int), np.full(n_nodes, BINS - 1), 0
+        shuffled = random.random((n_nodes, n_features)).argsort(axis=1)
+        for candidate in shuffled.T[: math.ceil(math.sqrt(n_features))]:
+            cells = cell + bins.take(entry_start + candidate.take(place))
+            cut, gain = _best_cuts(np.bincount(cells, weight, math.prod(shape)).reshape(shape))
+            feature = np.where(gain > best, candidate, feature)
+            last_left = np.where(gain > best, cut, last_left)
+            best = np.maximum(gain, best)
+        node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left.take(node))
         n_nodes *= 2
 
-    leaves = np.bincount(target * n_nodes + node[tree, row], weight, len(classes) * n_nodes)
+    leaves = np.bincount(target * n_nodes + node.take(entry), weight, len(classes) * n_nodes)
     leaves = leaves.reshape(len(classes), n_nodes)
     shares = leaves / np.maximum(leaves.sum(axis=0), 1)
-    return classes[np.argmax([share[node].sum(axis=0) for share in shares], axis=0)]
+    return classes[np.argmax([share.take(node).sum(axis=0) for share in shares], axis=0)]

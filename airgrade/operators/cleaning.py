@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airgrade.functions.clock import extract_date_token, parse_date, parse_hour
 from airgrade.functions.numbers import to_code, to_measure
 from airgrade.functions.text import to_note
-from airgrade.layout import FIELDS, FLAGS, MEASURES, NOTES
+from airgrade.layout import FIELDS, FIRST_DATA_LINE, FLAGS, LAST_DATA_LINE, MEASURES, NOTES
 from airgrade.operators.parsing import export_fields
 
 BY_OUTCOME = ("outcome",)
@@ -62,7 +62,9 @@ def _raw_if_quarantined(raw: str) -> Column:
     return F.when(F.col("reason").isNotNull(), F.col(raw)).alias("raw")
 
 
-def check_export_lines(lines: DataFrame) -> DataFrame:
+def check_export_lines(
+    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int = LAST_DATA_LINE
+) -> DataFrame:
     """Clean the data lines of exports. A quarantined line keeps its text in ``raw``.
 
     The ``reason`` is the first of ``empty``, ``field_count``, ``bad_date`` and ``bad_hour`` that
@@ -73,7 +75,7 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("complete"), "field_count")
         .otherwise(_clock_fault())
     )
-    checked = with_outcome(clean_fields(export_fields(lines)), reason)
+    checked = with_outcome(clean_fields(export_fields(lines, first, last)), reason)
     place = ["file_id", "line_no", "network_id", "pair_id"]
     return checked.select(*place, *FIELDS, _raw_if_quarantined("line"), "reason", "outcome")
 

@@ -34,6 +34,8 @@ def rename_positional(parsed: DataFrame, names: Sequence[str] = FIELDS) -> DataF
     return parsed.withColumns({**named, "complete": F.col("n_fields") == len(names)}).drop("fields")
 
 
-def export_fields(lines: DataFrame) -> DataFrame:
+def export_fields(
+    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int = LAST_DATA_LINE
+) -> DataFrame:
     """The data lines of exports with their ten text fields."""
-    return rename_positional(parse_csv_lines(slice_lines(lines)))
+    return rename_positional(parse_csv_lines(slice_lines(lines, first, last)))

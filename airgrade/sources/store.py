@@ -96,6 +96,12 @@ def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
     return bool(committed_versions(spark, f"{path}/batch={batch_id}"))
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batches that :func:`append_once` has stored."""
+    versions = committed_versions(spark, f"{path}/batch=*")
+    return [int(_folder_value(posixpath.dirname(version))) for version in versions]
+
+
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: Schema) -> DataFrame:
     """One batch that :func:`append_once` has stored; empty if there is no such batch."""
     return read_published(spark, f"{path}/batch={batch_id}", schema)

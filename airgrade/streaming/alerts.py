@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.operators.spells import alert_changes
 from airgrade.operators.versions import SITE_KEY, newest
-from airgrade.sources.store import append_once, read_appended, read_batch
+from airgrade.sources.store import append_once, batch_ids, read_appended, read_batch
 from airgrade.sources.workspace import cached, new_folder
 from airgrade.streaming.averages import closed_hours, replay_feed
 from airgrade.streaming.runner import start
@@ -20,15 +20,18 @@ def start_alerts(messages: DataFrame, out_dir: str, interval: str | None = None)
     """Append each change of a site's state to ``alerts`` as soon as its hour has closed.
 
     The alerts still open after a batch are stored with that batch in ``open_alerts``. A batch
-    reads only those of the batch before it, so repeating it after a stop gives the same alerts.
+    reads only what earlier batches stored, so repeating it after a stop gives the same alerts.
     """
+    open_path = f"{out_dir}/open_alerts"
 
     def follow(hours: DataFrame, batch_id: int) -> None:
-        open_path = f"{out_dir}/open_alerts"
-        was_open = read_batch(hours.sparkSession, open_path, batch_id - 1, ALERTS_SCHEMA)
+        spark = hours.sparkSession
         with cached(hours):
-            # The window state advances only if the batch is computed, even on a repeat.
-            hours.count()
+            # The window state advances only if the whole batch is computed, even on a repeat.
+            if hours.count() == 0:
+                return
+            previous = max((n for n in batch_ids(spark, open_path) if n < batch_id), default=-1)
+            was_open = read_batch(spark, open_path, previous, ALERTS_SCHEMA)
             changes = append_once(alert_changes(hours, was_open), f"{out_dir}/alerts", batch_id)
         latest = newest(was_open.unionByName(changes), SITE_KEY, ["hour_at"])
         append_once(latest.where(F.col("alert") == "raised"), open_path, batch_id)

@@ -21,12 +21,14 @@ from airgrade.sources.tables import SCHEMAS
 
 
 def write_table(data_dir, name, rows):
-    """Add one file of rows, given as tuples, to an input table."""
+    """Add one file of rows, given as tuples, to an input table; a stream sees it only whole."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    draft = folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def database(data_dir, **frames):

@@ -9,6 +9,7 @@ import pytest
 
 from airgrade.operators.cleaning import accepted, quarantined
 from airgrade.plans import exports, exports_sql, loading, loading_sql
+from airgrade.plans.ledger import ExportLoader
 from airgrade.plans.shared_sql import EXPORT_LINES
 from airgrade.sources.store import DailyTable, read_published
 from airgrade.sources.tables import SCHEMAS
@@ -48,7 +49,7 @@ def test_a_stopped_export_load_resumes_and_then_has_nothing_to_do(spark, odd_dir
     expected = loading_sql.INGEST_EXPORTS_RESUMABLE
     assert_matches_sql(ledger, odd_dir, expected)
     loaded = f"SELECT file_id FROM ({expected}) WHERE status = 'loaded'"
-    assert_holds_all_lines(loading.ExportLoader(spark, f"{out_dir}/loads").lines(), odd_dir, loaded)
+    assert_holds_all_lines(ExportLoader(spark, f"{out_dir}/loads").lines(), odd_dir, loaded)
 
     files = set(Path(out_dir).rglob("*"))
     loading.ingest_exports_resumable(spark, odd_dir, out_dir, runs=1)

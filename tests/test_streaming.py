@@ -10,7 +10,7 @@ from airgrade.operators.cleaning import accepted, quarantined
 from airgrade.plans import exports_sql
 from airgrade.sources.landing import restore_exports
 from airgrade.sources.lines import stream_pieces
-from airgrade.sources.store import read_appended
+from airgrade.sources.store import DailyTable, read_appended
 from airgrade.sources.tables import read_table, stream_table
 from airgrade.streaming import alerts, averages, intake, monitors, readings
 from tests import odd_tables
@@ -91,6 +91,20 @@ def test_live_bands_do_not_depend_on_batch_sizes(spark, odd_dir, out_dir, delive
     assert_matches_sql(spark.read.parquet(f"{out_dir}/late"), odd_dir, late)
 
 
+def test_a_query_with_an_interval_keeps_following_the_feed(spark, tmp_path, out_dir):
+    data_dir, messages = str(tmp_path), odd_tables.live_readings()
+    feed = stream_table(spark, data_dir, "live_readings")
+    running = readings.start_reading_upserts(feed, out_dir, interval="100 milliseconds")
+    try:
+        for part in (messages[0::2], messages[1::2]):
+            write_table(data_dir, "live_readings", part)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = DailyTable(spark, f"{out_dir}/readings").read().drop("obs_date")
+    assert_matches_sql(stored, data_dir, sql_of(readings.stream_upsert_readings))
+
+
 def test_an_hour_closes_only_when_no_correction_can_come(spark, tmp_path, out_dir):
     def deliver(message_id, observed_at, co, arrived_at):
         message = message_id, 1, 1, "a", observed_at, co, 1, None, arrived_at
@@ -108,7 +122,7 @@ def test_an_hour_closes_only_when_no_correction_can_come(spark, tmp_path, out_di
 
 @pytest.mark.parametrize("table", ["alerts", "open_alerts"])
 def test_alerts_are_neither_lost_nor_doubled_by_a_stop(spark, odd_dir, out_dir, table):
-    with stopped_before_commit(table, after=3):
+    with stopped_before_commit(table, after=1):
         alerts.stream_exceedance_alerts(spark, odd_dir, out_dir, deliveries=3)
     resumed = alerts.stream_exceedance_alerts(spark, odd_dir, out_dir, deliveries=3)
     assert_matches_sql(resumed, odd_dir, sql_of(alerts.stream_exceedance_alerts))
