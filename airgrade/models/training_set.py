@@ -83,16 +83,19 @@ def training_set(
     """Cache ``features``, ``keep`` and a ``weight``, evenly spread and in a fixed order.
 
     A partition rebuilt after an executor's loss then draws the same bootstrap sample as before.
-    Ordering by the features also sends neighbouring rows down the same branches, which is faster.
+    Rows are spread by all their columns, ids included, so that equal readings do not pile up in one
+    task. Ordering by the features sends neighbouring rows down the same branches, which is faster.
     """
-    columns = [*features, *keep]
-    weighted, n_rows = rows.select(*columns, F.lit(1.0).alias("weight")), rows.count()
+    n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on.")
     if n_rows > CONDENSE_ABOVE_ROWS:
         weighted = materialize(condense(rows, features, keep))
         n_rows = weighted.count()
-    tasks = _task_count(rows.sparkSession, n_rows)
-    with cached(weighted.repartition(tasks, *columns).sortWithinPartitions(*columns)) as laid_out:
+    else:
+        weighted = rows.withColumn("weight", F.lit(1.0))
+    spread = weighted.repartition(_task_count(rows.sparkSession, n_rows), *weighted.columns)
+    columns = [*features, *keep, "weight"]
+    with cached(spread.select(*columns).sortWithinPartitions(*columns)) as laid_out:
         laid_out.count()
         yield laid_out

@@ -57,7 +57,8 @@ class RetrainingScorer:
 
     A batch is scored by the serving model. After every ``retrain_every`` batches a challenger is
     fitted on all hours known by then, and serves from the next batch on if its mean weighted F1 on
-    the batch's validation days is more than ``min_gain`` higher. The first model is unopposed.
+    the batch's validation days is more than ``min_gain`` higher. The first model is unopposed;
+    it needs labelled hours of both sites in the archive or in the first batch.
     """
 
     data_dir: str

@@ -61,6 +61,14 @@ def test_a_forest_does_not_depend_on_how_its_rows_were_divided(examples):
     assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
 
 
+def test_equal_readings_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 1000)
+    copies = spark.range(4000).withColumns({"co": F.lit(0.2), "band": F.lit(0)})
+    with training_set.training_set(copies, ["band"], ["co"]) as train:
+        sizes = [n for _, n in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([1000] * 4, rel=0.15)
+
+
 def test_a_band_never_met_still_has_a_probability(examples):
     forest = fit_forest(examples.where("band_a = 0"), "band_a", TINY)
     assert predict(forest, examples).first().probability == [1.0, 0.0, 0.0, 0.0]
