@@ -1,3 +1 @@
 """Clean hourly carbon monoxide readings, grade them into risk bands and model those bands."""
-
-__version__ = "0.1.0"

@@ -18,8 +18,12 @@ def in_parallel(
 ) -> dict[Key, Result]:
     """Do the Spark work of several keys at once, within the caller's job group and pool.
 
-    It pays where one job leaves cores idle, as a forest fit does between its levels.
+    It pays where one job leaves cores idle, as a forest fit does between its levels. After a
+    failure, work that has not begun is not started.
     """
-    with ThreadPoolExecutor(threads) as pool:
+    pool = ThreadPoolExecutor(threads)
+    try:
         runs = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
         return {key: run.result() for key, run in runs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
