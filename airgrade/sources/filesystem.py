@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if need be and return its full URI."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toUri().toASCIIString()

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgrade.sources.filesystem import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +35,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a shared table, which outlives any executor and cuts lineage."""
-    folder = new_folder(frame.sparkSession, "intermediate")
+    return _store(frame, new_folder(frame.sparkSession, "intermediate"))
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch:
+    """A new shared folder for a job's intermediate data, removed when the ``with`` block ends.
+
+    What the job returns must not read from it: end with ``materialize`` or a stored table.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        filesystem, location = locate(self._spark, self._folder)
+        filesystem.delete(location, True)
+
+    def path(self) -> str:
+        """An unused path inside the scratch folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but only until the block ends."""
+        return _store(frame, self.path())
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost partitions are rebuilt from their lineage."""
