@@ -10,9 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrade.llm import bpe, decontamination, near_dedup, quality, suffix_dedup
-from airgrade.llm.corpus import read_corpus
+from airgrade.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    language,
+    licenses,
+    near_dedup,
+    quality,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from airgrade.llm.corpus import fold, read_corpus
+from airgrade.llm.license_templates import BASE_PHRASES
 from airgrade.sources.tables import use_all_cores
+from airgrade.sources.workspace import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -36,6 +49,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives into ``out_dir``, and list what reading them back finds."""
+    out_dir = out_dir or new_folder(spark, "archives")
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), out_dir)
+    return warc.archived_pages(warc.read_archives(spark, out_dir)).drop("url", "payload")
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text's token ``ids``, with their count and digests of them and of their decoding."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -71,6 +91,39 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, under a model that learned from two thirds of the documents."""
+    docs = _documents(spark, data_dir)
+    held_out = fold(3).eqNullSafe(1)
+    identified = language.identify(docs, language.train(docs.where(~held_out)))
+    return identified.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.concat_ws(",", "mixture.lang").alias("languages"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that learned from four fifths of the labels."""
+    docs = _documents(spark, data_dir)
+    held_out = fold(5).eqNullSafe(0)
+    model = toxicity.train(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _count("sentences").alias("n_toxic_sentences"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(use_all_cores(read_corpus(spark, data_dir, "pages")))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those that share 80 percent of their word pairs."""
     similarity = near_dedup.Similarity(shingle_words=2)
@@ -88,3 +141,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and the places of the three base phrases."""
+    base = F.filter("matches", lambda match: match.template < len(BASE_PHRASES))
+    scanned = licenses.scan_licenses(_documents(spark, data_dir)).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count("base").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("base.label"))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
