@@ -15,11 +15,11 @@ class Bags:
     """Labelled bags of instances with binary features.
 
     Instance ``instance[i]`` has feature ``feature[i]``, and instance ``j`` is in bag ``bag[j]``.
-    Instances without a feature are only counted, in ``blank``.
+    Instances without a feature are not listed; ``size`` counts them too.
     """
 
     label: np.ndarray
-    blank: np.ndarray
+    size: np.ndarray
     bag: np.ndarray
     instance: np.ndarray
     feature: np.ndarray
@@ -34,6 +34,11 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
+def prior(bias: float, sizes: np.ndarray) -> np.ndarray:
+    """The logit of a featureless instance in each bag. Size alone makes no bag likelier."""
+    return bias - np.log(np.maximum(sizes, 1))
+
+
 def fit(bags: Bags, penalties: np.ndarray, ridge: float) -> tuple[np.ndarray, float, float]:
     """Feature weights, the instance bias and the logit of a bag's being positive without cause.
 
@@ -41,17 +46,20 @@ def fit(bags: Bags, penalties: np.ndarray, ridge: float) -> tuple[np.ndarray, fl
     ``ridge`` times their squares. Weights stay non-negative: nothing in a bag excuses the rest.
     """
     n_features, n_instances, n_bags = len(penalties), len(bags.bag), len(bags.label)
-    parameters = np.concatenate([np.zeros(n_features), [-6.0, -4.0]])
-    lowest = np.concatenate([np.zeros(n_features), [-12.0, -12.0]])
+    blank = bags.size - np.bincount(bags.bag, minlength=n_bags)
+    parameters = np.concatenate([np.zeros(n_features), [-3.0, -4.0]])
+    lowest = np.concatenate([np.zeros(n_features), [-9.0, -12.0]])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         weights, (bias, leak) = parameters[:-2], parameters[-2:]
-        hazards = hazard(bias + np.bincount(bags.instance, weights[bags.feature], n_instances))
-        total = np.bincount(bags.bag, hazards, n_bags) + bags.blank * hazard(bias) + hazard(leak)
+        base = prior(bias, bags.size)
+        logits = base[bags.bag] + np.bincount(bags.instance, weights[bags.feature], n_instances)
+        hazards = hazard(logits)
+        total = np.bincount(bags.bag, hazards, n_bags) + blank * hazard(base) + hazard(leak)
         by_bag = np.where(bags.label, 1 - 1 / probability(total), 1.0)
         by_instance = by_bag[bags.bag] * probability(hazards)
         by_weight = np.bincount(bags.feature, by_instance[bags.instance], n_features)
-        by_bias = by_instance.sum() + (by_bag * bags.blank).sum() * probability(hazard(bias))
+        by_bias = by_instance.sum() + (by_bag * blank * probability(hazard(base))).sum()
         by_leak = by_bag.sum() * probability(hazard(leak))
         gradient = np.concatenate([by_weight + penalties + 2 * ridge * weights, [by_bias, by_leak]])
 

@@ -1,8 +1,8 @@
 """Toxicity scores for documents and for their sentences, learned from document labels alone.
 
 A logistic model scores each sentence from its words and their beginnings, which catch inflected
-forms. A document is toxic if any sentence is (noisy-or), so a single insult in a long text counts in
-full, and the same model points at the offending sentences.
+forms. A document is toxic if any sentence is (noisy-or), so one insult is not averaged away in a
+long text, and the same model points at the offending sentences.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SENTENCE_ENDS = b".!?\n"
 
 # A candidate's likelihood ratio statistic must pass the chi-square test at 0.001.
 _LEAST_EVIDENCE = 10.8
-_SPARSITY = 0.5
+_PENALTY_PER_TOXIC_EXAMPLE = 0.008
 _RIDGE = 0.001
 _RESULT_SCHEMA = """
     doc_id long, score double,
@@ -69,12 +69,12 @@ class _Sentences:
 
 
 def _term_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a term and one of its features, by term: its hash, and its first bytes as numbers."""
+    """Pairs of a term and one of its features, by term: its hash and its proper prefixes."""
     data, lengths = arrays.binary_parts(words.terms)
     heads = arrays.eight_bytes_at(data)[arrays.offsets(lengths)[:-1]]
     prefixes = (heads >> 8 * (8 - size) for size in PREFIX_BYTES)
     features = np.column_stack([words.term_hashes(), *prefixes]).view(np.int64)
-    term, kind = np.nonzero(lengths[:, None] >= [0, *PREFIX_BYTES])
+    term, kind = np.nonzero(lengths[:, None] > [0, *PREFIX_BYTES])
     return term, features[term, kind]
 
 
@@ -147,9 +147,9 @@ def _bags(examples: DataFrame, features: np.ndarray) -> noisy_or.Bags:
     table = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
     opens = pc.list_flatten(table["opens"]).to_numpy()
     bag = pc.list_parent_indices(table["opens"]).to_numpy()[opens]
-    blank = table["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(table))
     feature = pc.list_flatten(table["feature"]).to_numpy().astype(np.int64)
-    return noisy_or.Bags(table["label"].to_numpy(), blank, bag, np.cumsum(opens) - 1, feature)
+    labels, sizes = table["label"].to_numpy(), table["n_sentences"].to_numpy()
+    return noisy_or.Bags(labels, sizes, bag, np.cumsum(opens) - 1, feature)
 
 
 def train(
@@ -171,7 +171,8 @@ def train(
         features = candidates["feature"].to_numpy()
         bags = _bags(examples, features)
     # The thinner a feature's evidence, the more it must explain to earn a weight.
-    penalties = _SPARSITY * (_LEAST_EVIDENCE / candidates["evidence"].to_numpy()) ** 2
+    doubt = (_LEAST_EVIDENCE / candidates["evidence"].to_numpy()) ** 2
+    penalties = _PENALTY_PER_TOXIC_EXAMPLE * bags.label.sum() * doubt
     weights, bias, leak = noisy_or.fit(bags, penalties, _RIDGE)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
@@ -185,8 +186,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
 
     def rate(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
         sentences, sentence, feature = _sentence_features(texts, model.features)
-        logits = model.bias + np.bincount(sentence, model.weights[feature], len(sentences.doc))
-        hazards = noisy_or.hazard(logits)
+        base = noisy_or.prior(model.bias, np.bincount(sentences.doc))[sentences.doc]
+        hazards = noisy_or.hazard(base + np.bincount(sentence, model.weights[feature], len(base)))
         total = np.bincount(sentences.doc, hazards, len(texts)) + noisy_or.hazard(model.leak)
 
         scores = noisy_or.probability(hazards)
