@@ -44,6 +44,8 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(has|no|with|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A block with at least this many links and this share of its characters in them is a menu.
 _MENU_LINKS, _MENU_SHARE = 3, 0.75
+# A dense block with less than this share of the main block's characters is a notice, not a sequel.
+_SEQUEL_SHARE = 0.25
 
 
 @dataclass
@@ -157,12 +159,13 @@ def _content(measures: dict[Element, _Measures]) -> set[Element]:
     if article:
         return {article}
     threshold = min(measures[element].density for element in path)
+    least_chars = _SEQUEL_SHARE * measures[path[0]].chars
     content, open_to_search = {path[0]}, set(path[1:])
     for element, node in measures.items():
         if element.parent in open_to_search:
             if element.tag == "h1" and element.parent is path[0].parent:
                 content.add(element)
-            elif node.density >= threshold:
+            elif node.density >= threshold and node.chars >= least_chars:
                 open_to_search.add(element)
                 content.add(node.best or element)
     return content
