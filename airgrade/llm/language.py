@@ -90,6 +90,8 @@ def train(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     language = pc.index_in(table["lang"], pa.array(languages, pa.string()))
     matrix[language.to_numpy(), table["bucket"].to_numpy()] += table["n"].to_numpy()
     log_probabilities = np.log(matrix / matrix.sum(axis=1, keepdims=True))
+    # An n-gram that no language has would otherwise speak for the one with the least text.
+    log_probabilities[:, (matrix == _SMOOTHING).all(axis=0)] = 0
     return LanguageModel(tuple(languages), log_probabilities.astype(np.float32))
 
 
