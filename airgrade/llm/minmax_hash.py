@@ -60,13 +60,13 @@ class ShingleSets:
             permuted = values * factor + shift
             signatures[0, number, filled] = np.minimum.reduceat(permuted, starts)
             signatures[1, number, filled] = np.maximum.reduceat(permuted, starts)
-        return signatures.reshape(2 * permutations, -1)
+        return np.concatenate(signatures)
 
     def band_keys(self, bands: int, band_rows: int) -> np.ndarray:
         """One row per set with a hash of each band of ``band_rows`` signature values."""
         values = bands * band_rows
-        signatures = self.signatures((values + 1) // 2)[:values].reshape(bands, band_rows, -1)
-        keys = np.arange(bands, dtype=np.uint64)[:, None] << 32
+        signatures = self.signatures((values + 1) // 2)[:values]
+        keys = np.tile(np.arange(bands, dtype=np.uint64) << 32, (len(self.sizes), 1))
         for row in range(band_rows):
-            keys = arrays.mix(keys + signatures[:, row])
-        return keys.T.view(np.int64)
+            keys = arrays.mix(keys + signatures[row::band_rows].T)
+        return keys.view(np.int64)
