@@ -72,15 +72,16 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_format.record_bytes(headers, block)
 
 
-def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame:
     """The pages whose payload a larger id also has, with the id and URL of the largest."""
-    large = pages.where(F.length("text") >= min_bytes).select("id", "url", "digest")
+    large = scratch.keep(pages.where(F.length("text") >= min_bytes).select("id", "url", "digest"))
     originals = large.groupBy("digest").agg(
         F.max("id").alias("original_id"),
         F.max_by("url", "id").alias("original_url"),
         F.min("id").alias("smallest_id"),
     )
-    shared = originals.where(F.col("smallest_id") < F.col("original_id"))
+    # Spark splits a join on a much copied payload only if no aggregate feeds it directly.
+    shared = scratch.keep(originals.where(F.col("smallest_id") < F.col("original_id")))
     copies = large.join(shared, "digest").where(F.col("id") < F.col("original_id"))
     return copies.select("id", "digest", "original_id", "original_url").distinct()
 
@@ -134,7 +135,7 @@ def write_archives(
         yield [[name]]
 
     with Scratch(spark, "revisits") as scratch, releasing_shuffles(spark):
-        revisits = scratch.keep(_revisits(pages, min_revisit_bytes))
+        revisits = scratch.keep(_revisits(pages, min_revisit_bytes, scratch))
         marked = pages.join(revisits, ["id", "digest"], "left").drop("digest")
         map_partitions(marked, write, "archive string").count()
 
