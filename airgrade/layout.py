@@ -4,6 +4,11 @@ A network runs pairs of monitoring sites. The two sites of a pair, ``a`` and ``b
 side by side, so most columns come twice, with the site's letter as a suffix.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 SITES = ("a", "b")
 
 # The fields of a data line, in file order.
@@ -47,6 +52,9 @@ BANDS = tuple(range(len(BAND_NAMES)))
 VERY_HIGH = BANDS[-1]
 VERY_HIGH_ABOVE = BAND_EDGES[-1]
 
+# A sensor that repeats one reading for this many hours is taken to be stuck.
+STUCK_HOURS = 12
+
 # Model inputs in vector order. The 8-hour averages define the label, so they are never inputs.
 FEATURES = ("obs_time", "co_a", "flag_a", "co_b", "flag_b", "day", "month", "year")
 
@@ -54,3 +62,15 @@ FEATURES = ("obs_time", "co_a", "flag_a", "co_b", "flag_b", "day", "month", "yea
 TRAIN_RATE = 0.8
 FOLDS = 2
 SEED = 42
+
+
+@dataclass(frozen=True)
+class ExportLayout:
+    """Which lines of an export hold data, and which texts in a measure stand for "no value".
+
+    Without a ``last_line`` the data run to the end of each file.
+    """
+
+    first_line: int = FIRST_DATA_LINE
+    last_line: int | None = LAST_DATA_LINE
+    markers: Sequence[str] = SPREADSHEET_ERRORS

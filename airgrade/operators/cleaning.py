@@ -6,27 +6,30 @@ it yields the clean table and its quarantine in one pass and one commit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.functions.clock import extract_date_token, parse_date, parse_hour
-from airgrade.functions.numbers import to_code, to_measure
+from airgrade.functions.numbers import sentinel_to_null, to_code, to_measure
 from airgrade.functions.text import to_note
-from airgrade.layout import FIELDS, FIRST_DATA_LINE, FLAGS, LAST_DATA_LINE, MEASURES, NOTES
-from airgrade.operators.parsing import export_fields
+from airgrade.layout import FIELDS, FLAGS, MEASURES, NOTES, SPREADSHEET_ERRORS, ExportLayout
+from airgrade.operators.parsing import export_fields, in_line_range
 
 BY_OUTCOME = ("outcome",)
 _ACCEPTED = "accepted"
 _QUARANTINED = "quarantined"
+_OUTSIDE = "outside"
 
 
-def clean_fields(raw: DataFrame) -> DataFrame:
-    """Give the ten text fields their types. Junk becomes null and no row is dropped."""
+def clean_fields(raw: DataFrame, markers: Sequence[str] = SPREADSHEET_ERRORS) -> DataFrame:
+    """Give the ten text fields their types. Junk and ``markers`` become null; no row is dropped."""
     return raw.withColumns(
         {
             "obs_date": parse_date(extract_date_token(F.col("obs_date"))),
             "obs_time": parse_hour(F.col("obs_time")),
-            **{name: to_measure(F.col(name)) for name in MEASURES},
+            **{name: to_measure(sentinel_to_null(F.trim(name), markers)) for name in MEASURES},
             **{name: to_code(F.col(name)) for name in FLAGS},
             **{name: to_note(F.col(name)) for name in NOTES},
         }
@@ -54,7 +57,19 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("outcome") == _QUARANTINED).drop("outcome")
 
 
-def _clock_fault() -> Column:
+def outside(checked: DataFrame) -> DataFrame:
+    """The lines that :func:`check_whole_exports` found before or after the data."""
+    return checked.where(F.col("outcome") == _OUTSIDE).drop("outcome")
+
+
+def outcome_counts(checked: DataFrame) -> DataFrame:
+    """The number of rows ``n`` with each ``outcome``, and how many of them are ``n_usable``."""
+    usable = F.count_if(F.isnull("reason")).alias("n_usable")
+    return checked.groupBy("outcome").agg(F.count("*").alias("n"), usable)
+
+
+def clock_fault() -> Column:
+    """The reason to quarantine a typed row that lacks its date or hour; otherwise null."""
     return F.when(F.isnull("obs_date"), "bad_date").when(F.isnull("obs_time"), "bad_hour")
 
 
@@ -62,9 +77,7 @@ def _raw_if_quarantined(raw: str) -> Column:
     return F.when(F.col("reason").isNotNull(), F.col(raw)).alias("raw")
 
 
-def check_export_lines(
-    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int = LAST_DATA_LINE
-) -> DataFrame:
+def check_export_lines(lines: DataFrame, layout: ExportLayout = ExportLayout()) -> DataFrame:
     """Clean the data lines of exports. A quarantined line keeps its text in ``raw``.
 
     The ``reason`` is the first of ``empty``, ``field_count``, ``bad_date`` and ``bad_hour`` that
@@ -73,14 +86,25 @@ def check_export_lines(
     reason = (
         F.when(F.btrim("line", F.lit(", ")) == "", "empty")
         .when(~F.col("complete"), "field_count")
-        .otherwise(_clock_fault())
+        .otherwise(clock_fault())
     )
-    checked = with_outcome(clean_fields(export_fields(lines, first, last)), reason)
+    fields = export_fields(lines, layout.first_line, layout.last_line)
+    checked = with_outcome(clean_fields(fields, layout.markers), reason)
     place = ["file_id", "line_no", "network_id", "pair_id"]
     return checked.select(*place, *FIELDS, _raw_if_quarantined("line"), "reason", "outcome")
 
 
+def check_whole_exports(lines: DataFrame, layout: ExportLayout = ExportLayout()) -> DataFrame:
+    """Like :func:`check_export_lines`, but the other lines stay, with the outcome ``outside``.
+
+    Their ``reason`` is null if they would have been accepted inside the range.
+    """
+    checked = check_export_lines(lines, ExportLayout(0, None, layout.markers))
+    is_data = in_line_range(layout.first_line, layout.last_line)
+    return checked.withColumn("outcome", F.when(is_data, F.col("outcome")).otherwise(_OUTSIDE))
+
+
 def check_staged_rows(staged: DataFrame) -> DataFrame:
     """Clean staged rows. One without a date or hour is quarantined with its fields in ``raw``."""
     cleaned = clean_fields(staged.withColumn("raw", F.struct(*FIELDS)))
-    return with_outcome(cleaned, _clock_fault()).withColumn("raw", _raw_if_quarantined("raw"))
+    return with_outcome(cleaned, clock_fault()).withColumn("raw", _raw_if_quarantined("raw"))

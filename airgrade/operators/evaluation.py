@@ -51,7 +51,9 @@ def _one_row_each(counts: DataFrame, by: Sequence[str], rows: Sequence[Column])
     return counts.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
 
 
-def confusion_pivot(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def confusion_pivot(
+    counts: DataFrame, by: Sequence[str], bands: Sequence[int] = BANDS
+) -> DataFrame:
     """Confusion counts as a full square: a row per ``label`` and a column ``pred_N`` per band."""
 
     def grid_row(label: int) -> Column:
@@ -59,14 +61,14 @@ def confusion_pivot(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             _cell_total((F.col("label") == label) & (F.col("prediction") == band)).alias(
                 f"pred_{band}"
             )
-            for band in BANDS
+            for band in bands
         ]
         return F.struct(F.lit(label).alias("label"), *cells)
 
-    return _one_row_each(counts, by, [grid_row(label) for label in BANDS])
+    return _one_row_each(counts, by, [grid_row(label) for label in bands])
 
 
-def band_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def band_metrics(counts: DataFrame, by: Sequence[str], bands: Sequence[int] = BANDS) -> DataFrame:
     """Precision, recall and F1 of every band from confusion counts; 0 where undefined."""
 
     def margins(band: int) -> Column:
@@ -79,7 +81,7 @@ def band_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         )
 
     support, predicted, correct = F.col("support"), F.col("predicted"), F.col("correct")
-    return _one_row_each(counts, by, [margins(band) for band in BANDS]).withColumns(
+    return _one_row_each(counts, by, [margins(band) for band in bands]).withColumns(
         {
             "band_precision": ratio_or_zero(correct, predicted),
             "band_recall": ratio_or_zero(correct, support),
@@ -88,7 +90,7 @@ def band_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def model_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def model_metrics(counts: DataFrame, by: Sequence[str], bands: Sequence[int] = BANDS) -> DataFrame:
     """``n``, ``accuracy``, ``error``, ``precision``, ``recall`` and ``f1`` from confusion counts.
 
     The last three are the bands' values weighted by their true size. Recall so weighted is the
@@ -97,7 +99,7 @@ def model_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     n = F.sum("support")
     accuracy = F.try_divide(F.sum("correct"), n)
     return (
-        band_metrics(counts, by)
+        band_metrics(counts, by, bands)
         .groupBy(*by)
         .agg(
             n.alias("n"),
@@ -110,14 +112,15 @@ def model_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def metrics_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def metrics_report(counts: DataFrame, by: Sequence[str], bands: Sequence[int] = BANDS) -> DataFrame:
     """One ``metric`` and ``value`` per row, from confusion counts that carry a ``split``."""
     names = sorted({name for metrics in REPORTED_METRICS.values() for name in metrics})
     is_reported = F.lit(False)
     for split, metrics in REPORTED_METRICS.items():
         is_reported |= (F.col("split") == split) & F.col("metric").isin(*metrics)
     keys = [*by, "split"]
-    return model_metrics(counts, keys).unpivot(keys, names, "metric", "value").where(is_reported)
+    metrics = model_metrics(counts, keys, bands)
+    return metrics.unpivot(keys, names, "metric", "value").where(is_reported)
 
 
 def sites_side_by_side(report: DataFrame, by: Sequence[str] = (), decimals: int = 2) -> DataFrame:

@@ -1,16 +1,40 @@
-"""Joining per-group statistics back to the rows they came from."""
+"""Joins that leave the large side in place whenever a count shows the other side to be small."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrade.sources.workspace import materialize
+from airgrade.sources.workspace import cached, materialize
 
 # Statistics are a few numbers per group, so this many groups stay within some tens of megabytes.
 BROADCAST_GROUPS = 250_000
+# The same holds for this many keys of one or two numbers.
+BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Count a stored or cached table of keys and mark it for broadcast if it is small enough."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+@contextmanager
+def new_rows(rows: DataFrame, known: DataFrame, key: str) -> Iterator[DataFrame | None]:
+    """The rows whose numeric ``key`` is not in ``known``, or None if there are none.
+
+    The keys are compared first, on their own. Their range then reaches the scan, and whatever is
+    computed from the result is computed for the new rows only.
+    """
+    with cached(rows.select(key).join(known, key, "left_anti")) as keys:
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        if lowest is None:
+            yield None
+        else:
+            in_range = rows.where(F.col(key).between(lowest, highest))
+            yield in_range.join(broadcast_if_few(keys), key, "left_semi")
 
 
 def join_group_statistics(

@@ -21,9 +21,9 @@ def with_bands(rows: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFram
     return rows.withColumns(bands).withColumn("stratum", stratum_key([*map(F.col, bands)]))
 
 
-def fill_and_label(rows: DataFrame, means: Means) -> DataFrame:
+def fill_and_label(rows: DataFrame, means: Means, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
     """Fill gaps and flags, then add calendar parts and bands. A gap gets the band of the mean."""
-    return with_bands(date_parts(fill_constant(fill_gaps(rows, means))))
+    return with_bands(date_parts(fill_constant(fill_gaps(rows, means))), edges)
 
 
 def band_tallies(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.functions.text import csv_fields
 from airgrade.layout import FIELDS, FIRST_DATA_LINE, LAST_DATA_LINE
 
 
+def in_line_range(first: int, last: int | None) -> Column:
+    """Whether ``line_no`` is from ``first`` to ``last``, both included, or else to the end."""
+    return F.col("line_no") >= first if last is None else F.col("line_no").between(first, last)
+
+
 def slice_lines(
-    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int = LAST_DATA_LINE
+    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int | None = LAST_DATA_LINE
 ) -> DataFrame:
     """The data section of each file: lines ``first`` to ``last``, both included."""
-    return lines.where(F.col("line_no").between(first, last))
+    return lines.where(in_line_range(first, last))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def rename_positional(parsed: DataFrame, names: Sequence[str] = FIELDS) -> DataF
 
 
 def export_fields(
-    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int = LAST_DATA_LINE
+    lines: DataFrame, first: int = FIRST_DATA_LINE, last: int | None = LAST_DATA_LINE
 ) -> DataFrame:
     """The data lines of exports with their ten text fields."""
     return rename_positional(parse_csv_lines(slice_lines(lines, first, last)))

@@ -40,12 +40,14 @@ def at_offset(name: str, hours: int) -> Column:
 
 
 def with_windows(
-    series: DataFrame, columns: Mapping[str, Column], back: int = 0, ahead: int = 0
+    series: DataFrame, *layers: Mapping[str, Column], back: int = 0, ahead: int = 0
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``back`` hours back and ``ahead`` hours ahead."""
+    """Add layers of window columns that together look ``back`` and ``ahead`` so many hours."""
     hour = F.col("hour")
     blocks_in_reach = F.sequence(block_of(hour - ahead), block_of(hour + back))
-    windowed = series.withColumn("block", F.explode(blocks_in_reach)).withColumns(dict(columns))
+    windowed = series.withColumn("block", F.explode(blocks_in_reach))
+    for columns in layers:
+        windowed = windowed.withColumns(dict(columns))
     return windowed.where(F.col("block") == block_of(hour)).drop("block")
 
 
@@ -64,6 +66,21 @@ def rolling_average(
     return with_windows(series, {"n_hours": n_hours, output: mean}, back=hours - 1)
 
 
+def trailing_columns() -> dict[str, Column]:
+    """Window columns with the number, the mean and the peak of the last eight hours' readings."""
+    trailing = hours_between(1 - AVERAGE_HOURS, 0)
+    return {
+        "n_hours": F.count("co").over(trailing).cast("int"),
+        "co_8h": denoise(F.avg("co").over(trailing)),
+        "peak_8h": F.max("co").over(trailing),
+    }
+
+
+def trailing_summary(series: DataFrame) -> DataFrame:
+    """Add the columns of :func:`trailing_columns`."""
+    return with_windows(series, trailing_columns(), back=AVERAGE_HOURS - 1)
+
+
 def lag_columns(lags: Sequence[int]) -> dict[str, Column]:
     """Window columns ``co_lag_N``: the reading exactly N hours earlier."""
     return {f"co_lag_{lag}": at_offset("co", -lag) for lag in lags}

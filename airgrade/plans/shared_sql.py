@@ -148,8 +148,10 @@ _NAMED_FIELDS = ", ".join(
     f"nullif(parts[{place}], '') AS {name}" for place, name in enumerate(TEN_FIELDS.split(", "), 1)
 )
 
-# Common table expressions: the exports as numbered lines, as text fields and as checked rows.
-EXPORT_LINES = rf"""
+
+def export_lines(is_data: str) -> str:
+    """Common table expressions: the exports as numbered lines, text fields and checked rows."""
+    return rf"""
 texts AS (
     SELECT file_id, network_id, pair_id, string_split(
         replace(replace(regexp_replace(content, '^\x{{FEFF}}', ''), chr(13) || chr(10), chr(10)),
@@ -167,7 +169,7 @@ texts AS (
             regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
             lambda part: CASE WHEN part LIKE '"%"' THEN replace(part[2:-2], '""', '"') ELSE part END
         ) AS parts
-        FROM lines WHERE line_no BETWEEN 15 AND 3646)
+        FROM lines WHERE {is_data})
 ), checked AS (
     SELECT *, CASE WHEN regexp_full_match(line, '[, ]*') THEN 'empty'
                    WHEN n_fields <> 10 THEN 'field_count'
@@ -175,3 +177,6 @@ texts AS (
                    WHEN obs_time IS NULL THEN 'bad_hour' END AS reason
     FROM ({cleaned("fields")})
 )"""
+
+
+EXPORT_LINES = export_lines("line_no BETWEEN 15 AND 3646")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airgrade.functions.bands import risk_band
 from airgrade.functions.clock import hour_start
 from airgrade.functions.numbers import denoise
+from airgrade.layout import STUCK_HOURS
 from airgrade.operators import series
 from airgrade.operators.spells import episodes_above, flat_runs, outages
 from airgrade.operators.versions import SITE_KEY, current_messages, current_site_hours
@@ -82,7 +83,9 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.select(*SITE_KEY, *_span(), "peak", hour_start("peak_hour").alias("peak_at"))
 
 
-def stuck_sensor_spells(spark: SparkSession, data_dir: str, min_hours: int = 12) -> DataFrame:
+def stuck_sensor_spells(
+    spark: SparkSession, data_dir: str, min_hours: int = STUCK_HOURS
+) -> DataFrame:
     """Find long stretches of one unchanging reading: outages that pass for data."""
     runs = flat_runs(_site_hours(spark, data_dir, "co")).select(*SITE_KEY, *_span(), "co")
     return runs.where(F.col("n_hours") >= min_hours)
