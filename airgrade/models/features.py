@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.functions.clock import has_hour
-from airgrade.layout import FEATURES, READINGS
+from airgrade.layout import BAND_EDGES, FEATURES, READINGS
 from airgrade.operators.cleaning import date_parts
 from airgrade.operators.imputation import Means, fill_constant, fill_gaps, fit_means
 from airgrade.operators.labelling import fill_and_label, with_bands
@@ -48,7 +48,9 @@ def archive_examples(archive: DataFrame, means: Means | None = None) -> tuple[Da
     return examples.where(has_features([*FEATURES, *LABELS])), means
 
 
-def observed_examples(cleaned: DataFrame, means: Means) -> DataFrame:
+def observed_examples(
+    cleaned: DataFrame, means: Means, edges: Sequence[float] = BAND_EDGES
+) -> DataFrame:
     """Rows with their features filled, and with a band only where an 8-hour value was supplied."""
     filled = fill_gaps(cleaned, {name: means[name] for name in READINGS})
-    return with_bands(date_parts(fill_constant(filled)))
+    return with_bands(date_parts(fill_constant(filled)), edges)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from airgrade.concurrency import in_parallel
 from airgrade.layout import BANDS, FEATURES, SEED
 from airgrade.models.features import assemble_features
-from airgrade.models.training_set import BINS, training_set
+from airgrade.models.training_set import labels_in_use, training_set
 
 Forest = RandomForestClassificationModel
 
+BINS = 32
 # Rows remember their tree nodes between passes; that lineage is cut after this many passes.
 PASSES_PER_CHECKPOINT = 20
 
@@ -32,14 +34,15 @@ SHALLOW = ForestSize(num_trees=50, max_depth=5)
 DEEP = ForestSize(num_trees=50, max_depth=10)
 
 
-def forest_estimator(size: ForestSize = SHALLOW, seed: int = SEED) -> RandomForestClassifier:
+def forest_estimator(
+    size: ForestSize = SHALLOW, seed: int = SEED, bins: int = BINS
+) -> RandomForestClassifier:
     """A seeded Gini forest on the columns of :func:`labelled_vectors`."""
     return RandomForestClassifier(
         numTrees=size.num_trees,
         maxDepth=size.max_depth,
-        maxBins=BINS,
+        maxBins=bins,
         impurity="gini",
-        weightCol="weight",
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=PASSES_PER_CHECKPOINT,
@@ -68,13 +71,19 @@ def fit_per_target(
     features: Sequence[str] = FEATURES,
     classes: int = len(BANDS),
 ) -> dict[str, Forest]:
-    """Fit one forest per label column, side by side on one shared training set."""
+    """Fit one forest per label column, side by side on one shared training set.
+
+    A column without any label gets no forest. Every category of an indexed feature keeps a bin.
+    """
+    attributes = (rows.schema[name].metadata.get("ml_attr", {}) for name in features)
+    bins = max(BINS, *(len(attribute.get("vals", ())) for attribute in attributes))
     with training_set(rows, labels, features) as train:
 
         def fit(label: str) -> Forest:
-            return forest_estimator(size).fit(labelled_vectors(train, label, features, classes))
+            vectors = labelled_vectors(train, label, features, classes)
+            return forest_estimator(size, bins=bins).fit(vectors)
 
-        return in_parallel(rows.sparkSession, fit, labels)
+        return in_parallel(rows.sparkSession, fit, labels_in_use(train, labels))
 
 
 def fit_forest(
@@ -85,14 +94,23 @@ def fit_forest(
     classes: int = len(BANDS),
 ) -> Forest:
     """Fit one forest that predicts the column ``label`` from the columns ``features``."""
-    return fit_per_target(rows, [label], size, features, classes)[label]
+    forests = fit_per_target(rows, [label], size, features, classes)
+    if not forests:
+        raise ValueError("There are no rows to train on.")
+    return forests[label]
 
 
 def predict(
-    forest: Forest, rows: DataFrame, features: Sequence[str] = FEATURES, suffix: str = ""
+    model: Model | None, rows: DataFrame, features: Sequence[str] = FEATURES, suffix: str = ""
 ) -> DataFrame:
-    """Add the integer ``prediction`` and the array ``probability``, their names with ``suffix``."""
-    return forest.transform(assemble_features(rows, features)).select(
+    """Add the integer ``prediction`` and the array ``probability``, their names with ``suffix``.
+
+    Without a model, as when there was nothing to learn from, both are null.
+    """
+    if model is None:
+        types = {"prediction": "int", "probability": "array<double>"}
+        return rows.withColumns({n + suffix: F.lit(None).cast(kind) for n, kind in types.items()})
+    return model.transform(assemble_features(rows, features)).select(
         *rows.columns,
         F.col("prediction").cast("int").alias(f"prediction{suffix}"),
         vector_to_array(F.col("probability")).alias(f"probability{suffix}"),

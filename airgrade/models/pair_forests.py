@@ -1,46 +1,46 @@
 """A forest of its own for every site, for any number of pairs of any size.
 
-Pairs are counted first. Those of ordinary size are shuffled to one task each and fitted there, all
-at once. A pair too large for a task never enters one: it gets distributed MLlib forests.
+There is one learner, which grows its trees from class counts. An ordinary pair is counted inside
+one task. A pair too large for that is cut into shards whose counts are added up after each level,
+for all such pairs at once. Either way a pair gets the same split, trees and predictions.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrade.concurrency import in_parallel
 from airgrade.functions.clock import has_hour
 from airgrade.functions.draws import shuffle_key, split_name
-from airgrade.layout import FEATURES, MEASURES, SEED, SITES, TRAIN_RATE
-from airgrade.models import small_forest
+from airgrade.layout import BANDS, FEATURES, MEASURES, SEED, SITES, TRAIN_RATE
+from airgrade.models import pair_tasks, small_forest
 from airgrade.models.features import LABELS
 from airgrade.models.forests import SHALLOW, ForestSize
-from airgrade.models.site_forests import SiteForests
+from airgrade.models.small_forest import Shape
 from airgrade.operators.cleaning import date_parts
 from airgrade.operators.imputation import fill_constant, fill_from_groups, group_means
 from airgrade.operators.labelling import with_bands
-from airgrade.operators.sampling import exact_share
 from airgrade.operators.sites import by_site
-from airgrade.sources.tables import use_all_cores
-from airgrade.sources.workspace import new_folder
+from airgrade.sources.workspace import Scratch
 
-# More than ten years of hourly rows, and a few hundred megabytes in the task that fits them.
-MAX_ROWS_IN_TASK = 100_000
+# More than five years of hourly rows, and a few hundred megabytes in the task that counts them.
+MAX_ROWS_IN_TASK = 50_000
 
+_SHARD = ("pair_id", "shard")
+_MODEL = "pair_id bigint, cuts array<double>, levels array<array<bigint>>"
+_LEVEL = "pair_id bigint, new array<bigint>"
 _PREDICTED = """
     row_id bigint, pair_id bigint, is_train boolean,
     band_a int, band_b int, prediction_a int, prediction_b int
 """
 
-# The helper travels with the task, so executors need not have this package installed.
+# The helpers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_forest)
+cloudpickle.register_pickle_by_value(pair_tasks)
 
 
 def pair_statistics(archive: DataFrame) -> DataFrame:
@@ -50,62 +50,68 @@ def pair_statistics(archive: DataFrame) -> DataFrame:
     return group_means(dated, MEASURES, ["pair_id"]).withColumn("skipped", lacks_a_measure)
 
 
-def _predict_in_tasks(examples: DataFrame, size: ForestSize) -> DataFrame:
-    num_trees, max_depth = size
-    train_share = Fraction(str(TRAIN_RATE))
+def _training_quotas(rows: DataFrame) -> DataFrame:
+    """For each shard, how many of its rows, in order of their draws, are still for training."""
+    share, size, pair = Fraction(str(TRAIN_RATE)), F.col("count"), Window.partitionBy("pair_id")
+    wanted = F.ceil(F.sum(size).over(pair) * share.numerator / share.denominator)
+    earlier = F.sum(size).over(pair.orderBy("shard")) - size
+    quota = F.greatest(wanted - earlier, F.lit(0)).alias("n_train")
+    return rows.groupBy(*_SHARD).count().select(*_SHARD, quota)
 
-    def predict_pair(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("draw")
-        is_train = np.arange(len(rows)) < math.ceil(train_share * len(rows))
-        values = rows[list(FEATURES)].to_numpy(float)
-        predictions = {
-            f"prediction_{site}": small_forest.fit_and_predict(
-                values, rows[f"band_{site}"].to_numpy(), is_train, num_trees, max_depth, SEED
-            )
-            for site in SITES
-        }
-        return rows[["row_id", "pair_id", *LABELS]].assign(is_train=is_train, **predictions)
 
-    drawn = examples.withColumn("draw", shuffle_key(["row_id"], "train"))
-    return drawn.groupBy("pair_id").applyInPandas(predict_pair, _PREDICTED)
+def _predict_in_tasks(examples: DataFrame, shape: Shape) -> DataFrame:
+    pairs = examples.groupBy("pair_id")
+    return pairs.applyInPandas(lambda rows: pair_tasks.predict_pair(rows, shape), _PREDICTED)
 
 
-def _predict_distributed(examples: DataFrame, pair_ids: list[int], size: ForestSize) -> DataFrame:
-    spark = examples.sparkSession
-    folder = new_folder(spark, "large-pairs")
-    examples.write.partitionBy("pair_id").parquet(f"{folder}/examples")
+def _predict_in_shards(examples: DataFrame, shape: Shape, scratch: Scratch) -> DataFrame:
+    # Shards are ranges of the draw, so that the training rows fill the first ones.
+    shard = F.floor(F.col("draw") / 2.0**64 * F.col("tasks"))
+    rows = scratch.keep(examples.withColumn("shard", shard))
+    quotas = scratch.keep(_training_quotas(rows))
+    place = F.row_number().over(Window.partitionBy("pair_id").orderBy("draw"))
+    first_rows = rows.withColumn("place", place).where(F.col("place") <= pair_tasks.BINNING_ROWS)
+    models = scratch.keep(first_rows.groupBy("pair_id").applyInPandas(pair_tasks.new_model, _MODEL))
 
-    def predict_pair(pair_id: int) -> None:
-        rows = spark.read.parquet(f"{folder}/examples/pair_id={pair_id}")
-        rows = rows.withColumn("is_train", exact_share(rows, "row_id", TRAIN_RATE, "train"))
-        forests = SiteForests.fit(rows.where("is_train"), means={}, size=size)
-        forests.predict(use_all_cores(rows)).write.parquet(f"{folder}/predicted/pair_id={pair_id}")
+    def per_shard(work: Callable, schema: str) -> DataFrame:
+        both = rows.groupBy(*_SHARD).cogroup(quotas.join(models, "pair_id").groupBy(*_SHARD))
+        return both.applyInPandas(lambda part, model: work(part, model.iloc[0], shape), schema)
 
-    in_parallel(spark, predict_pair, pair_ids)
-    return spark.read.schema(_PREDICTED).parquet(f"{folder}/predicted")
+    def with_level(level: int) -> DataFrame:
+        counts = per_shard(pair_tasks.count_shard, "pair_id bigint, cell int, n bigint")
+        totals = counts.groupBy("pair_id", "cell").agg(F.sum("n").alias("n")).groupBy("pair_id")
+        decided = totals.applyInPandas(lambda cells: pair_tasks.decide(cells, level, shape), _LEVEL)
+        levels = F.array_append("levels", F.col("new")).alias("levels")
+        return models.join(decided, "pair_id").select("pair_id", "cuts", levels)
+
+    for level in range(shape.max_depth + 1):
+        models = scratch.keep(with_level(level))
+    return per_shard(pair_tasks.predict_shard, _PREDICTED)
 
 
 def score_each_pair(
     archive: DataFrame,
     statistics: DataFrame,
+    scratch: Scratch,
     size: ForestSize = SHALLOW,
     max_rows_in_task: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Fit each site's forest on a random 80% of its pair's rows and score all of them.
 
-    ``statistics`` comes from :func:`pair_statistics`. Both ways of fitting draw the same split.
+    ``statistics`` comes from :func:`pair_statistics`. The result is valid while ``scratch`` is.
     """
+    shape = Shape(len(FEATURES), len(SITES), len(BANDS), *size, SEED)
     usable = statistics.where(~F.col("skipped")).drop("skipped")
-    usable = usable.withColumn("is_large", F.col("n_rows") > max_rows_in_task)
+    usable = usable.withColumn("tasks", F.ceil(F.col("n_rows") / max_rows_in_task))
     filled = fill_from_groups(archive.where(has_hour()), usable, MEASURES, ["pair_id"])
     labelled = with_bands(date_parts(fill_constant(filled)))
-    columns = ["row_id", "pair_id", *FEATURES, *LABELS]
+    draw = shuffle_key(["row_id"], "train").alias("draw")
+    examples = labelled.select("row_id", "pair_id", "tasks", draw, *FEATURES, *LABELS)
 
-    predicted = _predict_in_tasks(labelled.where(~F.col("is_large")).select(*columns), size)
-    large_pairs = [row.pair_id for row in usable.where("is_large").select("pair_id").collect()]
-    if large_pairs:
-        large = labelled.where("is_large").select(*columns)
-        predicted = predicted.unionByName(_predict_distributed(large, large_pairs, size))
+    is_large = F.col("tasks") > 1
+    predicted = _predict_in_tasks(examples.where(~is_large), shape)
+    if not usable.where(is_large).isEmpty():
+        predicted = predicted.union(_predict_in_shards(examples.where(is_large), shape, scratch))
 
     named = predicted.withColumn("split", split_name(F.col("is_train")))
     scored = by_site(named, ["row_id", "pair_id", "split"], ["band", "prediction"])

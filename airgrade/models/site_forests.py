@@ -8,23 +8,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrade.concurrency import in_parallel
-from airgrade.layout import FEATURES, SITES
+from airgrade.layout import BAND_EDGES, FEATURES, SITES
 from airgrade.models.features import LABELS, observed_examples
 from airgrade.models.forests import SHALLOW, Forest, ForestSize, fit_per_target, predict
 from airgrade.operators.imputation import Means
 from airgrade.operators.sites import by_site
 from airgrade.sources.store import latest_version, new_version, small_table
 
-_INPUTS_SCHEMA = "features array<string>, measures array<string>, means array<double>"
+_INPUTS_SCHEMA = """
+    sites array<string>, features array<string>, edges array<double>,
+    measures array<string>, means array<double>
+"""
 
 
 @dataclass(frozen=True)
 class SiteForests:
-    """The forests by site letter, the means that filled their training rows, their input order."""
+    """The forests by site letter, and the fill means, inputs and band edges they were fitted with.
+
+    A site that had no labels to learn from has no forest, and null predictions.
+    """
 
     forests: Mapping[str, Forest]
     means: Means
     features: Sequence[str] = FEATURES
+    edges: Sequence[float] = BAND_EDGES
 
     @classmethod
     def fit(
@@ -36,19 +43,17 @@ class SiteForests:
     ) -> SiteForests:
         """Fit each site's forest on the rows of ``train`` that have a band for that site."""
         forests = fit_per_target(train, LABELS, size, features)
-        return cls(dict(zip(SITES, forests.values())), means, features)
+        by_letter = {SITES[LABELS.index(label)]: forest for label, forest in forests.items()}
+        return cls(by_letter, means, features)
 
     def prepare(self, cleaned: DataFrame) -> DataFrame:
         """Make new rows ready for scoring, with the fill values of the training data."""
-        return observed_examples(cleaned, self.means)
+        return observed_examples(cleaned, self.means, self.edges)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction_<site>`` and ``probability_<site>``. It also works on a stream."""
-        if not examples.isStreaming:
-            # Similar rows in a row take the same branches, which then stay in the CPU's cache.
-            examples = examples.sortWithinPartitions(*self.features)
-        for site, forest in self.forests.items():
-            examples = predict(forest, examples, self.features, suffix=f"_{site}")
+        for site in SITES:
+            examples = predict(self.forests.get(site), examples, self.features, suffix=f"_{site}")
         return examples
 
     def score(self, examples: DataFrame, keep: Sequence[str], *per_site: str) -> DataFrame:
@@ -58,15 +63,17 @@ class SiteForests:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store all parts as one new version, so that a reader never mixes two trainings."""
-        inputs = (list(self.features), list(self.means), list(self.means.values()))
+        sites = list(self.forests)
+        inputs = (sites, *map(list, (self.features, self.edges, self.means, self.means.values())))
         with new_version(spark, path) as folder:
             small_table(spark, [inputs], _INPUTS_SCHEMA).write.parquet(f"{folder}/inputs")
-            in_parallel(spark, lambda site: self.forests[site].save(f"{folder}/{site}"), SITES)
+            in_parallel(spark, lambda site: self.forests[site].save(f"{folder}/{site}"), sites)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SiteForests:
         """The version that :meth:`save` stored last."""
         folder = latest_version(spark, path)
         inputs = spark.read.schema(_INPUTS_SCHEMA).parquet(f"{folder}/inputs").first()
-        forests = in_parallel(spark, lambda site: Forest.load(f"{folder}/{site}"), SITES)
-        return cls(forests, dict(zip(inputs.measures, inputs.means)), tuple(inputs.features))
+        forests = in_parallel(spark, lambda site: Forest.load(f"{folder}/{site}"), inputs.sites)
+        means = dict(zip(inputs.measures, inputs.means))
+        return cls(forests, means, tuple(inputs.features), tuple(inputs.edges))

@@ -1,81 +1,131 @@
-"""A random forest for the few thousand rows of one site, grown inside a Spark task.
+"""Random forests for the sites of one pair, grown from class counts that tasks can add up.
 
 MLlib needs several cluster-wide jobs per forest, which cannot be repeated for every site. This
-follows its defaults (Gini impurity, 32 quantile bins, bootstrap, the square root of the features
-per node) and grows all trees together, one level at a time, as array operations.
+follows its defaults (Gini impurity, 32 quantile bins, Poisson bootstrap, the square root of the
+features per node) and grows all trees together, one level at a time, as array operations. A row's
+bootstrap weights follow from its id, so the trees do not depend on how the rows are divided.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 BINS = 32
 # Multiplying by this matrix sums along the bins, several times faster than cumsum.
 _RUNNING_SUM = np.triu(np.ones((BINS, BINS), np.float32))
-
-
-def _to_bins(values: np.ndarray, is_train: np.ndarray) -> np.ndarray:
-    """Replace each feature by its bin among the quantiles of the training rows."""
-    cuts = np.quantile(values[is_train], np.arange(1, BINS) / BINS, axis=0)
-    return np.stack([np.searchsorted(*pair) for pair in zip(cuts.T, values.T)], axis=1)
+# The quantiles of a Poisson distribution with mean 1, for each 12-bit draw.
+_POISSON = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(k) for k in range(9)]), (np.arange(4096) + 0.5) / 4096
+).astype(np.uint8)
+
+
+class Shape(NamedTuple):
+    """One forest of ``num_trees`` trees for each of ``n_targets`` labels."""
+
+    n_features: int
+    n_targets: int
+    n_classes: int
+    num_trees: int
+    max_depth: int
+    seed: int
+
+    def n_nodes(self, level: int) -> int:
+        """The nodes of all trees at a level. The children of node k are 2k and 2k + 1."""
+        return self.n_targets * self.num_trees << level
+
+    def candidates(self, level: int) -> np.ndarray:
+        """The features (rows) that each node of a level (columns) may split on."""
+        random = np.random.default_rng([self.seed, level])
+        shuffled = random.random((self.n_nodes(level), self.n_features)).argsort(axis=1)
+        return shuffled.T[: math.ceil(math.sqrt(self.n_features))]
+
+    def count_axes(self, level: int) -> tuple[int, ...]:
+        """Leaves count by class and node; other levels also by candidate and bin."""
+        by_class = (self.n_classes, self.n_nodes(level))
+        n_candidates = math.ceil(math.sqrt(self.n_features))
+        return by_class if level == self.max_depth else (n_candidates, *by_class, BINS)
+
+
+def bin_cuts(values: np.ndarray) -> np.ndarray:
+    """The upper edges of each feature's bins but the last, end to end."""
+    return np.quantile(values, np.arange(1, BINS) / BINS, axis=0).T.ravel()
+
+
+def _bootstrap(draws: np.ndarray, n_trees: int) -> np.ndarray:
+    """How often each tree (rows) takes each row (columns), from the rows' random 64-bit draws."""
+    factors = np.random.default_rng(0).integers(0, 1 << 64, (n_trees, 1), np.uint64) | 1
+    return _POISSON[factors * draws.astype(np.uint64) >> 52]
+
+
+class Rows:
+    """Some or all of a pair's rows on their way down the trees."""
+
+    def __init__(
+        self,
+        values: np.ndarray,
+        labels: np.ndarray,
+        draws: np.ndarray,
+        cuts: np.ndarray,
+        shape: Shape,
+    ):
+        """The first rows are for training: as many as there are ``labels`` and ``draws``."""
+        self._shape, self._level = shape, 0
+        edges = cuts.reshape(shape.n_features, -1)
+        self._bins = np.stack(list(map(np.searchsorted, edges, values.T)), axis=1).ravel()
+        self._row_start = np.arange(len(values)) * shape.n_features
+        # node[t, r] is where row r stands in tree t.
+        self._node = np.repeat(np.arange(shape.n_nodes(0))[:, None], len(values), axis=1)
+
+        copies = _bootstrap(draws, shape.n_nodes(0))
+        tree, row = np.nonzero(copies)
+        self._entry, self._entry_start = tree * len(values) + row, self._row_start[row]
+        self._label, self._weight = labels[row, tree // shape.num_trees], copies[tree, row] * 1.0
+
+    def counts(self) -> np.ndarray:
+        """The training rows' weight in each cell of ``Shape.count_axes`` at the present level."""
+        axes = self._shape.count_axes(self._level)
+        node = self._node.take(self._entry)
+        cell = self._label * self._shape.n_nodes(self._level) + node
+        if self._level == self._shape.max_depth:
+            return np.bincount(cell, self._weight, math.prod(axes))
+        cell *= BINS
+        histograms = []
+        for candidate in self._shape.candidates(self._level):
+            cells = cell + self._bins.take(self._entry_start + candidate.take(node))
+            histograms.append(np.bincount(cells, self._weight, math.prod(axes[1:])))
+        return np.concatenate(histograms)
+
+    def descend(self, splits: np.ndarray) -> None:
+        """Move every row one level down, by the result of ``best_splits``."""
+        feature, last_left = np.divmod(splits, BINS)
+        bins = self._bins.take(self._row_start + feature.take(self._node))
+        self._node = 2 * self._node + (bins > last_left.take(self._node))
+        self._level += 1
+
+    def predict(self, leaf_counts: np.ndarray) -> np.ndarray:
+        """Each target's (rows) likeliest class for each row (columns), once all are at leaves."""
+        leaves = leaf_counts.reshape(self._shape.n_classes, -1)
+        shares = leaves / np.maximum(leaves.sum(axis=0), 1)
+        node = self._node.reshape(self._shape.n_targets, self._shape.num_trees, -1)
+        return np.argmax([share.take(node).sum(axis=1) for share in shares], axis=0)
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times one minus the Gini impurity, for class counts along the first axis."""
-    return np.einsum("c...,c...->...", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+    """Rows times one minus the Gini impurity, for counts by candidate, class, node and bin."""
+    return np.einsum("fcnb,fcnb->fnb", counts, counts) / np.maximum(counts.sum(axis=1), 1)
+
 
+def best_splits(counts: np.ndarray, level: int, shape: Shape) -> np.ndarray:
+    """For each node, ``feature * BINS`` plus the last bin on the left, from all rows' counts.
 
-def _best_cuts(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From counts by (class, node, bin): each node's best last bin on the left, and its gain."""
-    left = histogram.astype(np.float32) @ _RUNNING_SUM
+    Where no candidate gains anything, a node sends all its rows to the left.
+    """
+    left = counts.astype(np.float32).reshape(shape.count_axes(level)) @ _RUNNING_SUM
     whole = left[..., -1:]
-    gains = _purity(left) + _purity(whole - left) - _purity(whole)
-    return gains.argmax(axis=1), gains.max(axis=1)
-
-
-def fit_and_predict(
-    values: np.ndarray,
-    labels: np.ndarray,
-    is_train: np.ndarray,
-    num_trees: int,
-    max_depth: int,
-    seed: int,
-) -> np.ndarray:
-    """Grow a forest on the rows marked ``is_train`` and return its prediction for every row."""
-    classes, targets = np.unique(labels[is_train], return_inverse=True)
-    random = np.random.default_rng(seed)
-    n_rows, n_features = values.shape
-    bins = _to_bins(values, is_train).ravel()
-    row_start = np.arange(n_rows) * n_features
-
-    # The bootstrap: one entry per tree and training row drawn, weighted by how often it was drawn.
-    train = np.flatnonzero(is_train)
-    copies = random.multinomial(len(train), np.full(len(train), 1 / len(train)), size=num_trees)
-    tree, drawn = np.nonzero(copies)
-    target, weight = targets[drawn], copies[tree, drawn].astype(float)
-    entry, entry_start = tree * n_rows + train[drawn], row_start[train[drawn]]
-
-    # node[t, r] is where row r stands in tree t. The children of node k are 2k and 2k + 1.
-    node = np.repeat(np.arange(num_trees)[:, None], n_rows, axis=1)
-    n_nodes = num_trees
-    for _ in range(max_depth):
-        place, shape = node.take(entry), (len(classes), n_nodes, BINS)
-        cell = (target * n_nodes + place) * BINS
-        # Until a candidate gains something, a node sends all its rows to the left.
-        feature, last_left, best = np.zeros(n_nodes, int), np.full(n_nodes, BINS - 1), 0
-        shuffled = random.random((n_nodes, n_features)).argsort(axis=1)
-        for candidate in shuffled.T[: math.ceil(math.sqrt(n_features))]:
-            cells = cell + bins.take(entry_start + candidate.take(place))
-            cut, gain = _best_cuts(np.bincount(cells, weight, math.prod(shape)).reshape(shape))
-            feature = np.where(gain > best, candidate, feature)
-            last_left = np.where(gain > best, cut, last_left)
-            best = np.maximum(gain, best)
-        node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left.take(node))
-        n_nodes *= 2
-
-    leaves = np.bincount(target * n_nodes + node.take(entry), weight, len(classes) * n_nodes)
-    leaves = leaves.reshape(len(classes), n_nodes)
-    shares = leaves / np.maximum(leaves.sum(axis=0), 1)
-    return classes[np.argmax([share.take(node).sum(axis=0) for share in shares], axis=0)]
+    gains = np.hstack(_purity(left) + _purity(whole - left) - _purity(whole))
+    candidate, last_left = np.divmod(gains.argmax(axis=1), BINS)
+    feature = shape.candidates(level)[candidate, np.arange(len(candidate))]
+    return np.where(gains.max(axis=1) > 0, feature * BINS + last_left, BINS - 1)

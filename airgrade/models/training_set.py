@@ -1,101 +1,48 @@
-"""Preparing rows for the many passes that growing a forest takes.
-
-MLlib keeps about a kilobyte per training row and reads it all once per tree level, which a very
-large table cannot afford. But a tree only ever sees which of 32 bins a value falls in. So a large
-table is first condensed to one row per combination of bins and labels, weighted by the number of
-rows it stands for. No row is left out, the bootstrap draws combinations instead of single rows,
-and the cost of growing the trees is bounded however long the table is.
-"""
+"""Preparing rows for the many passes that growing a forest takes."""
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from itertools import pairwise
+from contextlib import ExitStack, contextmanager
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.layout import FEATURES
-from airgrade.sources.workspace import cached, materialize
+from airgrade.sources.workspace import cached
 
-BINS = 32
-CONDENSE_ABOVE_ROWS = 1_000_000
 # Each task ships a histogram per open tree node, so a task needs enough rows to be worth that.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
-_QUANTILES_PER_BIN = 32
-
-
-def _bin_centres(quantiles: Sequence[float]) -> list[float]:
-    """All values of a feature that has few, or else the medians of equally full bins."""
-    distinct = set(quantiles)
-    if len(distinct) > BINS:
-        distinct = set(quantiles[_QUANTILES_PER_BIN // 2 :: _QUANTILES_PER_BIN])
-    return sorted(distinct)
-
-
-def _bin_borders(centres: Sequence[float]) -> list[float]:
-    """Bucketizer splits that, like a tree, send a value on a midpoint to the left.
-
-    The top bucket stays empty; it gives a constant feature the two buckets a Bucketizer requires.
-    """
-    midpoints = [math.nextafter((low + high) / 2, math.inf) for low, high in pairwise(centres)]
-    return [-math.inf, *midpoints, sys.float_info.max, math.inf]
-
-
-def condense(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Move each feature to its nearest bin centre and count the equal rows in ``weight``.
-
-    Trees split midway between neighbouring values, here on the borders of the bins, so a forest
-    fitted on the result applies to the original values as they are.
-    """
-    steps = BINS * _QUANTILES_PER_BIN
-    shares = [step / steps for step in range(steps + 1)]
-    quantiles = rows.approxQuantile(list(features), shares, relativeError=1 / steps)
-    centres = [_bin_centres(values) for values in quantiles]
-    bins = [f"bin_of_{name}" for name in features]
-    borders = [_bin_borders(values) for values in centres]
-    bucketizer = Bucketizer(inputCols=list(features), outputCols=bins, splitsArray=borders)
-    counts = bucketizer.transform(rows).groupBy(*bins, *keep).count()
-    snapped = [
-        F.get(F.lit(values), F.col(number).cast("int")).alias(
-            name, metadata=rows.schema[name].metadata
-        )
-        for name, number, values in zip(features, bins, centres)
-    ]
-    return counts.select(*snapped, *keep, F.col("count").cast("double").alias("weight"))
-
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:
     worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
 @contextmanager
 def training_set(
     rows: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES
 ) -> Iterator[DataFrame]:
-    """Cache ``features``, ``keep`` and a ``weight``, evenly spread and in a fixed order.
+    """Cache ``features`` and ``keep`` of all rows, unchanged, evenly spread and in a fixed order.
 
     A partition rebuilt after an executor's loss then draws the same bootstrap sample as before.
     Rows are spread by all their columns, ids included, so that equal readings do not pile up in one
     task. Ordering by the features sends neighbouring rows down the same branches, which is faster.
     """
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("There are no rows to train on.")
-    if n_rows > CONDENSE_ABOVE_ROWS:
-        weighted = materialize(condense(rows, features, keep))
-        n_rows = weighted.count()
-    else:
-        weighted = rows.withColumn("weight", F.lit(1.0))
-    spread = weighted.repartition(_task_count(rows.sparkSession, n_rows), *weighted.columns)
-    columns = [*features, *keep, "weight"]
-    with cached(spread.select(*columns).sortWithinPartitions(*columns)) as laid_out:
-        laid_out.count()
+    columns = [*features, *keep]
+    with ExitStack() as caches:
+        with cached(rows.select(*columns, F.xxhash64(*rows.columns).alias("place"))) as read_once:
+            tasks = _task_count(rows.sparkSession, read_once.count())
+            spread = read_once.repartition(tasks, "place").drop("place")
+            laid_out = caches.enter_context(cached(spread.sortWithinPartitions(columns)))
+            laid_out.count()
         yield laid_out
+
+
+def labels_in_use(train: DataFrame, labels: Sequence[str]) -> list[str]:
+    """Those of the label columns that have a value in some row."""
+    counts = train.agg(*map(F.count, labels)).first()
+    return [label for label, count in zip(labels, counts) if count]

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from airgrade.concurrency import in_parallel
 from airgrade.functions.draws import fold_number
 from airgrade.functions.numbers import SIGNIFICANT_DECIMALS
-from airgrade.layout import BANDS, FEATURES, FOLDS, SEED, SITES
+from airgrade.layout import BAND_EDGES, BANDS, FEATURES, FOLDS, SEED, SITES
 from airgrade.models.features import LABELS
 from airgrade.models.forests import SHALLOW, Forest, ForestSize, forest_estimator, labelled_vectors
 from airgrade.models.site_forests import SiteForests
-from airgrade.models.training_set import training_set
+from airgrade.models.training_set import labels_in_use, training_set
 from airgrade.operators.evaluation import model_metrics
 from airgrade.operators.imputation import Means
 from airgrade.sources.store import small_table
@@ -36,6 +36,10 @@ DEPTHS = (5, 10)
 _SCORES_SCHEMA = "site string, num_trees int, max_depth int, cv_f1 double, chosen boolean"
 
 
+class TooFewRows(ValueError):
+    """A fold is empty, so nothing can be cross-validated."""
+
+
 class Assessment(NamedTuple):
     """A forest's weighted F1 and feature importances, on one fold or averaged over all."""
 
@@ -55,7 +59,7 @@ def param_grid(
     tree_counts: Sequence[int] = TREE_COUNTS, depths: Sequence[int] = DEPTHS
 ) -> tuple[ForestSize, ...]:
     """Every combination of a number of trees and a depth."""
-    return tuple(ForestSize(*size) for size in product(tree_counts, depths))
+    return tuple(ForestSize(*size) for size in product(sorted({*tree_counts}), sorted({*depths})))
 
 
 CANDIDATES = param_grid()
@@ -74,11 +78,11 @@ def _add_votes(forest: Forest, scored: DataFrame, prediction: str) -> DataFrame:
 
 
 def _assess_fold(
-    vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int]
+    vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int], classes: int
 ) -> dict[int, Assessment]:
     """Grow one forest without ``fold`` and assess it on that fold at each of ``tree_counts``."""
     in_fold = F.col("fold") == fold
-    scored = vectors.where(in_fold).withColumn("votes", F.lit([0.0] * len(BANDS)))
+    scored = vectors.where(in_fold).withColumn("votes", F.lit([0.0] * classes))
     total_importances, importances = 0.0, {}
     for grown, n_trees in pairwise([0, *sorted(tree_counts)]):
         estimator = forest_estimator(ForestSize(n_trees - grown, depth), seed=SEED + grown)
@@ -88,11 +92,11 @@ def _assess_fold(
         importances[n_trees] = total_importances / n_trees
 
     counts = (
-        scored.unpivot(["label", "weight"], [*map(str, tree_counts)], "n_trees", "prediction")
+        scored.unpivot("label", [*map(str, tree_counts)], "n_trees", "prediction")
         .groupBy(F.col("n_trees").cast("int").alias("n_trees"), "label", "prediction")
-        .agg(F.sum("weight").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
-    metrics = model_metrics(counts, ["n_trees"]).collect()
+    metrics = model_metrics(counts, ["n_trees"], range(classes)).collect()
     return {row.n_trees: Assessment(row.f1, importances[row.n_trees]) for row in metrics}
 
 
@@ -101,15 +105,16 @@ def cross_validate(
     label: str,
     candidates: Sequence[ForestSize] = CANDIDATES,
     features: Sequence[str] = FEATURES,
+    classes: int = len(BANDS),
 ) -> dict[ForestSize, Assessment]:
     """Assess each candidate on every fold of a training set after fitting it on the others."""
-    vectors = labelled_vectors(train, label, features)
+    vectors = labelled_vectors(train, label, features, classes)
     if vectors.select("fold").distinct().count() < FOLDS:
-        raise ValueError(f"There are too few training rows to fill {FOLDS} folds.")
+        raise TooFewRows(f"There are too few training rows to fill {FOLDS} folds.")
 
     def assess(trial: tuple[int, int]) -> dict[int, Assessment]:
         depth, fold = trial
-        return _assess_fold(vectors, fold, depth, [n for n, d in candidates if d == depth])
+        return _assess_fold(vectors, fold, depth, [n for n, d in candidates if d == depth], classes)
 
     deepest_first = sorted({size.max_depth for size in candidates}, reverse=True)
     trials = in_parallel(train.sparkSession, assess, product(deepest_first, range(FOLDS)))
@@ -123,29 +128,49 @@ def cross_validate(
 
 
 def best_model(
-    train: DataFrame, label: str, assessments: Mapping[ForestSize, Assessment]
+    train: DataFrame,
+    label: str,
+    scores: Mapping[ForestSize, float | None],
+    features: Sequence[str] = FEATURES,
+    classes: int = len(BANDS),
 ) -> tuple[ForestSize, Forest]:
-    """The candidate with the highest F1, refitted on all rows. Ties go to the smaller forest."""
-    best = max(sorted(assessments), key=lambda size: assessments[size].f1)
-    return best, forest_estimator(best).fit(labelled_vectors(train, label))
+    """The candidate with the highest score, refitted on all rows. Ties go to the smaller forest."""
+    best = max(sorted(scores), key=lambda size: scores[size] or 0.0)
+    return best, forest_estimator(best).fit(labelled_vectors(train, label, features, classes))
+
+
+def _labelled_sites(train: DataFrame) -> list[str]:
+    return [SITES[LABELS.index(label)] for label in labels_in_use(train, LABELS)]
 
 
 def tune_site_forests(
-    folded: DataFrame, means: Means, candidates: Sequence[ForestSize] = CANDIDATES
+    folded: DataFrame,
+    means: Means,
+    candidates: Sequence[ForestSize] = CANDIDATES,
+    features: Sequence[str] = FEATURES,
+    edges: Sequence[float] = BAND_EDGES,
 ) -> tuple[SiteForests, DataFrame]:
-    """Each site's best forest, and a table of all candidates' ``cv_f1`` with the ``chosen`` one."""
-    spark = folded.sparkSession
-    with training_set(folded, [*LABELS, "fold"]) as train:
+    """Each site's best forest, and a table of all candidates' ``cv_f1`` with the ``chosen`` one.
 
-        def tune(site: str) -> tuple[Forest, list[tuple]]:
-            assessments = cross_validate(train, f"band_{site}", candidates)
-            best, forest = best_model(train, f"band_{site}", assessments)
-            return forest, [(site, *size, a.f1, size == best) for size, a in assessments.items()]
+    With too few rows to fill the folds, the scores are null and the smallest forest is chosen.
+    """
+    spark, classes = folded.sparkSession, len(edges) + 1
+    with training_set(folded, [*LABELS, "fold"], features) as train:
 
-        tuned = in_parallel(spark, tune, SITES)
+        def tune(site: str) -> tuple[Forest, list[tuple]]:
+            label = f"band_{site}"
+            try:
+                assessments = cross_validate(train, label, candidates, features, classes)
+                scores = {size: assessment.f1 for size, assessment in assessments.items()}
+            except TooFewRows:
+                scores = dict.fromkeys(candidates)
+            best, forest = best_model(train, label, scores, features, classes)
+            return forest, [(site, *size, f1, size == best) for size, f1 in scores.items()]
+
+        tuned = in_parallel(spark, tune, _labelled_sites(train))
     forests = {site: forest for site, (forest, _) in tuned.items()}
     scores = [row for _, rows in tuned.values() for row in rows]
-    return SiteForests(forests, means), small_table(spark, scores, _SCORES_SCHEMA)
+    return SiteForests(forests, means, features, edges), small_table(spark, scores, _SCORES_SCHEMA)
 
 
 def backward_elimination(
@@ -169,4 +194,4 @@ def backward_elimination(
                 remaining = tuple(name for name in remaining if name != dropped)
             return steps
 
-        return in_parallel(train.sparkSession, eliminate, SITES)
+        return in_parallel(train.sparkSession, eliminate, _labelled_sites(train))

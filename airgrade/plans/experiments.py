@@ -5,25 +5,36 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, product
 
+from pyspark.ml import Model
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
-from airgrade.functions.clock import month_start
+from airgrade.functions.clock import has_hour, month_start
 from airgrade.functions.draws import split_name, uniform_draw
-from airgrade.layout import BANDS, FEATURES, FLAGS, READINGS, SITES, TRAIN_RATE
-from airgrade.models.features import archive_examples
-from airgrade.models.forests import DEEP, SHALLOW, Forest, fit_forest, predict
+from airgrade.layout import BANDS, FEATURES, FLAGS, READINGS, SEED, SITES, TRAIN_RATE
+from airgrade.models.features import LABELS, archive_examples, has_features, observed_examples
+from airgrade.models.forests import (
+    DEEP,
+    SHALLOW,
+    Forest,
+    fit_per_target,
+    forest_estimator,
+    labelled_vectors,
+    predict,
+)
 from airgrade.models.site_forests import SiteForests
+from airgrade.models.training_set import labels_in_use, training_set
 from airgrade.models.tuning import backward_elimination, with_folds
 from airgrade.operators import evaluation, series
 from airgrade.operators.cleaning import date_parts
 from airgrade.operators.imputation import fill_constant, fill_gaps, fit_means
 from airgrade.operators.sampling import fit_fractions, fraction_of_stratum
 from airgrade.operators.sites import by_site
-from airgrade.operators.versions import current_site_hours
+from airgrade.operators.versions import HOUR_KEY, current_site_hours
 from airgrade.sources.store import new_version, publish, read_published, small_table
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import materialize, new_folder
@@ -128,10 +139,13 @@ def forest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare_at(site: str) -> DataFrame:
         fills = {**means, **dict.fromkeys(lags, means[f"co_{site}"])}
+        # A column without any reading has no mean. As a constant it is simply never split on.
+        fills = {name: mean or 0.0 for name, mean in fills.items()}
         rows = fill_gaps(examples.where(F.col("site") == site), fills)
 
-        def fit(name: str) -> Forest:
-            return fit_forest(rows.where(is_train), "band", DEEP, feature_sets[name])
+        def fit(name: str) -> Forest | None:
+            forests = fit_per_target(rows.where(is_train), ["band"], DEEP, feature_sets[name])
+            return forests.get("band")
 
         scored = use_all_cores(rows)
         for name, forest in in_parallel(spark, fit, feature_sets).items():
@@ -148,6 +162,58 @@ def forest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(in_parallel(spark, compare_at, SITES, _TRIALS_AT_ONCE).values())
 
 
+def _family_metrics(scored: DataFrame, families: Iterable[str]) -> DataFrame:
+    guesses = [F.col(f"{family}_prediction").alias(family) for family in families]
+    predictions = scored.unpivot(["site", "split", "label"], guesses, "model", "prediction")
+    keys = ["site", "model", "split"]
+    metrics = evaluation.model_metrics(evaluation.confusion_counts(predictions, keys), keys)
+    figures = [
+        F.max(F.when(F.col("split") == split, F.col(metric))).alias(f"{split}_{metric}")
+        for split, metric in [("train", "accuracy"), ("holdout", "accuracy"), ("holdout", "f1")]
+    ]
+    return metrics.groupBy("site", "model").agg(*figures)
+
+
+def compare_model_families(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Test whether the forest earns its cost, against a single tree and a linear model.
+
+    All deliveries of one hour fall on the same side of the split. The predictions are stored as
+    ``scored``, and each model's accuracies and holdout F1 as ``metrics``.
+    """
+    out_dir = out_dir or new_folder(spark, "model-families")
+    archive = read_table(spark, data_dir, "hourly_readings")
+    is_train = uniform_draw(HOUR_KEY, "train") < TRAIN_RATE
+    examples = (
+        observed_examples(archive.where(has_hour()), fit_means(archive, READINGS))
+        .where(has_features())
+        .select("row_id", split_name(is_train).alias("split"), *FEATURES, *LABELS)
+    )
+    families = {
+        "forest": forest_estimator(DEEP),
+        "tree": DecisionTreeClassifier(maxDepth=DEEP.max_depth, seed=SEED),
+        "linear": LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4),
+    }
+    with training_set(examples.where(F.col("split") == "train"), LABELS) as train:
+
+        def fit(trial: tuple[str, str]) -> Model:
+            family, label = trial
+            return families[family].copy().fit(labelled_vectors(train, label))
+
+        models = in_parallel(spark, fit, product(families, labels_in_use(train, LABELS)))
+
+    wide = use_all_cores(examples)
+    for family, site in product(families, SITES):
+        wide = predict(models.get((family, f"band_{site}")), wide, suffix=f"_{family}_{site}")
+    names = {f"prediction_{family}": f"{family}_prediction" for family in families}
+    rows = by_site(wide, ["row_id", "split"], ["band", *names]).dropna(subset="band")
+    rows = rows.select("row_id", "site", "split", "band", *names)
+    scored = publish(rows.withColumnsRenamed({"band": "label", **names}), f"{out_dir}/scored")
+    publish(_family_metrics(scored, families), f"{out_dir}/metrics")
+    return scored
+
+
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop each site's least useful feature and refit, until cross-validated F1 falls.
 

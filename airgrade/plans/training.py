@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +25,10 @@ from airgrade.operators.sites import with_setting
 from airgrade.operators.versions import current_site_hours
 from airgrade.sources.store import new_version, publish, small_table
 from airgrade.sources.tables import read_table, use_all_cores
-from airgrade.sources.workspace import materialize, new_folder
+from airgrade.sources.workspace import Scratch, new_folder
 
 POOLED_FEATURES = ("obs_time", "co", "flag", "day", "month", "year", "setting_index")
 POOLED_HOLDOUT_SHARE = 0.2
-# A forest tells 32 categories apart. Rarer and unseen settings share the last one.
-NAMED_SETTINGS = 31
 _SITE_SCORES = ("row_id", "site", "pair_id", "split", "label", "prediction")
 
 
@@ -116,21 +114,21 @@ def forests_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or new_folder(spark, "pair-forests")
     archive = read_table(spark, data_dir, "hourly_readings")
-    statistics = materialize(pair_statistics(archive))
-    publish(statistics.where("skipped").drop("skipped"), f"{out_dir}/skipped_pairs")
-    return publish(score_each_pair(archive, statistics).select(*_SITE_SCORES), f"{out_dir}/scored")
-
-
-def _fit_pooled(train: DataFrame) -> PipelineModel:
-    by_frequency = train.groupBy("setting").count().orderBy(F.desc("count"), "setting")
-    indexer = StringIndexerModel.from_labels(
-        [row.setting for row in by_frequency.take(NAMED_SETTINGS)],
-        inputCol="setting",
-        outputCol="setting_index",
-        handleInvalid="keep",
-    )
-    forest = fit_forest(indexer.transform(train), "label", SHALLOW, POOLED_FEATURES)
-    return PipelineModel([indexer, features.assembler(POOLED_FEATURES), forest])
+    with Scratch(spark, "pair-forests") as scratch:
+        statistics = scratch.keep(pair_statistics(archive))
+        publish(statistics.where("skipped").drop("skipped"), f"{out_dir}/skipped_pairs")
+        scored = score_each_pair(archive, statistics, scratch)
+        return publish(scored.select(*_SITE_SCORES), f"{out_dir}/scored")
+
+
+def _fit_pooled(train: DataFrame) -> PipelineModel | None:
+    """Every setting of the training rows is a category of its own; all others share one more."""
+    if train.isEmpty():
+        return None
+    indexer = StringIndexer(inputCol="setting", outputCol="setting_index", handleInvalid="keep")
+    settings = indexer.fit(train)
+    forest = fit_forest(settings.transform(train), "label", SHALLOW, POOLED_FEATURES)
+    return PipelineModel([settings, features.assembler(POOLED_FEATURES), forest])
 
 
 def pooled_site_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,13 +144,16 @@ def pooled_site_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     measured = date_parts(fill_constant(banded_hours(hours.dropna(subset="co")), ["flag"]))
     described = with_setting(measured, read_table(spark, data_dir, "site_pairs"))
-    examples = materialize(described.withColumnRenamed("band", "label").drop("co_8h", "hour"))
-    is_held_out = exact_share(examples, "pair_id", POOLED_HOLDOUT_SHARE, "holdout")
-
-    model = _fit_pooled(examples.where(~is_held_out))
-    with new_version(spark, f"{out_dir}/model") as folder:
-        model.save(folder)
-    scored = model.transform(examples).withColumns(
-        {"split": split_name(~is_held_out), "prediction": F.col("prediction").cast("int")}
-    )
-    return publish(scored.select(*_SITE_SCORES), f"{out_dir}/scored")
+    with Scratch(spark, "pooled-forest") as scratch:
+        examples = scratch.keep(described.withColumnRenamed("band", "label").drop("co_8h", "hour"))
+        is_held_out = exact_share(examples, "pair_id", POOLED_HOLDOUT_SHARE, "holdout")
+        if model := _fit_pooled(examples.where(~is_held_out)):
+            with new_version(spark, f"{out_dir}/model") as folder:
+                model.save(folder)
+            scored = model.transform(examples)
+        else:
+            scored = examples.withColumn("prediction", F.lit(None))
+        named = scored.withColumns(
+            {"split": split_name(~is_held_out), "prediction": F.col("prediction").cast("int")}
+        )
+        return publish(named.select(*_SITE_SCORES), f"{out_dir}/scored")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from airgrade.layout import AVERAGES, FEATURES
-from airgrade.models import small_forest, training_set, tuning
+from airgrade.models import pair_tasks, small_forest, training_set, tuning
 from airgrade.models.features import assemble_features
 from airgrade.models.forests import (
     ForestSize,
@@ -85,18 +86,12 @@ def test_saved_forests_come_back_with_their_means_and_predictions(spark, example
     assert accuracy(loaded.score(holdout, [])) > 0.9
 
 
-def test_condensing_keeps_every_row_as_weight_and_few_valued_features_exact(examples):
-    condensed = training_set.condense(examples, ["co_a", "month", "year"], ["band_a"])
-    exact = ["month", "year", "band_a"]
-    assert_rows(condensed.groupBy(exact).sum("weight"), examples.groupBy(exact).count().collect())
-    assert condensed.select("co_a").distinct().count() == training_set.BINS
-    assert condensed.count() < 200
-
-
-def test_a_forest_of_condensed_rows_predicts_the_original_rows(examples, monkeypatch):
-    monkeypatch.setattr(training_set, "CONDENSE_ABOVE_ROWS", 100)
-    forest = fit_forest(examples.where("row_id < 1500"), "band_a")
-    assert accuracy(predict(forest, examples.where("row_id >= 1500")), "band_a") > 0.9
+def test_a_rare_flag_and_a_spike_reach_the_fit_from_a_large_table(spark):
+    rows = spark.range(1_100_000).selectExpr(
+        "id", "if(id = 7, 99.5D, id % 1000 / 1000) AS co", "if(id < 3, 2, 1) AS flag", "0 AS band"
+    )
+    with training_set.training_set(rows, ["band"], ["co", "flag"]) as train:
+        assert_rows(train.groupBy("co", "flag").count(), rows.groupBy("co", "flag").count().collect())
 
 
 def test_ties_go_to_fewer_trees_and_then_to_less_depth(examples):
@@ -129,13 +124,22 @@ def test_cross_validated_scores_agree_with_those_of_mllib(examples):
     assert ours[sizes[1]].f1 == pytest.approx(theirs.avgMetrics[1], abs=0.02)
 
 
+def small_forest_predictions(values, labels, size):
+    """What a pair of these rows gets for site a. Its first 80% are for training."""
+    draws = np.sort(np.random.default_rng(3).integers(-(2**63), 2**63, len(values)))
+    pair = pd.DataFrame(values, columns=FEATURES)
+    pair = pair.assign(row_id=pair.index, pair_id=1, draw=draws, band_a=labels, band_b=0)
+    shape = small_forest.Shape(len(FEATURES), 2, 4, *size, seed=1)
+    return pair_tasks.predict_pair(pair, shape).prediction_a.to_numpy()
+
+
 def test_the_small_forest_is_about_as_good_as_mllib(spark):
     chance = np.random.default_rng(2)
-    values = chance.uniform(0, 0.8, (3000, len(FEATURES)))
+    values = chance.uniform(0, 0.8, (5000, len(FEATURES)))
     noisy = (values[:, 1] + values[:, 3]) / 2 + chance.normal(0, 0.05, len(values))
-    labels, is_train = band_of(noisy), np.arange(len(values)) < 2000
+    labels, is_train = band_of(noisy), np.arange(len(values)) < 4000
 
-    predictions = small_forest.fit_and_predict(values, labels, is_train, 50, 5, seed=1)
+    predictions = small_forest_predictions(values, labels, ForestSize(50, 5))
     rows = spark.createDataFrame(
         np.column_stack([values, labels, is_train]).tolist(), [*FEATURES, "band", "is_train"]
     )
@@ -144,9 +148,8 @@ def test_the_small_forest_is_about_as_good_as_mllib(spark):
     assert (predictions == labels)[~is_train].mean() == pytest.approx(theirs, abs=0.04)
 
 
-@pytest.mark.parametrize("n_train", [1, 2, 30])
-def test_the_small_forest_never_sees_a_holdout_label(n_train):
-    values, is_train = np.arange(40.0).repeat(3).reshape(-1, 3), np.arange(40) < n_train
-    labels = np.where(is_train, 1 + np.arange(40) % 2, 3)
-    predictions = small_forest.fit_and_predict(values, labels, is_train, 10, 5, seed=1)
-    assert set(predictions) <= set(labels[is_train])
+@pytest.mark.parametrize("n_rows", [1, 2, 5, 40])
+def test_the_small_forest_never_sees_a_holdout_label(n_rows):
+    values, is_train = np.arange(n_rows).repeat(8).reshape(-1, 8), np.arange(n_rows) < 0.8 * n_rows
+    labels = np.where(is_train, 1 + np.arange(n_rows) % 2, 3)
+    assert set(small_forest_predictions(values, labels, TINY)) <= set(labels[is_train])
