@@ -7,6 +7,7 @@ a data folder is a job. Its other parameters become options and its docstring th
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import pkgutil
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from airgrade import plans, streaming
 from airgrade.operators.sampling import SPLIT_MODES
-from airgrade.plans.classification import classify_exports
+from airgrade.plans.classification import Settings, classify_exports
 from airgrade.session import get_session, local_settings
 
 Job = Callable[..., DataFrame]
@@ -40,12 +41,32 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
+def _last_line(text: str) -> int | None:
+    return None if text == "end" else int(text)
+
+
+def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
+    option = command.add_argument
+    option("--first-line", type=int, help="first data line of each export, counted from 0")
+    option("--last-line", type=_last_line, help="last data line, or 'end'")
+    option("--markers", nargs="*", help="texts that stand for a missing measure, such as -999")
+    option("--edges", nargs="+", type=float, help="highest value of each band but the last")
+    option("--features", nargs="+", help="the models' inputs")
+    option("--tree-counts", nargs="+", type=int, help="numbers of trees to try")
+    option("--depths", nargs="+", type=int, help="tree depths to try")
+    option("--split-mode", choices=SPLIT_MODES)
+    option("--distinct-holdout", action=argparse.BooleanOptionalAction, help="test on no copies")
+    command.set_defaults(**dataclasses.asdict(defaults))
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--data-dir", required=True, help="folder of the input tables")
     command.add_argument("--result", help="new folder for the result as Parquet; else it is shown")
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
-        if default is not parameter.empty:
+        if isinstance(default, Settings):
+            _add_settings(command, default)
+        elif default is not parameter.empty:
             kind = str if default is None else type(default)
             command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default)
 
@@ -63,7 +84,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     classify = add_command("classify", classify_exports)
     classify.add_argument("landing_dir", help="a CSV export or a folder of them")
     classify.add_argument("out_dir", help="folder for the tables and models")
-    classify.add_argument("--split-mode", choices=SPLIT_MODES, default="share")
+    _add_settings(classify, Settings())
     for name, job in jobs.items():
         _add_job_options(add_command(name, job), job)
     return parser
@@ -74,6 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     command, cores = options.pop("command"), options.pop("local")
+    names = [field.name for field in dataclasses.fields(Settings)]
+    if set(names) <= set(options):
+        options["settings"] = Settings(**{name: options.pop(name) for name in names})
     spark = get_session(local_settings(cores) if cores else None)
 
     if command == "classify":

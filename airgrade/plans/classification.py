@@ -2,34 +2,82 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
-from airgrade.layout import BANDS, FEATURES, FIELDS
+from airgrade.functions.draws import split_name
+from airgrade.layout import AVERAGES, BAND_EDGES, FEATURES, FIELDS, MEASURES, ExportLayout
 from airgrade.models.features import LABELS
-from airgrade.models.forests import ForestSize
-from airgrade.models.tuning import CANDIDATES, tune_site_forests, with_folds
+from airgrade.models.tuning import DEPTHS, TREE_COUNTS, param_grid, tune_site_forests, with_folds
 from airgrade.operators import evaluation
+from airgrade.operators.cleaning import outcome_counts
 from airgrade.operators.sampling import fit_fractions, holdout_except, stratified_sample
-from airgrade.operators.sites import by_site
-from airgrade.operators.versions import HOUR_KEY
-from airgrade.plans.exports import store_labelled_table
+from airgrade.operators.sites import by_site, site_columns
+from airgrade.plans.exports import store_checked_lines, store_labelled_table
 from airgrade.sources.landing import export_lines, read_export_lines
-from airgrade.sources.store import publish
-from airgrade.sources.workspace import materialize, new_folder
+from airgrade.sources.store import publish, read_published
+from airgrade.sources.workspace import Scratch, new_folder
 
 LINE_ID = ("file_id", "line_no")
 # What makes two rows equal: the pair and the ten fields. The other columns follow from those.
 _ROW_VALUES = ("pair_id", *FIELDS, "day", "month", "year", *LABELS)
+_PREDICTIONS = tuple(site_columns(["prediction"]))
+
+
+@dataclass(frozen=True)
+class Settings(ExportLayout):
+    """All that a caller can choose about the whole job, beginning with the exports' layout.
+
+    With ``distinct_holdout`` the holdout is every distinct row that equals no training row, so a
+    file that was sent twice cannot flatter the result. Without it, it is every row not trained on.
+    """
+
+    edges: Sequence[float] = BAND_EDGES
+    features: Sequence[str] = FEATURES
+    tree_counts: Sequence[int] = TREE_COUNTS
+    depths: Sequence[int] = DEPTHS
+    split_mode: str = "share"
+    distinct_holdout: bool = True
+
+    def __post_init__(self) -> None:
+        if set(self.features) & set(AVERAGES):
+            raise ValueError("An 8-hour value defines the label, so it cannot be a feature.")
+        if not self.features or sorted(self.features) != sorted(set(self.features) & set(FEATURES)):
+            raise ValueError(f"Choose distinct features from {', '.join(FEATURES)}.")
+        bounds = [-math.inf, *self.edges, math.inf]
+        if not self.edges or not all(low < high for low, high in pairwise(bounds)):
+            raise ValueError("Band edges must be finite and rising.")
+
+    @property
+    def bands(self) -> range:
+        """One more band than there are edges."""
+        return range(len(self.edges) + 1)
+
+
+# For exports of any length from loggers that write -999 or a bare 0 for "no value".
+FIVE_BAND_SETTINGS = Settings(
+    last_line=None,
+    markers=("#DIV/0!", "-999", "0"),
+    edges=(0.15, 0.3, 0.5, 0.8),
+    features=("obs_time", "co_a", "co_b"),
+    tree_counts=(40, 80),
+    depths=(6, 8),
+    split_mode="flat",
+    distinct_holdout=False,
+)
 
 
 class Report(NamedTuple):
     """The tables of one run, each stored in the output folder under its name here."""
 
+    line_counts: DataFrame
     candidates: DataFrame
     band_counts: DataFrame
     confusion_counts: DataFrame
@@ -39,13 +87,13 @@ class Report(NamedTuple):
     training_comparison: DataFrame
 
 
-def _grids(holdout_counts: DataFrame, band_counts: DataFrame) -> DataFrame:
+def _grids(holdout_counts: DataFrame, band_counts: DataFrame, bands: Sequence[int]) -> DataFrame:
     """Full confusion grids, each true band beside its size in the table and in the holdout."""
     every_site = holdout_counts.unionByName(band_counts.select("site"), allowMissingColumns=True)
     sizes = band_counts.select("site", F.col("band").alias("label"), "n")
-    cells = [F.col(f"pred_{band}") for band in BANDS]
+    cells = [F.col(f"pred_{band}") for band in bands]
     return (
-        evaluation.confusion_pivot(every_site, ["site"])
+        evaluation.confusion_pivot(every_site, ["site"], bands)
         .join(sizes, ["site", "label"], "left")
         .select(
             "site",
@@ -57,76 +105,99 @@ def _grids(holdout_counts: DataFrame, band_counts: DataFrame) -> DataFrame:
     )
 
 
-def _store_report(
-    counts: DataFrame, examples: DataFrame, candidates: DataFrame, out_dir: str
-) -> Report:
-    """Derive and store every report table from the confusion counts of both splits."""
-    bands = by_site(examples, [], ["band"]).groupBy("site", "band").agg(F.count("*").alias("n"))
-    band_counts = publish(bands, f"{out_dir}/band_counts")
+def _confusion_counts(scored: DataFrame, settings: Settings) -> DataFrame:
+    is_train, values = F.col("split") == "train", [*_ROW_VALUES, *_PREDICTIONS]
+    if settings.distinct_holdout:
+        holdout = holdout_except(scored, is_train, values).withColumn("split", F.lit("holdout"))
+        scored = scored.where(is_train).select(*values, "split").unionByName(holdout)
+    per_site = by_site(scored, ["split"], ["band", "prediction"]).withColumnRenamed("band", "label")
+    return evaluation.confusion_counts(per_site, ["site", "split"])
+
+
+def _quality_tables(
+    counts: DataFrame, band_counts: DataFrame, bands: Sequence[int]
+) -> dict[str, DataFrame]:
+    """The report's tables that follow from the confusion counts of both splits."""
     is_holdout = F.col("split") == "holdout"
     holdout_counts = counts.where(is_holdout).drop("split")
-    metrics = evaluation.metrics_report(counts, ["site"])
+    metrics = evaluation.metrics_report(counts, ["site"], bands)
     comparison = evaluation.sites_side_by_side(metrics)
-    tables = {
-        "candidates": candidates,
+    return {
         "confusion_counts": holdout_counts,
-        "confusion_grids": _grids(holdout_counts, band_counts),
+        "confusion_grids": _grids(holdout_counts, band_counts, bands),
         "metrics": metrics,
         "holdout_comparison": comparison.where(is_holdout),
         "training_comparison": comparison.where(~is_holdout),
     }
-    stored = in_parallel(
-        counts.sparkSession, lambda name: publish(tables[name], f"{out_dir}/{name}"), tables
-    )
-    return Report(band_counts=band_counts, **stored)
 
 
-def classify_lines(
-    lines: DataFrame,
-    out_dir: str,
-    split_mode: str = "share",
-    candidates: Sequence[ForestSize] = CANDIDATES,
-) -> Report:
+def classify_lines(lines: DataFrame, out_dir: str, settings: Settings = Settings()) -> Report:
     """Clean and label the lines of exports, tune a forest per site letter and report on it.
 
-    Both sites learn from one stratified sample. The holdout is every distinct row that equals no
-    training row, so a file that was sent twice cannot flatter the result. Besides the report,
-    ``out_dir`` receives ``lines`` (with the quarantine), ``labelled``, ``models`` and ``scored``.
+    Both sites learn from one stratified sample. Besides the report, ``out_dir`` receives ``lines``
+    (with the quarantine and what lay outside the range), ``labelled``, ``models`` and ``scored``.
     """
-    labelled, means = store_labelled_table(lines, out_dir)
-    examples = labelled.dropna(subset=[*FEATURES, *LABELS])
-    sampled = stratified_sample(examples, fit_fractions(examples, mode=split_mode), LINE_ID)
-    train = sampled.where("is_train")
-    forests, scores = tune_site_forests(with_folds(train, LINE_ID), means, candidates)
-    forests.save(lines.sparkSession, f"{out_dir}/models")
-
-    holdout = holdout_except(sampled, F.col("is_train"), _ROW_VALUES)
-    both_splits = train.select(*_ROW_VALUES, F.lit("train").alias("split")).unionByName(
-        holdout.withColumn("split", F.lit("holdout"))
+    spark = lines.sparkSession
+    checked = store_checked_lines(lines, out_dir, settings)
+    labelled, means = store_labelled_table(checked, out_dir, settings.edges, settings.features)
+    examples = labelled.dropna(subset=list(MEASURES))
+    fractions = fit_fractions(examples, mode=settings.split_mode)
+    sampled = stratified_sample(examples, fractions, LINE_ID)
+    train = sampled.where("is_train").select(*LINE_ID, *settings.features, *LABELS)
+    candidates = param_grid(settings.tree_counts, settings.depths)
+    forests, scores = tune_site_forests(
+        with_folds(train, LINE_ID), means, candidates, settings.features, settings.edges
     )
-    scored = publish(forests.score(both_splits, [*HOUR_KEY, "split"]), f"{out_dir}/scored")
-    counts = materialize(evaluation.confusion_counts(scored, ["site", "split"]))
-    return _store_report(counts, examples, scores, out_dir)
+    forests.save(spark, f"{out_dir}/models")
+
+    split = split_name(F.col("is_train")).alias("split")
+    predicted = forests.predict(sampled.select(*LINE_ID, *_ROW_VALUES, split))
+    scored = publish(predicted.drop(*site_columns(["probability"])), f"{out_dir}/scored")
+    bands = by_site(scored, [], ["band"]).groupBy("site", "band").agg(F.count("*").alias("n"))
+    band_counts = publish(bands, f"{out_dir}/band_counts")
+    with Scratch(spark, "report") as scratch:
+        counts = scratch.keep(_confusion_counts(scored, settings))
+        tables = _quality_tables(counts, band_counts, settings.bands)
+        tables |= {"line_counts": outcome_counts(checked), "candidates": scores}
+        stored = in_parallel(spark, lambda name: publish(tables[name], f"{out_dir}/{name}"), tables)
+    return Report(band_counts=band_counts, **stored)
 
 
 def classify_exports(
-    spark: SparkSession, landing_dir: str, out_dir: str, split_mode: str = "share"
+    spark: SparkSession, landing_dir: str, out_dir: str, settings: Settings = Settings()
 ) -> Report:
     """Run the whole job from a folder of CSV exports, or a single one, to a folder of results."""
-    return classify_lines(read_export_lines(spark, landing_dir), out_dir, split_mode)
+    return classify_lines(read_export_lines(spark, landing_dir), out_dir, settings)
 
 
 def exports_to_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job and return each site's holdout and training figures."""
-    lines = export_lines(spark, data_dir, landing_dir)
-    return classify_lines(lines, out_dir or new_folder(spark, "classify")).metrics
+    out_dir = out_dir or new_folder(spark, "classify")
+    return classify_lines(export_lines(spark, data_dir, out_dir, landing_dir), out_dir).metrics
 
 
 def exports_to_confusion_grids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job and return each site's holdout confusion grid."""
-    lines = export_lines(spark, data_dir, landing_dir)
-    return classify_lines(lines, out_dir or new_folder(spark, "classify")).confusion_grids
+    out_dir = out_dir or new_folder(spark, "classify")
+    lines = export_lines(spark, data_dir, out_dir, landing_dir)
+    return classify_lines(lines, out_dir).confusion_grids
+
+
+def classify_exports_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    settings: Settings = FIVE_BAND_SETTINGS,
+) -> DataFrame:
+    """Run the whole job on the caller's terms and return every accepted line scored per site."""
+    out_dir = out_dir or new_folder(spark, "classify")
+    classify_lines(export_lines(spark, data_dir, out_dir, landing_dir), out_dir, settings)
+    scored = read_published(spark, f"{out_dir}/scored")
+    return by_site(scored, [*LINE_ID, "split"], ["co", "co_8h", "band", "prediction"]).select(
+        *LINE_ID, "site", "co", "co_8h", F.col("band").alias("label"), "split", "prediction"
+    )

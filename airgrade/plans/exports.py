@@ -1,17 +1,26 @@
 """Jobs that read raw CSV exports, up to the labelled training table.
 
 They read the text files in ``landing_dir`` or, without one, the exports kept in ``export_files``.
+Those are restored to ``out_dir`` once; a rerun with the same folder adds only new ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.functions.bands import band_name
-from airgrade.layout import FIELDS
+from airgrade.layout import BAND_EDGES, FEATURES, FIELDS, ExportLayout
 from airgrade.models.features import assemble_features
-from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_export_lines, quarantined
+from airgrade.operators.cleaning import (
+    BY_OUTCOME,
+    accepted,
+    check_export_lines,
+    check_whole_exports,
+    quarantined,
+)
 from airgrade.operators.imputation import Means, fit_means
 from airgrade.operators.labelling import band_counts, fill_and_label
 from airgrade.operators.parsing import export_fields
@@ -23,16 +32,23 @@ from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import new_folder
 
 
-def store_checked_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse exports once into the table ``lines``, with an accepted and a quarantined partition."""
-    return publish(check_export_lines(lines), f"{out_dir}/lines", BY_OUTCOME)
-
-
-def store_labelled_table(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Means]:
-    """Store ``lines`` and ``labelled``; return the latter and the means it was filled with."""
-    clean = accepted(store_checked_lines(lines, out_dir)).drop("network_id")
+def store_checked_lines(
+    lines: DataFrame, out_dir: str, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
+    """Parse exports once into ``lines``: accepted, quarantined or outside the range of data."""
+    return publish(check_whole_exports(lines, layout), f"{out_dir}/lines", BY_OUTCOME)
+
+
+def store_labelled_table(
+    checked: DataFrame,
+    out_dir: str,
+    edges: Sequence[float] = BAND_EDGES,
+    features: Sequence[str] = FEATURES,
+) -> tuple[DataFrame, Means]:
+    """Store the accepted lines as ``labelled``; return it and the means it was filled with."""
+    clean = accepted(checked).drop("network_id")
     means = fit_means(clean)
-    labelled = assemble_features(fill_and_label(clean, means), on_gap="keep")
+    labelled = assemble_features(fill_and_label(clean, means, edges), features, on_gap="keep")
     return publish(labelled, f"{out_dir}/labelled"), means
 
 
@@ -41,10 +57,11 @@ def _kept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_export_lines(
-    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Give every line of every export its position in its own file, counted from 0."""
-    return export_lines(spark, data_dir, landing_dir).select("file_id", "line_no", "line")
+    out_dir = out_dir or new_folder(spark, "export-lines")
+    return export_lines(spark, data_dir, out_dir, landing_dir).select("file_id", "line_no", "line")
 
 
 def split_export_fields(
@@ -73,8 +90,9 @@ def ingest_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Load exports into a clean, typed table with one row per usable line. Nothing is filled."""
-    lines = export_lines(spark, data_dir, landing_dir)
-    return accepted(store_checked_lines(lines, out_dir or new_folder(spark, "ingest")))
+    out_dir = out_dir or new_folder(spark, "ingest")
+    lines = export_lines(spark, data_dir, out_dir, landing_dir)
+    return accepted(store_checked_lines(lines, out_dir))
 
 
 def quarantine_export_lines(
@@ -82,7 +100,7 @@ def quarantine_export_lines(
 ) -> DataFrame:
     """Store every unusable data line in ``quarantine``, with its place and the reason."""
     out_dir = out_dir or new_folder(spark, "quarantine")
-    lines = export_lines(spark, data_dir, landing_dir)
+    lines = export_lines(spark, data_dir, out_dir, landing_dir)
     unusable = quarantined(check_export_lines(lines))
     report = unusable.select("file_id", "line_no", "reason", F.col("raw").alias("line"))
     return publish(report, f"{out_dir}/quarantine")
@@ -93,7 +111,7 @@ def exports_to_band_counts(
 ) -> DataFrame:
     """Count the hours each site letter spent in each risk band, in one pass over the exports."""
     out_dir = out_dir or new_folder(spark, "band-counts")
-    lines = export_lines(spark, data_dir, landing_dir)
+    lines = export_lines(spark, data_dir, out_dir, landing_dir)
     counts = band_counts(accepted(check_export_lines(lines)))
     named = counts.select("site", "band", band_name(F.col("band")).alias("band_name"), "n")
     return publish(named, f"{out_dir}/band_counts")
@@ -106,6 +124,7 @@ def exports_to_labelled_table(
 
     The stored table ``labelled`` also holds each row's feature vector.
     """
-    lines = export_lines(spark, data_dir, landing_dir)
-    labelled, _ = store_labelled_table(lines, out_dir or new_folder(spark, "labelled"))
+    out_dir = out_dir or new_folder(spark, "labelled")
+    checked = store_checked_lines(export_lines(spark, data_dir, out_dir, landing_dir), out_dir)
+    labelled, _ = store_labelled_table(checked, out_dir)
     return labelled.drop("features")

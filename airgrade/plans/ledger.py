@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airgrade.functions.text import text_lines
 from airgrade.operators.cleaning import BY_OUTCOME, check_export_lines
+from airgrade.operators.joins import new_rows
 from airgrade.sources.lines import explode_lines
 from airgrade.sources.store import committed_versions, new_version, read_folders
 from airgrade.sources.tables import use_all_cores
@@ -42,18 +43,16 @@ class ExportLoader:
     def load(self, files: DataFrame) -> None:
         """Take in those rows of ``export_files`` that are not in the ledger yet."""
         ledger = self.ledger()
-        oldest = F.min("received_at").cast("string")
-        since = files.join(ledger, "file_id", "left_anti").agg(oldest).first()[0]
-        if since is None:
-            return
-        # The time filter reaches the scan, so the text of older files is not read again.
-        recent = files.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
-
-        with cached(_describe(recent)) as digests, cached(_receipts(digests, ledger)) as receipts:
+        with new_rows(files, ledger, "file_id") as pending:
+            if pending is not None:
+                self._take_in(pending, ledger)
+
+    def _take_in(self, pending: DataFrame, ledger: DataFrame) -> None:
+        with cached(describe(pending)) as digests, cached(_receipts(digests, ledger)) as receipts:
             # Once the receipts' size is known, Spark can join them without moving the texts.
             receipts.count()
             originals = receipts.where(F.col("status") == "loaded").select("file_id")
-            new_files = use_all_cores(recent).join(originals, "file_id", "semi")
+            new_files = use_all_cores(pending).join(originals, "file_id", "semi")
             checked = check_export_lines(explode_lines(new_files))
             with new_version(self.spark, self.path) as folder:
                 checked.write.partitionBy(*BY_OUTCOME).parquet(f"{folder}/part=lines")
@@ -65,7 +64,7 @@ class ExportLoader:
         return read_folders(self.spark, self.path, folders, schema)
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def describe(files: DataFrame) -> DataFrame:
     """Reduce each text to its digest and its number of lines, so that only those are shuffled."""
     return files.select(
         "file_id",
@@ -76,10 +75,9 @@ def _describe(files: DataFrame) -> DataFrame:
     )
 
 
-def _receipts(digests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files not in the ledger; one is a ``repeat`` if its pair sent the same text before."""
+def _receipts(pending: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The new ledger entries; a file is a ``repeat`` if its pair sent the same text before."""
     content = ["pair_id", "digest"]
-    pending = digests.join(ledger, "file_id", "left_anti")
     originals = (
         pending.groupBy(*content)
         .agg(F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id"))

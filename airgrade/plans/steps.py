@@ -19,6 +19,7 @@ from airgrade.plans.model_reports import MODEL
 from airgrade.sources import lines
 from airgrade.sources.landing import export_ids, restored_landing
 from airgrade.sources.tables import read_table
+from airgrade.sources.workspace import new_folder
 
 
 def _effect(
@@ -35,9 +36,12 @@ def _metric(spark: SparkSession, data_dir: str, split: str, metric: str) -> Data
     return evaluation.model_metrics(counts, MODEL).select(*MODEL, "n", F.col(metric).alias("value"))
 
 
-def scan_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def scan_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Read every line of every export, without the cost of numbering them."""
-    landing_dir = landing_dir or restored_landing(read_table(spark, data_dir, "export_files"))
+    out_dir = out_dir or new_folder(spark, "export-lines")
+    landing_dir = landing_dir or restored_landing(spark, data_dir, out_dir)
     return lines.scan_lines(spark, landing_dir, export_ids)
 
 

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileGroup(NamedTuple):
+    """Some files and folders, as patterns for a reader, and the bytes that they hold."""
+
+    patterns: list[str]
+    size: int
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +28,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _bounded_parts(filesystem, status, max_files: int) -> Iterator[tuple[str, int, int]]:
+    """A path with its numbers of files and bytes or, if the files are too many, those below it."""
+    location = status.getPath()
+    summary = filesystem.getContentSummary(location)
+    if summary.getFileCount() <= max_files:
+        yield location.toString(), summary.getFileCount(), summary.getLength()
+        return
+    children = filesystem.listStatusIterator(location)
+    while children.hasNext():
+        child = children.next()
+        if not child.getPath().getName().startswith((".", "_")):
+            yield from _bounded_parts(filesystem, child, max_files)
+
+
+def bounded_groups(spark: SparkSession, pattern: str, max_files: int) -> Iterator[FileGroup]:
+    """One or more groups of at most ``max_files`` files, which cover all that a pattern matches."""
+    filesystem, location = locate(spark, pattern)
+    matches = filesystem.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"Nothing matches {pattern}.")
+    paths, n_files, size = [], 0, 0
+    for status in matches:
+        for path, part_files, part_size in _bounded_parts(filesystem, status, max_files):
+            if n_files + part_files > max_files:
+                yield FileGroup(paths, size)
+                paths, n_files, size = [], 0, 0
+            paths.append(as_pattern(path))
+            n_files, size = n_files + part_files, size + part_size
+    yield FileGroup(paths, size)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     filesystem, location = locate(spark, path)

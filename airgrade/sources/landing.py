@@ -6,20 +6,22 @@ any other name is read as well; it gets an id from its path and has no network o
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrade.operators.joins import new_rows
 from airgrade.sources.filesystem import make_folder
-from airgrade.sources.lines import explode_lines, number_lines
+from airgrade.sources.lines import number_lines
+from airgrade.sources.store import committed_versions, folder_number, new_version, read_folders
 from airgrade.sources.tables import read_table
-from airgrade.sources.workspace import new_folder
 
-# Spark lists a folder in the memory of one process, which limits the number of its files.
-MAX_RESTORED_FILES = 100_000
+FILES_PER_FOLDER = 10_000
 
 _NAME_FORMAT = "file-%d_network-%d_pair-%d.csv"
 _NAME_PATTERN = r"\Afile-(-?\d+)_network-(-?\d+)_pair-(-?\d+)\."
@@ -44,51 +46,65 @@ def read_export_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return number_lines(spark, landing_dir, export_ids)
 
 
-def restore_exports(files: DataFrame, landing_dir: str) -> None:
-    """Write rows of ``export_files`` back to a landing folder, byte for byte, from the executors.
-
-    Spark's text writer would add a line break and choose its own file names. Each file is written
-    under a hidden name first, so that neither readers nor a retried task meet half a file. A file
-    that is already there is left alone.
-    """
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = make_folder(files.sparkSession, landing_dir).replace("s3a://", "s3://")
-
-    def write_files(rows: Iterable[Row]) -> None:
-        filesystem, root = FileSystem.from_uri(uri)
-        for month, name, content in rows:
-            folder = f"{root}/{month}"
-            if filesystem.get_file_info(f"{folder}/{name}").is_file:
-                continue
-            filesystem.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(draft) as stream:
-                stream.write(content)
-            filesystem.move(draft, f"{folder}/{name}")
-
-    files.where(F.col("content").isNotNull()).select(
-        F.date_format("received_at", "yyyy-MM"),
-        F.format_string(_NAME_FORMAT, "file_id", "network_id", "pair_id"),
+def _write_exports(files: DataFrame, path: str) -> None:
+    """Store a new version with the exports as text files and a table of their ids."""
+    spark = files.sparkSession
+    n_folders = max(math.ceil(files.count() / FILES_PER_FOLDER), 1)
+    named = files.select(
+        "file_id",
+        F.pmod(F.xxhash64("file_id"), F.lit(n_folders)).alias("folder"),
+        F.format_string(_NAME_FORMAT, "file_id", "network_id", "pair_id").alias("name"),
         F.col("content").cast("binary"),
-    ).foreachPartition(write_files)
-
-
-def restored_landing(files: DataFrame) -> str:
-    """A new landing folder with the exports in some rows of ``export_files``."""
-    landing_dir = new_folder(files.sparkSession, "landing")
-    restore_exports(files, landing_dir)
-    return landing_dir
-
-
-def export_lines(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """The numbered lines of the exports in ``landing_dir``, or else of all in ``export_files``.
-
-    Kept exports are restored to a folder, so that they take the same path as a new delivery. If
-    they are too many to list, the same lines are taken straight from the table.
+    )
+    with new_version(spark, path) as version:
+        # Arrow knows Hadoop's s3a scheme as s3.
+        uri = make_folder(spark, f"{version}/part=files").replace("s3a://", "s3://")
+        for number in range(n_folders):
+            make_folder(spark, f"{version}/part=files/{number}")
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = FileSystem.from_uri(uri)
+            # An object appears whole; elsewhere a second attempt at a task could leave half a file.
+            needs_draft = filesystem.type_name in ("local", "hdfs")
+            for batch in batches:
+                for _, folder, name, content in zip(*batch.drop_null().to_pydict().values()):
+                    target = f"{root}/{folder}/{name}"
+                    draft = f"{root}/{folder}/.{uuid.uuid4().hex}" if needs_draft else target
+                    with filesystem.open_output_stream(draft) as stream:
+                        stream.write(content)
+                    if needs_draft:
+                        filesystem.move(draft, target)
+                yield batch.select(["file_id"])
+
+        named.mapInArrow(write, "file_id bigint").write.parquet(f"{version}/part=ids")
+
+
+def restore_exports(files: DataFrame, path: str) -> str:
+    """Write rows of ``export_files`` back to text files, byte for byte, from the executors.
+
+    Spark's text writer would add a line break and choose its own file names. An export that an
+    earlier call restored to ``path`` is not written again. The result is a pattern that matches the
+    folders of all finished calls.
     """
-    if landing_dir is None:
-        files = read_table(spark, data_dir, "export_files")
-        if files.count() > MAX_RESTORED_FILES:
-            return explode_lines(files.select("file_id", "network_id", "pair_id", "content"))
-        landing_dir = restored_landing(files)
-    return read_export_lines(spark, landing_dir)
+    spark = files.sparkSession
+    if versions := committed_versions(spark, path):
+        known = read_folders(spark, path, [f"{v}/part=ids" for v in versions], "file_id bigint")
+        with new_rows(files, known, "file_id") as added:
+            if added is not None:
+                _write_exports(added, path)
+    else:
+        _write_exports(files, path)
+    numbers = ",".join(str(folder_number(version)) for version in committed_versions(spark, path))
+    return f"{path}/version={{{numbers}}}/part=files"
+
+
+def restored_landing(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """The kept exports as text files in ``out_dir``, so they take the path of a new delivery."""
+    return restore_exports(read_table(spark, data_dir, "export_files"), f"{out_dir}/landing")
+
+
+def export_lines(
+    spark: SparkSession, data_dir: str, out_dir: str, landing_dir: str | None = None
+) -> DataFrame:
+    """The numbered lines of the exports in ``landing_dir``, or else of all in ``export_files``."""
+    return read_export_lines(spark, landing_dir or restored_landing(spark, data_dir, out_dir))

@@ -1,21 +1,31 @@
 """Text files as numbered lines, for any number of files of any size.
 
-An ordinary file is read in one piece and cut into lines where it stands. A large file is read in
-splits by many tasks, whose line counts are then added up. The size test is applied to the file
-listing, so each file is read in only one of the two ways.
+An ordinary file is read in one piece and cut into lines by the task that read it. A large or
+compressed file is read in splits by many tasks, whose line counts are then added up. Spark keeps a
+listing in the memory of one process, so a large tree of folders is read in groups of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from airgrade.functions.text import text_lines
+from airgrade.sources.filesystem import FileGroup, as_pattern, bounded_groups
+from airgrade.sources.workspace import new_folder
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
+FILES_PER_LISTING = 100_000
+# Scans deal out small files by their number, which would make tasks and output files tiny.
+BYTES_PER_TASK = 32 * 1024 * 1024
+
+# The endings by which Hadoop recognises compressed text.
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+_FILE = "_metadata.file_path"
 
 # Turns a file's path into the columns that identify the file in a result.
 FileColumns = Callable[[Column], Sequence[Column]]
@@ -26,10 +36,28 @@ def path_column(path: Column) -> list[Column]:
     return [path.alias("file")]
 
 
+def _read_in_groups(
+    spark: SparkSession, path: str, read: Callable[[FileGroup], DataFrame], max_files: int
+) -> DataFrame:
+    """Apply ``read`` to all files. Several groups are stored in turn, to free their listings."""
+    groups = bounded_groups(spark, path, max_files)
+    lines, second = read(next(groups)), next(groups, None)
+    if second is None:
+        return lines
+    folder = new_folder(spark, "lines")
+    for part in chain([lines], map(read, chain([second], groups))):
+        part.write.mode("append").parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
 def scan_lines(spark: SparkSession, path: str, identify: FileColumns = path_column) -> DataFrame:
     """One row per line of each file at or below ``path``: the file's columns and ``line``."""
-    text = spark.read.text(path, recursiveFileLookup=True)
-    return text.select(*identify(F.col("_metadata.file_path")), F.col("value").alias("line"))
+
+    def read(group: FileGroup) -> DataFrame:
+        text = spark.read.text(group.patterns, recursiveFileLookup=True)
+        return text.select(*identify(F.col(_FILE)), F.col("value").alias("line"))
+
+    return _read_in_groups(spark, path, read, FILES_PER_LISTING)
 
 
 def explode_lines(files: DataFrame, content: str = "content") -> DataFrame:
@@ -39,46 +67,41 @@ def explode_lines(files: DataFrame, content: str = "content") -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no").cast("long"))
 
 
-def _read_pieces(
-    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int
-) -> DataFrame:
-    """A row per small file, marked ``is_whole``, and a row per line of the large files."""
+def _is_small(whole_file_bytes: int) -> Column:
+    """A condition on the listing alone, so a file that fails it is not opened."""
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    return (F.col("_metadata.file_size") <= whole_file_bytes) & is_plain
 
-    def pieces(whole: bool) -> DataFrame:
-        text = reader.text(path, wholetext=whole, recursiveFileLookup=True)
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        return text.where(is_small if whole else ~is_small).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.lit(whole).alias("is_whole"),
-            "value",
-        )
 
-    return pieces(whole=True).unionByName(pieces(whole=False))
+def _as_pieces(scan: DataFrame, value: str, whole: bool) -> DataFrame:
+    """A row per small file, marked ``is_whole``, or a row per line of the large files."""
+    return scan.select(
+        F.col(_FILE).alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(whole).alias("is_whole"),
+        F.col(value).cast("string").alias("value"),
+    )
 
 
-def _number_across_splits(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to the lines of large files without gathering a file in one task.
+def _number_whole_files(pieces: DataFrame, identify: FileColumns) -> DataFrame:
+    return explode_lines(pieces.select(*identify(F.col("file")), "value"), "value")
+
+
+def _number_across_splits(pieces: DataFrame, identify: FileColumns) -> DataFrame:
+    """Number the lines of large files without gathering a file in one task.
 
     A task reads a split in order, so a running id gives the position within the split. Only the
     splits' line counts pass through a window to give each split its starting number.
     """
     split = ["file", "split_start"]
-    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    placed = pieces.withColumn("position", F.monotonically_increasing_id())
     sizes = placed.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("origin"))
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n")
     shifts = sizes.select(*split, (lines_before - F.col("origin")).alias("shift"))
-    return placed.join(shifts, split).withColumn("line_no", F.col("position") + F.col("shift"))
-
-
-def number_pieces(pieces: DataFrame, identify: FileColumns = path_column) -> DataFrame:
-    """The file's columns, ``line_no`` and ``line`` for a batch of :func:`stream_pieces`."""
-    # Scans deal out small files by their number. Parsing and output files need them by size.
-    whole = pieces.where("is_whole").hint("rebalance", "file")
-    small = explode_lines(whole.select(*identify(F.col("file")), "value"), "value")
-    large = _number_across_splits(pieces.where(~F.col("is_whole")))
-    return small.unionByName(
-        large.select(*identify(F.col("file")), "line_no", F.col("value").alias("line"))
+    return placed.join(shifts, split).select(
+        *identify(F.col("file")),
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
@@ -87,9 +110,24 @@ def number_lines(
     path: str,
     identify: FileColumns = path_column,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    files_per_listing: int = FILES_PER_LISTING,
 ) -> DataFrame:
     """Every line of every file at or below ``path``, with its position ``line_no`` in that file."""
-    return number_pieces(_read_pieces(spark.read, path, whole_file_bytes), identify)
+    is_small = _is_small(whole_file_bytes)
+    fewest_tasks = 4 * spark.sparkContext.defaultParallelism
+
+    def read(group: FileGroup) -> DataFrame:
+        files = spark.read.load(group.patterns, "binaryFile", recursiveFileLookup=True)
+        tasks = max(math.ceil(group.size / BYTES_PER_TASK), fewest_tasks)
+        whole = _as_pieces(files.where(is_small), "content", whole=True).coalesce(tasks)
+        lines = _number_whole_files(whole, identify)
+        large = [as_pattern(row.path) for row in files.where(~is_small).select("path").collect()]
+        if not large:
+            return lines
+        splits = _as_pieces(spark.read.text(large), "value", whole=False)
+        return lines.unionByName(_number_across_splits(splits, identify))
+
+    return _read_in_groups(spark, path, read, files_per_listing)
 
 
 def stream_pieces(
@@ -97,4 +135,16 @@ def stream_pieces(
 ) -> DataFrame:
     """The text of files as they arrive, for :func:`number_pieces`. No file spans two batches."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _read_pieces(reader, path, whole_file_bytes)
+    is_small = _is_small(whole_file_bytes)
+
+    def pieces(whole: bool) -> DataFrame:
+        text = reader.text(path, wholetext=whole, recursiveFileLookup=True)
+        return _as_pieces(text.where(is_small if whole else ~is_small), "value", whole)
+
+    return pieces(whole=True).unionByName(pieces(whole=False))
+
+
+def number_pieces(pieces: DataFrame, identify: FileColumns = path_column) -> DataFrame:
+    """The file's columns, ``line_no`` and ``line`` for a batch of :func:`stream_pieces`."""
+    small = _number_whole_files(pieces.where("is_whole"), identify)
+    return small.unionByName(_number_across_splits(pieces.where(~F.col("is_whole")), identify))

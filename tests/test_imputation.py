@@ -30,7 +30,8 @@ DIRTY_SHEET = "comment\n" * 15 + (
 def test_a_dirty_sheet_is_cleaned_filled_and_banded(spark, tmp_path, out_dir):
     sheet = tmp_path / "sheet.csv"
     sheet.write_text(DIRTY_SHEET)
-    labelled, means = exports.store_labelled_table(read_export_lines(spark, str(sheet)), out_dir)
+    checked = exports.store_checked_lines(read_export_lines(spark, str(sheet)), out_dir)
+    labelled, means = exports.store_labelled_table(checked, out_dir)
 
     assert means == pytest.approx({"co_a": 0.1, "co_8h_a": 0.375, "co_b": 0.5, "co_8h_b": 0.5})
     assert_rows(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from airgrade.layout import FEATURES
+from airgrade.layout import FEATURES, MEASURES
 from airgrade.models.forests import ForestSize
 from airgrade.models.pair_forests import pair_statistics, score_each_pair
 from airgrade.models.site_forests import SiteForests
@@ -23,17 +24,19 @@ from airgrade.plans import (
     timelines_sql,
     training,
 )
-from airgrade.plans.shared_sql import SITE_HOURS, TEN_FIELDS, band, filled
+from airgrade.plans.shared_sql import SITE_HOURS, TEN_FIELDS, band, export_lines, filled
 from airgrade.plans.training_sql import ASSEMBLE_FEATURES, SITE_LABELS
-from airgrade.sources.landing import export_lines
 from airgrade.sources.store import latest_version, read_published
 from airgrade.sources.tables import read_table
+from airgrade.sources.workspace import Scratch
+from tests import odd_tables
 from tests.support import (
     assert_beats_commonest_label,
     assert_matches_sql,
     assert_rows,
     grouped,
     query,
+    write_table,
 )
 
 
@@ -62,11 +65,13 @@ def test_the_whole_job_reports_consistent_figures(spark, small_dir, out_dir):
         guessed = {label: sum(row[f"pred_{label}"] for row in grid) for label in range(4)}
         total = sum(true.values())
         f1 = sum(2 * s * right[k] / (s + guessed[k]) for k, s in true.items() if s) / total
+        precision = sum(s * right[k] / guessed[k] for k, s in true.items() if guessed[k]) / total
 
         assert all(row.holdout_rows <= row.band_rows for row in grid)
         assert sum(right.values()) > max(true.values())
         assert value[site, "holdout", "accuracy"] == pytest.approx(sum(right.values()) / total)
         assert value[site, "holdout", "recall"] == value[site, "holdout", "accuracy"]
+        assert value[site, "holdout", "precision"] == pytest.approx(precision)
         assert value[site, "holdout", "f1"] == pytest.approx(f1)
         assert value[site, "train", "error"] == pytest.approx(1 - value[site, "train", "accuracy"])
     for row in stored["holdout_comparison"].union(stored["training_comparison"]).collect():
@@ -74,18 +79,54 @@ def test_the_whole_job_reports_consistent_figures(spark, small_dir, out_dir):
 
 
 def test_the_holdout_has_no_copies_of_any_row(spark, odd_dir, out_dir):
-    lines = export_lines(spark, odd_dir)
-    report = classification.classify_lines(lines, out_dir, "flat", [ForestSize(3, 2)])
+    grids = classification.exports_to_confusion_grids(spark, odd_dir, out_dir)
+    assert_rows(grids.select("site", "label"), [(site, n) for site in "ab" for n in range(4)])
+    assert grids.where("holdout_rows <> pred_0 + pred_1 + pred_2 + pred_3").isEmpty()
     [(n_rows, n_distinct)] = query(
         odd_dir,
         f"""SELECT count(*), count(DISTINCT (pair_id, {TEN_FIELDS}))
         FROM ({exports_sql.EXPORTS_TO_LABELLED_TABLE})""",
     )
-    totals = report.confusion_grids.groupBy("site").sum("band_rows", "holdout_rows").collect()
+    totals = grids.groupBy("site").sum("band_rows", "holdout_rows").collect()
     assert totals[0][1:] == totals[1][1:]
     assert totals[0][1] == n_rows and 0 < totals[0][2] < n_distinct < n_rows / 10
 
 
+def test_the_whole_job_follows_a_caller_s_settings(spark, small_dir, out_dir):
+    scored = classification.classify_exports_with_settings(spark, small_dir, out_dir)
+    unmarked = {
+        name: f"if(trim(fields.{name}, ' ') IN ('-999', '0'), NULL, checked.{name})"
+        for name in MEASURES
+    }
+    expected = f"""
+        WITH {export_lines("line_no >= 15")}, complete AS (
+            SELECT file_id, line_no, {", ".join(f"{filled(v)} AS {n}" for n, v in unmarked.items())}
+            FROM checked JOIN fields USING (file_id, line_no) WHERE reason IS NULL)
+        SELECT *, len([edge FOR edge IN [0.15, 0.3, 0.5, 0.8] IF edge < co_8h]) AS label
+        FROM (SELECT file_id, line_no, unnest(['a', 'b']) AS site, unnest([co_a, co_b]) AS co,
+                     unnest([co_8h_a, co_8h_b]) AS co_8h FROM complete)"""
+    assert_matches_sql(scored.drop("split", "prediction"), small_dir, expected)
+    assert holdout(scored).count() == pytest.approx(scored.count() / 5, rel=0.15)
+    assert_beats_commonest_label(holdout(scored))
+
+    counts = holdout(scored).groupBy("site", "label", "prediction").count()
+    assert_rows(read_published(spark, f"{out_dir}/confusion_counts"), counts.collect())
+    assert read_published(spark, f"{out_dir}/confusion_grids").select("pred_4").count() == 10
+
+
+@pytest.mark.parametrize(
+    ("wrong", "complaint"),
+    [
+        ({"features": ["co_a", "co_8h_b"]}, "8-hour"),
+        ({"features": ["note_a"]}, "features from"),
+        ({"edges": [0.4, 0.2]}, "rising"),
+    ],
+)
+def test_unusable_settings_are_refused(wrong, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        classification.Settings(**wrong)
+
+
 def test_rows_without_features_are_set_aside(spark, odd_dir, out_dir):
     training.assemble_features(spark, odd_dir, out_dir)
     aside = quarantined(read_published(spark, f"{out_dir}/features")).select("row_id")
@@ -145,14 +186,82 @@ def test_every_pair_gets_its_own_forests(spark, data_dir, small_dir, out_dir):
         assert_beats_commonest_label(holdout(scored))
 
 
-def test_a_pair_too_large_for_a_task_gets_the_same_rows_and_split(spark, odd_dir):
+def test_a_pair_too_large_for_a_task_gets_the_same_predictions(spark, odd_dir):
     archive = read_table(spark, odd_dir, "hourly_readings")
-    in_tasks, spread = (
-        score_each_pair(archive, pair_statistics(archive), ForestSize(5, 3), max_rows_in_task=limit)
-        for limit in (10_000, 200)
-    )
-    assert_rows(spread.drop("prediction"), in_tasks.drop("prediction").collect())
-    assert spread.where("prediction BETWEEN 0 AND 3").count() == in_tasks.count()
+    with Scratch(spark, "test") as scratch:
+        in_tasks, spread = (
+            score_each_pair(archive, pair_statistics(archive), scratch, ForestSize(5, 3), limit)
+            for limit in (10_000, 50)
+        )
+        assert_rows(spread, in_tasks.collect())
+
+
+def test_the_pooled_forest_keeps_forty_settings_apart(spark, tmp_path, out_dir):
+    settings = {pair_id: f"setting {pair_id % 40:02}" for pair_id in range(400)}
+    levels = {name: 0.1 + 0.8 * (int(name[-1]) % 2) for name in settings.values()}
+    day, loaded_at = date(2024, 1, 1), datetime(2024, 1, 2)
+    archive = [
+        (n, 1, n, day, 8, *[0.3, levels[name], 1, ""] * 2, loaded_at)
+        for n, name in settings.items()
+    ]
+    write_table(tmp_path, "hourly_readings", archive)
+    write_table(tmp_path, "site_pairs", [(n, 1, "", s, "", s) for n, s in settings.items()])
+    training.pooled_site_forest(spark, str(tmp_path), out_dir)
+
+    model = PipelineModel.load(latest_version(spark, f"{out_dir}/model"))
+    alike = [(8, 0.3, 1, 1, 1, 2024, name) for name in levels]
+    columns = [*training.POOLED_FEATURES[:-1], "setting"]
+    rows = model.transform(spark.createDataFrame(alike, columns)).collect()
+    assert len({row.setting_index for row in rows}) == 40 < model.stages[-1].getMaxBins()
+    assert len({tuple(row.probability) for row in rows if row.setting_index > 31}) > 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.score_with_saved_forests,
+        training.forests_per_pair,
+        training.pooled_site_forest,
+        forecasting.forecast_exceedance,
+        experiments.forest_with_history,
+        experiments.compare_model_families,
+        experiments.walk_forward_backtest,
+        classification.classify_exports_with_settings,
+    ],
+)
+def test_an_empty_archive_gives_an_empty_typed_result(spark, empty_dir, job):
+    scored = job(spark, empty_dir)
+    assert scored.collect() == [] and scored.dtypes[-1][1] in ("int", "double")
+    assert ("label", "int") in scored.dtypes
+
+
+@pytest.mark.parametrize("job", [experiments.forest_with_history, experiments.compare_model_families])
+def test_a_site_without_labels_does_not_cost_the_other_its_rows(spark, tmp_path, job):
+    archive = [(*row[:10], None, *row[11:]) for row in odd_tables.hourly_readings()[:60]]
+    write_table(tmp_path, "hourly_readings", archive)
+    scored = job(spark, str(tmp_path)).collect()
+    assert {row.site for row in scored} == {"a"} and not any(None in tuple(row) for row in scored)
+
+
+def test_every_model_family_learns_from_one_split(spark, small_dir, out_dir):
+    scored = experiments.compare_model_families(spark, small_dir, out_dir)
+    labels = f"""
+        FROM (SELECT row_id, unnest(['a', 'b']) AS site,
+                     unnest([{band("co_8h_a")}, {band("co_8h_b")}]) AS label
+              FROM hourly_readings SEMI JOIN ({ASSEMBLE_FEATURES}) USING (row_id))
+        WHERE label IS NOT NULL"""
+    assert_matches_sql(scored.select("row_id", "site", "label"), small_dir, labels)
+    torn_hours = """
+        SELECT 1 FROM scored JOIN hourly_readings USING (row_id)
+        GROUP BY pair_id, obs_date, obs_time HAVING count(DISTINCT split) > 1"""
+    assert query(small_dir, torn_hours, scored=scored) == []
+
+    metrics = read_published(spark, f"{out_dir}/metrics")
+    for family in ("forest", "tree", "linear"):
+        tested = holdout(scored).withColumnRenamed(f"{family}_prediction", "prediction")
+        assert_beats_commonest_label(tested)
+        accuracy = tested.groupBy("site").agg(F.expr("avg(int(label = prediction))")).collect()
+        assert_rows(metrics.where(F.col("model") == family)["site", "holdout_accuracy"], accuracy)
 
 
 def test_the_pooled_forest_is_tested_on_unseen_pairs(spark, data_dir, small_dir, out_dir):
