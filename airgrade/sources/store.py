@@ -32,10 +32,15 @@ def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def folder_number(folder: str) -> int:
+    """The number in a folder name such as ``version=12``."""
+    return int(_folder_value(folder))
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table's finished writes, oldest first."""
     folders = map(posixpath.dirname, glob(spark, f"{path}/version=*/{COMMIT_MARKER}"))
-    return sorted(folders, key=lambda folder: int(_folder_value(folder)))
+    return sorted(folders, key=folder_number)
 
 
 def latest_version(spark: SparkSession, path: str) -> str:
@@ -49,7 +54,7 @@ def latest_version(spark: SparkSession, path: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a fresh folder to write to, and commit it if the block ends without an error."""
-    taken = [int(_folder_value(folder)) for folder in glob(spark, f"{path}/version=*")]
+    taken = map(folder_number, glob(spark, f"{path}/version=*"))
     folder = f"{path}/version={max(taken, default=0) + 1}"
     yield folder
     touch(spark, f"{folder}/{COMMIT_MARKER}")
@@ -96,17 +101,31 @@ def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
     return bool(committed_versions(spark, f"{path}/batch={batch_id}"))
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """The batches that :func:`append_once` has stored."""
-    versions = committed_versions(spark, f"{path}/batch=*")
-    return [int(_folder_value(posixpath.dirname(version))) for version in versions]
-
-
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: Schema) -> DataFrame:
     """One batch that :func:`append_once` has stored; empty if there is no such batch."""
     return read_published(spark, f"{path}/batch={batch_id}", schema)
 
 
+def read_batches(
+    spark: SparkSession, path: str, batch_ids: Iterable[int], schema: Schema
+) -> DataFrame:
+    """Some batches that :func:`append_once` has stored. The others are not even listed."""
+    versions = (committed_versions(spark, f"{path}/batch={batch_id}") for batch_id in batch_ids)
+    return read_folders(spark, path, [folder for found in versions for folder in found], schema)
+
+
+def read_previous_batch(spark: SparkSession, path: str, batch_id: int, schema: Schema) -> DataFrame:
+    """The last batch stored before ``batch_id``, searched backwards; empty if there is none."""
+    earlier = (number for number in reversed(range(batch_id)) if has_batch(spark, path, number))
+    return read_batch(spark, path, next(earlier, -1), schema)
+
+
+def read_last_batch(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The newest stored batch, for a table in which each batch restates the whole."""
+    newest = max(map(folder_number, glob(spark, f"{path}/batch=*")), default=-1)
+    return read_previous_batch(spark, path, newest + 1, schema)
+
+
 def append_once(
     frame: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -174,8 +193,11 @@ class DailyTable:
         return sorted(versions | days)
 
     def _day_folders(self) -> list[str]:
-        versions = committed_versions(self.spark, self.path)
-        return [day for version in versions for day in glob(self.spark, f"{version}/obs_date=*")]
+        """The days of all finished writes, oldest write first."""
+        versions = set(committed_versions(self.spark, self.path))
+        days = glob(self.spark, f"{self.path}/version=*/obs_date=*")
+        finished = [day for day in days if posixpath.dirname(day) in versions]
+        return sorted(finished, key=lambda day: folder_number(posixpath.dirname(day)))
 
     def _current_folders(self) -> dict[str, str]:
         return {_folder_value(folder): folder for folder in self._day_folders()}

@@ -8,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.operators.spells import alert_changes
 from airgrade.operators.versions import SITE_KEY, newest
-from airgrade.sources.store import append_once, batch_ids, read_appended, read_batch
-from airgrade.sources.workspace import cached, new_folder
-from airgrade.streaming.averages import closed_hours, replay_feed
-from airgrade.streaming.runner import start
+from airgrade.sources.store import append_once, publish, read_appended, read_previous_batch
+from airgrade.sources.workspace import new_folder
+from airgrade.streaming import averages
 
 ALERTS_SCHEMA = "pair_id bigint, site string, hour_at timestamp_ntz, alert string, co_8h double"
 
 
+def _still_raised(alerts: DataFrame) -> DataFrame:
+    return newest(alerts, SITE_KEY, ["hour_at"]).where(F.col("alert") == "raised")
+
+
 def start_alerts(messages: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append each change of a site's state to ``alerts`` as soon as its hour has closed.
 
@@ -25,26 +28,24 @@ def start_alerts(messages: DataFrame, out_dir: str, interval: str | None = None)
     open_path = f"{out_dir}/open_alerts"
 
     def follow(hours: DataFrame, batch_id: int) -> None:
-        spark = hours.sparkSession
-        with cached(hours):
-            # The window state advances only if the whole batch is computed, even on a repeat.
-            if hours.count() == 0:
-                return
-            previous = max((n for n in batch_ids(spark, open_path) if n < batch_id), default=-1)
-            was_open = read_batch(spark, open_path, previous, ALERTS_SCHEMA)
-            changes = append_once(alert_changes(hours, was_open), f"{out_dir}/alerts", batch_id)
-        latest = newest(was_open.unionByName(changes), SITE_KEY, ["hour_at"])
-        append_once(latest.where(F.col("alert") == "raised"), open_path, batch_id)
+        was_open = read_previous_batch(hours.sparkSession, open_path, batch_id, ALERTS_SCHEMA)
+        changes = append_once(alert_changes(hours, was_open), f"{out_dir}/alerts", batch_id)
+        append_once(_still_raised(was_open.unionByName(changes)), open_path, batch_id)
 
-    writer = closed_hours(messages).writeStream.foreachBatch(follow)
-    return start(writer, out_dir, "alerts", interval)
+    return averages.start_hour_closing(messages, out_dir, interval, follow)
 
 
 def stream_exceedance_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Raise an alert when a site's live average turns Very High and clear it when it falls back."""
+    """Raise an alert when a site's live average turns Very High and clear it when it falls back.
+
+    The alerts of hours that are still open, or were reopened, are stored as ``provisional_alerts``.
+    """
     out_dir = out_dir or new_folder(spark, "alerts")
-    for feed in replay_feed(spark, data_dir, out_dir, deliveries):
+    for feed in averages.replay_feed(spark, data_dir, out_dir, deliveries):
         start_alerts(feed, out_dir).awaitTermination()
-    return read_appended(spark, f"{out_dir}/alerts", ALERTS_SCHEMA)
+    open_hours = averages.publish_open_hours(spark, out_dir)
+    final = averages.settled(read_appended(spark, f"{out_dir}/alerts", ALERTS_SCHEMA), open_hours)
+    provisional = alert_changes(open_hours, _still_raised(final))
+    return final.unionByName(publish(provisional, f"{out_dir}/provisional_alerts"))

@@ -8,9 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.operators import evaluation
 from airgrade.operators.labelling import band_tallies, settle_gaps
-from airgrade.operators.versions import newest
-from airgrade.sources.store import DailyTable, publish, read_published
+from airgrade.sources.store import (
+    append_once,
+    publish,
+    read_last_batch,
+    read_previous_batch,
+    read_published,
+)
 from airgrade.sources.tables import stream_table
+from airgrade.sources.upserts import UpsertLog
 from airgrade.sources.workspace import new_folder
 from airgrade.streaming.runner import start
 
@@ -38,19 +44,25 @@ def start_model_metrics(
 ) -> StreamingQuery:
     """Keep ``metrics`` per run, site letter and day current from a stream of the prediction log.
 
-    A copy may come at any later time, so the ids seen cannot expire. They are kept by day in the
-    table ``counted`` rather than in memory, and a batch reads only the days it touches.
+    A copy may come at any later time, so the ids seen cannot expire. They are kept in the table
+    ``counted`` rather than in memory. A batch looks up only its own days and range of ids there,
+    appends those that are new, and adds their confusion counts to the previous batch's.
     """
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched_days = DailyTable(spark, f"{out_dir}/counted").upsert(batch, DataFrame.distinct)
-        counts = evaluation.confusion_counts(touched_days, _MODEL_DAY)
+        counted = UpsertLog(spark, f"{out_dir}/counted", batch.schema, DataFrame.distinct)
+        lowest, highest = batch.agg(F.min("log_id"), F.max("log_id")).first()
+        seen = counted.read_unmerged(batch).where(F.col("log_id").between(lowest, highest))
+        added = counted.append(batch.join(seen, "log_id", "left_anti"), batch_id)
+
+        new_counts = evaluation.confusion_counts(added, _MODEL_DAY)
+        earlier = read_previous_batch(spark, f"{out_dir}/counts", batch_id, new_counts.schema)
+        cells = earlier.union(new_counts).groupBy(*_MODEL_DAY, "label", "prediction")
+        counts = append_once(cells.agg(F.sum("n").alias("n")), f"{out_dir}/counts", batch_id)
         metrics = evaluation.model_metrics(counts, _MODEL_DAY)
-        stored = read_published(spark, f"{out_dir}/metrics", _DAILY_METRICS)
-        # A day's rows only ever grow, so of two versions the one with more rows is the newer.
-        both = stored.unionByName(metrics.select(*stored.columns))
-        publish(newest(both, _MODEL_DAY, ["n"]), f"{out_dir}/metrics")
+        figures = metrics.select(*_MODEL_DAY, "n", "accuracy", "f1")
+        append_once(figures, f"{out_dir}/metrics", batch_id)
 
     holdout = log.where((F.col("split") == "holdout") & evaluation.has_valid_bands())
     rows = holdout.select("log_id", *_MODEL_DAY, "label", "prediction")
@@ -70,4 +82,4 @@ def stream_model_metrics(
     """Keep each model's daily holdout accuracy and weighted F1 current as scored rows arrive."""
     out_dir = out_dir or new_folder(spark, "running-metrics")
     start_model_metrics(stream_table(spark, data_dir, "prediction_log"), out_dir).awaitTermination()
-    return read_published(spark, f"{out_dir}/metrics", _DAILY_METRICS)
+    return read_last_batch(spark, f"{out_dir}/metrics", _DAILY_METRICS)

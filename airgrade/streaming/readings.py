@@ -1,7 +1,8 @@
 """Stored tables of current readings, fed by messages that repeat, correct and overtake each other.
 
 No message is too late for these tables, so no watermark could bound a state store. The table itself
-is the state: each batch is merged into just the days it touches.
+is the state: a batch appends only its own changes, which are merged on reading and now and then
+for good.
 """
 
 from __future__ import annotations
@@ -16,12 +17,22 @@ from airgrade.functions.text import to_note
 from airgrade.layout import DEFAULT_FLAG, SITES
 from airgrade.operators.sites import site_columns
 from airgrade.operators.versions import HOUR_KEY, MESSAGE_ORDER, SITE_KEY, newest
-from airgrade.sources.store import DailyTable, append_once
+from airgrade.sources.store import append_once
 from airgrade.sources.tables import stream_table
+from airgrade.sources.upserts import UpsertLog
 from airgrade.sources.workspace import new_folder
 from airgrade.streaming.runner import start
 
 _MESSAGES = site_columns(["message"])
+_READINGS_SCHEMA = """
+    pair_id bigint, site string, hour_at timestamp_ntz, message_id bigint,
+    co double, flag int, note string, arrived_at timestamp_ntz, obs_date date
+"""
+_MESSAGE = "struct<arrived_at: timestamp_ntz, message_id: bigint, co: double, flag: int>"
+_PAIRS_SCHEMA = f"""
+    pair_id bigint, obs_date date, obs_time int, message_a {_MESSAGE}, message_b {_MESSAGE},
+    co_a double, flag_a int, co_b double, flag_b int, n_sites int
+"""
 
 
 def _as_readings(messages: DataFrame) -> DataFrame:
@@ -41,6 +52,11 @@ def _newest_readings(readings: DataFrame) -> DataFrame:
     return newest(readings, [*SITE_KEY, "hour_at"], MESSAGE_ORDER)
 
 
+def readings_table(spark: SparkSession, out_dir: str) -> UpsertLog:
+    """The table that :func:`start_reading_upserts` keeps."""
+    return UpsertLog(spark, f"{out_dir}/readings", _READINGS_SCHEMA, _newest_readings)
+
+
 def start_reading_upserts(
     messages: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -48,8 +64,7 @@ def start_reading_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_once(batch.where(F.isnull("observed_at")), f"{out_dir}/quarantine", batch_id)
-        table = DailyTable(batch.sparkSession, f"{out_dir}/readings")
-        table.upsert(_as_readings(batch), _newest_readings)
+        readings_table(batch.sparkSession, out_dir).append(_as_readings(batch), batch_id)
 
     return start(messages.writeStream.foreachBatch(upsert), out_dir, "readings", interval)
 
@@ -79,13 +94,18 @@ def _merge_halves(pairs: DataFrame) -> DataFrame:
     return _with_sides(pairs.groupBy(*HOUR_KEY).agg(*[F.max(m).alias(m) for m in _MESSAGES]))
 
 
+def pairs_table(spark: SparkSession, out_dir: str) -> UpsertLog:
+    """The table that :func:`start_site_pairing` keeps."""
+    return UpsertLog(spark, f"{out_dir}/pairs", _PAIRS_SCHEMA, _merge_halves)
+
+
 def start_site_pairing(
     messages: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one side-by-side row per pair and hour in ``pairs``, however late a partner reports."""
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        DailyTable(batch.sparkSession, f"{out_dir}/pairs").upsert(batch, _merge_halves)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        pairs_table(batch.sparkSession, out_dir).append(batch, batch_id)
 
     halves = _as_half_pairs(messages)
     return start(halves.writeStream.foreachBatch(upsert), out_dir, "pairs", interval)
@@ -98,7 +118,7 @@ def stream_upsert_readings(
     out_dir = out_dir or new_folder(spark, "current-readings")
     feed = stream_table(spark, data_dir, "live_readings")
     start_reading_upserts(feed, out_dir).awaitTermination()
-    return DailyTable(spark, f"{out_dir}/readings").read(_as_readings(feed).schema).drop("obs_date")
+    return readings_table(spark, out_dir).read().drop("obs_date")
 
 
 def stream_pair_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,4 +126,4 @@ def stream_pair_sites(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "paired-readings")
     feed = stream_table(spark, data_dir, "live_readings")
     start_site_pairing(feed, out_dir).awaitTermination()
-    return DailyTable(spark, f"{out_dir}/pairs").read(_as_half_pairs(feed).schema).drop(*_MESSAGES)
+    return pairs_table(spark, out_dir).read().drop(*_MESSAGES)

@@ -2,33 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from statistics import fmean
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airgrade.functions.draws import uniform_draw
-from airgrade.layout import NOTES, READINGS, SITES, TRAIN_RATE
-from airgrade.models.features import observed_examples
+from airgrade.layout import AVERAGES, NOTES, READINGS, SITES, TRAIN_RATE
+from airgrade.models.features import has_features, observed_examples
 from airgrade.models.forests import SHALLOW, ForestSize
 from airgrade.models.site_forests import SiteForests
 from airgrade.operators import evaluation
 from airgrade.operators.cleaning import accepted, check_staged_rows
 from airgrade.operators.imputation import fit_means
 from airgrade.operators.versions import archive_versions, merge_versions, staged_versions
-from airgrade.sources.backfill import arrival_slices, replay
-from airgrade.sources.store import append_once, has_batch, read_appended, small_table
+from airgrade.sources.backfill import replay
+from airgrade.sources.store import (
+    DailyTable,
+    append_once,
+    has_batch,
+    read_appended,
+    read_batch,
+    read_batches,
+    small_table,
+)
 from airgrade.sources.tables import read_table
-from airgrade.sources.workspace import cached, new_folder
+from airgrade.sources.workspace import new_folder
 from airgrade.streaming.runner import start
 from airgrade.streaming.scoring import classify_staged, store_checked_batch
 
+# A model is named after the last batch that it knows. The first one knows only the archive.
+ARCHIVE_MODEL = -1
+
 DECISIONS_SCHEMA = """
     batch_id bigint, site string, n_train bigint, n_validation bigint,
     serving_model bigint, serving_f1 double, challenger_f1 double, swapped boolean
 """
+_STANDING_SCHEMA = "serving array<bigint>, last_fit bigint, n_train bigint, n_new bigint"
+
+
+class _Standing(NamedTuple):
+    """After a batch: each site's model, the latest fit and its labels, and the labels since."""
+
+    serving: list[int]
+    last_fit: int
+    n_train: int
+    n_new: int = 0
 
 
 def is_validation_day() -> Column:
@@ -40,31 +62,32 @@ def is_validation_day() -> Column:
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per contest and site letter. A model is named after the last batch it knows."""
+    """One row per contest and site letter."""
     return read_appended(spark, f"{out_dir}/decisions", DECISIONS_SCHEMA)
 
 
-def _quality(forests: SiteForests, cleaned: DataFrame) -> dict[str, Row]:
-    """Each site letter's metrics on the labelled hours among some rows."""
-    scored = forests.score(forests.prepare(cleaned), []).dropna(subset="label")
-    metrics = evaluation.model_metrics(evaluation.confusion_counts(scored, ["site"]), ["site"])
-    return {row.site: row for row in metrics.collect()}
+def _quality(scored: DataFrame) -> dict[str, Row]:
+    """Each site letter's metrics on the labelled ones among some scored rows."""
+    counts = evaluation.confusion_counts(scored.dropna(subset="label"), ["site"])
+    return {row.site: row for row in evaluation.model_metrics(counts, ["site"]).collect()}
 
 
 @dataclass
 class RetrainingScorer:
     """Handles one batch of staged rows after another; every step can be repeated after a stop.
 
-    A batch is scored by the serving model. After every ``retrain_every`` batches a challenger is
-    fitted on all hours known by then, and serves from the next batch on if its mean weighted F1 on
-    the batch's validation days is more than ``min_gain`` higher. The first model is unopposed;
-    it needs labelled hours of both sites in the archive or in the first batch.
+    A batch is scored before any model learns from it, at first by forests fitted on the archive
+    alone; a site without one gets null predictions. When the labels since the last fit amount to
+    ``min_growth`` of that fit's, they are merged into the stored table ``hours`` and a challenger
+    is fitted on it. An ordinary batch therefore touches no history, and fits become rarer as it
+    grows. A site switches if the challenger's weighted F1 on its own new validation days is more
+    than ``min_gain`` higher.
     """
 
     data_dir: str
     out_dir: str
     size: ForestSize = SHALLOW
-    retrain_every: int = 1
+    min_growth: float = 0.05
     min_gain: float = 0.0
     _loaded: dict[int, SiteForests] = field(default_factory=dict, init=False, repr=False)
 
@@ -76,78 +99,100 @@ class RetrainingScorer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store and score one batch, and hold a contest if one is due."""
         spark = batch.sparkSession
+        standing = self._standing(spark, batch_id - 1)
         cleaned = store_checked_batch(batch, self.out_dir, batch_id)
-        earlier = read_decisions(spark, self.out_dir).where(F.col("batch_id") < batch_id)
-        serving = earlier.where("swapped").agg(F.max("batch_id")).first()[0]
-        if serving is None:
-            self._hold_contest(batch, cleaned, batch_id, serving)
-            self._score(cleaned, batch_id, model=batch_id)
-            return
-        self._score(cleaned, batch_id, serving)
-        if batch_id % self.retrain_every == 0:
-            self._hold_contest(batch, cleaned, batch_id, serving)
-
-    def _model(self, spark: SparkSession, model: int) -> SiteForests:
-        if model not in self._loaded:
-            self._loaded = {model: SiteForests.load(spark, f"{self.out_dir}/models/{model}")}
-        return self._loaded[model]
-
-    def _score(self, cleaned: DataFrame, batch_id: int, model: int) -> None:
-        scored = classify_staged(self._model(cleaned.sparkSession, model), cleaned)
-        signed = scored.withColumn("model", F.lit(model).cast("long"))
-        append_once(signed, f"{self.out_dir}/predictions", batch_id)
-
-    def _fit_challenger(self, batch: DataFrame) -> tuple[SiteForests, Row]:
-        """Forests on the newest version of every hour known so far, and their label counts."""
-        spark = batch.sparkSession
-        staged = read_appended(spark, f"{self.out_dir}/staged", check_staged_rows(batch).schema)
-        now = staged.agg(F.max("received_at")).scalar()
-        archive = read_table(spark, self.data_dir, "hourly_readings")
-        archived = archive_versions(archive.where(F.col("loaded_at") <= now))
-        versions = archived.unionByName(staged_versions(accepted(staged)))
-        with cached(merge_versions(versions.where(~is_validation_day()).drop(*NOTES))) as hours:
-            means = fit_means(hours, READINGS)
-            train = observed_examples(hours, means)
-            n_train = train.agg(*[F.count(f"band_{site}").alias(site) for site in SITES]).first()
-            return SiteForests.fit(train, means, self.size), n_train
-
-    def _hold_contest(
-        self, batch: DataFrame, cleaned: DataFrame, batch_id: int, serving: int | None
-    ) -> None:
+        append_once(self._score(cleaned, standing), f"{self.out_dir}/predictions", batch_id)
+
+        n_new = standing.n_new + sum(cleaned.agg(*map(F.count, AVERAGES)).first())
+        if n_new and n_new >= self.min_growth * standing.n_train:
+            decisions = sorted(self._hold_contest(batch, batch_id, standing).collect())
+            serving = [batch_id if row.swapped else row.serving_model for row in decisions]
+            standing = _Standing(serving, batch_id, sum(row.n_train for row in decisions))
+        else:
+            standing = standing._replace(n_new=n_new)
+        self._record(spark, standing, batch_id)
+
+    def _record(self, spark: SparkSession, standing: _Standing, batch_id: int) -> None:
+        table = small_table(spark, [standing], _STANDING_SCHEMA)
+        append_once(table, f"{self.out_dir}/standings", batch_id)
+
+    def _standing(self, spark: SparkSession, batch_id: int) -> _Standing:
+        path = f"{self.out_dir}/standings"
+        if batch_id == ARCHIVE_MODEL and not has_batch(spark, path, batch_id):
+            archive = read_table(spark, self.data_dir, "hourly_readings")
+            forests, n_train = self._fit(archive_versions(archive))
+            self._save(spark, forests, batch_id)
+            first = _Standing([batch_id] * len(SITES), batch_id, sum(n_train))
+            self._record(spark, first, batch_id)
+        return _Standing(*read_batch(spark, path, batch_id, _STANDING_SCHEMA).first())
+
+    def _model_path(self, model: int) -> str:
+        return f"{self.out_dir}/models/{model}"
+
+    def _save(self, spark: SparkSession, forests: SiteForests, model: int) -> None:
+        forests.save(spark, self._model_path(model))
+        self._loaded[model] = forests
+
+    def _score(self, cleaned: DataFrame, standing: _Standing) -> DataFrame:
+        """Each site's predictions by its own serving ``model``."""
+        spark = cleaned.sparkSession
+        self._loaded = {
+            model: self._loaded.get(model) or SiteForests.load(spark, self._model_path(model))
+            for model in set(standing.serving)
+        }
+        parts = []
+        for site, model in zip(SITES, standing.serving):
+            both = self._loaded[model]
+            own = replace(both, forests={s: f for s, f in both.forests.items() if s == site})
+            scored = classify_staged(own, cleaned).where(F.col("site") == site)
+            parts.append(scored.withColumn("model", F.lit(model).cast("long")))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _fit(self, versions: DataFrame) -> tuple[SiteForests, Row]:
+        """Merge new versions into ``hours``, fit on all of it, and count each site's labels."""
+        table = DailyTable(versions.sparkSession, f"{self.out_dir}/hours")
+        versions = versions.where(~is_validation_day()).drop(*NOTES)
+        table.upsert(versions, merge_versions)
+        hours = table.read(versions.schema)
+        means = fit_means(hours, READINGS)
+        train = observed_examples(hours, means).where(has_features())
+        n_train = train.agg(*[F.count(f"band_{site}").alias(site) for site in SITES]).first()
+        return SiteForests.fit(train, means, self.size), n_train
+
+    def _hold_contest(self, batch: DataFrame, batch_id: int, standing: _Standing) -> DataFrame:
         """The stored decision is what makes a swap happen, so it is written after the model."""
-        spark = batch.sparkSession
-        if has_batch(spark, f"{self.out_dir}/decisions", batch_id):
-            return
-        challenger, n_train = self._fit_challenger(batch)
-        validation = cleaned.where(is_validation_day())
-        new = _quality(challenger, validation)
-        old = {} if serving is None else _quality(self._model(spark, serving), validation)
-        gains = [new[site].f1 - old[site].f1 for site in old]
-        swapped = serving is None or (bool(gains) and fmean(gains) > self.min_gain)
-        if swapped:
-            challenger.save(spark, f"{self.out_dir}/models/{batch_id}")
-            self._loaded = {batch_id: challenger}
+        spark, path = batch.sparkSession, f"{self.out_dir}/decisions"
+        if has_batch(spark, path, batch_id):
+            return read_batch(spark, path, batch_id, DECISIONS_SCHEMA)
+        new_batches = range(standing.last_fit + 1, batch_id + 1)
+        schema = check_staged_rows(batch).schema
+        fresh = accepted(read_batches(spark, f"{self.out_dir}/staged", new_batches, schema))
+        challenger, n_train = self._fit(staged_versions(fresh))
+        validation = fresh.where(is_validation_day())
+        old = _quality(self._score(validation, standing))
+        new = _quality(classify_staged(challenger, validation))
 
         unrated = Row(n=0, f1=None)
         rows = []
-        for site in SITES:
+        for site, model in zip(SITES, standing.serving):
             before, after = old.get(site, unrated), new.get(site, unrated)
-            rows.append(
-                (batch_id, site, n_train[site], after.n, serving, before.f1, after.f1, swapped)
-            )
-        decisions = small_table(spark, rows, DECISIONS_SCHEMA)
-        append_once(decisions, f"{self.out_dir}/decisions", batch_id)
+            is_first = site in challenger.forests and site not in self._loaded[model].forests
+            wins = is_first or (after.n > 0 and after.f1 - before.f1 > self.min_gain)
+            rows.append((batch_id, site, n_train[site], after.n, model, before.f1, after.f1, wins))
+        if any(wins for *_, wins in rows):
+            self._save(spark, challenger, batch_id)
+        return append_once(small_table(spark, rows, DECISIONS_SCHEMA), path, batch_id)
 
 
 def stream_retrain_and_swap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Score staged rows in order of arrival, retrain after each delivery and swap if it pays.
+    """Score staged rows in order of arrival, retrain as labels accumulate and swap if it pays.
 
     The result has one row per contest and site letter, with both models' F1 and the decision.
     """
     scorer = RetrainingScorer(data_dir, out_dir or new_folder(spark, "retraining"))
-    slices = arrival_slices(read_table(spark, data_dir, "staged_rows"), "received_at", deliveries)
-    for staged in replay(slices, f"{scorer.out_dir}/feed"):
+    table = read_table(spark, data_dir, "staged_rows")
+    for staged in replay(table, "staged_id", "received_at", deliveries, f"{scorer.out_dir}/feed"):
         scorer.start(staged).awaitTermination()
     return read_decisions(spark, scorer.out_dir)

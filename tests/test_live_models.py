@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
-from airgrade.models.forests import ForestSize
+from airgrade.models.forests import Forest, ForestSize
 from airgrade.models.site_forests import SiteForests
+from airgrade.operators import series
 from airgrade.operators.cleaning import accepted, check_staged_rows, quarantined
+from airgrade.operators.versions import current_messages
 from airgrade.plans.loading_sql import CLEAN_STAGED_ROWS
 from airgrade.plans.shared_sql import band
-from airgrade.sources.store import read_appended
+from airgrade.sources.store import latest_version, read_appended
 from airgrade.sources.tables import read_table, stream_table
-from airgrade.streaming import retraining, scoring
+from airgrade.streaming import averages, early_warnings, retraining, scoring
+from airgrade.streaming.averages_sql import STREAM_8H_BANDS
 from tests import odd_tables
 from tests.support import (
     assert_beats_commonest_label,
@@ -51,18 +55,18 @@ def test_live_predictions_equal_batch_predictions_across_a_stop(spark, tmp_path,
     assert_rows(quarantined(stored), quarantined(checked).collect())
 
 
-def test_the_scorer_switches_only_to_a_better_model(spark, tmp_path, out_dir):
-    data_dir = str(tmp_path)
-    write_table(data_dir, "hourly_readings", [])
+def test_each_site_switches_only_to_a_model_that_is_better_for_it(spark, tmp_path, out_dir):
+    data_dir, days = str(tmp_path), [date(2024, 1, 1) + timedelta(days=n) for n in range(100)]
+    low = [0.1, 0.1, 1, None]
+    archive = [(n, 1, 9, day, 8, *low, *low, datetime(2024, 5, 1)) for n, day in enumerate(days)]
+    write_table(data_dir, "hourly_readings", archive)
 
-    def deliver(number, level):
-        """A hundred days on which readings and 8-hour values all stand at one level."""
-        days = [date(2024, 1, 1) + timedelta(days=n) for n in range(100)]
-        site = [level, level, "1", None]
-        received_at = datetime(2024, 6, 1 + number)
+    def deliver(pair_id, n_days):
+        """Site a stands at a level that the archive does not know, site b at the usual one."""
+        fields = ["8", "0.9", "0.9", "1", None, "0.1", "0.1", "1", None, datetime(2024, 6, 1)]
         rows = [
-            (100 * number + n, 1, number, f"{day:%d/%m/%Y}", "8", *site, *site, received_at)
-            for n, day in enumerate(days)
+            (100 * pair_id + n, 1, pair_id, f"{day:%d/%m/%Y}", *fields)
+            for n, day in enumerate(days[:n_days])
         ]
         write_table(data_dir, "staged_rows", rows)
 
@@ -70,31 +74,80 @@ def test_the_scorer_switches_only_to_a_better_model(spark, tmp_path, out_dir):
         scorer = retraining.RetrainingScorer(data_dir, out_dir, ForestSize(30, 3))
         scorer.start(stream_table(spark, data_dir, "staged_rows")).awaitTermination()
 
-    deliver(0, "0.1")
-    run()
-    deliver(1, "0.9")
+    deliver(0, n_days=100)
     with stopped_before_commit("decisions"):
         run()
-    deliver(2, "0.9")
     run()
-
-    decisions = retraining.read_decisions(spark, out_dir).where("site = 'a'")
+    decisions = retraining.read_decisions(spark, out_dir)
     assert_rows(
-        decisions.select("batch_id", "serving_model", "serving_f1", "challenger_f1", "swapped"),
-        [(0, None, None, 1.0, True), (1, 0, 0.0, 1.0, True), (2, 1, 1.0, 1.0, False)],
+        decisions.select("site", "serving_model", "serving_f1", "challenger_f1", "swapped"),
+        [("a", -1, 0.0, 1.0, True), ("b", -1, 1.0, 1.0, False)],
     )
+
+    # Too few new labels for a contest: the batch must get by without the history, which is spoilt.
+    for history in (f"{out_dir}/hours", f"{data_dir}/hourly_readings.parquet"):
+        for path in Path(history).rglob("*.parquet"):
+            path.write_bytes(b"unreadable")
+    deliver(1, n_days=3)
+    run()
     predictions = read_appended(spark, f"{out_dir}/predictions")
     assert_rows(
-        predictions.groupBy("model", "label", "prediction").count(),
-        [(0, 0, 0, 200), (0, 3, 0, 200), (1, 3, 3, 200)],
+        predictions.groupBy("site", "model", "label", "prediction").count(),
+        [("a", -1, 3, 0, 100), ("a", 0, 3, 3, 3), ("b", -1, 0, 0, 103)],
     )
 
 
-def test_a_replay_scores_every_row_once_and_decides_by_mean_f1(spark, odd_dir, out_dir):
-    decisions = retraining.stream_retrain_and_swap(spark, odd_dir, out_dir, deliveries=2).collect()
+def test_a_growing_replay_scores_every_row_once_before_learning_it(spark, tmp_path, out_dir):
+    data_dir, staged = str(tmp_path), odd_tables.staged_rows()
+    write_table(data_dir, "hourly_readings", [])
+    write_table(data_dir, "staged_rows", staged[0::2])
+    retraining.stream_retrain_and_swap(spark, data_dir, out_dir, deliveries=1)
+    write_table(data_dir, "staged_rows", staged[1::2])
+    with stopped_before_commit("standings"):
+        retraining.stream_retrain_and_swap(spark, data_dir, out_dir, deliveries=1)
+    decisions = retraining.stream_retrain_and_swap(spark, data_dir, out_dir, deliveries=1).collect()
+
     first, second = grouped(sorted(decisions), lambda row: row.batch_id).values()
-    gain = sum(row.challenger_f1 - row.serving_f1 for row in second if row.n_validation)
-    assert [row.swapped for row in first + second] == [True, True, gain > 0, gain > 0]
+    assert all(row.swapped for row in first)
+    for row in second:
+        assert row.swapped == (row.n_validation > 0 and row.challenger_f1 > row.serving_f1)
     predictions = read_appended(spark, f"{out_dir}/predictions")
     labels = f"SELECT staged_id, site, label FROM ({STAGED_SITES})"
-    assert_matches_sql(predictions.select("staged_id", "site", "label"), odd_dir, labels)
+    assert_matches_sql(predictions.select("staged_id", "site", "label"), data_dir, labels)
+    scorers = predictions.selectExpr("pmod(staged_id, 2)", "model", "prediction IS NULL").distinct()
+    assert_rows(scorers, [(0, -1, True), (1, 0, False)])
+
+
+def test_early_warnings_foresee_very_high_hours(spark, medium_dir):
+    warnings = early_warnings.stream_early_warnings(spark, medium_dir, deliveries=1)
+    [(area_under_roc,)] = query(
+        medium_dir,
+        """WITH cases AS (
+            SELECT probability, max(co_8h) OVER coming > 0.6 AS exceeds FROM warnings
+            WINDOW coming AS (PARTITION BY pair_id, site ORDER BY hour_at
+                RANGE BETWEEN INTERVAL 1 HOUR FOLLOWING AND INTERVAL 8 HOURS FOLLOWING)
+            QUALIFY count(*) OVER coming = 8)
+        SELECT avg((sign(yes.probability - other.probability) + 1) / 2)
+        FROM cases yes, cases other WHERE yes.exceeds AND NOT other.exceeds""",
+        warnings=warnings,
+    )
+    assert area_under_roc > 0.8
+    assert warnings.where("warning <> (probability > 0.5)").isEmpty()
+
+
+def test_early_warnings_equal_the_saved_model_s_across_a_stop(spark, tmp_path, out_dir):
+    data_dir, messages = str(tmp_path), odd_tables.live_readings()
+    write_table(data_dir, "hourly_readings", odd_tables.hourly_readings())
+    write_table(data_dir, "live_readings", messages[20:])
+    with stopped_before_commit("warnings"):
+        early_warnings.stream_early_warnings(spark, data_dir, out_dir, deliveries=1)
+    write_table(data_dir, "live_readings", messages[:20])
+    streamed = early_warnings.stream_early_warnings(spark, data_dir, out_dir, deliveries=1)
+
+    hours = f"SELECT pair_id, site, hour_at, co_8h FROM ({STREAM_8H_BANDS}) WHERE co_8h NOTNULL"
+    assert_matches_sql(streamed.drop("probability", "warning"), data_dir, hours)
+    in_time = read_table(spark, data_dir, "live_readings").where(~averages.is_late())
+    summary = series.trailing_summary(current_messages(in_time))
+    forest = Forest.load(latest_version(spark, f"{out_dir}/model"))
+    in_batch = early_warnings.warn(forest, series.with_hour_at(summary, "co", "co_8h", "peak_8h"))
+    assert_rows(streamed, in_batch.collect())

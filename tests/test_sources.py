@@ -9,12 +9,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from airgrade.operators.cleaning import check_export_lines
 from airgrade.operators.versions import newest
 from airgrade.sources import landing, store
 from airgrade.sources.backfill import arrival_slices
+from airgrade.sources.filesystem import bounded_groups
 from airgrade.sources.lines import number_lines
 from airgrade.sources.tables import read_table
-from airgrade.sources.workspace import new_folder, shared_folder
+from airgrade.sources.upserts import UpsertLog
+from airgrade.sources.workspace import Scratch, new_folder, shared_folder
 from tests import odd_tables
 from tests.support import assert_rows, grouped, setting, stopped_before_commit
 
@@ -36,22 +39,33 @@ def test_files_read_in_many_splits_are_numbered_like_small_ones(spark, tmp_path)
     assert lengths == [2, 3, 9_000, 9_000, 20_000]
 
 
-def test_restored_exports_are_the_kept_bytes(spark, odd_dir, tmp_path):
-    folder = tmp_path / "with space"
-    landing.restore_exports(read_table(spark, odd_dir, "export_files"), str(folder))
-    assert {path.name: path.read_bytes() for path in folder.glob("*/*")} == {
-        f"file-{file_id}_network-{network_id}_pair-{pair_id}.csv": content.encode()
+def test_each_export_is_restored_once_with_its_kept_bytes(spark, odd_dir, tmp_path):
+    folder, files = tmp_path / "with space", read_table(spark, odd_dir, "export_files")
+    for delivered in (files.where("file_id % 2 = 0"), files, files):
+        landing.restore_exports(delivered, str(folder))
+    assert sorted((path.name, path.read_bytes()) for path in folder.rglob("*.csv")) == sorted(
+        (f"file-{file_id}_network-{network_id}_pair-{pair_id}.csv", content.encode())
         for file_id, network_id, pair_id, _, _, content in odd_tables.export_files()
         if content is not None
-    }
+    )
 
 
-def test_exports_too_many_to_restore_give_the_same_lines(spark, odd_dir, monkeypatch):
-    from_files = landing.export_lines(spark, odd_dir)
-    monkeypatch.setattr(landing, "MAX_RESTORED_FILES", 3)
-    from_table = landing.export_lines(spark, odd_dir)
-    assert from_table.dtypes == from_files.dtypes
-    assert_rows(from_table, from_files.collect())
+def test_a_large_tree_is_read_in_bounded_groups_that_cover_it(spark, tmp_path):
+    names = [f"{folder}/[{n}].csv" for folder in (".", "a", "b/c", "b/{d}") for n in range(3)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"first\n{name}")
+
+    groups = list(bounded_groups(spark, str(tmp_path), max_files=5))
+    assert max(len(spark.read.text(group.patterns).inputFiles()) for group in groups) <= 5
+    lines = number_lines(spark, str(tmp_path), files_per_listing=5)
+    assert_rows(lines.where("line_no = 1").select("line"), [(name,) for name in names])
+
+
+def test_exports_are_parsed_in_the_one_scan_that_reads_them(spark, odd_dir, out_dir):
+    checked = check_export_lines(landing.export_lines(spark, odd_dir, out_dir))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_exports_with_any_name_are_read_and_stay_apart(spark, tmp_path):
@@ -105,6 +119,22 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, out_dir):
     assert table.superseded_folders() == [f"file:{out_dir}/version=1"]
 
 
+def test_an_upsert_log_gives_the_same_rows_across_compactions_and_stops(spark, out_dir):
+    schema = "id int, revision int, obs_date date"
+    log = UpsertLog(spark, out_dir, schema, lambda rows: newest(rows, ["id"], ["revision"]), 2)
+    batches = [(1, 5, MONDAY), (2, 1, TUESDAY), (2, 3, TUESDAY), (1, 4, MONDAY), (3, 1, TUESDAY)]
+    current = {}
+    for batch_id, row in enumerate(batches):
+        changes = store.small_table(spark, [row], schema)
+        if batch_id in (2, 4):
+            with stopped_before_commit("days" if batch_id == 2 else "changes"):
+                log.append(changes, batch_id)
+            assert_rows(log.read(), current.values())
+        log.append(changes, batch_id)
+        current[row[0]] = max(row, current.get(row[0], row))
+    assert_rows(log.read(), current.values())
+
+
 @pytest.mark.parametrize("slices", [1, 3, 20])
 def test_arrival_slices_cover_the_table_in_order(spark, odd_dir, slices):
     archive = read_table(spark, odd_dir, "hourly_readings")
@@ -119,6 +149,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "trial") != new_folder(spark, "trial")
 
 
+def test_a_job_releases_its_own_scratch_data_and_nothing_else(spark):
+    with Scratch(spark, "trial") as other:
+        lasting = other.keep(spark.range(2))
+        with pytest.raises(InterruptedError), Scratch(spark, "trial") as scratch:
+            [file] = scratch.keep(spark.range(1, numPartitions=1)).inputFiles()
+            raise InterruptedError
+        assert not Path(file.removeprefix("file://")).exists() and lasting.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from airgrade.operators.cleaning import accepted, quarantined
 from airgrade.plans import exports_sql
+from airgrade.sources import filesystem
 from airgrade.sources.landing import restore_exports
 from airgrade.sources.lines import stream_pieces
-from airgrade.sources.store import DailyTable, read_appended
+from airgrade.sources.store import read_appended
 from airgrade.sources.tables import read_table, stream_table
 from airgrade.streaming import alerts, averages, intake, monitors, readings
 from tests import odd_tables
@@ -26,11 +29,13 @@ from tests.support import (
 NOON = datetime(2024, 5, 2, 12)
 HOUR = timedelta(hours=1)
 
-# The jobs to which the order of arrival makes no difference: their input and last written table.
+# The jobs to which the order of arrival makes no difference: their input and a table they write.
 ANY_ORDER = {
     intake.stream_export_files: ("export_files", "lines"),
     readings.stream_upsert_readings: ("live_readings", "readings"),
     readings.stream_pair_sites: ("live_readings", "pairs"),
+    averages.stream_8h_bands: ("live_readings", "messages"),
+    alerts.stream_exceedance_alerts: ("live_readings", "messages"),
     monitors.stream_band_counts: ("hourly_readings", "band_counts"),
     monitors.stream_model_metrics: ("prediction_log", "metrics"),
 }
@@ -52,8 +57,7 @@ def test_a_stream_follows_a_growing_table_across_a_stop(spark, tmp_path, out_dir
 
 
 def test_large_and_small_exports_stream_alike(spark, odd_dir, tmp_path, out_dir):
-    landing_dir = str(tmp_path / "landing")
-    restore_exports(read_table(spark, odd_dir, "export_files"), landing_dir)
+    landing_dir = restore_exports(read_table(spark, odd_dir, "export_files"), f"{tmp_path}/landing")
     pieces = stream_pieces(spark, landing_dir, files_per_batch=7, whole_file_bytes=1000)
     intake.start_export_intake(pieces, out_dir).awaitTermination()
 
@@ -88,7 +92,7 @@ def test_live_bands_do_not_depend_on_batch_sizes(spark, odd_dir, out_dir, delive
         hours = averages.stream_8h_bands(spark, odd_dir, out_dir, deliveries)
     assert_matches_sql(hours, odd_dir, sql_of(averages.stream_8h_bands))
     late = "FROM live_readings WHERE arrived_at > observed_at + INTERVAL 6 HOURS"
-    assert_matches_sql(spark.read.parquet(f"{out_dir}/late"), odd_dir, late)
+    assert_matches_sql(averages.read_messages(spark, out_dir, "late"), odd_dir, late)
 
 
 def test_a_query_with_an_interval_keeps_following_the_feed(spark, tmp_path, out_dir):
@@ -101,7 +105,7 @@ def test_a_query_with_an_interval_keeps_following_the_feed(spark, tmp_path, out_
             running.processAllAvailable()
     finally:
         running.stop()
-    stored = DailyTable(spark, f"{out_dir}/readings").read().drop("obs_date")
+    stored = readings.readings_table(spark, out_dir).read().drop("obs_date")
     assert_matches_sql(stored, data_dir, sql_of(readings.stream_upsert_readings))
 
 
@@ -111,14 +115,56 @@ def test_an_hour_closes_only_when_no_correction_can_come(spark, tmp_path, out_di
         write_table(tmp_path, "live_readings", [message])
         feed = stream_table(spark, str(tmp_path), "live_readings")
         averages.start_hour_closing(feed, out_dir).awaitTermination()
-        stored = spark.read.schema(averages.HOURS_SCHEMA).parquet(f"{out_dir}/hours")
-        return stored.select("hour_at", "co_8h")
+        return averages.read_closed_hours(spark, out_dir).select("hour_at", "co_8h")
 
     assert_rows(deliver(1, NOON, 0.1, NOON), [])
     assert_rows(deliver(2, NOON + 900 * HOUR, 0.3, NOON + HOUR), [])
     assert_rows(deliver(3, NOON, 0.7, NOON + 6 * HOUR), [])
     assert_rows(deliver(4, NOON + 9 * HOUR, 0.3, NOON + 9 * HOUR), [(NOON, 0.7)])
 
+    # A message that arrived in time but is read too late reopens its hour instead of being lost.
+    assert_rows(deliver(5, NOON, 0.9, NOON + 6 * HOUR), [(NOON, 0.7)])
+    assert_rows(averages.read_messages(spark, out_dir, "overtaken").select("message_id"), [(5,)])
+    assert_rows(
+        averages.publish_open_hours(spark, out_dir).select("hour_at", "co_8h"),
+        [(NOON, 0.9), (NOON + 9 * HOUR, 0.3), (NOON + 900 * HOUR, 0.3)],
+    )
+
+
+def test_hours_go_on_closing_when_a_replayed_feed_grows(spark, tmp_path, out_dir):
+    data_dir = str(tmp_path)
+    messages = sorted(odd_tables.live_readings(), key=lambda message: message[-1])
+    write_table(data_dir, "live_readings", messages[:400])
+    averages.stream_8h_bands(spark, data_dir, out_dir, deliveries=1)
+    closed_before = averages.read_closed_hours(spark, out_dir).count()
+
+    write_table(data_dir, "live_readings", messages[400:])
+    with stopped_before_commit("hours"):
+        averages.stream_8h_bands(spark, data_dir, out_dir, deliveries=1)
+    hours = averages.stream_8h_bands(spark, data_dir, out_dir, deliveries=1)
+    assert_matches_sql(hours, data_dir, sql_of(averages.stream_8h_bands))
+    assert averages.read_closed_hours(spark, out_dir).count() > closed_before > 0
+    assert averages.read_messages(spark, out_dir, "overtaken").isEmpty()
+
+
+def test_a_small_batch_costs_the_same_after_many_others(spark, tmp_path, out_dir, monkeypatch):
+    data_dir, calls, locate = str(tmp_path), [], filesystem.locate
+    monkeypatch.setattr(filesystem, "locate", lambda *where: calls.append(where) or locate(*where))
+    feed = stream_table(spark, data_dir, "live_readings")
+
+    def deliver(ids):
+        """The rows written and the file system calls made for one batch."""
+        before = set(Path(out_dir).rglob("*.parquet"))
+        calls.clear()
+        write_table(data_dir, "live_readings", [(n, 1, n, "a", NOON, 1, 1, "", NOON) for n in ids])
+        readings.start_site_pairing(feed, out_dir).awaitTermination()
+        written = set(Path(out_dir).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written), len(calls)
+
+    deliver(range(5000))
+    [(rows_written, _)] = {deliver([n, n + 1]) for n in range(20)}
+    assert rows_written == 2 and readings.pairs_table(spark, out_dir).read().count() == 5000
+
 
 @pytest.mark.parametrize("table", ["alerts", "open_alerts"])
 def test_alerts_are_neither_lost_nor_doubled_by_a_stop(spark, odd_dir, out_dir, table):
