@@ -8,12 +8,20 @@ from pathlib import Path
 import pytest
 
 from airgrade.operators.cleaning import accepted, quarantined
-from airgrade.plans import exports, exports_sql, loading, loading_sql
+from airgrade.plans import exports, exports_sql, history, ledger, loading, loading_sql
 from airgrade.plans.ledger import ExportLoader
 from airgrade.plans.shared_sql import EXPORT_LINES
 from airgrade.sources.store import DailyTable, read_published
 from airgrade.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, query, stopped_before_commit
+from tests import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    query,
+    sql_of,
+    stopped_before_commit,
+    write_table,
+)
 
 
 def assert_holds_all_lines(checked, data_dir, files="SELECT file_id FROM export_files"):
@@ -44,10 +52,10 @@ def test_lines_without_ten_fields_are_reported(spark, odd_dir, out_dir):
 def test_a_stopped_export_load_resumes_and_then_has_nothing_to_do(spark, odd_dir, out_dir):
     with stopped_before_commit("loads", after=1):
         loading.ingest_exports_resumable(spark, odd_dir, out_dir, runs=4)
-    ledger = loading.ingest_exports_resumable(spark, odd_dir, out_dir, runs=2)
+    entries = loading.ingest_exports_resumable(spark, odd_dir, out_dir, runs=2)
 
     expected = loading_sql.INGEST_EXPORTS_RESUMABLE
-    assert_matches_sql(ledger, odd_dir, expected)
+    assert_matches_sql(entries, odd_dir, expected)
     loaded = f"SELECT file_id FROM ({expected}) WHERE status = 'loaded'"
     assert_holds_all_lines(ExportLoader(spark, f"{out_dir}/loads").lines(), odd_dir, loaded)
 
@@ -56,6 +64,38 @@ def test_a_stopped_export_load_resumes_and_then_has_nothing_to_do(spark, odd_dir
     assert set(Path(out_dir).rglob("*")) == files
 
 
+def test_a_late_export_is_the_only_one_to_be_hashed(spark, tmp_path, out_dir, monkeypatch):
+    data_dir, hashed, describe = str(tmp_path), [], ledger.describe
+    write_table(data_dir, "export_files", odd_tables.export_files())
+    loading.ingest_exports_resumable(spark, data_dir, out_dir, runs=1)
+
+    def watched(files):
+        hashed.extend(row.file_id for row in files.collect())
+        return describe(files)
+
+    monkeypatch.setattr(ledger, "describe", watched)
+    write_table(data_dir, "export_files", [(20, 1, 1, "old.csv", datetime(2001, 1, 1), "line")])
+    entries = loading.ingest_exports_resumable(spark, data_dir, out_dir, runs=1)
+    assert hashed == [20]
+    assert_matches_sql(entries, data_dir, loading_sql.INGEST_EXPORTS_RESUMABLE)
+
+
+def test_a_history_lists_each_source_s_unusable_rows_and_can_be_rerun(spark, odd_dir, out_dir):
+    for _ in range(2):
+        stored = history.consolidate_site_history(spark, odd_dir, out_dir)
+    assert_matches_sql(stored, odd_dir, sql_of(history.consolidate_site_history))
+    unusable = f"""
+        SELECT 'export', file_id, line_no FROM ({exports_sql.QUARANTINE_EXPORT_LINES})
+        UNION SELECT 'archive', row_id, NULL FROM hourly_readings
+        WHERE obs_date IS NULL OR coalesce(obs_time, -1) NOT BETWEEN 0 AND 23
+        UNION SELECT 'staged', staged_id, NULL FROM ({loading_sql.CLEAN_STAGED_ROWS})
+        WHERE obs_date IS NULL OR obs_time IS NULL
+        UNION SELECT 'live', message_id, NULL FROM live_readings
+        WHERE observed_at IS NULL OR site NOT IN ('a', 'b')"""
+    quarantine = read_published(spark, f"{out_dir}/quarantine")
+    assert_rows(quarantine.drop("reason"), query(odd_dir, unusable))
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, out_dir):
     with stopped_before_commit("current", after=1):
         loading.merge_staged_rows(spark, odd_dir, out_dir)
