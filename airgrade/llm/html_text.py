@@ -152,18 +152,27 @@ def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
     return measures
 
 
+def _is_titled(element: Element) -> bool:
+    return any(type(child) is Element and child.tag == "h1" for child in element.children)
+
+
 def _content(measures: dict[Element, _Measures]) -> set[Element]:
-    """The roots of the subtrees that make up the main text."""
+    """The roots of the subtrees that make up the main text.
+
+    The best subtree stands for the whole of the article, or of the titled block, that it lies in.
+    """
     path = list(_ancestors(next(iter(measures.values())).best))
-    article = next((element for element in path if element.tag == "article"), None)
-    if article:
-        return {article}
+    declared = next((element for element in path if element.tag in ("article", "main")), None)
+    if declared:
+        return {declared}
     threshold = min(measures[element].density for element in path)
-    least_chars = _SEQUEL_SHARE * measures[path[0]].chars
-    content, open_to_search = {path[0]}, set(path[1:])
+    main = next(filter(_is_titled, path[:-1]), path[0])
+    least_chars = _SEQUEL_SHARE * measures[main].chars
+    companions = set() if _is_titled(main) else {"h1"} | ({main.tag} & {"section"})
+    content, open_to_search = {main}, set(_ancestors(main.parent))
     for element, node in measures.items():
         if element.parent in open_to_search:
-            if element.tag == "h1" and element.parent is path[0].parent:
+            if element.parent is main.parent and element.tag in companions:
                 content.add(element)
             elif node.density >= threshold and node.chars >= least_chars:
                 open_to_search.add(element)
@@ -173,7 +182,8 @@ def _content(measures: dict[Element, _Measures]) -> set[Element]:
 
 def _is_menu(element: Element, node: _Measures) -> bool:
     is_group = element.tag in dom.BLOCKS and element.tag not in dom.PARAGRAPHS
-    return is_group and node.link_tags >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
+    is_linked = node.link_tags >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
+    return is_group and is_linked
 
 
 def main_text(html: str) -> str:

@@ -37,6 +37,11 @@ LAYOUTS = {
     "misleading wrappers": f"""<form><div class="page has-sidebar"><div class="sidebar-layout">
         <main>{STORY}</main><div role="dialog">{prose(7, 99)}</div></div></div></form>""",
     "title apart": f"<ul>{LINKS}</ul><div><h1>A title</h1><div>{PARAGRAPHS}</div></div>",
+    "sections": f"""<ul>{LINKS}</ul><h1>A title</h1><section><p>{BLOCKS[1]}</section>
+        <section><p>Short.</section><section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section>
+        <footer>{prose(8, 30)}</footer>""",
+    "lead and body": f"""<ul>{LINKS}</ul><div><h1>A title</h1><div><p>{BLOCKS[1]}</div><p>Short.
+        <div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div><div>{prose(9, 10)}</div>""",
     "two parts": f"""<ul>{LINKS}</ul><div><div><h1>A title</h1><p>{BLOCKS[1]}<p>Short.</div>
         <ul>{LINKS}</ul><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>""",
 }
