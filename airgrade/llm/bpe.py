@@ -2,7 +2,8 @@
 
 The corpus's commonest words are merged once and compiled into a minimal transducer, which every
 executor memory-maps. Only the words that it lacks are merged while encoding. The lexicon changes
-the speed alone: the ids are always those of the ``tokenizers`` library, without added special tokens.
+the speed alone: the ids are always those that the ``tokenizers`` library gives when it adds no
+special tokens.
 """
 
 from __future__ import annotations
@@ -85,11 +86,15 @@ class Codec:
     @classmethod
     def load(cls, spark: SparkSession, vocabulary: WordBpe, lexicon_path: str) -> Codec:
         """Use a file from ``compile_lexicon``. Executors that join later fetch it too."""
-        spark.sparkContext.addFile(lexicon_path)
+        filesystem, location = locate(spark, lexicon_path)
+        spark.sparkContext.addFile(filesystem.makeQualified(location).toUri().toString())
         return cls(vocabulary, posixpath.basename(lexicon_path))
 
     @classmethod
-    def for_corpus(cls, docs: DataFrame, vocabulary: WordBpe, max_words: int = LEXICON_WORDS) -> Codec:
+    def for_corpus(
+        cls, docs: DataFrame, vocabulary: WordBpe, max_words: int = LEXICON_WORDS
+    ) -> Codec:
+        """Compile a lexicon from the documents into the shared folder, and use it."""
         path = new_folder(docs.sparkSession, "lexicon") + ".fst"
         compile_lexicon(docs, vocabulary, path, max_words)
         return cls.load(docs.sparkSession, vocabulary, path)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# This many rows of one or two numbers make a hash table of some tens of megabytes.
-BROADCAST_KEYS = 1_000_000
+from airgrade.operators.joins import broadcast_if_few
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,11 +29,6 @@ def document_labels(labels: DataFrame, name: str) -> DataFrame:
     return given.groupBy("doc_id").agg((F.max(name) == 1).alias("label"))
 
 
-def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Count a stored table of keys and mark it for broadcast if it is small enough."""
-    return F.broadcast(keys) if keys.count() <= limit else keys
-
-
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not in a stored table."""
     keys = broadcast_if_few(rejected.select("doc_id", "text_hash")).alias("rejected")

@@ -155,7 +155,7 @@ def pack(fragments: Fragments, buckets_per_route: int) -> Sequence:
 
 def unpack(blocks: pa.Table, width: int) -> Fragments:
     """The fragments in some blocks from ``pack``."""
-    places = [arrays.unpack_integers(block).reshape(5, -1) for block in blocks["places"].to_pylist()]
+    places = [arrays.unpack_integers(block.as_py()).reshape(5, -1) for block in blocks["places"]]
     for block in places:
         np.cumsum(block[1], out=block[1])
     keys, doc_ids, starts, windows, has_text = np.concatenate(places, axis=1)

@@ -65,11 +65,12 @@ class _Measures:
 def composite_density(
     chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float
 ) -> float:
-    """Characters per tag, times a logarithm that is large for plain text and zero for pure links."""
+    """Characters per tag, times a logarithm that is large for plain text and 0 for pure links."""
     if not chars:
         return 0.0
     tags = max(tags, 1)
-    base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + math.e)
+    linkedness = chars / max(chars - link_chars, 1) * link_chars
+    base = math.log(linkedness + page_link_share * chars + math.e)
     plainness = chars / max(link_chars, 1) * tags / max(link_tags, 1)
     return chars / tags * math.log(plainness) / math.log(base)
 
@@ -90,8 +91,9 @@ def _is_unshown(element: Element) -> bool:
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     if attributes := element.attributes:
-        names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        marks |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
+        marks |= FURNITURE_WORDS.intersection(map(str.lower, words))
         marks |= {attributes.get("role")} & FURNITURE_ROLES
     return marks
 
@@ -127,7 +129,8 @@ def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
     measures = {element: _Measures() for element in in_link}
     own_chars = {}
     for element, node in reversed(measures.items()):
-        own_chars[element] = sum(len(text.strip()) for text in element.children if type(text) is str)
+        texts = (child for child in element.children if type(child) is str)
+        own_chars[element] = sum(len(text.strip()) for text in texts)
         node.chars += own_chars[element]
         node.link_chars += own_chars[element] * in_link[element]
         if parent := measures.get(element.parent):
@@ -139,7 +142,8 @@ def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
     body = next(iter(measures.values()))
     share = max(body.link_chars, 1) / max(body.chars, 1)
     for element, node in reversed(measures.items()):
-        node.density = composite_density(node.chars, node.link_chars, node.tags, node.link_tags, share)
+        counts = node.chars, node.link_chars, node.tags, node.link_tags
+        node.density = composite_density(*counts, share)
         if element.tag in dom.CONTAINERS:
             chars = own_chars[element]
             node.density_sum += composite_density(chars, chars * in_link[element], 0, 0, share)
@@ -215,8 +219,8 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages``, without a shuffle.
 
-    Null HTML, or a page that is all furniture, gives an empty text. Of two equally good subtrees the
-    first wins. Ids and URLs pass through, null or repeated.
+    Null HTML, or a page that is all furniture, gives an empty text. Of two equally good subtrees
+    the first wins. Ids and URLs pass through, null or repeated.
     """
 
     def extract(rows: pa.RecordBatch, sources: list[bytes]) -> Sequence:

@@ -49,7 +49,7 @@ class LanguageModel:
 
 
 def _ngrams(terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the term and the bucket of every n-gram, with a space on each side of a term."""
+    """For each length, the term and the bucket of every n-gram. Terms are framed by spaces."""
     data, lengths = arrays.binary_parts(terms)
     spaced = np.insert(np.frombuffer(data, np.uint8), arrays.offsets(lengths), ord(" "))
     following = arrays.eight_bytes_at(spaced.tobytes()).astype(np.uint64)
@@ -82,7 +82,8 @@ def train(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     counts = map_texts(labelled, _count_ngrams, "lang string, bucket int, n long", 2 * BATCH_BYTES)
     with Scratch(docs.sparkSession, "ngrams") as scratch:
         totals = scratch.keep(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-        languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
+        named = totals.select("lang").distinct().take(max_languages + 1)
+        languages = sorted(row.lang for row in named)
         if len(languages) > max_languages:
             raise ValueError(f"The documents name more than {max_languages} languages.")
         table = totals.toArrow()
@@ -158,7 +159,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PE
     names = pa.array([*model.languages, UNDETERMINED])
 
     def infer(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
-        known = np.flatnonzero([bool(letter.search(text.decode(errors="ignore"))) for text in texts])
+        decoded = (text.decode(errors="ignore") for text in texts)
+        known = np.flatnonzero([bool(letter.search(text)) for text in decoded])
         shares = np.zeros((len(model.languages), len(texts)))
         main, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
         if len(known) and model.languages:

@@ -76,7 +76,7 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
 
 
 def _phrase_starts(postings: Postings, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Where some words stand in a row, found from the one of highest IDF; ``NOWHERE`` comes last."""
+    """Where some words stand in a row, found from the one of highest IDF, then ``NOWHERE``."""
     rarest, *others = np.argsort(-weights, kind="stable")
     starts = postings.occurrences(codes[[rarest]])[1] - rarest
     for offset in others:

@@ -98,7 +98,12 @@ class Postings:
         return phrase, start
 
     def _confirm(
-        self, phrases: np.ndarray, lengths: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int
+        self,
+        phrases: np.ndarray,
+        lengths: np.ndarray,
+        phrase: np.ndarray,
+        start: np.ndarray,
+        slop: int,
     ) -> Matches:
         """Follow the words in order from each candidate start and the ``slop`` words before it."""
         earlier = np.maximum(start[:, None] - np.arange(slop + 1), 0)
@@ -111,5 +116,5 @@ class Postings:
             end = np.where(offset < lengths[phrase], following, end)
         doc = self.doc_at(start)
         found = (end - start <= lengths[phrase] + slop) & (end <= self.doc_bounds[doc + 1])
-        first_word = self.doc_bounds[doc[found]]
-        return Matches(phrase[found], doc[found], start[found] - first_word, end[found] - first_word)
+        origin = self.doc_bounds[doc[found]]
+        return Matches(phrase[found], doc[found], start[found] - origin, end[found] - origin)

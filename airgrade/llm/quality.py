@@ -67,7 +67,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a 3-word window that occurs twice. Sorting makes equal ones adjacent."""
+    """How many words lie in a 3-word window that occurs twice. Sorting unites equal windows."""
 
     def window(start: Column) -> Column:
         text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])

@@ -69,7 +69,9 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document, decode it again and report digests of both."""
     return tokenized(_documents(spark, data_dir), tokenizer_dir).drop("ids")
 

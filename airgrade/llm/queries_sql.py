@@ -10,8 +10,8 @@ SELECT page_id, payload_bytes, payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-           if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL)
-               AS refers_to
+           if(payload_bytes >= 1000,
+              nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 """

@@ -10,12 +10,12 @@ windows: hashes only decide where a suffix is sorted, never whether it repeats.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,8 +67,8 @@ def _crowded_anchors(texts: DataFrame, width: int, layout: Layout) -> np.ndarray
 def _deal(texts: DataFrame, n_windows: int, width: int, layout: Layout) -> DataFrame:
     """Blocks of fragments whose ``route`` is their bucket.
 
-    Each pass resolves one digit of the bucket number, so blocks stay large enough to compress at any
-    size of corpus, and each pass settles the copies that meet in it.
+    Each pass resolves one digit of the bucket number, so blocks stay large enough to compress at
+    any size of corpus, and each pass settles the copies that meet in it.
     """
     buckets = max(1, math.ceil(n_windows / layout.bucket_windows))
     passes = max(1, math.ceil(math.log(buckets, layout.fan_out)))
@@ -93,7 +93,9 @@ def _deal(texts: DataFrame, n_windows: int, width: int, layout: Layout) -> DataF
     return blocks
 
 
-def _per_route(blocks: DataFrame, work, schema: str, width: int) -> DataFrame:
+def _per_route(
+    blocks: DataFrame, work: Callable[[Fragments], Sequence], schema: str, width: int
+) -> DataFrame:
     target = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -149,11 +151,11 @@ def _cut_out(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
         pieces = [text[start:end] for start, end in gaps]
         kept.append(b"".join(pieces))
         readable.append("".join(piece.decode(errors="ignore") for piece in pieces))
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return [rows["doc_id"], rows["carried"], sizes, arrays.list_array(spans, counts), kept, readable]
+    spans = arrays.list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), counts)
+    return [rows["doc_id"], rows["carried"], sizes, spans, kept, readable]
 
 
-def _cut(docs: DataFrame, carried, width: int, layout: Layout) -> DataFrame:
+def _cut(docs: DataFrame, carried: Column, width: int, layout: Layout) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         repeats = materialize(repeated_spans(docs, width, layout).groupBy("doc_id").agg(spans))
@@ -173,7 +175,9 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, layout: Layout = Layout())
     return _cut(docs, F.lit(True), width, layout).drop("carried")
 
 
-def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, layout: Layout = Layout()) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, width: int = WIDTH, layout: Layout = Layout()
+) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` cut and ``n_chars``, if present, to match.
 
     A wholly repeated document stays with an empty text, and a null text stays null.

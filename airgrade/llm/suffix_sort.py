@@ -12,9 +12,9 @@ DIGIT_BYTES = 8
 def equal_suffixes(data: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``data`` that share their first ``depth`` bytes with another one.
 
-    ``suffixes`` holds start positions, each with at least ``depth`` bytes after it. Each pass orders
-    every group by its next eight bytes and splits it where they differ. A suffix that ends up alone
-    leaves the sort, so only truly repeated text reaches the full depth.
+    ``suffixes`` holds start positions, each with at least ``depth`` bytes after it. Each pass
+    orders every group by its next eight bytes and splits it where they differ. A suffix that ends
+    up alone leaves the sort, so only truly repeated text reaches the full depth.
 
     Returns the remaining suffixes in sorted order and a mask of the first one in each group.
     """

@@ -31,6 +31,10 @@ SENTENCE_ENDS = b".!?\n"
 _LEAST_EVIDENCE = 10.8
 _PENALTY_PER_TOXIC_EXAMPLE = 0.008
 _RIDGE = 0.001
+# ``opens`` marks the features with which a new sentence begins.
+_BAG_SCHEMA = """
+    doc_id long, label boolean, n_sentences long, opens array<boolean>, feature array<int>
+"""
 _RESULT_SCHEMA = """
     doc_id long, score double,
     sentences array<struct<start: int, end: int, score: double, text: string>>
@@ -47,7 +51,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Sentences:
-    """The sentences of a batch that have a word: each word's sentence, and each sentence's place."""
+    """A batch's sentences that have a word: each word's sentence, and each sentence's place."""
 
     of_word: np.ndarray
     doc: np.ndarray
@@ -106,10 +110,11 @@ def _count_features(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
     words = split_words(texts, LOWER_ALPHANUMERIC)
     term, features = _term_features(words)
     distinct = pa.array(features).dictionary_encode()
-    doc, number = _present(words, arrays.owners(words.per_text()), term, distinct.indices.to_numpy())
+    features, numbers = distinct.dictionary, distinct.indices.to_numpy()
+    doc, number = _present(words, arrays.owners(words.per_text()), term, numbers)
     toxic = rows["label"].to_numpy(zero_copy_only=False)[doc]
-    counts = (np.bincount(number[side], minlength=len(distinct.dictionary)) for side in (toxic, ~toxic))
-    return [distinct.dictionary, *counts]
+    counts = (np.bincount(number[side], minlength=len(features)) for side in (toxic, ~toxic))
+    return [features, *counts]
 
 
 def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
@@ -140,11 +145,11 @@ def _bags(examples: DataFrame, features: np.ndarray) -> noisy_or.Bags:
     def describe(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
         sentences, sentence, feature = _sentence_features(texts, features)
         counts = np.bincount(sentences.doc[sentence], minlength=len(texts))
-        lists = (arrays.list_array(values, counts) for values in (arrays.changes(sentence), feature))
-        return [rows["doc_id"], rows["label"], np.bincount(sentences.doc, minlength=len(texts)), *lists]
+        sizes = np.bincount(sentences.doc, minlength=len(texts))
+        opens = arrays.list_array(arrays.changes(sentence), counts)
+        return [rows["doc_id"], rows["label"], sizes, opens, arrays.list_array(feature, counts)]
 
-    schema = "doc_id long, label boolean, n_sentences long, opens array<boolean>, feature array<int>"
-    table = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
+    table = map_texts(examples, describe, _BAG_SCHEMA).toArrow().sort_by("doc_id")
     opens = pc.list_flatten(table["opens"]).to_numpy()
     bag = pc.list_parent_indices(table["opens"]).to_numpy()[opens]
     feature = pc.list_flatten(table["feature"]).to_numpy().astype(np.int64)
@@ -165,8 +170,9 @@ def train(
     """
     sample = document_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = docs.select("doc_id", utf8()).join(F.broadcast(sample), "doc_id")
+    once_each = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        examples = scratch.keep(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+        examples = scratch.keep(once_each)
         candidates = _candidates(examples, max_features)
         features = candidates["feature"].to_numpy()
         bags = _bags(examples, features)
@@ -180,8 +186,8 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` and the offending ``sentences`` of each row, from its whole text alone.
 
-    ``sentences`` holds those that reach ``threshold`` by themselves, with their byte range. A null or
-    wordless text scores the small probability of being toxic without a toxic sentence.
+    ``sentences`` holds those that reach ``threshold`` by themselves, with their byte range. A null
+    or wordless text scores the small probability of being toxic without a toxic sentence.
     """
 
     def rate(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
@@ -193,10 +199,10 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
         scores = noisy_or.probability(hazards)
         bad = scores >= threshold
         doc, start, end = sentences.doc[bad], sentences.start[bad], sentences.end[bad]
-        quotes = [texts[d][a:b].decode(errors="replace").rstrip() for d, a, b in zip(doc, start, end)]
-        found = pa.StructArray.from_arrays(
-            [start, end, scores[bad], pa.array(quotes, pa.string())], ["start", "end", "score", "text"]
-        )
+        pieces = (texts[d][a:b].rstrip() for d, a, b in zip(doc, start, end))
+        quotes = pa.array([piece.decode(errors="replace") for piece in pieces], pa.string())
+        names = ["start", "end", "score", "text"]
+        found = pa.StructArray.from_arrays([start, end, scores[bad], quotes], names)
         counts = np.bincount(doc, minlength=len(texts))
         return [rows["doc_id"], noisy_or.probability(total), arrays.list_array(found, counts)]
 

@@ -93,7 +93,7 @@ def _train_dictionary(pages: DataFrame, date: str) -> bytes | None:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
-        # A handful of pages is too little to learn from, and the format lets the dictionary be absent.
+        # A handful of pages is too little to learn from, and the dictionary is optional.
         return None
 
 
@@ -105,10 +105,10 @@ def write_archives(
 ) -> None:
     """Write one record per row of ``pages(page_id, url, html)`` into an empty folder.
 
-    Of pages with equal payloads of ``min_revisit_bytes`` or more, the largest id is the response and
-    the others revisit it. Null HTML is an empty payload and a null URL is ``about:blank``. Repeated
-    rows give repeated records; a page without an id is always a response. Each task writes one
-    archive under a hidden name and then renames it, so a retried task replaces its own file.
+    Of pages with equal payloads of ``min_revisit_bytes`` or more, the largest id is the response
+    and the others revisit it. Null HTML is an empty payload and a null URL is ``about:blank``.
+    Repeated rows give repeated records; a page without an id is always a response. Each task writes
+    one archive under a hidden name and then renames it, so a retried task replaces its own file.
     """
     spark = pages.sparkSession
     uri = make_folder(spark, folder)
@@ -166,7 +166,8 @@ def read_archives(
 
     options = {"pathGlobFilter": "*.warc.zst", "recursiveFileLookup": "true"}
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    return map_partitions(files.select(F.col("_metadata.file_path").alias("uri")), read, RECORD_SCHEMA)
+    uris = files.select(F.col("_metadata.file_path").alias("uri"))
+    return map_partitions(uris, read, RECORD_SCHEMA)
 
 
 def _page_id(record_id: Column) -> Column:

@@ -21,9 +21,12 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Printable Latin letters, common punctuation, basic Cyrillic, kana and the first block of ideographs.
+# Printable Latin, basic Cyrillic, common punctuation, kana and the first block of ideographs.
 # NFC leaves them alone and all Unicode versions class them alike.
-_STABLE = r"\x21-\x7E\xA1-ɏЀ-џ‐-‧ぁ-ゔァ-ヺ一-龥"
+_STABLE = (
+    r"\x21-\x7E\xA1-\u024F\u0400-\u045F\u2010-\u2027"
+    r"\u3041-\u3094\u30A1-\u30FA\u4E00-\u9FA5"
+)
 
 
 def _byte_symbols() -> list[str]:

@@ -60,7 +60,8 @@ def stored_rows(data_dir, name):
 def prose(seed, n_words, letters="abcdefghijklmnopqrstuvwxyz"):
     """Words that no other seed shares, but for chance."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(3, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def ascii_lower(text):

@@ -22,9 +22,9 @@ from tests.support import assert_rows
 AWKWARD_TEXTS = [
     *ODD_TEXTS,
     "It's THEY'RE we'LL !'s 3.14 ½ x²",
-    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯",
-    "ΟΔΟΣ İstanbul é ́ ﬁ Å ǅ",
-    "a b\u0085c d　e\x1cf​g﻿h",
+    "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|>\u0338",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301 ﬁ Å ǅ",
+    "a\u00a0b\u0085c\u2028d\u3000e\x1cf\u200bg\ufeffh",
     "a" * 5000,
     "".join(random.Random(1).choices("abcdefgh", k=50_000)),
 ]
@@ -75,7 +75,7 @@ def test_words_share_their_endings_in_the_mapped_file(tmp_path):
     assert mapped.lookup(pa.array(lexicon, pa.large_binary())).to_pylist() == list(lexicon.values())
 
 
-@given(st.text() | st.text("aAeé'sStT1 \n!Σİ́ "))
+@given(st.text() | st.text("aAeé'sStT1 \n!Σİ\u0301\u00a0"))
 @settings(deadline=None, max_examples=300)
 def test_merging_any_text_equals_the_library(vocabulary, library, text):
     assert merged(vocabulary, text) == expected(library, text)[0]

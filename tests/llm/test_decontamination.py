@@ -71,7 +71,8 @@ def brute_force(text, items, slop):
 )
 @settings(deadline=None, max_examples=300)
 def test_postings_find_every_occurrence_once(docs, phrases, slop):
-    postings = Postings.of(split_words([" ".join(doc).encode() for doc in docs], LOWER_ALPHANUMERIC))
+    texts = [" ".join(doc).encode() for doc in docs]
+    postings = Postings.of(split_words(texts, LOWER_ALPHANUMERIC))
     padded = [word.encode() for phrase in phrases for word in (phrase + ["z"] * 4)[:4]]
     codes = postings.codes(pa.array(padded, pa.large_binary())).reshape(-1, 4)
     found = postings.find(codes, np.array(list(map(len, phrases))), slop)
@@ -103,6 +104,7 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
 
 
 def test_the_query_equals_its_sql(spark, small_dir, tmp_path):
-    for data_dir in (small_dir, write_tables(tmp_path, documents=enumerate(TEXTS), benchmark=ITEMS)):
+    odd_dir = write_tables(tmp_path, documents=enumerate(TEXTS), benchmark=ITEMS)
+    for data_dir in (small_dir, odd_dir):
         overlap = queries.benchmark_overlap(spark, data_dir)
         assert_equals_sql(overlap, data_dir, queries_sql.BENCHMARK_OVERLAP)

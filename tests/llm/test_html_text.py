@@ -23,7 +23,8 @@ COMMENTS = "".join(f"<article><p>{prose(n, 90)}</p></article>" for n in range(10
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>
-        <main><article>{STORY}</article><aside>{prose(4, 300)}</aside></main><footer>(c)</footer>""",
+        <main><article>{STORY}</article><aside>{prose(4, 300)}</aside></main>
+        <footer>(c)</footer>""",
     "unnamed divisions": f"""<div><ul>{LINKS}</ul></div>
         <div><div>{STORY}</div><div><h3>More</h3><ul>{LINKS}</ul></div></div>
         <div><a href="/a">Imprint</a> | <a href="/b">Privacy</a> | 2024</div>""",
@@ -58,14 +59,14 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<p>a &amp; b&nbsp;&#233;&#x1F642; &lt;p&gt; &copy &am", "a & b é🙂 <p> © &am"),
-        ("<p> un<b>bro</b>ken \n\t words<br>next </p><p> </p><p><i>open<p>last", "unbroken words next\n\nopen\n\nlast"),
+        ("<p> un<b>cut</b> \n\t a<br>b </p><p> </p><p><i>open<p>last", "uncut a b\n\nopen\n\nlast"),
         ("<div>before<p>inside</p>after</div></div></span>", "before\n\ninside\n\nafter"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<![odd]><p>kept", "kept"),
         ("<nav>menu</nav><div class='ad'>advert</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["references", "white space", "stray tags", "plain", "marked section", "no article", "deep"],
+    ids=["references", "white space", "stray tags", "plain", "section mark", "no article", "deep"],
 )
 def test_blocks_are_cleaned_and_joined(page, text):
     assert main_text(page) == text
@@ -77,7 +78,10 @@ def test_links_lower_the_density():
     assert plain > linked > menu == 0
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a href> </a> <h1> <!-- <![ < x &".split())))
+PIECES = "<p> </p> <div> </div> <li> <td> <a href> </a> <h1> <!-- <![ < x &".split()
+
+
+@given(st.lists(st.sampled_from(PIECES)))
 @settings(deadline=None)
 def test_no_markup_is_too_broken(pieces):
     assert not re.search(r"^\s|\s$|  |\n\n\n", main_text(" ".join(pieces)))
@@ -86,15 +90,18 @@ def test_no_markup_is_too_broken(pieces):
 def test_every_row_gives_a_row(spark):
     long_page = "<article>" + "<p>é🙂</p>" * 30_000
     rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", long_page)]
-    expected = [(*row[:2], "", 0) for row in rows[:3]] + [(2, "u", "\n\n".join(["é🙂"] * 30_000), 119_998)]
+    long_text = "\n\n".join(["é🙂"] * 30_000)
+    expected = [(*row[:2], "", 0) for row in rows[:3]] + [(2, "u", long_text, 119_998)]
     assert_rows(extract_main_text(table(spark, "pages", rows)), expected)
 
 
 def test_the_query_returns_each_sample_page_s_article(spark, medium_dir):
     def article(row):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
+        markup = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1)>", markup)
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         text = "\n\n".join(filter(None, lines))
         return row["page_id"], row["url"], text, len(text)
 
-    assert_rows(queries.page_texts(spark, medium_dir), map(article, stored_rows(medium_dir, "pages")))
+    expected = map(article, stored_rows(medium_dir, "pages"))
+    assert_rows(queries.page_texts(spark, medium_dir), expected)

@@ -72,7 +72,8 @@ def test_too_many_languages_are_refused(spark):
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     is_held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(12)]
-    rows = [(n, speak("bb" if out else "aa", 50), "bb" if out else "aa") for n, out in enumerate(is_held_out)]
+    spoken = ["bb" if held_out else "aa" for held_out in is_held_out]
+    rows = [(n, speak(lang, 50), lang) for n, lang in enumerate(spoken)]
     found = queries.document_languages(spark, write_tables(tmp_path, documents=rows))
     assert_rows(found.select(found.columns[:3]), [(*row, "aa") for row in enumerate(is_held_out)])
 

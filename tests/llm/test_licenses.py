@@ -21,7 +21,11 @@ from tests.llm.samples import (
 )
 from tests.support import assert_rows
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 NOTICE = {template.label: template.text for template in NOTICES}
 
 
@@ -34,7 +38,8 @@ def brute_force(text):
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    first, last = min(starts, default=None), max(starts, default=None)
+    return len(words), len(places), first, last, ",".join(labels)
 
 
 def test_base_places_equal_a_plain_scan(spark, medium_dir, tmp_path):

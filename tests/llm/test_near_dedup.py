@@ -36,11 +36,12 @@ def smallest_reachable(nodes, links):
 
 def brute_force(texts, width):
     def shingles(words):
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = [shingles(non_space_words(ascii_lower(text))) for text in texts]
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b) > 0]
     roots = smallest_reachable(range(len(sets)), links)
     return [(n, len(sets[n]), root, n == root) for n, root in roots.items()]
 
@@ -106,8 +107,8 @@ def test_components_are_found_across_many_tasks(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (5, text), (6, f"{text} more"), (7, other), (8, None), (9, None), (None, text)]
-    docs = table(spark, "documents", rows)
+    rows = [(5, text), (5, text), (6, f"{text} more"), (7, other), (8, None), (9, None)]
+    docs = table(spark, "documents", [*rows, (None, text)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept, docs.where("doc_id IS DISTINCT FROM 6").distinct().collect())

@@ -35,7 +35,8 @@ def data_dir(spark, tmp_path):
 def test_each_stage_s_decisions_reach_the_token_ids(spark, data_dir):
     survivors = CLEAN | {202: PLANTED[202], 203: f"{prose(203, 70)}-", 205: PLANTED[205]}
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    expected = [(n, library.encode(text, add_special_tokens=False).ids) for n, text in survivors.items()]
+    encodings = library.encode_batch(list(survivors.values()), add_special_tokens=False)
+    expected = zip(survivors, (encoding.ids for encoding in encodings))
     assert_rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "ids"), expected)
 
 

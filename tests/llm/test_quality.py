@@ -52,7 +52,7 @@ def test_signals_equal_plain_counting(spark):
     chance = random.Random(1)
     texts = [
         *ODD_TEXTS,
-        *("".join(chance.choices("ab#🙂 \n\r\x0b ", k=n)) for n in range(0, 400, 5)),
+        *("".join(chance.choices("ab#🙂 \n\r\x0b\u00a0", k=n)) for n in range(0, 400, 5)),
         *(prose(1, n) for n in (49, 50)),
         *(f"{prose(2, 25)} {prose(3, n)} {prose(2, 25)}" for n in (49, 50)),
         "a a a a",
@@ -100,7 +100,8 @@ def test_each_stratum_gets_only_the_cutoff_that_its_labels_certify(spark):
 
 def test_more_strata_need_more_labels_each(spark):
     def certified(n_strata):
-        groups = [(str(n), good, [900 - 900 * good] * 80) for n in range(n_strata) for good in (0, 1)]
+        kinds = [(1, [0] * 80), (0, [900] * 80)]
+        groups = [(str(n), *kind) for n in range(n_strata) for kind in kinds]
         cutoffs = quality.calibrate(*labelled_signals(spark, groups), SYMBOL_RULE)
         return cutoffs.where("stratum IS NOT NULL AND symbols IS NOT NULL").count()
 

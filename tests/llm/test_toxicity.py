@@ -24,11 +24,12 @@ def insult(ending):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [
-        f"{sentences(n, 4)} {insult(prose(n, 1)) * (n % 5 == 0)} {sentences(-n, 4)}" for n in range(300)
+        f"{sentences(n, 4)} {insult(prose(n, 1)) * (n % 5 == 0)} {sentences(-n, 4)}"
+        for n in range(300)
     ]
     labels = [(n, None, int(n % 5 == 0)) for n in range(300)]
-    odd_labels = [(None, 1, 1), (1, 1, None), (5, 1, 1), (300, 1, 0), (999, 1, 1)]
-    return toxicity.train(documents(spark, [*texts, None]), table(spark, "labels", labels + odd_labels))
+    labels += [(None, 1, 1), (1, 1, None), (5, 1, 1), (300, 1, 0), (999, 1, 1)]
+    return toxicity.train(documents(spark, [*texts, None]), table(spark, "labels", labels))
 
 
 def test_the_offending_sentence_is_located_in_a_long_text(spark, model):
@@ -42,7 +43,7 @@ def test_the_offending_sentence_is_located_in_a_long_text(spark, model):
 
 def test_a_document_s_score_is_the_noisy_or_of_its_sentences(spark):
     model = toxicity.ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=-1.0, leak=-2.0)
-    [row] = toxicity.score(documents(spark, ["One. Two!? ...\nthree"]), model, threshold=0).collect()
+    row = toxicity.score(documents(spark, ["One. Two!? ...\nthree"]), model, threshold=0).first()
     assert [sentence.text for sentence in row.sentences] == ["One.", "Two!", "three"]
     harmless = math.prod(1 - sentence.score for sentence in row.sentences) / (1 + math.exp(-2))
     assert row.score == pytest.approx(1 - harmless)

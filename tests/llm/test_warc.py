@@ -46,10 +46,12 @@ def read(*frames, dictionary=DICTIONARY, **limits):
     return list(warc_format.read_records(archive, **limits))
 
 
-@pytest.mark.parametrize("dictionary", [DICTIONARY, zstandard.compress(DICTIONARY)], ids=["raw", "packed"])
-def test_a_foreign_archive_is_read_with_its_dictionary(dictionary):
-    records = read(frame(RECORD), skippable(0x184D2A50, b"extra"), frame(RECORD), dictionary=dictionary)
-    assert [(r.payload, r.headers["note"], r.error) for r in records] == [(b"hello", "two lines", None)] * 2
+@pytest.mark.parametrize("store", [bytes, zstandard.compress])
+def test_a_foreign_archive_is_read_with_its_dictionary(store):
+    frames = frame(RECORD), skippable(0x184D2A50, b"extra"), frame(RECORD)
+    first, second = read(*frames, dictionary=store(DICTIONARY))
+    assert (first.payload, first.headers["note"], first.error) == (b"hello", "two lines", None)
+    assert (second.payload, second.headers) == (first.payload, first.headers)
 
 
 @pytest.mark.parametrize(
@@ -88,7 +90,9 @@ def test_payloads_survive_a_round_trip(spark, tmp_path):
     assert {path.read_bytes()[:4] for path in folder.iterdir()} == {warc_format.DICTIONARY_MAGIC}
 
     pages = warc.archived_pages(warc.read_archives(spark, str(folder)))
-    expected = [(n, b"", 9) if n in (3, -1) else (n, (html or "").encode(), None) for n, _, html in rows]
+    expected = [
+        (n, b"", 9) if n in (3, -1) else (n, (html or "").encode(), None) for n, _, html in rows
+    ]
     assert_rows(pages.select("page_id", "payload", "refers_to"), expected)
 
 
