@@ -235,7 +235,9 @@ def test_an_empty_archive_gives_an_empty_typed_result(spark, empty_dir, job):
     assert ("label", "int") in scored.dtypes
 
 
-@pytest.mark.parametrize("job", [experiments.forest_with_history, experiments.compare_model_families])
+@pytest.mark.parametrize(
+    "job", [experiments.forest_with_history, experiments.compare_model_families]
+)
 def test_a_site_without_labels_does_not_cost_the_other_its_rows(spark, tmp_path, job):
     archive = [(*row[:10], None, *row[11:]) for row in odd_tables.hourly_readings()[:60]]
     write_table(tmp_path, "hourly_readings", archive)

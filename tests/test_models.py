@@ -90,8 +90,9 @@ def test_a_rare_flag_and_a_spike_reach_the_fit_from_a_large_table(spark):
     rows = spark.range(1_100_000).selectExpr(
         "id", "if(id = 7, 99.5D, id % 1000 / 1000) AS co", "if(id < 3, 2, 1) AS flag", "0 AS band"
     )
+    expected = rows.groupBy("co", "flag").count().collect()
     with training_set.training_set(rows, ["band"], ["co", "flag"]) as train:
-        assert_rows(train.groupBy("co", "flag").count(), rows.groupBy("co", "flag").count().collect())
+        assert_rows(train.groupBy("co", "flag").count(), expected)
 
 
 def test_ties_go_to_fewer_trees_and_then_to_less_depth(examples):
