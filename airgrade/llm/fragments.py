@@ -136,9 +136,12 @@ def combine(fragments: Fragments, buckets: int) -> Fragments:
 
 
 def pack(fragments: Fragments, buckets_per_route: int) -> Sequence:
-    """The columns of ``BLOCK_SCHEMA``: one compressed block per range of buckets."""
+    """The columns of ``BLOCK_SCHEMA``: one compressed block per range of buckets.
+
+    A block's bytes do not depend on the order in which its fragments came.
+    """
     routes = fragments.key // buckets_per_route
-    order = np.lexsort((fragments.doc_id, routes))
+    order = np.lexsort((fragments.start, fragments.doc_id, routes))
     fragments, routes = fragments.take(order), routes[order]
     firsts = np.flatnonzero(arrays.changes(routes))
     compressor = zstandard.ZstdCompressor(level=1)

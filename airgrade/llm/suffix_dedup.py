@@ -87,7 +87,9 @@ def _deal(texts: DataFrame, n_windows: int, width: int, layout: Layout) -> DataF
         salted = F.col("route") * shares + F.pmod(F.xxhash64("places"), F.lit(shares))
         return _per_route(blocks.withColumn("route", salted), deal_again, BLOCK_SCHEMA, width)
 
-    blocks = map_texts(texts, first_pass, BLOCK_SCHEMA, layout.batch_bytes)
+    # Where a fragment goes depends on its batch, so a repeated task must cut the same ones.
+    in_order = texts.sortWithinPartitions("doc_id")
+    blocks = map_texts(in_order, first_pass, BLOCK_SCHEMA, layout.batch_bytes)
     for digits_left in range(passes - 1, 0, -1):
         blocks = next_pass(blocks, radix**digits_left)
     return blocks

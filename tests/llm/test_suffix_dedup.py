@@ -99,6 +99,13 @@ def test_copies_in_a_batch_are_settled_before_the_shuffle():
     assert set(combined.doc_id[[bool(text) for text in combined.text.to_pylist()]]) == {0}
 
 
+def test_a_repeated_task_packs_the_same_blocks():
+    found = fragments.cut(np.arange(3), [prose(n, 200).encode() for n in range(3)], 50, NOT_CROWDED)
+    shuffled = found.take(np.random.default_rng(1).permutation(len(found.key)))
+    one, other = (fragments.pack(fragments.combine(f, 8), 2) for f in (found, shuffled))
+    assert one[1:] == other[1:]
+
+
 def test_null_and_repeated_ids_cut_nothing_from_each_other(spark):
     text = prose(1, 30)
     rows = [(None, text), (None, text), (-5, text), (-5, text), (2**62, text)]
