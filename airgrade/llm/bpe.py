@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airgrade.llm.arrays import list_array, replace_rows
 from airgrade.llm.batches import map_partitions, map_texts, utf8
+from airgrade.llm.corpus import commonest
 from airgrade.llm.transducer import Transducer
 from airgrade.llm.word_bpe import WordBpe
 from airgrade.llm.words import NON_SPACE, split_words
@@ -57,13 +58,9 @@ def compile_lexicon(
     docs: DataFrame, vocabulary: WordBpe, path: str, max_words: int = LEXICON_WORDS
 ) -> None:
     """Write the transducer of the ``max_words`` commonest short words to a new shared file."""
-    frequent = (
-        word_counts(docs, vocabulary)
-        .where((F.col("n") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD))
-        .orderBy(F.desc("n"), "word")
-        .limit(max_words)
-    )
-    words = frequent.toArrow()["word"].to_pylist()
+    worthwhile = (F.col("n") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD)
+    counts = word_counts(docs, vocabulary).where(worthwhile)
+    words = commonest(counts, "word", max_words).to_pylist()
     transducer = Transducer.compile((word, vocabulary.merge(word)) for word in words)
     filesystem, location = locate(docs.sparkSession, path)
     stream = filesystem.create(location, False)

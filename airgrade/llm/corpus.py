@@ -1,11 +1,13 @@
-"""The corpus tables, and ways to pick documents from them without moving their text."""
+"""The corpus tables, and steps on them that several operators share."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.operators.joins import broadcast_if_few
+from airgrade.sources.workspace import Scratch
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +31,23 @@ def document_labels(labels: DataFrame, name: str) -> DataFrame:
     return given.groupBy("doc_id").agg((F.max(name) == 1).alias("label"))
 
 
+def commonest(counts: DataFrame, key: str, limit: int) -> pa.ChunkedArray:
+    """The ``limit`` keys with the largest positive ``n``.
+
+    A plain top-k sends ``limit`` rows of every partition to one task. A histogram by powers of two
+    first rules out nearly all of them.
+    """
+    with Scratch(counts.sparkSession, "commonest") as scratch:
+        stored = scratch.keep(counts.withColumn("magnitude", F.floor(F.log2("n"))))
+        lowest, covered = 0, 0
+        histogram = stored.groupBy("magnitude").count().collect()
+        for magnitude, n_keys in sorted(histogram, reverse=True):
+            if covered < limit:
+                lowest, covered = magnitude, covered + n_keys
+        contenders = stored.where(F.col("magnitude") >= lowest)
+        return contenders.orderBy(F.desc("n"), key).limit(limit).toArrow()[key]
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not in a stored table."""
     keys = broadcast_if_few(rejected.select("doc_id", "text_hash")).alias("rejected")

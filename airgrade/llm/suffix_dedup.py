@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from airgrade.llm import arrays, fragments
 from airgrade.llm.batches import arrow_schema, map_texts, to_batch, utf8
+from airgrade.llm.corpus import commonest
 from airgrade.llm.fragments import BLOCK_SCHEMA, Fragments
 from airgrade.llm.suffix_sort import equal_suffixes
 from airgrade.sources.workspace import materialize, releasing_shuffles
@@ -56,12 +57,10 @@ def _crowded_anchors(texts: DataFrame, width: int, layout: Layout) -> np.ndarray
     crowded = (
         map_texts(sample, weigh, "key long, windows long", layout.batch_bytes)
         .groupBy("key")
-        .agg(F.sum("windows").alias("windows"))
-        .where(F.col("windows") >= layout.sample_fraction * layout.bucket_windows / 2)
-        .orderBy(F.desc("windows"), "key")
-        .limit(layout.max_crowded_anchors)
+        .agg(F.sum("windows").alias("n"))
+        .where(F.col("n") >= layout.sample_fraction * layout.bucket_windows / 2)
     )
-    return crowded.toArrow()["key"].to_numpy()
+    return commonest(crowded, "key", layout.max_crowded_anchors).to_numpy()
 
 
 def _deal(texts: DataFrame, n_windows: int, width: int, layout: Layout) -> DataFrame:
