@@ -36,8 +36,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 def _is_settled(stars: DataFrame) -> bool:
     """Whether each node has one root and no root has another."""
     roles = stars.unpivot([], ["node", "root"], "role", "id").groupBy("id")
-    uses = roles.agg(F.count_if(F.col("role") == "node").alias("as_node"), F.count("*").alias("all"))
-    return uses.where((F.col("as_node") > 0) & (F.col("all") > 1)).isEmpty()
+    uses = roles.agg(F.count_if(F.col("role") == "node").alias("as_node"), F.count("*").alias("n"))
+    return uses.where((F.col("as_node") > 0) & (F.col("n") > 1)).isEmpty()
 
 
 def connected_components(
@@ -56,7 +56,7 @@ def connected_components(
         stars = scratch.keep(map_partitions(links, _contract, "node long, root long"))
         if tasks == 1 or _is_settled(stars):
             return stars
-        above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        above = scratch.keep(stars.groupBy("node").agg(F.min("root")).toDF("root", "above"))
         links = (
             stars.join(above, "root", "left")
             .select("node", F.coalesce("above", "root").alias("root"))

@@ -7,6 +7,9 @@ No bucket is capped and none is expanded into all its pairs:
    often, and afterwards with those of its other pivots that are still in another component.
 3. Only the buckets that even then span several components can hide a link. An exact prefix-filter
    join over their members, across components, finds what is left.
+
+Aggregates are stored before they are joined back to their rows. Spark then knows their size, and
+can split the join where one key holds many rows, which it cannot do right after an aggregate.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from airgrade.llm.arrays import list_array
 from airgrade.llm.batches import map_texts, utf8
 from airgrade.llm.components import connected_components
-from airgrade.llm.corpus import broadcast_if_few
 from airgrade.llm.minmax_hash import ShingleSets
+from airgrade.operators.joins import broadcast_if_few
 from airgrade.sources.workspace import Scratch, materialize, releasing_shuffles
 
 # Every permutation passes over the batch's shingles, which should stay in a processor's cache.
@@ -65,10 +68,10 @@ def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, shingle, "doc_id long, size long, shingles array<long>")
 
 
-def _with_smallest(rows: DataFrame, key: str) -> DataFrame:
+def _with_smallest(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The rows that share ``key`` with a smaller id, with the smallest such id as ``other_id``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
-    shared = groups.where(F.col("other_id") < F.col("last")).drop("last")
+    shared = scratch.keep(groups.where(F.col("other_id") < F.col("last")).drop("last"))
     return rows.join(shared, key).where(F.col("other_id") < F.col("doc_id"))
 
 
@@ -94,14 +97,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return both.where(similar).select("doc_id", "other_id")
 
 
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
+def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The rows whose ``key`` occurs in several components, with its number of rows as ``uses``."""
     spread = F.min("component") < F.max("component")
     keys = rows.groupBy(key).agg(F.count("*").alias("uses"), spread.alias("spread"))
-    return rows.join(keys.where("spread").drop("spread"), key)
+    return rows.join(scratch.keep(keys.where("spread").drop("spread")), key)
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The shingles that can be the rarest one shared with a similar set of another component.
 
     ``reach`` counts the set's shareable shingles that are at least as common as this one. Two sets
@@ -110,14 +113,14 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select("doc_id", "size", "component", F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
     return (
-        _across_components(shingles, "shingle")
+        _across_components(shingles, "shingle", scratch)
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(similarity.reached(F.col("reach"), F.col("size"), F.col("reach")))
         .select("shingle", "doc_id", "component", "size", "reach")
     )
 
 
-def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_pairs(prefixes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Pairs from different components that their prefixes cannot rule out.
 
     A set first meets a summary of each other component, so a component's own pairs never arise.
@@ -129,7 +132,7 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     overlap = F.least("reach", "other_reach")
     possible = similarity.reached(overlap, F.col("size"), F.col("other_size"))
     return (
-        prefixes.join(summaries, "shingle")
+        prefixes.join(scratch.keep(summaries), "shingle")
         .where((F.col("other_component") < F.col("component")) & possible)
         .drop("other_size", "other_reach")
         .join(others, ["shingle", "other_component"])
@@ -140,7 +143,11 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_buckets(
-    texts: DataFrame, members: DataFrame, copies: DataFrame, similarity: Similarity, scratch: Scratch
+    texts: DataFrame,
+    members: DataFrame,
+    copies: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
 ) -> DataFrame:
     """``(node, root)`` after adding to ``copies`` every link between members of one bucket."""
     meetings = scratch.keep(members.groupBy("doc_id", "other_id").count())
@@ -157,9 +164,12 @@ def _link_buckets(
     roots = extended(roots, _still_apart(meetings, roots))
 
     placed = _with_component(members.select("doc_id", "bucket"), roots, "doc_id", "component")
-    unsettled = _across_components(placed, "bucket").select("doc_id", "component").distinct()
-    prefixes = scratch.keep(_prefixes(sets.join(scratch.keep(unsettled), "doc_id"), similarity))
-    return roots if prefixes.isEmpty() else extended(roots, _prefix_pairs(prefixes, similarity))
+    unsettled = _across_components(placed, "bucket", scratch).select("doc_id", "component")
+    open_sets = sets.join(scratch.keep(unsettled.distinct()), "doc_id")
+    prefixes = scratch.keep(_prefixes(open_sets, similarity, scratch))
+    if prefixes.isEmpty():
+        return roots
+    return extended(roots, _prefix_pairs(prefixes, similarity, scratch))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -175,10 +185,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     with Scratch(spark, "near-duplicates") as scratch, releasing_shuffles(spark):
         signed = scratch.keep(_sign(texts, similarity))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        copies = scratch.keep(_with_smallest(linkable.select("doc_id", "digest"), "digest"))
+        digests = linkable.select("doc_id", "digest")
+        copies = scratch.keep(_with_smallest(digests, "digest", scratch))
         originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
         buckets = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-        members = scratch.keep(_with_smallest(buckets, "bucket"))
+        members = scratch.keep(_with_smallest(buckets, "bucket", scratch))
         roots = _link_buckets(texts, members, copies.drop("digest"), similarity, scratch)
         sizes = signed.select("doc_id", F.col("size").alias("n_shingles"))
         placed = _with_component(sizes, roots, "doc_id", "component_id")
