@@ -15,6 +15,7 @@ from airgrade.functions.bands import risk_band
 from airgrade.functions.numbers import is_finite
 from airgrade.layout import BAND_EDGES
 from airgrade.operators import lloyd
+from airgrade.operators.joins import BROADCAST_KEYS
 from airgrade.sources.workspace import materialize
 
 # The helper travels with the task, so executors need not have this package installed.
@@ -39,10 +40,12 @@ def with_network_band(values: DataFrame, networks: DataFrame) -> DataFrame:
     """Band ``value`` by its network's ``band_edges``, or by the standard edges if it has none.
 
     Adds ``band`` and its bounds ``lower_edge`` and ``upper_edge``, null where it is open-ended.
-    The join carries no hint: Spark broadcasts the networks if their stored size allows it.
+    The edges are counted and, if few, broadcast, so that no network's values meet in one task.
     """
     own = F.sort_array(F.array_distinct(F.filter("band_edges", lambda edge: is_finite(edge))))
     tidy = networks.select("network_id", own.alias("edges")).where(F.size("edges") > 0)
+    if tidy.select(F.explode("edges")).count() <= BROADCAST_KEYS:
+        tidy = F.broadcast(tidy)
     below = F.filter("edges", lambda edge: edge < F.col("value"))
     return (
         values.join(tidy, "network_id", "left")
