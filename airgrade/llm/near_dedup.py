@@ -124,20 +124,26 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity, scratch: Scratch)
     """Pairs from different components that their prefixes cannot rule out.
 
     A set first meets a summary of each other component, so a component's own pairs never arise.
+    The other set is the smaller one, and its reach must suffice for a set of its own size: variants
+    of one template that are all too far from each other therefore do not meet at all.
     """
-    others = prefixes.toDF("shingle", "other_id", "other_component", "other_size", "other_reach")
+    size, reach = F.col("size"), F.col("reach")
+    others = prefixes.where(similarity.reached(reach, size, size))
+    others = others.toDF("shingle", "other_id", "other_component", "other_size", "other_reach")
     summaries = others.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    overlap = F.least("reach", "other_reach")
-    possible = similarity.reached(overlap, F.col("size"), F.col("other_size"))
+    overlap, other_size = F.least(reach, "other_reach"), F.col("other_size")
+    possible = (other_size <= size) & similarity.reached(overlap, size, other_size)
+    ids = ["doc_id", "other_id"]
     return (
         prefixes.join(scratch.keep(summaries), "shingle")
-        .where((F.col("other_component") < F.col("component")) & possible)
+        .where((F.col("other_component") != F.col("component")) & possible)
         .drop("other_size", "other_reach")
         .join(others, ["shingle", "other_component"])
         .where(possible)
-        .select("doc_id", "other_id")
+        .select(F.greatest(*ids), F.least(*ids))
+        .toDF(*ids)
         .distinct()
     )
 

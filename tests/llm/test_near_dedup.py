@@ -62,6 +62,8 @@ def awkward_texts():
     chain, exact = prose("chain", 400).split(), prose("exact", 11).split()
     texts = [
         *family,
+        prose("template", 100),
+        *(edited(prose("template", 100), 5) for _ in range(25)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 300, 8)),
         *(f"{prose('boilerplate', 80)} {prose(n, 15)}" for n in range(30)),
         *(" ".join(exact[:length]) for length in (7, 9, 11)),
