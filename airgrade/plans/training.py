@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from airgrade.sources.store import new_version, publish, small_table
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import Scratch, new_folder
 
-POOLED_FEATURES = ("obs_time", "co", "flag", "day", "month", "year", "setting_index")
+POOLED_NUMBERS = ("obs_time", "co", "flag", "day", "month", "year")
+POOLED_FEATURES = (*POOLED_NUMBERS, "setting_index", "setting_level")
 POOLED_HOLDOUT_SHARE = 0.2
 _SITE_SCORES = ("row_id", "site", "pair_id", "split", "label", "prediction")
 
@@ -122,13 +123,24 @@ def forests_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _fit_pooled(train: DataFrame) -> PipelineModel | None:
-    """Every setting of the training rows is a category of its own; all others share one more."""
+    """Every setting of the training rows is a category of its own; all others share one more.
+
+    MLlib cannot try every grouping of many categories, so their mean bands supply an order too.
+    """
     if train.isEmpty():
         return None
     indexer = StringIndexer(inputCol="setting", outputCol="setting_index", handleInvalid="keep")
-    settings = indexer.fit(train)
+    encoder = TargetEncoder(
+        inputCol="setting_index",
+        outputCol="mean_band",
+        targetType="continuous",
+        handleInvalid="keep",
+    )
+    # The encoder labels its output as categories; a sum has no such label.
+    as_number = SQLTransformer(statement="SELECT *, mean_band + 0 AS setting_level FROM __THIS__")
+    settings = Pipeline(stages=[indexer, encoder, as_number]).fit(train)
     forest = fit_forest(settings.transform(train), "label", SHALLOW, POOLED_FEATURES)
-    return PipelineModel([settings, features.assembler(POOLED_FEATURES), forest])
+    return PipelineModel([*settings.stages, features.assembler(POOLED_FEATURES), forest])
 
 
 def pooled_site_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -206,14 +206,14 @@ def test_the_pooled_forest_keeps_forty_settings_apart(spark, tmp_path, out_dir):
     ]
     write_table(tmp_path, "hourly_readings", archive)
     write_table(tmp_path, "site_pairs", [(n, 1, "", s, "", s) for n, s in settings.items()])
-    training.pooled_site_forest(spark, str(tmp_path), out_dir)
+    scored = training.pooled_site_forest(spark, str(tmp_path), out_dir)
+    assert scored.where("label = prediction").count() == 800
 
     model = PipelineModel.load(latest_version(spark, f"{out_dir}/model"))
     alike = [(8, 0.3, 1, 1, 1, 2024, name) for name in levels]
-    columns = [*training.POOLED_FEATURES[:-1], "setting"]
+    columns = [*training.POOLED_NUMBERS, "setting"]
     rows = model.transform(spark.createDataFrame(alike, columns)).collect()
     assert len({row.setting_index for row in rows}) == 40 < model.stages[-1].getMaxBins()
-    assert len({tuple(row.probability) for row in rows if row.setting_index > 31}) > 1
 
 
 @pytest.mark.parametrize(
@@ -278,7 +278,7 @@ def test_the_pooled_forest_is_tested_on_unseen_pairs(spark, data_dir, small_dir,
     assert [row.split for row in splits].count("holdout") == math.ceil(len(splits) / 5)
     model = PipelineModel.load(latest_version(spark, f"{out_dir}/model"))
     stranger = spark.createDataFrame(
-        [(8, 0.3, 1, 1, 1, 2024, "harbour")], [*training.POOLED_FEATURES[:-1], "setting"]
+        [(8, 0.3, 1, 1, 1, 2024, "harbour")], [*training.POOLED_NUMBERS, "setting"]
     )
     assert model.transform(stranger).first().prediction in range(4)
     if data_dir == small_dir:
