@@ -32,10 +32,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar signup social sponsor sponsored subscribe topbar widget".split()
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,6 +46,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MENU_LINKS, _MENU_SHARE = 3, 0.75
 # A dense block with less than this share of the main block's characters is a notice, not a sequel.
 _SEQUEL_SHARE = 0.25
+# The block with the headline wins against unmarked comments of up to this many times its sum.
+_HEADLINE_WEIGHT = 4
 
 
 @dataclass
@@ -102,7 +104,8 @@ def _candidates(elements: list[Element]) -> dict[Element, bool]:
     """The elements that may hold content, in page order, and whether each lies in a link.
 
     Whatever wraps the page's ``main`` or its first titled article is layout, whatever it is called;
-    so is a form around the first headline. An article's own header holds its title and stays.
+    so is a form around the first headline. An article's own header holds its title and stays,
+    and no name takes words out of a paragraph.
     """
     main = next((element for element in elements if element.tag == "main"), None)
     headline_paths = [list(_ancestors(element)) for element in elements if element.tag == "h1"]
@@ -110,20 +113,30 @@ def _candidates(elements: list[Element]) -> dict[Element, bool]:
     forms = [up for path in headline_paths[:1] for up in path if up.tag == "form"]
     layout = {*_ancestors(main), *_ancestors(article), *forms}
 
-    in_link, in_article = {elements[0]: False}, set()
+    in_link, in_article, in_paragraph = {elements[0]: False}, set(), set()
     for element in elements[1:]:
         if element.parent not in in_link or _is_unshown(element):
             continue
         marks = _furniture_marks(element)
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
+        if element in in_article or element.tag in dom.HEADINGS:
             marks.discard("header")
-        if not marks or element in layout:
+        if element.tag in dom.PARAGRAPHS or element.parent in in_paragraph:
+            in_paragraph.add(element)
+        is_phrase = element.parent in in_paragraph and element.tag not in dom.BLOCKS
+        if not marks or is_phrase or element in layout:
             is_link = element.tag == "a" and "href" in element.attributes
             in_link[element] = is_link or in_link[element.parent]
     return in_link
 
 
+def _is_titled(element: Element) -> bool:
+    """Whether the headline, or an article's header, is among the element's children."""
+    tags = ("h1", "header") if element.tag == "article" else ("h1",)
+    return any(type(child) is Element and child.tag in tags for child in element.children)
+
+
 def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
     """Counts and densities, children before parents. A node's own text counts as one more child."""
     measures = {element: _Measures() for element in in_link}
@@ -147,6 +160,8 @@ def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
         if element.tag in dom.CONTAINERS:
             chars = own_chars[element]
             node.density_sum += composite_density(chars, chars * in_link[element], 0, 0, share)
+            if element.parent and _is_titled(element):
+                node.density_sum *= _HEADLINE_WEIGHT
             if node.density_sum > node.best_sum:
                 node.best, node.best_sum = element, node.density_sum
         if parent := measures.get(element.parent):
@@ -156,14 +171,15 @@ def _measure(in_link: dict[Element, bool]) -> dict[Element, _Measures]:
     return measures
 
 
-def _is_titled(element: Element) -> bool:
-    return any(type(child) is Element and child.tag == "h1" for child in element.children)
+def _look(element: Element) -> tuple:
+    return element.tag, element.attributes.get("class"), "id" in element.attributes
 
 
 def _content(measures: dict[Element, _Measures]) -> set[Element]:
     """The roots of the subtrees that make up the main text.
 
     The best subtree stands for the whole of the article, or of the titled block, that it lies in.
+    Other subtrees above the threshold continue it if they are marked up as it is.
     """
     path = list(_ancestors(next(iter(measures.values())).best))
     declared = next((element for element in path if element.tag in ("article", "main")), None)
@@ -180,7 +196,8 @@ def _content(measures: dict[Element, _Measures]) -> set[Element]:
                 content.add(element)
             elif node.density >= threshold and node.chars >= least_chars:
                 open_to_search.add(element)
-                content.add(node.best or element)
+                if node.best is None or _look(node.best) in (_look(main), _look(path[0])):
+                    content.add(node.best or element)
     return content
 
 

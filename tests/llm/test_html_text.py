@@ -43,6 +43,8 @@ LAYOUTS = {
         <footer>{prose(8, 30)}</footer>""",
     "lead and body": f"""<ul>{LINKS}</ul><div><h1>A title</h1><div><p>{BLOCKS[1]}</div><p>Short.
         <div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div><div>{prose(9, 10)}</div>""",
+    "meaningless names": f"""<div class="k1"><ul>{LINKS}</ul></div><div class="k2">{STORY}</div>
+        <div class="k3">{f"<p>{prose(10, 90)}" * 4}</div><div class="k4">{prose(11, 70)}</div>""",
     "two parts": f"""<ul>{LINKS}</ul><div><div><h1>A title</h1><p>{BLOCKS[1]}<p>Short.</div>
         <ul>{LINKS}</ul><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>""",
 }
@@ -61,12 +63,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a &amp; b&nbsp;&#233;&#x1F642; &lt;p&gt; &copy &am", "a & b é🙂 <p> © &am"),
         ("<p> un<b>cut</b> \n\t a<br>b </p><p> </p><p><i>open<p>last", "uncut a b\n\nopen\n\nlast"),
         ("<div>before<p>inside</p>after</div></div></span>", "before\n\ninside\n\nafter"),
+        ("<h2 class='header'>A</h2><pre>b <span class='comment'># c</span>", "A\n\nb # c"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<![odd]><p>kept", "kept"),
         ("<nav>menu</nav><div class='ad'>advert</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["references", "white space", "stray tags", "plain", "section mark", "no article", "deep"],
+    ids=["references", "spaces", "stray", "names", "plain", "section mark", "no article", "deep"],
 )
 def test_blocks_are_cleaned_and_joined(page, text):
     assert main_text(page) == text
