@@ -196,8 +196,10 @@ def _content(measures: dict[Element, _Measures]) -> set[Element]:
                 content.add(element)
             elif node.density >= threshold and node.chars >= least_chars:
                 open_to_search.add(element)
-                if node.best is None or _look(node.best) in (_look(main), _look(path[0])):
-                    content.add(node.best or element)
+                if node.best and _look(node.best) in (_look(main), _look(path[0])):
+                    content.add(node.best)
+                elif not node.best and element.parent is main.parent:
+                    content.add(element)
     return content
 
 
