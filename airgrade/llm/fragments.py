@@ -81,8 +81,18 @@ def _as_key(hashes: np.ndarray) -> np.ndarray:
     return (arrays.mix(hashes) >> 1).astype(np.int64)
 
 
-def cut(doc_ids: np.ndarray, texts: Sequence[bytes], width: int, crowded: np.ndarray) -> Fragments:
-    """Cut texts of at least ``width`` bytes into fragments. Equal windows get equal keys."""
+def cut(
+    doc_ids: np.ndarray,
+    texts: Sequence[bytes],
+    width: int,
+    crowded: np.ndarray,
+    share: int = 0,
+    shares: int = 1,
+) -> Fragments:
+    """Cut texts of at least ``width`` bytes into fragments. Equal windows get equal keys.
+
+    Only the fragments whose key falls in one ``share`` of so many ``shares`` are returned.
+    """
     data = b"".join(texts)
     bounds = arrays.offsets([len(text) for text in texts])
     run_starts, anchors = _anchor_runs(data, width)
@@ -106,17 +116,19 @@ def cut(doc_ids: np.ndarray, texts: Sequence[bytes], width: int, crowded: np.nda
     keys, doc, scattered = keys[run], doc[run], scattered[run]
     keys[scattered] = _as_key(_hashes(arrays.eight_bytes_at(data), starts[scattered], width))
 
+    wanted = (keys >> 48) % shares == share
+    keys, doc, starts, windows = keys[wanted], doc[wanted], starts[wanted], windows[wanted]
     text = _substrings(data, starts, windows + width - 1)
     return Fragments(keys, doc_ids[doc], starts - bounds[doc], windows, text)
 
 
 def _substrings(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
-    longest = int(lengths.max())
+    longest = int(lengths.max(initial=1))
     rows = sliding_window_view(np.frombuffer(data + bytes(longest), np.uint8), longest)
     masks = np.arange(longest) < np.arange(longest + 1)[:, None]
     stretches = arrays.even_slices(lengths, 1 << 18)
     parts = [rows[starts[stretch]][masks[lengths[stretch]]] for stretch in stretches]
-    return arrays.binary_array(np.concatenate(parts), lengths)
+    return arrays.binary_array(b"".join(parts), lengths)
 
 
 def combine(fragments: Fragments, buckets: int) -> Fragments:

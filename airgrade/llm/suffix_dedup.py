@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from airgrade.llm.batches import arrow_schema, map_texts, to_batch, utf8
 from airgrade.llm.corpus import commonest
 from airgrade.llm.fragments import BLOCK_SCHEMA, Fragments
 from airgrade.llm.suffix_sort import equal_suffixes
-from airgrade.sources.workspace import materialize, releasing_shuffles
+from airgrade.sources.workspace import Scratch, materialize, releasing_shuffles
 
 WIDTH = 50
 
@@ -63,19 +64,23 @@ def _crowded_anchors(texts: DataFrame, width: int, layout: Layout) -> np.ndarray
     return commonest(crowded, "key", layout.max_crowded_anchors).to_numpy()
 
 
-def _deal(texts: DataFrame, n_windows: int, width: int, layout: Layout) -> DataFrame:
-    """Blocks of fragments whose ``route`` is their bucket.
+def _deal(
+    texts: DataFrame,
+    cut: Callable[[np.ndarray, list[bytes]], Fragments],
+    buckets: int,
+    passes: int,
+    width: int,
+    layout: Layout,
+) -> DataFrame:
+    """Blocks of the fragments from ``cut(doc_ids, texts)``, whose ``route`` is their bucket.
 
     Each pass resolves one digit of the bucket number, so blocks stay large enough to compress at
     any size of corpus, and each pass settles the copies that meet in it.
     """
-    buckets = max(1, math.ceil(n_windows / layout.bucket_windows))
-    passes = max(1, math.ceil(math.log(buckets, layout.fan_out)))
     radix = math.ceil(buckets ** (1 / passes))
-    crowded = _crowded_anchors(texts, width, layout)
 
     def first_pass(rows: pa.RecordBatch, batch: list[bytes]) -> Sequence:
-        found = fragments.cut(rows["doc_id"].to_numpy(), batch, width, crowded)
+        found = cut(rows["doc_id"].to_numpy(), batch)
         return fragments.pack(fragments.combine(found, buckets), radix ** (passes - 1))
 
     def next_pass(blocks: DataFrame, buckets_per_route: int) -> DataFrame:
@@ -126,15 +131,30 @@ def _repeats_in_bucket(found: Fragments, width: int) -> Sequence:
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, layout: Layout = Layout()) -> DataFrame:
-    """Byte ranges ``(doc_id, start, end)`` of the windows that a smaller ``doc_id`` also has.
+    """``doc_id`` and the byte ranges ``spans`` of its windows that a smaller id also has.
 
-    Ranges of one document may overlap. Windows are judged on the input and never cross documents.
+    Ranges may overlap. Windows are judged on the input and never cross documents. Every pass keeps
+    a copy of its fragments on disk, so with several passes the windows are sorted in as many
+    sweeps, one share each, and the disk in use stays that of one copy of all.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= width))
     n_windows = texts.agg(F.sum(F.length("text") - width + 1)).first()[0] or 0
-    blocks = _deal(texts, n_windows, width, layout)
-    return _per_route(blocks, lambda found: _repeats_in_bucket(found, width), _SPAN_SCHEMA, width)
+    buckets = max(1, math.ceil(n_windows / layout.bucket_windows))
+    passes = max(1, math.ceil(math.log(buckets, layout.fan_out)))
+    crowded = _crowded_anchors(texts, width, layout)
+
+    def sweep(share: int) -> DataFrame:
+        def cut(doc_ids: np.ndarray, batch: list[bytes]) -> Fragments:
+            return fragments.cut(doc_ids, batch, width, crowded, share, passes)
+
+        blocks = _deal(texts, cut, math.ceil(buckets / passes), passes, width, layout)
+        return _per_route(blocks, partial(_repeats_in_bucket, width=width), _SPAN_SCHEMA, width)
+
+    with Scratch(docs.sparkSession, "spans") as scratch, releasing_shuffles(docs.sparkSession):
+        found = reduce(DataFrame.union, [scratch.keep(sweep(share)) for share in range(passes)])
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
+        return materialize(found.groupBy("doc_id").agg(spans))
 
 
 def _cut_out(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
@@ -157,9 +177,7 @@ def _cut_out(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
 
 
 def _cut(docs: DataFrame, carried: Column, width: int, layout: Layout) -> DataFrame:
-    with releasing_shuffles(docs.sparkSession):
-        spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        repeats = materialize(repeated_spans(docs, width, layout).groupBy("doc_id").agg(spans))
+    repeats = repeated_spans(docs, width, layout)
     rows = docs.select(F.col("doc_id").cast("long"), carried.alias("carried"), utf8())
     schema = StructType([*rows.schema[:2], *StructType.fromDDL(_CUT_SCHEMA)])
     return map_texts(rows.join(repeats, "doc_id", "left"), _cut_out, schema)
