@@ -22,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     grouped,
+    query,
     stopped_before_commit,
     write_table,
 )
