@@ -29,6 +29,8 @@ SENTENCE_ENDS = b".!?\n"
 
 # A candidate's likelihood ratio statistic must pass the chi-square test at 0.001.
 _LEAST_EVIDENCE = 10.8
+# In a large sample even everyday words pass that test, so it must also multiply the odds by this.
+_LEAST_ODDS_RATIO = 3
 _PENALTY_PER_TOXIC_EXAMPLE = 0.008
 _RIDGE = 0.001
 # ``opens`` marks the features with which a new sentence begins.
@@ -127,11 +129,12 @@ def _candidates(examples: DataFrame, max_features: int) -> pa.Table:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / rate)).otherwise(0)
 
     evidence = 2 * (surprise(toxic, base_rate) + surprise(clean, 1 - base_rate))
+    is_telling = toxic * (1 - base_rate) >= _LEAST_ODDS_RATIO * base_rate * clean
     return (
         map_texts(examples, _count_features, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > base_rate * (toxic + clean)) & (evidence >= _LEAST_EVIDENCE))
+        .where(is_telling & (evidence >= _LEAST_EVIDENCE))
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
@@ -165,12 +168,12 @@ def train(
 ) -> ToxicityModel:
     """Fit on the whole texts of up to ``max_documents`` ids with a ``labels.toxic``, drawn by hash.
 
-    Null labels are ignored, and a repeated id counts once. Without toxic examples every score is
-    close to zero.
+    Null labels are ignored, and copies of a text count once. Without toxic examples every score
+    is close to zero.
     """
     sample = document_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = docs.select("doc_id", utf8()).join(F.broadcast(sample), "doc_id")
-    once_each = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    once_each = labelled.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = scratch.keep(once_each)
         candidates = _candidates(examples, max_features)
