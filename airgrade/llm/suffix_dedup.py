@@ -39,7 +39,7 @@ class Layout:
 
     bucket_windows: int = 1 << 20
     fan_out: int = 1024
-    batch_bytes: int = 8 << 20
+    batch_bytes: int = 5 << 20
     # The most crowded anchors are looked for in a sample and sent to every task, 8 bytes each.
     sample_fraction: float = 1 / 64
     max_crowded_anchors: int = 1 << 20
