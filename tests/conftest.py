@@ -15,6 +15,8 @@ from tests.support import write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = local_settings(cores=os.cpu_count(), memory="4g") | {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": f"local[{os.cpu_count()},2]",
         "spark.sql.shuffle.partitions": "3",
         # No query here runs long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -127,6 +129,26 @@ def stopped_before_commit(table, after=0):
         yield
 
 
+@contextmanager
+def losing_first_attempts(spark):
+    """Lose the first attempt of every ``mapInArrow`` task, after it has had all its effects."""
+    map_in_arrow, retries = DataFrame.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def map_unreliably(frame, work, schema):
+        def attempt(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError("planned loss")
+            retries.add(1)
+
+        return map_in_arrow(frame, attempt, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "mapInArrow", map_unreliably)
+        yield
+    assert retries.value, "No task was tried again."
+
+
 @contextmanager
 def setting(spark, name, value):
     """Change a session setting for the length of a block."""

@@ -19,7 +19,13 @@ from airgrade.sources.tables import read_table
 from airgrade.sources.upserts import UpsertLog
 from airgrade.sources.workspace import Scratch, new_folder, shared_folder
 from tests import odd_tables
-from tests.support import assert_rows, grouped, setting, stopped_before_commit
+from tests.support import (
+    assert_rows,
+    grouped,
+    losing_first_attempts,
+    setting,
+    stopped_before_commit,
+)
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -41,8 +47,10 @@ def test_files_read_in_many_splits_are_numbered_like_small_ones(spark, tmp_path)
 
 def test_each_export_is_restored_once_with_its_kept_bytes(spark, odd_dir, tmp_path):
     folder, files = tmp_path / "with space", read_table(spark, odd_dir, "export_files")
-    for delivered in (files.where("file_id % 2 = 0"), files, files):
-        landing.restore_exports(delivered, str(folder))
+    with losing_first_attempts(spark):
+        landing.restore_exports(files.where("file_id % 2 = 0"), str(folder))
+    for _ in range(2):
+        landing.restore_exports(files, str(folder))
     assert sorted((path.name, path.read_bytes()) for path in folder.rglob("*.csv")) == sorted(
         (f"file-{file_id}_network-{network_id}_pair-{pair_id}.csv", content.encode())
         for file_id, network_id, pair_id, _, _, content in odd_tables.export_files()
