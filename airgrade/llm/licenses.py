@@ -1,31 +1,28 @@
 """Finding licence notices in documents, through a positional index of their rare words.
 
-Only the words of a template that are rarest in the corpus are looked up. Each hit, shifted by the
-word's place in the template, proposes where the notice starts. A proposal stands if the template's
-other words lie at their relative positions, give or take a few, and its key phrases are there word
-for word. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
+One pass counts in how many documents each word of the templates occurs. The templates are indexed
+by their words of highest IDF (see ``license_index``), and a second pass looks up each document's
+words there. A notice counts if its key phrases stand word for word and enough of its other words
+lie at their relative positions, give or take a few. Words are runs of ASCII letters, digits and
+non-ASCII characters, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.llm import arrays
 from airgrade.llm.batches import map_texts, utf8
+from airgrade.llm.license_index import UNKNOWN, TemplateIndex, vocabulary_of, word_numbers
 from airgrade.llm.license_templates import TEMPLATES, Template
-from airgrade.llm.postings import NOWHERE, Postings
 from airgrade.llm.words import LOWER_ALPHANUMERIC, split_words
 
 MIN_SCORE = 0.7
-# How many words a part of a notice may have moved through insertions and omissions.
-DRIFT = 8
 
 _MATCH_FIELDS = ["template", "label", "start", "end", "score"]
 _RESULT_SCHEMA = """
@@ -34,27 +31,6 @@ _RESULT_SCHEMA = """
 """
 
 
-@dataclass(frozen=True)
-class _Entry:
-    """A template as numbers into the vocabulary, their IDF, and the places of its key phrases."""
-
-    words: np.ndarray
-    weights: np.ndarray
-    key_phrases: list[range]
-
-
-def _tokens(text: str) -> list[bytes]:
-    return text.encode().translate(LOWER_ALPHANUMERIC).split()
-
-
-def _place_of(phrase: str, template: Template) -> range:
-    words, part = _tokens(template.text), _tokens(phrase)
-    for start in range(len(words)):
-        if part and words[start : start + len(part)] == part:
-            return range(start, start + len(part))
-    raise ValueError(f"A template for {template.label} lacks its key phrase {phrase!r}.")
-
-
 def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed IDF of some words over all documents."""
     # One more number than the vocabulary has stands for the documents themselves.
@@ -62,8 +38,8 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
 
     def count(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
         words = split_words(texts, LOWER_ALPHANUMERIC)
-        numbers = pc.index_in(words.terms, vocabulary).fill_null(every).to_numpy()[words.codes]
-        known = numbers < every
+        numbers = word_numbers(words, vocabulary)
+        known = numbers != UNKNOWN
         pairs = np.unique(arrays.owners(words.per_text())[known] * every + numbers[known])
         counts = np.append(np.bincount(pairs % every, minlength=every), len(texts))
         return [np.flatnonzero(counts), counts[counts > 0]]
@@ -75,41 +51,6 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
     return 1 + np.log((1 + frequencies[every]) / (1 + frequencies[:every]))
 
 
-def _phrase_starts(postings: Postings, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Where some words stand in a row, found from the one of highest IDF, then ``NOWHERE``."""
-    rarest, *others = np.argsort(-weights, kind="stable")
-    starts = postings.occurrences(codes[[rarest]])[1] - rarest
-    for offset in others:
-        starts = starts[postings.seek(codes[offset], starts + offset) == starts + offset]
-    whole = postings.doc_at(starts) == postings.doc_at(starts + len(codes) - 1)
-    return np.append(starts[whole], NOWHERE)
-
-
-def _match(
-    entry: _Entry, postings: Postings, codes: np.ndarray, min_score: float
-) -> tuple[np.ndarray, ...]:
-    """The document, first word, end and score of each occurrence of one template."""
-    lead, *others = sorted(entry.key_phrases, key=lambda place: -entry.weights[place].max())
-    hits = _phrase_starts(postings, codes[lead], entry.weights[lead])[:-1]
-    origin, doc = hits - lead.start, postings.doc_at(hits)
-    first, end = postings.doc_bounds[doc], postings.doc_bounds[doc + 1]
-
-    valid = np.ones(len(hits), bool)
-    for place in others:
-        starts = _phrase_starts(postings, codes[place], entry.weights[place])
-        expected = origin + place.start
-        nearest = starts[np.searchsorted(starts, np.maximum(expected - DRIFT, first))]
-        valid &= nearest < np.minimum(expected + DRIFT + 1, end)
-
-    expected = origin[:, None] + np.arange(len(codes))
-    nearest = postings.seek(codes, np.maximum(expected - DRIFT, first[:, None]))
-    missing = nearest >= np.minimum(expected + DRIFT + 1, end[:, None])
-    scores = 1 - missing @ entry.weights / entry.weights.sum()
-    valid &= scores >= min_score
-    span = np.maximum(origin, first) - first, np.minimum(origin + len(codes), end) - first
-    return doc[valid], span[0][valid], span[1][valid], scores[valid]
-
-
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
 ) -> DataFrame:
@@ -120,24 +61,16 @@ def scan_licenses(
     has the distinct sorted labels and the best score of its matches. A null or empty text has no
     words, no matches and score 0. Ids pass through, null or repeated.
     """
-    numbers: dict[bytes, int] = {}
-    spelled = [[numbers.setdefault(w, len(numbers)) for w in _tokens(t.text)] for t in templates]
-    places = [[_place_of(phrase, t) for phrase in t.key_phrases or [t.text]] for t in templates]
-    vocabulary = pa.array(list(numbers), pa.large_binary())
-    idf = inverse_document_frequencies(docs, vocabulary)
-    entries = [_Entry(np.array(words), idf[words], keys) for words, keys in zip(spelled, places)]
-    labels = pa.array([template.label for template in templates])
+    index = TemplateIndex(templates, inverse_document_frequencies(docs, vocabulary_of(templates)))
+    labels = pa.array([template.label for template in templates], pa.string())
 
     def scan(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
         words = split_words(texts, LOWER_ALPHANUMERIC)
-        postings = Postings.of(words)
-        codes = postings.codes(vocabulary)
-        found = [_match(entry, postings, codes[entry.words], min_score) for entry in entries]
-        template = arrays.owners(np.array([len(columns[0]) for columns in found]))
-        doc, start, end, scores = map(np.concatenate, zip(*found))
-        fields = [template, labels.take(template), start, end, scores]
-        matches = pa.StructArray.from_arrays(fields, _MATCH_FIELDS).take(np.lexsort((start, doc)))
-        counts = np.bincount(doc, minlength=len(texts))
+        found = index.find(words, min_score)
+        template = pa.array(found["template"])
+        fields = [template, labels.take(template), found["start"], found["end"], found["score"]]
+        matches = pa.StructArray.from_arrays(fields, _MATCH_FIELDS)
+        counts = np.bincount(found["doc"], minlength=len(texts))
         return [rows["doc_id"], words.per_text(), arrays.list_array(matches, counts)]
 
     return map_texts(docs.select("doc_id", utf8()), scan, _RESULT_SCHEMA).withColumns(

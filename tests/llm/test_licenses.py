@@ -91,6 +91,22 @@ def test_own_templates_and_odd_ids(spark):
     assert_rows(found, [match, *[(1, 0, [], [], 0.0)] * 2])
 
 
+def test_thousands_of_templates_that_share_words_stay_apart(spark):
+    templates = [Template(str(n), f"terms a{n % 50} b{n // 50} apply") for n in range(5000)]
+    texts = ["terms a7 b3 apply; terms a3 b7 apply", "terms b3 a7 apply", "a7 b3 apply", "terms a7"]
+    found = scan_licenses(documents(spark, texts), templates).select("doc_id", "labels")
+    assert_rows(found, [(0, ["157", "353"]), (1, []), (2, []), (3, [])])
+
+
+def test_a_text_of_nothing_but_notices_gives_every_place(spark):
+    [row] = scan_licenses(documents(spark, ["CC BY-NC " * 40_000])).select("matches.start").first()
+    assert row == list(range(0, 120_000, 3))
+
+
+def test_without_templates_nothing_matches(spark):
+    assert_rows(scan_licenses(documents(spark, ["CC BY-NC"]), []), [(0, 3, [], [], 0.0)])
+
+
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, []), [Template("house", "House rules", ("garden",))])
