@@ -31,6 +31,8 @@ SENTENCE_ENDS = b".!?\n"
 _LEAST_EVIDENCE = 10.8
 # In a large sample even everyday words pass that test, so it must also multiply the odds by this.
 _LEAST_ODDS_RATIO = 3
+# A document speaks for a stem once for each different word that has it, up to this many times.
+_MOST_FORMS = 3
 _PENALTY_PER_TOXIC_EXAMPLE = 0.008
 _RIDGE = 0.001
 # ``opens`` marks the features with which a new sentence begins.
@@ -84,17 +86,24 @@ def _term_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return term, features[term, kind]
 
 
+def _tally(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two numbers, in order, and how often each occurs."""
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def _present(
     words: Words, unit_of_word: np.ndarray, term: np.ndarray, feature: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a unit of text and a feature number, given such pairs for the terms."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a unit of text and a feature number, given such pairs for the terms.
+
+    The third array counts the unit's different words that have the feature.
+    """
     per_term = np.bincount(term, minlength=len(words.terms))
     marked = np.flatnonzero(per_term[words.codes])
-    codes = words.codes[marked]
+    units, codes, _ = _tally(unit_of_word[marked], words.codes[marked])
     found = feature[arrays.ranges(arrays.offsets(per_term)[codes], per_term[codes])]
-    pairs = np.sort(np.repeat(unit_of_word[marked], per_term[codes]) << 32 | found)
-    pairs = pairs[arrays.changes(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return _tally(np.repeat(units, per_term[codes]), found)
 
 
 def _sentence_features(
@@ -105,7 +114,9 @@ def _sentence_features(
     sentences = _Sentences.of(texts, words)
     term, features = _term_features(words)
     number = pc.index_in(pa.array(features), pa.array(chosen)).fill_null(-1).to_numpy()
-    return sentences, *_present(words, sentences.of_word, term[number >= 0], number[number >= 0])
+    known = number >= 0
+    sentence, feature, _ = _present(words, sentences.of_word, term[known], number[known])
+    return sentences, sentence, feature
 
 
 def _count_features(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
@@ -113,10 +124,11 @@ def _count_features(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
     term, features = _term_features(words)
     distinct = pa.array(features).dictionary_encode()
     features, numbers = distinct.dictionary, distinct.indices.to_numpy()
-    doc, number = _present(words, arrays.owners(words.per_text()), term, numbers)
+    doc, number, forms = _present(words, arrays.owners(words.per_text()), term, numbers)
     toxic = rows["label"].to_numpy(zero_copy_only=False)[doc]
-    counts = (np.bincount(number[side], minlength=len(features)) for side in (toxic, ~toxic))
-    return [features, *counts]
+    votes = np.minimum(forms, _MOST_FORMS)
+    counts = (np.bincount(number, votes * side, len(features)) for side in (toxic, ~toxic))
+    return [features, *(count.astype(np.int64) for count in counts)]
 
 
 def _candidates(examples: DataFrame, max_features: int) -> pa.Table:

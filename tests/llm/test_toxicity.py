@@ -41,6 +41,15 @@ def test_the_offending_sentence_is_located_in_a_long_text(spark, model):
     assert found.text == toxic.encode()[found.start : found.end].decode() == insult("ish")
 
 
+def test_a_stem_is_learned_from_two_documents_that_inflect_it(spark):
+    texts = [sentences(n, 8) for n in range(20)]
+    texts += [" ".join(map(insult, endings)) for endings in (["en", "is", "u"], ["a", "os", "y"])]
+    labels = table(spark, "labels", [(n, None, int(n >= 20)) for n in range(22)])
+    model = toxicity.train(documents(spark, texts), labels)
+    scored = by_id(toxicity.score(documents(spark, [sentences("new", 8), insult("lich")]), model))
+    assert scored[0].score < 0.1 and scored[1].score > 0.5
+
+
 def test_a_document_s_score_is_the_noisy_or_of_its_sentences(spark):
     model = toxicity.ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=-1.0, leak=-2.0)
     row = toxicity.score(documents(spark, ["One. Two!? ...\nthree"]), model, threshold=0).first()
