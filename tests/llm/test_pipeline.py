@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import nullcontext
 
 import pytest
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from airgrade.llm import queries
 from tests.llm.samples import ODD_TEXTS, prose, table, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, losing_first_attempts
 
 PASSAGE, QUESTION = prose("passage", 60), prose("question", 20)
 CLEAN = {n: prose(n, 80) for n in range(100)}
@@ -32,12 +33,14 @@ def data_dir(spark, tmp_path):
     return write_tables(tmp_path, documents=ROWS, labels=labels, benchmark=[(1, QUESTION)])
 
 
-def test_each_stage_s_decisions_reach_the_token_ids(spark, data_dir):
+@pytest.mark.parametrize("mishaps", [nullcontext, losing_first_attempts], ids=["calm", "retried"])
+def test_each_stage_s_decisions_reach_the_token_ids(spark, data_dir, mishaps):
     survivors = CLEAN | {202: PLANTED[202], 203: f"{prose(203, 70)}-", 205: PLANTED[205]}
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     encodings = library.encode_batch(list(survivors.values()), add_special_tokens=False)
     expected = zip(survivors, (encoding.ids for encoding in encodings))
-    assert_rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "ids"), expected)
+    with mishaps(spark):
+        assert_rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "ids"), expected)
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])

@@ -12,7 +12,7 @@ import zstandard
 
 from airgrade.llm import queries, queries_sql, warc, warc_format
 from tests.llm.samples import assert_equals_sql, prose, table, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, losing_first_attempts
 
 DICTIONARY = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: http://example.org/\r\n" * 3
 RECORD = (
@@ -108,3 +108,10 @@ def test_the_query_equals_its_sql(spark, small_dir, tmp_path):
     for data_dir in (small_dir, write_tables(tmp_path, pages=PAGES)):
         records = queries.archive_round_trip(spark, data_dir)
         assert_equals_sql(records, data_dir, queries_sql.ARCHIVE_ROUND_TRIP)
+
+
+def test_a_repeated_task_leaves_each_record_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, pages=PAGES)
+    with losing_first_attempts(spark):
+        pages = queries.archive_round_trip(spark, data_dir)
+        assert_equals_sql(pages, data_dir, queries_sql.ARCHIVE_ROUND_TRIP)
