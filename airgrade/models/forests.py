@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
 from airgrade.layout import BANDS, FEATURES, SEED
+from airgrade.models.counted_forest import fit_counted
 from airgrade.models.features import assemble_features
-from airgrade.models.training_set import labels_in_use, training_set
+from airgrade.models.training_set import MAX_UNCOUNTED_ROWS, labels_in_use, training_set
+from airgrade.models.tree_levels import Recipe
 
 Forest = RandomForestClassificationModel
 
@@ -64,6 +70,37 @@ def labelled_vectors(
     )
 
 
+def _categories(rows: DataFrame, features: Sequence[str]) -> tuple[int, ...]:
+    """The number of categories of each indexed feature, and 0 for every other."""
+    attributes = (rows.schema[name].metadata.get("ml_attr", {}) for name in features)
+    return tuple(len(attribute.get("vals", ())) for attribute in attributes)
+
+
+def fit_model(
+    estimator: Estimator, vectors: DataFrame, features: Sequence[str] = FEATURES
+) -> Model:
+    """Fit an estimator on all rows of :func:`labelled_vectors`.
+
+    On a large table a Gini forest or tree is grown by :func:`fit_counted`, with the estimator's
+    size, bins and seed. The method is the same, the random draws are others.
+    """
+    is_forest = isinstance(estimator, RandomForestClassifier)
+    has_trees = is_forest or isinstance(estimator, DecisionTreeClassifier)
+    depth = estimator.getMaxDepth() if has_trees else 0
+    if not depth or (n_rows := vectors.count()) <= MAX_UNCOUNTED_ROWS:
+        return estimator.fit(vectors)
+    recipe = Recipe(
+        num_trees=estimator.getNumTrees() if is_forest else 1,
+        max_depth=depth,
+        n_bins=estimator.getMaxBins(),
+        n_classes=vectors.schema["label"].metadata["ml_attr"]["num_vals"],
+        categories=_categories(vectors, features),
+        bootstrap=is_forest and estimator.getBootstrap(),
+        seed=estimator.getSeed() % 2**63,
+    )
+    return fit_counted(vectors, features, n_rows, recipe)
+
+
 def fit_per_target(
     rows: DataFrame,
     labels: Sequence[str],
@@ -75,13 +112,12 @@ def fit_per_target(
 
     A column without any label gets no forest. Every category of an indexed feature keeps a bin.
     """
-    attributes = (rows.schema[name].metadata.get("ml_attr", {}) for name in features)
-    bins = max(BINS, *(len(attribute.get("vals", ())) for attribute in attributes))
+    bins = max(BINS, *_categories(rows, features))
     with training_set(rows, labels, features) as train:
 
         def fit(label: str) -> Forest:
             vectors = labelled_vectors(train, label, features, classes)
-            return forest_estimator(size, bins=bins).fit(vectors)
+            return fit_model(forest_estimator(size, bins=bins), vectors, features)
 
         return in_parallel(rows.sparkSession, fit, labels_in_use(train, labels))
 

@@ -21,6 +21,7 @@ from airgrade.models.forests import (
     DEEP,
     SHALLOW,
     Forest,
+    fit_model,
     fit_per_target,
     forest_estimator,
     labelled_vectors,
@@ -199,7 +200,7 @@ def compare_model_families(
 
         def fit(trial: tuple[str, str]) -> Model:
             family, label = trial
-            return families[family].copy().fit(labelled_vectors(train, label))
+            return fit_model(families[family].copy(), labelled_vectors(train, label))
 
         models = in_parallel(spark, fit, product(families, labels_in_use(train, LABELS)))
 
