@@ -22,7 +22,14 @@ from airgrade.functions.draws import fold_number
 from airgrade.functions.numbers import SIGNIFICANT_DECIMALS
 from airgrade.layout import BAND_EDGES, BANDS, FEATURES, FOLDS, SEED, SITES
 from airgrade.models.features import LABELS
-from airgrade.models.forests import SHALLOW, Forest, ForestSize, forest_estimator, labelled_vectors
+from airgrade.models.forests import (
+    SHALLOW,
+    Forest,
+    ForestSize,
+    fit_model,
+    forest_estimator,
+    labelled_vectors,
+)
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.training_set import labels_in_use, training_set
 from airgrade.operators.evaluation import model_metrics
@@ -78,7 +85,12 @@ def _add_votes(forest: Forest, scored: DataFrame, prediction: str) -> DataFrame:
 
 
 def _assess_fold(
-    vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int], classes: int
+    vectors: DataFrame,
+    fold: int,
+    depth: int,
+    tree_counts: Sequence[int],
+    features: Sequence[str],
+    classes: int,
 ) -> dict[int, Assessment]:
     """Grow one forest without ``fold`` and assess it on that fold at each of ``tree_counts``."""
     in_fold = F.col("fold") == fold
@@ -86,7 +98,7 @@ def _assess_fold(
     total_importances, importances = 0.0, {}
     for grown, n_trees in pairwise([0, *sorted(tree_counts)]):
         estimator = forest_estimator(ForestSize(n_trees - grown, depth), seed=SEED + grown)
-        addition = estimator.fit(vectors.where(~in_fold))
+        addition = fit_model(estimator, vectors.where(~in_fold), features)
         scored = _add_votes(addition, scored, prediction=str(n_trees))
         total_importances += (n_trees - grown) * addition.featureImportances.toArray()
         importances[n_trees] = total_importances / n_trees
@@ -114,7 +126,8 @@ def cross_validate(
 
     def assess(trial: tuple[int, int]) -> dict[int, Assessment]:
         depth, fold = trial
-        return _assess_fold(vectors, fold, depth, [n for n, d in candidates if d == depth], classes)
+        tree_counts = [n for n, d in candidates if d == depth]
+        return _assess_fold(vectors, fold, depth, tree_counts, features, classes)
 
     deepest_first = sorted({size.max_depth for size in candidates}, reverse=True)
     trials = in_parallel(train.sparkSession, assess, product(deepest_first, range(FOLDS)))
@@ -136,7 +149,8 @@ def best_model(
 ) -> tuple[ForestSize, Forest]:
     """The candidate with the highest score, refitted on all rows. Ties go to the smaller forest."""
     best = max(sorted(scores), key=lambda size: scores[size] or 0.0)
-    return best, forest_estimator(best).fit(labelled_vectors(train, label, features, classes))
+    vectors = labelled_vectors(train, label, features, classes)
+    return best, fit_model(forest_estimator(best), vectors, features)
 
 
 def _labelled_sites(train: DataFrame) -> list[str]:
