@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airgrade.functions.text import text_lines
 from airgrade.sources.filesystem import FileGroup, as_pattern, bounded_groups
-from airgrade.sources.workspace import new_folder
+from airgrade.sources.workspace import new_folder, with_settings
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 FILES_PER_LISTING = 100_000
@@ -130,6 +131,21 @@ def number_lines(
     return _read_in_groups(spark, path, read, files_per_listing)
 
 
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which to run a stream of many small files.
+
+    By default Spark looks up each file of a batch in a task of its own and reads 32 in one, and
+    every task sends back a report that is far larger than a file's entry.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return with_settings(spark, settings)
+
+
 def stream_pieces(
     spark: SparkSession, path: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ from airgrade.sources.filesystem import locate
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session and setting: how many blocks rely on its changed value, and its value before them.
+_changed: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -70,14 +75,28 @@ class Scratch:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free each action's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. Of blocks that overlap, the last to end undoes it."""
+    with _settings_lock:
+        for name, value in settings.items():
+            users, before = _changed.get((spark, name)) or (0, spark.conf.get(name))
+            spark.conf.set(name, value)
+            _changed[spark, name] = users + 1, before
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _settings_lock:
+            for name in settings:
+                users, before = _changed.pop((spark, name))
+                if users > 1:
+                    _changed[spark, name] = users - 1, before
+                else:
+                    spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each action's shuffle files as it ends, not at some later garbage collection."""
+    return with_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airgrade.operators.cleaning import BY_OUTCOME, accepted, check_export_lines
 from airgrade.operators.labelling import with_bands
 from airgrade.sources.landing import export_ids, restored_landing
-from airgrade.sources.lines import number_pieces, stream_pieces
+from airgrade.sources.lines import many_files_per_task, number_pieces, stream_pieces
 from airgrade.sources.store import append_once, read_appended
 from airgrade.sources.tables import FILES_PER_BATCH
 from airgrade.sources.workspace import cached, new_folder
@@ -39,6 +39,7 @@ def stream_export_files(
     """Clean and band the exports that are new in a landing folder; return all accepted so far."""
     out_dir = out_dir or new_folder(spark, "export-stream")
     landing_dir = landing_dir or restored_landing(spark, data_dir, out_dir)
-    pieces = stream_pieces(spark, landing_dir, FILES_PER_BATCH)
-    start_export_intake(pieces, out_dir).awaitTermination()
+    with many_files_per_task(spark):
+        pieces = stream_pieces(spark, landing_dir, FILES_PER_BATCH)
+        start_export_intake(pieces, out_dir).awaitTermination()
     return accepted(read_appended(spark, f"{out_dir}/lines", _BANDED_LINES))
