@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.functions.bands import risk_band
@@ -20,7 +21,7 @@ from airgrade.operators.cleaning import (
     quarantined,
     with_outcome,
 )
-from airgrade.operators.sites import by_site
+from airgrade.operators.sites import by_site, site_columns
 from airgrade.operators.versions import SITE_KEY
 from airgrade.sources.landing import export_lines
 from airgrade.sources.store import publish
@@ -34,6 +35,8 @@ SOURCES = {
     "staged": ("staged_id", "received_at"),
     "live": ("message_id", "arrived_at"),
 }
+_ORDER = ("delivered_at", "rank", "source_id", "line_no")
+_VALUES = ("co", "flag", "co_8h")
 
 
 def _checked_sources(
@@ -53,8 +56,10 @@ def _checked_sources(
         "co_8h": F.lit(None).cast("double"),
     }
     messages = feed.drop("note").distinct().withColumns(as_fields)
+    # Stored apart from the files' text, the times have a known size and can be broadcast.
+    receipts = scratch.keep(files.select("file_id", "received_at"))
     return {
-        "export": lines.join(files.select("file_id", "received_at"), "file_id"),
+        "export": lines.join(receipts, "file_id"),
         "archive": with_outcome(archive, clock_fault()),
         "staged": scratch.keep(check_staged_rows(use_all_cores(staged))),
         "live": with_outcome(messages, clock_fault().when(~F.col("site").isin(*SITES), "bad_site")),
@@ -74,17 +79,46 @@ def _with_origin(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumn("origin", origin)
 
 
-def _site_versions(rows: DataFrame) -> DataFrame:
-    if "site" not in rows.columns:
-        rows = by_site(rows, ["pair_id", "obs_date", "obs_time", "origin"], ["co", "co_8h", "flag"])
-    values = F.struct(
-        "origin.source",
-        finite("co").alias("co"),
-        F.coalesce("flag", F.lit(DEFAULT_FLAG)).alias("flag"),
-        finite("co_8h").alias("supplied_8h"),
-    )
+def _versions(rows: DataFrame) -> DataFrame:
+    """Each row as a version of its pair's hour: in ``both``, or under its one site's letter."""
+    order = [f"origin.{name}" for name in _ORDER]
+    if "site" in rows.columns:
+        version = F.struct(*order, *_VALUES)
+        versions = [F.when(F.col("site") == site, version).alias(site) for site in SITES]
+    else:
+        versions = [F.struct(*order, *site_columns(_VALUES)).alias("both")]
     hour = hour_index("obs_date", F.col("obs_time")).alias("hour")
-    return rows.select(*SITE_KEY, hour, "origin", values.alias("values"))
+    return rows.select("pair_id", hour, *versions)
+
+
+def _winners(sources: Iterable[DataFrame]) -> DataFrame:
+    """Each site-hour's latest version. Side-by-side rows are shuffled once for both sites."""
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    hours = (
+        reduce(union, map(_versions, sources))
+        .groupBy("pair_id", "hour")
+        .agg(
+            *[F.max(name).alias(name) for name in ("both", *SITES)],
+            *[(F.count("both") + F.count(site)).alias(f"n_versions_{site}") for site in SITES],
+        )
+    )
+
+    def latest(site: str) -> Column:
+        own = [F.col(f"both.{name}_{site}").alias(name) for name in _VALUES]
+        side = F.struct(*[f"both.{name}" for name in _ORDER], *own)
+        return F.greatest(F.when(F.isnotnull("both"), side), site)
+
+    decided = hours.withColumns({f"winner_{site}": latest(site) for site in SITES})
+    sites = by_site(decided, ["pair_id", "hour"], ["n_versions", "winner"])
+    return sites.where(F.col("n_versions") > 0).select(
+        *SITE_KEY,
+        "hour",
+        "n_versions",
+        F.lit(list(SOURCES))[F.col("winner.rank")].alias("source"),
+        finite("winner.co").alias("co"),
+        F.coalesce("winner.flag", F.lit(DEFAULT_FLAG)).alias("flag"),
+        finite("winner.co_8h").alias("supplied_8h"),
+    )
 
 
 def consolidate_site_history(
@@ -103,12 +137,7 @@ def consolidate_site_history(
         unusable = reduce(DataFrame.union, (quarantined(rows).select(place) for rows in checked))
         publish(unusable, f"{out_dir}/quarantine")
 
-        winners = (
-            reduce(DataFrame.union, (_site_versions(accepted(rows)) for rows in checked))
-            .groupBy(*SITE_KEY, "hour")
-            .agg(F.count("*").alias("n_versions"), F.max_by("values", "origin").alias("values"))
-            .select(*SITE_KEY, "hour", "n_versions", "values.*")
-        )
+        winners = _winners(map(accepted, checked))
         co_8h = F.coalesce("supplied_8h", "co_8h")
         history = series.with_hour_at(
             series.rolling_average(winners),
