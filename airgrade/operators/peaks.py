@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airgrade.functions.bands import band_name, risk_band
 from airgrade.functions.clock import has_hour
 from airgrade.functions.numbers import finite
-from airgrade.operators.sites import by_site
+from airgrade.operators.sites import by_site, site_columns
 from airgrade.operators.versions import ARCHIVE_ORDER, HOUR_KEY, SITE_KEY, newest
 
 PEAKS_SCHEMA = """
@@ -24,8 +24,10 @@ _DAY_KEY = (*SITE_KEY, "obs_date")
 
 
 def hour_versions(archive_rows: DataFrame) -> DataFrame:
-    """Each site's 8-hour value in each dated archive row, with the row's version."""
-    sites = by_site(archive_rows.where(has_hour()), [*HOUR_KEY, *ARCHIVE_ORDER], ["co_8h"])
+    """Each site's 8-hour value in each hour's newest archive row, with the row's version."""
+    shared = [*HOUR_KEY, *ARCHIVE_ORDER]
+    dated = archive_rows.where(has_hour()).select(*shared, *site_columns(["co_8h"]))
+    sites = by_site(newest(dated, HOUR_KEY, ARCHIVE_ORDER), shared, ["co_8h"])
     return sites.withColumn("co_8h", finite("co_8h"))
 
 
@@ -37,8 +39,10 @@ def stored_hour_versions(peaks: DataFrame) -> DataFrame:
 def daily_peaks(versions: DataFrame) -> DataFrame:
     """Each site's highest current 8-hour value per day, with its earliest hour and its band."""
     height = F.when(F.isnotnull("co_8h"), F.struct("co_8h", -F.col("obs_time")))
+    # One shuffle serves both groupings. An hour has a stored and a new version at most.
+    by_day = versions.repartition("pair_id", "obs_date")
     return (
-        newest(versions, [*_DAY_KEY, "obs_time"], ARCHIVE_ORDER)
+        newest(by_day, [*_DAY_KEY, "obs_time"], ARCHIVE_ORDER)
         .groupBy(*_DAY_KEY)
         .agg(
             F.count("co_8h").cast("int").alias("n_hours"),
