@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airgrade.sources.filesystem import glob, touch
+from airgrade.sources.workspace import with_settings
 
 COMMIT_MARKER = "_COMMITTED"
+# With one open file, a task would buffer and sort all its rows just to part them into a few folders.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 Schema = StructType | str
 
@@ -86,7 +89,8 @@ def read_folders(
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame as the table's new content and return it as stored."""
     spark = frame.sparkSession
-    with new_version(spark, path) as folder:
+    settings = _OPEN_FILES if partition_by else {}
+    with new_version(spark, path) as folder, with_settings(spark, settings):
         frame.write.partitionBy(*partition_by).parquet(folder)
     return read_folders(spark, path, [folder], frame.schema)
 
