@@ -11,7 +11,7 @@ from airgrade.functions.text import text_lines
 from airgrade.operators.cleaning import BY_OUTCOME, check_export_lines
 from airgrade.operators.joins import new_rows
 from airgrade.sources.lines import explode_lines
-from airgrade.sources.store import committed_versions, new_version, read_folders
+from airgrade.sources.store import committed_versions, new_version, read_folders, write_folder
 from airgrade.sources.tables import use_all_cores
 from airgrade.sources.workspace import cached
 
@@ -55,7 +55,7 @@ class ExportLoader:
             new_files = use_all_cores(pending).join(originals, "file_id", "semi")
             checked = check_export_lines(explode_lines(new_files))
             with new_version(self.spark, self.path) as folder:
-                checked.write.partitionBy(*BY_OUTCOME).parquet(f"{folder}/part=lines")
+                write_folder(checked, f"{folder}/part=lines", BY_OUTCOME)
                 stored = self.spark.read.schema(checked.schema).parquet(f"{folder}/part=lines")
                 _with_line_counts(receipts, stored).write.parquet(f"{folder}/part=ledger")
 

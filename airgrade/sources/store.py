@@ -86,12 +86,17 @@ def read_folders(
     return reader.schema(schema).parquet(*folders).select(*_fields(schema).names)
 
 
+def write_folder(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Partitioned writes must all come here: their setting may not end early."""
+    with with_settings(frame.sparkSession, _OPEN_FILES if partition_by else {}):
+        frame.write.partitionBy(*partition_by).parquet(folder)
+
+
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame as the table's new content and return it as stored."""
     spark = frame.sparkSession
-    settings = _OPEN_FILES if partition_by else {}
-    with new_version(spark, path) as folder, with_settings(spark, settings):
-        frame.write.partitionBy(*partition_by).parquet(folder)
+    with new_version(spark, path) as folder:
+        write_folder(frame, folder, partition_by)
     return read_folders(spark, path, [folder], frame.schema)
 
 

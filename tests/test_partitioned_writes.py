@@ -15,11 +15,12 @@ from tests.support import assert_rows
 
 def test_files_are_begun_before_a_task_has_seen_all_its_rows(spark, out_dir):
     def watch(batches):
-        yield from batches
+        for batch in batches:
+            yield batch
         deadline = time.monotonic() + 30
         while time.monotonic() < deadline:
             if len(list(Path(out_dir).rglob("part-*.parquet"))) == 3:
-                yield pa.record_batch({"id": [0]})
+                yield pa.record_batch({"id": [0]}, schema=batch.schema)
                 return
             time.sleep(0.1)
 
