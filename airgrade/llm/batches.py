@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -35,6 +37,29 @@ def to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches for as long as they stay within ``limit`` bytes together."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+        if batch.nbytes >= limit:
+            yield batch
+        else:
+            waiting.append(batch)
+            size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_partitions(
     frame: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
@@ -44,8 +69,8 @@ def map_partitions(
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield to_batch(columns, target)
+        yield from (to_batch(columns, target) for columns in work(batches))
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -62,7 +87,7 @@ def map_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
+        for batch in _gathered(batches, batch_bytes):
             for stretch in even_slices(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
                 rows = batch[stretch]
                 yield work(rows, rows["text"].to_pylist())

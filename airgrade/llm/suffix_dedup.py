@@ -80,8 +80,10 @@ def _deal(
     radix = math.ceil(buckets ** (1 / passes))
 
     def first_pass(rows: pa.RecordBatch, batch: list[bytes]) -> Sequence:
-        found = cut(rows["doc_id"].to_numpy(), batch)
-        return fragments.pack(fragments.combine(found, buckets), radix ** (passes - 1))
+        found = fragments.combine(cut(rows["doc_id"].to_numpy(), batch), buckets)
+        # What Arrow keeps of the table of copies is of no use to NumPy.
+        pa.default_memory_pool().release_unused()
+        return fragments.pack(found, radix ** (passes - 1))
 
     def next_pass(blocks: DataFrame, buckets_per_route: int) -> DataFrame:
         def deal_again(found: Fragments) -> Sequence:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrade.llm import decontamination, near_dedup, quality, queries, suffix_dedup
 from airgrade.llm.corpus import read_corpus
-from airgrade.sources.workspace import Scratch, materialize
+from airgrade.sources.workspace import Scratch, in_small_transfers, materialize, small_transfers
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,22 +20,24 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80 percent of their 5-word shingles."""
-    return near_dedup.drop_near_duplicates(docs)
+    with small_transfers(spark):
+        return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out of each text the passages of 50 bytes or more that an earlier document contains."""
-    return suffix_dedup.drop_repeated_passages(docs)
+    return in_small_transfers(spark, lambda: suffix_dedup.drop_repeated_passages(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain ten consecutive words of a ``benchmark`` item."""
-    return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    with small_transfers(spark):
+        return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their count and digests of them and of their decoding."""
-    return queries.tokenized(docs)
+    return in_small_transfers(spark, lambda: queries.tokenized(docs))
 
 
 STAGES = [
@@ -51,7 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder and read back."""
     docs = read_corpus(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with Scratch(spark, "corpus") as scratch:
+    with Scratch(spark, "corpus") as scratch, small_transfers(spark):
         for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
