@@ -109,8 +109,10 @@ def _next_levels(
 
     def count(part: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
         own = list(part)
-        for tree, levels in growing.items():
-            yield tree, tree_levels.count_level(own, tree, levels, recipe)
+        masks = tree_levels.top_masks(growing.values(), len(recipe.categories), recipe.n_bins)
+        nodes = [tree_levels.top_nodes(block.bins, masks) for block in own]
+        for (tree, levels), *tops in zip(growing.items(), *nodes):
+            yield tree, tree_levels.count_level(own, tops, tree, levels, recipe)
 
     def split(total: tuple[int, np.ndarray]) -> tuple[int, Level]:
         tree, counts = total

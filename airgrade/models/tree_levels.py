@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
 
 # The arrays of so many cells stay in the processor's cache.
 BLOCK_CELLS = 32_768
+_MASKS_AT_ONCE = 16_384
+# So many levels lead to at most 64 nodes, one for each bit of a word.
+TOP_LEVELS = 6
 
 
 class Recipe(NamedTuple):
@@ -57,7 +62,8 @@ class Level(NamedTuple):
         n_open = self.is_open.sum()
         children = np.where(self.is_open, self.is_open.cumsum().reshape(-1, 2) - 1, n_open)
         by_bin = np.where(self.goes_right, children[:, 1:], children[:, :1])
-        return np.append(self.feature, 0), np.append(by_bin, [n_open] * by_bin.shape[1])
+        child = np.append(by_bin, [n_open] * by_bin.shape[1]).astype(np.min_scalar_type(n_open))
+        return np.append(self.feature, 0).astype(np.intp), child
 
 
 def draw_blocks(cells: np.ndarray, sizes: np.ndarray, part: int, recipe: Recipe) -> Iterator[Block]:
@@ -74,22 +80,88 @@ def draw_blocks(cells: np.ndarray, sizes: np.ndarray, part: int, recipe: Recipe)
         yield Block(block[:, :-1].copy(), block[:, -1].copy(), compact)
 
 
+def top_masks(trees: Iterable[Sequence[Level]], n_features: int, n_bins: int) -> np.ndarray:
+    """By feature, bin and tree: a bit for each open node below the top levels that admits it."""
+    masks = []
+    for levels in trees:
+        admits = np.ones((1, n_features, n_bins), bool)
+        for level in levels[:TOP_LEVELS]:
+            sides = np.stack([~level.goes_right, level.goes_right], axis=1)
+            admits = np.stack([admits, admits], axis=1)
+            admits[np.arange(len(admits)), :, level.feature] &= sides
+            admits = admits[level.is_open]
+        bits = np.uint64(1) << np.arange(len(admits), dtype=np.uint64)
+        masks.append((admits * bits[:, None, None]).sum(axis=0))
+    return np.stack(masks, axis=2).astype(np.min_scalar_type(np.max(masks)))
+
+
+def top_nodes(bins: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """By tree and cell: the node of :func:`top_masks` that admits all the cell's bins.
+
+    A cell that has already met a leaf gets a number beyond the open nodes.
+    """
+    n_trees = masks.shape[2]
+    nodes, step = np.empty((n_trees, len(bins)), np.uint8), math.ceil(_MASKS_AT_ONCE / n_trees)
+    for start in range(0, len(bins), step):
+        columns = bins[start : start + step].T
+        admitted = reduce(iand, (mask.take(own, axis=0) for mask, own in zip(masks, columns)))
+        nodes[:, start : start + step] = np.bitwise_count(admitted - 1).T
+    return nodes
+
+
+def descend(
+    bins: np.ndarray,
+    starts: np.ndarray,
+    node: np.ndarray,
+    routes: Sequence[tuple],
+    n_bins: int,
+    spare: np.ndarray,
+) -> None:
+    """Move the ``node`` of the cells whose bins lie at ``starts`` down some levels' ``routes``."""
+    for feature, child in routes:
+        own = _bin_of(feature, node, bins, starts, spare)
+        node *= n_bins
+        node += own
+        node[:] = child.take(node, mode="wrap")
+
+
+def _bin_of(
+    feature: np.ndarray, node: np.ndarray, bins: np.ndarray, starts: np.ndarray, spare: np.ndarray
+) -> np.ndarray:
+    """Each cell's bin of its node's feature. No index wraps; that mode is merely the fastest."""
+    feature.take(node, mode="wrap", out=spare)
+    spare += starts
+    return bins.take(spare, mode="wrap")
+
+
 def count_level(
-    blocks: Sequence[Block], tree: int, levels: Sequence[Level], recipe: Recipe
+    blocks: Sequence[Block],
+    tops: Sequence[np.ndarray],
+    tree: int,
+    levels: Sequence[Level],
+    recipe: Recipe,
 ) -> np.ndarray:
-    """A tree's drawn rows by candidate, open node below ``levels``, class and bin."""
+    """A tree's drawn rows by candidate, open node below ``levels``, class and bin.
+
+    ``tops`` holds the tree's :func:`top_nodes` for each block.
+    """
     candidates = np.pad(recipe.candidates(tree, levels), ((0, 0), (0, 1)))
-    routes, n_bins = [level.routes() for level in levels], recipe.n_bins
+    routes, n_bins = [level.routes() for level in levels[TOP_LEVELS:]], recipe.n_bins
     counts = np.zeros((*candidates.shape, recipe.n_classes, n_bins))
-    for block in blocks:
-        taken = np.flatnonzero(block.drawn[tree] > 0)
-        starts, node = taken * block.bins.shape[1], np.zeros(1, int)
-        for feature, child in routes:
-            node = child.take(node * n_bins + block.bins.take(starts + feature.take(node)))
-        first_bin = (node * recipe.n_classes + block.labels.take(taken)) * n_bins
-        weights = block.drawn[tree].take(taken).astype(float)
+    n_top = levels[:TOP_LEVELS][-1].is_open.sum() if levels else 1
+    # New arrays for every block would cost as much as the counting.
+    most = max(map(len, tops), default=0)
+    work, all_weights = np.empty((4, most), np.intp), np.empty(most)
+    work[0] = np.arange(most) * len(recipe.categories)
+    for block, top in zip(blocks, tops):
+        (starts, node, first_bin, spare), weights = work[:, : len(top)], all_weights[: len(top)]
+        node[:], weights[:] = np.minimum(top, np.full_like(top, n_top)), block.drawn[tree]
+        descend(block.bins, starts, node, routes, n_bins, spare)
+        np.multiply(node, recipe.n_classes, out=first_bin)
+        first_bin += block.labels
+        first_bin *= n_bins
         for total, feature in zip(counts.reshape(len(candidates), -1), candidates):
-            places = first_bin + block.bins.take(starts + feature.take(node))
+            places = np.add(first_bin, _bin_of(feature, node, block.bins, starts, spare), out=spare)
             total += np.bincount(places, weights, len(total))
     return counts[:, :-1].astype(np.min_scalar_type(int(counts[:, :-1].max())))
 

@@ -86,3 +86,22 @@ def test_the_bootstrap_draws_rows_and_not_whole_cells():
     [block] = tree_levels.draw_blocks(np.zeros((2, 2), np.uint8), np.array([1, 900]), 0, recipe)
     assert block.drawn.mean(axis=0) == pytest.approx([1, 900], rel=0.05)
     assert block.drawn.var(axis=0) == pytest.approx([1, 900], rel=0.1)
+
+
+def test_masks_lead_cells_where_single_steps_do():
+    chance = np.random.default_rng(6)
+    cells = chance.integers(0, [32, 32, 32, 2], (3000, 4)).astype(np.uint8)
+    cells[cells[:, 0] < 4, -1] = 0
+    recipe, levels = tree_levels.Recipe(1, 9, 32, 2, (0, 0, 0), bootstrap=False, seed=1), []
+    [block] = tree_levels.draw_blocks(cells, np.ones(3000, int), 0, recipe)
+    node, row = np.zeros(3000, int), np.arange(3000)
+    for _ in range(recipe.max_depth):
+        tops = tree_levels.top_nodes(block.bins, tree_levels.top_masks([levels], 3, 32))
+        counts = tree_levels.count_level([block], tops, 0, levels, recipe)
+        expected, live = np.zeros(counts.shape, int), row[node < counts.shape[1]]
+        for total, feature in zip(expected, recipe.candidates(0, levels)):
+            np.add.at(total, (node[live], cells[live, -1], cells[live, feature[node[live]]]), 1)
+        assert np.array_equal(counts, expected)
+        levels.append(tree_levels.split_level(counts, 0, levels, recipe))
+        feature, child = levels[-1].routes()
+        node = child[node * 32 + cells[row, feature[node]]].astype(int)
