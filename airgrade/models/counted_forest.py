@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.models import tree_levels
+from airgrade.models.batch_scoring import load_forest
 from airgrade.models.tree_levels import Block, Level, Recipe
 from airgrade.sources.store import small_table
 from airgrade.sources.workspace import Scratch, cached
@@ -169,7 +170,7 @@ def _as_model(spark: SparkSession, nodes: RDD, recipe: Recipe) -> RandomForestCl
         trees.write.parquet(f"{folder}/treesMetadata")
         table = spark.createDataFrame(nodes, _NODES_SCHEMA, verifySchema=False)
         table.write.parquet(f"{folder}/data")
-        return RandomForestClassificationModel.load(folder)
+        return load_forest(spark, folder)
 
 
 def fit_counted(

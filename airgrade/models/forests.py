@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
 from airgrade.layout import BANDS, FEATURES, SEED
+from airgrade.models.batch_scoring import batch_votes, scores_batches
 from airgrade.models.counted_forest import fit_counted
 from airgrade.models.features import assemble_features
 from airgrade.models.training_set import MAX_UNCOUNTED_ROWS, labels_in_use, training_set
@@ -136,6 +137,11 @@ def fit_forest(
     return forests[label]
 
 
+def leading_class(votes: Column) -> Column:
+    """The first of the classes with the most votes."""
+    return F.array_position(votes, F.array_max(votes)) - 1
+
+
 def predict(
     model: Model | None, rows: DataFrame, features: Sequence[str] = FEATURES, suffix: str = ""
 ) -> DataFrame:
@@ -146,6 +152,14 @@ def predict(
     if model is None:
         types = {"prediction": "int", "probability": "array<double>"}
         return rows.withColumns({n + suffix: F.lit(None).cast(kind) for n, kind in types.items()})
+    if scores_batches(model):
+        votes = F.col("rawPrediction")
+        by_class = [votes[number] for number in range(model.numClasses)]
+        return rows.withColumn("rawPrediction", batch_votes(model, features)).select(
+            *rows.columns,
+            leading_class(votes).cast("int").alias(f"prediction{suffix}"),
+            F.array(*[own / sum(by_class) for own in by_class]).alias(f"probability{suffix}"),
+        )
     return model.transform(assemble_features(rows, features)).select(
         *rows.columns,
         F.col("prediction").cast("int").alias(f"prediction{suffix}"),

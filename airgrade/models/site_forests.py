@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrade.concurrency import in_parallel
 from airgrade.layout import BAND_EDGES, FEATURES, SITES
+from airgrade.models.batch_scoring import scores_batches
 from airgrade.models.features import LABELS, observed_examples
 from airgrade.models.forests import SHALLOW, Forest, ForestSize, fit_per_target, predict
 from airgrade.operators.imputation import Means
@@ -52,8 +53,8 @@ class SiteForests:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``prediction_<site>`` and ``probability_<site>``. It also works on a stream."""
-        if not examples.isStreaming:
-            # Similar rows in a row take the same branches, which saves about a fifth of the time.
+        if not examples.isStreaming and not all(map(scores_batches, self.forests.values())):
+            # Similar rows in a row take the same branches, which saves MLlib a fifth of its time.
             examples = examples.sortWithinPartitions(*self.features)
         for site in SITES:
             examples = predict(self.forests.get(site), examples, self.features, suffix=f"_{site}")
