@@ -38,7 +38,7 @@ from airgrade.operators.sites import by_site
 from airgrade.operators.versions import HOUR_KEY, current_site_hours
 from airgrade.sources.store import new_version, publish, read_published, small_table
 from airgrade.sources.tables import read_table, use_all_cores
-from airgrade.sources.workspace import materialize, new_folder
+from airgrade.sources.workspace import materialize, new_folder, releasing_shuffles
 
 RECENT_LAGS = (1, 2, 3)
 TRAINING_SIZES_PCT = (5, 10, 20, 40, 80)
@@ -132,9 +132,10 @@ def forest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = series.lag_columns(RECENT_LAGS)
     hours = current_site_hours(archive, ["co", "co_8h"], shared)
     lagged = series.banded_hours(series.with_windows(hours, lags, back=max(RECENT_LAGS)))
-    examples = materialize(
-        date_parts(fill_constant(lagged)).select("row_id", "site", "band", *FEATURES, *lags)
-    )
+    with releasing_shuffles(spark):
+        examples = materialize(
+            date_parts(fill_constant(lagged)).select("row_id", "site", "band", *FEATURES, *lags)
+        )
     feature_sets = {"base": FEATURES, "history": (*FEATURES, *lags)}
     is_train = _train_draw() < TRAIN_RATE
 
