@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +52,9 @@ _NODES_SCHEMA = """
             featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>
 """
 
+# For each forest grown here, what builds the model of its trees down to a given depth.
+_builders: WeakKeyDictionary[Model, Callable] = WeakKeyDictionary()
+
 
 def _thresholds(seen: pa.Table, n_bins: int) -> list[float]:
     """Midpoints between values: all of them if they are few, else those that even out the bins."""
@@ -192,7 +197,22 @@ def fit_counted(
     with cached(_cells(rows, thresholds, code)) as cells:
         trees = _grow(_drawn_blocks(cells, code, recipe), recipe)
     tasks = min(len(trees), spark.sparkContext.defaultParallelism)
-    nodes = spark.sparkContext.parallelize(trees.items(), tasks).flatMapValues(
-        partial(tree_levels.node_rows, thresholds=thresholds, recipe=recipe)
-    )
-    return _as_model(spark, nodes, recipe)
+
+    def down_to(depth: int) -> RandomForestClassificationModel:
+        upper = [(tree, levels[:depth]) for tree, levels in trees.items()]
+        nodes = spark.sparkContext.parallelize(upper, tasks).flatMapValues(
+            partial(tree_levels.node_rows, thresholds=thresholds, recipe=recipe)
+        )
+        return _as_model(spark, nodes, recipe._replace(max_depth=depth))
+
+    forest = down_to(recipe.max_depth)
+    _builders[forest] = down_to
+    return forest
+
+
+def cut_back(forest: Model, depth: int) -> RandomForestClassificationModel:
+    """What :func:`fit_counted` would have given in place of ``forest`` for a smaller ``depth``.
+
+    No draw depends on the depth allowed, so a shallower tree is the top of a deeper one.
+    """
+    return _builders[forest](depth)

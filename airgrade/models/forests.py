@@ -77,6 +77,11 @@ def _categories(rows: DataFrame, features: Sequence[str]) -> tuple[int, ...]:
     return tuple(len(attribute.get("vals", ())) for attribute in attributes)
 
 
+def is_counted(n_rows: int) -> bool:
+    """Whether trees on so many rows are grown by :func:`fit_counted`."""
+    return n_rows > MAX_UNCOUNTED_ROWS
+
+
 def fit_model(
     estimator: Estimator, vectors: DataFrame, features: Sequence[str] = FEATURES
 ) -> Model:
@@ -88,7 +93,7 @@ def fit_model(
     is_forest = isinstance(estimator, RandomForestClassifier)
     has_trees = is_forest or isinstance(estimator, DecisionTreeClassifier)
     depth = estimator.getMaxDepth() if has_trees else 0
-    if not depth or (n_rows := vectors.count()) <= MAX_UNCOUNTED_ROWS:
+    if not depth or not is_counted(n_rows := vectors.count()):
         return estimator.fit(vectors)
     recipe = Recipe(
         num_trees=estimator.getNumTrees() if is_forest else 1,

@@ -2,11 +2,13 @@
 
 MLlib's ``CrossValidator`` grows every candidate from nothing, on its own copy of each fold, one
 fold after the other. Here all folds read one training set side by side, and since a forest's trees
-are independent, a candidate with more trees is the next smaller one plus the missing trees.
+are independent, a candidate with more trees is the next smaller one plus the missing trees. On a
+large table a shallower candidate is not grown either: it is the top of the deepest one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import pairwise, product
 from statistics import fmean
@@ -21,6 +23,8 @@ from airgrade.concurrency import in_parallel
 from airgrade.functions.draws import fold_number
 from airgrade.functions.numbers import SIGNIFICANT_DECIMALS
 from airgrade.layout import BAND_EDGES, BANDS, FEATURES, FOLDS, SEED, SITES
+from airgrade.models.batch_scoring import batch_votes, scores_batches
+from airgrade.models.counted_forest import cut_back
 from airgrade.models.features import LABELS
 from airgrade.models.forests import (
     SHALLOW,
@@ -28,7 +32,9 @@ from airgrade.models.forests import (
     ForestSize,
     fit_model,
     forest_estimator,
+    is_counted,
     labelled_vectors,
+    leading_class,
 )
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.training_set import labels_in_use, training_set
@@ -77,39 +83,58 @@ def with_folds(train: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     return train.withColumn("fold", fold_number(id_columns, FOLDS))
 
 
-def _add_votes(forest: Forest, scored: DataFrame, prediction: str) -> DataFrame:
-    """Add a forest's votes to ``votes`` and note the band that now leads as ``prediction``."""
-    votes = F.zip_with("votes", vector_to_array(F.col("rawPrediction")), lambda old, new: old + new)
-    voted = forest.transform(scored).withColumn("votes", votes).select(*scored.columns)
-    return voted.withColumn(prediction, F.array_position("votes", F.array_max("votes")) - 1)
+def _add_votes(forest: Forest, scored: DataFrame, votes: str, features: Sequence[str]) -> DataFrame:
+    """Add a forest's votes to those in the column ``votes``."""
+    if scores_batches(forest):
+        voted, own = scored, batch_votes(forest, features)
+    else:
+        voted, own = forest.transform(scored), vector_to_array(F.col("rawPrediction"))
+    total = F.zip_with(votes, own, lambda old, new: old + new)
+    return voted.withColumn(votes, total).select(*scored.columns)
 
 
 def _assess_fold(
     vectors: DataFrame,
     fold: int,
-    depth: int,
+    depths: Sequence[int],
     tree_counts: Sequence[int],
     features: Sequence[str],
     classes: int,
-) -> dict[int, Assessment]:
-    """Grow one forest without ``fold`` and assess it on that fold at each of ``tree_counts``."""
-    in_fold = F.col("fold") == fold
-    scored = vectors.where(in_fold).withColumn("votes", F.lit([0.0] * classes))
-    total_importances, importances = 0.0, {}
-    for grown, n_trees in pairwise([0, *sorted(tree_counts)]):
-        estimator = forest_estimator(ForestSize(n_trees - grown, depth), seed=SEED + grown)
-        addition = fit_model(estimator, vectors.where(~in_fold), features)
-        scored = _add_votes(addition, scored, prediction=str(n_trees))
-        total_importances += (n_trees - grown) * addition.featureImportances.toArray()
-        importances[n_trees] = total_importances / n_trees
+) -> dict[ForestSize, Assessment]:
+    """Grow one forest without ``fold`` and assess it on that fold at each count and depth."""
+    votes = {depth: f"votes_{depth}" for depth in depths}
+    in_fold, deepest = F.col("fold") == fold, max(depths)
+    no_votes = dict.fromkeys(votes.values(), F.lit([0.0] * classes))
+    scored = vectors.where(in_fold).withColumns(no_votes)
+    total_importances, importances, sizes = dict.fromkeys(depths, 0.0), {}, {}
+    for grown, n_trees in pairwise([0, *tree_counts]):
+        estimator = forest_estimator(ForestSize(n_trees - grown, deepest), seed=SEED + grown)
+        whole = fit_model(estimator, vectors.where(~in_fold), features)
+        for depth in depths:
+            addition = whole if depth == deepest else cut_back(whole, depth)
+            name = f"{n_trees}_{depth}"
+            scored = _add_votes(addition, scored, votes[depth], features)
+            scored = scored.withColumn(name, leading_class(F.col(votes[depth])))
+            total_importances[depth] += (n_trees - grown) * addition.featureImportances.toArray()
+            importances[name] = total_importances[depth] / n_trees
+            sizes[name] = ForestSize(n_trees, depth)
 
     counts = (
-        scored.unpivot("label", [*map(str, tree_counts)], "n_trees", "prediction")
-        .groupBy(F.col("n_trees").cast("int").alias("n_trees"), "label", "prediction")
+        scored.unpivot("label", list(sizes), "size", "prediction")
+        .groupBy("size", "label", "prediction")
         .agg(F.count("*").alias("n"))
     )
-    metrics = model_metrics(counts, ["n_trees"], range(classes)).collect()
-    return {row.n_trees: Assessment(row.f1, importances[row.n_trees]) for row in metrics}
+    metrics = model_metrics(counts, ["size"], range(classes)).collect()
+    return {sizes[row.size]: Assessment(row.f1, importances[row.size]) for row in metrics}
+
+
+def _growths(candidates: Sequence[ForestSize], counted: bool) -> list[tuple[tuple, tuple]]:
+    """The depths and tree counts that each come from growing one forest, the deepest first."""
+    groups = defaultdict(list)
+    for depth in sorted({size.max_depth for size in candidates}, reverse=True):
+        tree_counts = tuple(sorted(n for n, d in candidates if d == depth))
+        groups[tree_counts, None if counted and depth else depth].append(depth)
+    return [(tuple(depths), tree_counts) for (tree_counts, _), depths in groups.items()]
 
 
 def cross_validate(
@@ -121,19 +146,23 @@ def cross_validate(
 ) -> dict[ForestSize, Assessment]:
     """Assess each candidate on every fold of a training set after fitting it on the others."""
     vectors = labelled_vectors(train, label, features, classes)
-    if vectors.select("fold").distinct().count() < FOLDS:
+    fold_sizes = dict(vectors.groupBy("fold").count().collect())
+    if len(fold_sizes) < FOLDS:
         raise TooFewRows(f"There are too few training rows to fill {FOLDS} folds.")
 
-    def assess(trial: tuple[int, int]) -> dict[int, Assessment]:
-        depth, fold = trial
-        tree_counts = [n for n, d in candidates if d == depth]
-        return _assess_fold(vectors, fold, depth, tree_counts, features, classes)
+    def growths(fold: int) -> list[tuple]:
+        n_train = sum(n for other, n in fold_sizes.items() if other not in (fold, None))
+        return [(fold, *growth) for growth in _growths(candidates, is_counted(n_train))]
+
+    def assess(trial: tuple) -> dict[ForestSize, Assessment]:
+        return _assess_fold(vectors, *trial, features, classes)
 
-    deepest_first = sorted({size.max_depth for size in candidates}, reverse=True)
-    trials = in_parallel(train.sparkSession, assess, product(deepest_first, range(FOLDS)))
+    planned = [trial for fold in range(FOLDS) for trial in growths(fold)]
+    deepest_first = sorted(planned, key=lambda trial: -max(trial[1]))
+    trials = in_parallel(train.sparkSession, assess, deepest_first)
 
     def average(size: ForestSize) -> Assessment:
-        folds = [trials[size.max_depth, fold][size.num_trees] for fold in range(FOLDS)]
+        folds = [trials[trial][size] for trial in planned if size.max_depth in trial[1]]
         f1 = round(fmean(fold.f1 for fold in folds), SIGNIFICANT_DECIMALS)
         return Assessment(f1, np.mean([fold.importances for fold in folds], axis=0))
 
