@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrade.concurrency import in_parallel
 from airgrade.layout import BAND_EDGES, FEATURES, SITES
-from airgrade.models.batch_scoring import scores_batches
+from airgrade.models.batch_scoring import load_forest, scores_batches
 from airgrade.models.features import LABELS, observed_examples
 from airgrade.models.forests import SHALLOW, Forest, ForestSize, fit_per_target, predict
 from airgrade.operators.imputation import Means
@@ -78,6 +78,6 @@ class SiteForests:
         """The version that :meth:`save` stored last."""
         folder = latest_version(spark, path)
         inputs = spark.read.schema(_INPUTS_SCHEMA).parquet(f"{folder}/inputs").first()
-        forests = in_parallel(spark, lambda site: Forest.load(f"{folder}/{site}"), inputs.sites)
+        forests = in_parallel(spark, lambda s: load_forest(spark, f"{folder}/{s}"), inputs.sites)
         means = dict(zip(inputs.measures, inputs.means))
         return cls(forests, means, tuple(inputs.features), tuple(inputs.edges))

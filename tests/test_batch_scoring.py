@@ -49,3 +49,12 @@ def test_both_counted_forests_score_in_one_unsorted_pass(spark, monkeypatch):
     assert (plan.count("ArrowEvalPython"), plan.count("forest_votes(")) == (1, 2)
     assert "Sort" not in plan
     assert scored.where("label = prediction").count() == 400
+
+
+def test_stored_site_forests_score_batches(spark, rows, out_dir, monkeypatch):
+    forest = fit_forest(rows, "band", ForestSize(2, 2), ["co"])
+    fitted = SiteForests({"a": forest}, {"co_a": 0.5}, ("co",))
+    expected = sorted(fitted.predict(rows).collect())
+    fitted.save(spark, out_dir)
+    monkeypatch.setattr(Forest, "_transform", None)
+    assert sorted(SiteForests.load(spark, out_dir).predict(rows).collect()) == expected
