@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airgrade.functions.text import to_category
 from airgrade.layout import SITES
+from airgrade.operators.joins import broadcast_if_few
 
 
 def site_columns(names: Sequence[str]) -> list[str]:
@@ -28,5 +29,5 @@ def by_site(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataF
 def with_setting(site_rows: DataFrame, site_pairs: DataFrame) -> DataFrame:
     """Add each site's normalised ``setting``; ``unknown`` if none is listed."""
     settings = by_site(site_pairs, ["pair_id"], ["setting"])
-    joined = site_rows.join(settings, ["pair_id", "site"], "left")
+    joined = site_rows.join(broadcast_if_few(settings), ["pair_id", "site"], "left")
     return joined.withColumn("setting", to_category(F.col("setting")))

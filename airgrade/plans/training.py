@@ -13,7 +13,7 @@ from airgrade.functions.draws import split_name
 from airgrade.layout import FEATURES, READINGS
 from airgrade.models import features
 from airgrade.models.features import archive_examples
-from airgrade.models.forests import SHALLOW, feature_importances, fit_forest
+from airgrade.models.forests import SHALLOW, feature_importances, fit_forest, predict
 from airgrade.models.pair_forests import pair_statistics, score_each_pair
 from airgrade.models.site_forests import SiteForests
 from airgrade.models.tuning import tune_site_forests, with_folds
@@ -162,7 +162,8 @@ def pooled_site_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
         if model := _fit_pooled(examples.where(~is_held_out)):
             with new_version(spark, f"{out_dir}/model") as folder:
                 model.save(folder)
-            scored = model.transform(examples)
+            *encoders, _, forest = model.stages
+            scored = predict(forest, PipelineModel(encoders).transform(examples), POOLED_FEATURES)
         else:
             scored = examples.withColumn("prediction", F.lit(None))
         named = scored.withColumns(

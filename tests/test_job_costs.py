@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from airgrade.plans import experiments
+from airgrade.models import forests
+from airgrade.plans import experiments, training
 from airgrade.sources.workspace import SHUFFLE_CLEANUP_SETTING
 
 
@@ -15,3 +16,10 @@ def test_the_shuffles_behind_past_readings_are_freed_before_training(spark, odd_
     monkeypatch.setattr(experiments, "materialize", stop)
     with pytest.raises(InterruptedError, match="freed: true"):
         experiments.forest_with_history(spark, odd_dir)
+
+
+def test_a_large_pooled_forest_does_not_score_row_by_row(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_UNCOUNTED_ROWS", 0)
+    monkeypatch.setattr(forests.Forest, "_transform", None)
+    scored = training.pooled_site_forest(spark, odd_dir)
+    assert scored.where("prediction BETWEEN 0 AND 3").count() == scored.count() > 0
