@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from airgrade.models import forests
+from airgrade.models.batch_scoring import scores_batches
 from airgrade.plans import experiments, training
 from airgrade.sources.workspace import SHUFFLE_CLEANUP_SETTING
+from airgrade.streaming import averages, early_warnings
 
 
 def test_the_shuffles_behind_past_readings_are_freed_before_training(spark, odd_dir, monkeypatch):
@@ -23,3 +25,9 @@ def test_a_large_pooled_forest_does_not_score_row_by_row(spark, odd_dir, monkeyp
     monkeypatch.setattr(forests.Forest, "_transform", None)
     scored = training.pooled_site_forest(spark, odd_dir)
     assert scored.where("prediction BETWEEN 0 AND 3").count() == scored.count() > 0
+
+
+def test_live_warnings_are_scored_in_batches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(averages, "replay_feed", lambda *_: [])
+    monkeypatch.setattr(early_warnings, "current_warnings", lambda spark, forest, out_dir: forest)
+    assert scores_batches(early_warnings.stream_early_warnings(spark, odd_dir))
