@@ -7,6 +7,7 @@ import pytest
 from airgrade.models import forests
 from airgrade.models.batch_scoring import scores_batches
 from airgrade.plans import experiments, training
+from airgrade.sources.tables import stream_table
 from airgrade.sources.workspace import SHUFFLE_CLEANUP_SETTING
 from airgrade.streaming import averages, early_warnings
 
@@ -31,3 +32,9 @@ def test_live_warnings_are_scored_in_batches(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(averages, "replay_feed", lambda *_: [])
     monkeypatch.setattr(early_warnings, "current_warnings", lambda spark, forest, out_dir: forest)
     assert scores_batches(early_warnings.stream_early_warnings(spark, odd_dir))
+
+
+def test_neighbouring_hours_meet_before_they_are_copied_into_windows(spark, odd_dir):
+    hours = averages.closed_hours(stream_table(spark, odd_dir, "live_readings"))
+    before_copying = hours._jdf.queryExecution().analyzed().toString().partition("Expand")[2]
+    assert "RepartitionByExpression [pair_id" in before_copying
