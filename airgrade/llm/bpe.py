@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.llm.arrays import list_array, replace_rows
-from airgrade.llm.batches import map_partitions, map_texts, utf8
+from airgrade.llm.batches import map_partitions, map_texts, release_memory, utf8
 from airgrade.llm.corpus import commonest
 from airgrade.llm.transducer import Transducer
 from airgrade.llm.word_bpe import WordBpe
@@ -122,7 +122,10 @@ class Codec:
         vocabulary, lexicon_name = self.vocabulary, self.lexicon_name
 
         def both(rows: pa.RecordBatch, texts: list[bytes]) -> Sequence:
+            # Either step would otherwise add its working arrays to what the other has freed.
+            release_memory()
             ids = _encode(texts, vocabulary, lexicon_name)
+            release_memory()
             return [rows["doc_id"], ids, vocabulary.decode(ids)]
 
         schema = "doc_id long, ids array<int>, decoded string"
