@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from airgrade.operators.joins import BROADCAST_KEYS
 from airgrade.sources.filesystem import glob, touch
 from airgrade.sources.workspace import with_settings
 
@@ -180,14 +181,26 @@ class DailyTable:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         return publish(frame.hint("rebalance", "obs_date"), self.path, ["obs_date"])
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def upsert(
+        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()
+    ) -> DataFrame:
         """Merge ``changes`` into the days they touch and return those days as stored.
 
         ``merge`` receives stored and new rows together and reduces them to one row per key. If it
         ignores order and repeats, so does the table, and a failed upsert can simply be repeated.
+
+        ``by`` may name columns of that key. Stored rows that share their day and those columns with
+        no change are then copied past ``merge``, if the changed groups are few enough to broadcast.
         """
         stored = self.read_touched(changes, changes.schema)
-        return self.replace_days(merge(changes.unionByName(stored)))
+        # Nulls have a hash too, and a collision only sends more rows through the merge.
+        changed = changes.select(F.xxhash64("obs_date", *by).alias("changed_group")).distinct()
+        if not by or not self.exists() or changed.count() > BROADCAST_KEYS:
+            return self.replace_days(merge(changes.unionByName(stored)))
+        is_changed = F.xxhash64("obs_date", *by) == F.col("changed_group")
+        rivals = stored.join(F.broadcast(changed), is_changed, "left_semi")
+        others = stored.join(F.broadcast(changed), is_changed, "left_anti")
+        return self.replace_days(merge(changes.unionByName(rivals)).unionByName(others))
 
     def superseded_folders(self) -> list[str]:
         """The versions, and days within versions, that a retention job may clear.

@@ -152,10 +152,10 @@ class RetrainingScorer:
         """Merge new versions into ``hours``, fit on all of it, and count each site's labels."""
         table = DailyTable(versions.sparkSession, f"{self.out_dir}/hours")
         versions = versions.where(~is_validation_day()).drop(*NOTES)
-        table.upsert(versions, merge_versions)
+        table.upsert(versions, merge_versions, by=["pair_id"])
         hours = table.read(versions.schema)
         means = fit_means(hours, READINGS)
-        train = observed_examples(hours, means).where(has_features())
+        train = observed_examples(hours, means).where(has_features(READINGS))
         n_train = train.agg(*[F.count(f"band_{site}").alias(site) for site in SITES]).first()
         return SiteForests.fit(train, means, self.size), n_train
 
