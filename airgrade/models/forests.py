@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrade.concurrency import in_parallel
@@ -20,7 +20,7 @@ from airgrade.layout import BANDS, FEATURES, SEED
 from airgrade.models.batch_scoring import batch_votes, scores_batches
 from airgrade.models.counted_forest import fit_counted
 from airgrade.models.features import assemble_features
-from airgrade.models.training_set import MAX_UNCOUNTED_ROWS, labels_in_use, training_set
+from airgrade.models.training_set import MAX_UNCOUNTED_ROWS, training_set
 from airgrade.models.tree_levels import Recipe
 
 Forest = RandomForestClassificationModel
@@ -83,9 +83,12 @@ def is_counted(n_rows: int) -> bool:
 
 
 def fit_model(
-    estimator: Estimator, vectors: DataFrame, features: Sequence[str] = FEATURES
+    estimator: Estimator,
+    vectors: DataFrame,
+    features: Sequence[str] = FEATURES,
+    n_rows: int | None = None,
 ) -> Model:
-    """Fit an estimator on all rows of :func:`labelled_vectors`.
+    """Fit an estimator on all rows of :func:`labelled_vectors`; ``n_rows`` saves counting them.
 
     On a large table a Gini forest or tree is grown by :func:`fit_counted`, with the estimator's
     size, bins and seed. The method is the same, the random draws are others.
@@ -93,7 +96,7 @@ def fit_model(
     is_forest = isinstance(estimator, RandomForestClassifier)
     has_trees = is_forest or isinstance(estimator, DecisionTreeClassifier)
     depth = estimator.getMaxDepth() if has_trees else 0
-    if not depth or not is_counted(n_rows := vectors.count()):
+    if not depth or not is_counted(n_rows := n_rows or vectors.count()):
         return estimator.fit(vectors)
     recipe = Recipe(
         num_trees=estimator.getNumTrees() if is_forest else 1,
@@ -119,13 +122,15 @@ def fit_per_target(
     A column without any label gets no forest. Every category of an indexed feature keeps a bin.
     """
     bins = max(BINS, *_categories(rows, features))
-    with training_set(rows, labels, features) as train:
+    n_rows, *counts = rows.agg(F.count("*"), *map(F.count, labels)).first()
+    labelled = {label: count for label, count in zip(labels, counts) if count}
+    with training_set(rows, labels, features, n_rows) as train:
 
         def fit(label: str) -> Forest:
             vectors = labelled_vectors(train, label, features, classes)
-            return fit_model(forest_estimator(size, bins=bins), vectors, features)
+            return fit_model(forest_estimator(size, bins=bins), vectors, features, labelled[label])
 
-        return in_parallel(rows.sparkSession, fit, labels_in_use(train, labels))
+        return in_parallel(rows.sparkSession, fit, labelled)
 
 
 def fit_forest(

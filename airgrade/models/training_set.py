@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +26,28 @@ def _task_count(spark: SparkSession, n_rows: int) -> int:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES
+    rows: DataFrame,
+    keep: Sequence[str],
+    features: Sequence[str] = FEATURES,
+    n_rows: int | None = None,
 ) -> Iterator[DataFrame]:
     """Cache ``features`` and ``keep`` of all rows, unchanged, evenly spread and in a fixed order.
 
     A partition rebuilt after an executor's loss then draws the same bootstrap sample as before.
     Rows are spread by all their columns, ids included, so that equal readings do not pile up in one
     task. Ordering by the features sends neighbouring rows down the same branches, which is faster.
-    More than ``MAX_UNCOUNTED_ROWS`` are cached where they lie: their counts are laid out instead.
+    More than ``MAX_UNCOUNTED_ROWS`` are left where they lie: a fit reads them only twice, which
+    costs less than caching them. ``n_rows`` is their number, if the caller knows it.
     """
     columns = [*features, *keep]
-    with ExitStack() as caches:
-        placed = rows.select(*columns, F.xxhash64(*rows.columns).alias("place"))
-        read_once = caches.enter_context(cached(placed))
-        n_rows = read_once.count()
-        if n_rows > MAX_UNCOUNTED_ROWS:
-            yield read_once.drop("place")
-            return
-        spread = read_once.repartition(_task_count(rows.sparkSession, n_rows), "place")
-        laid_out = caches.enter_context(cached(spread.drop("place").sortWithinPartitions(columns)))
+    n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows > MAX_UNCOUNTED_ROWS:
+        yield rows.select(*columns)
+        return
+    placed = rows.select(*columns, F.xxhash64(*rows.columns).alias("place"))
+    spread = placed.repartition(_task_count(rows.sparkSession, n_rows), "place")
+    with cached(spread.drop("place").sortWithinPartitions(columns)) as laid_out:
         laid_out.count()
-        read_once.unpersist()
         yield laid_out
 
 
