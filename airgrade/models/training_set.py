@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrade.layout import FEATURES
-from airgrade.sources.workspace import cached
+from airgrade.sources.workspace import Scratch, cached
 
 # Each task ships a histogram per open tree node, so a task needs enough rows to be worth that.
 MIN_ROWS_PER_TASK = 10_000
@@ -51,6 +51,20 @@ def training_set(
         yield laid_out
 
 
+@contextmanager
+def shared_training_set(
+    rows: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES
+) -> Iterator[DataFrame]:
+    """A :func:`training_set` for many fits. A large one is stored, so it is derived only once."""
+    n_rows = rows.count()
+    with training_set(rows, keep, features, n_rows) as train:
+        if n_rows <= MAX_UNCOUNTED_ROWS:
+            yield train
+            return
+        with Scratch(rows.sparkSession, "training-set") as scratch:
+            yield scratch.keep(train)
+
+
 def labels_in_use(train: DataFrame, labels: Sequence[str]) -> list[str]:
     """Those of the label columns that have a value in some row."""
     counts = train.agg(*map(F.count, labels)).first()
