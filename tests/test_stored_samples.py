@@ -10,6 +10,7 @@ from tests.test_uncached_training import first_large_fit
 JOBS = [
     (classification.exports_to_metrics, "/training-set-"),
     (classification.exports_to_confusion_grids, "/training-set-"),
+    (training.tune_and_save_forests, "/training-set-"),
 ]
 
 
