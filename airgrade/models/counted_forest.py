@@ -2,7 +2,8 @@
 
 MLlib keeps several hundred bytes of objects per row while it grows a forest, so a large table is
 written to disk and read back for every level. But a tree sees a row only through its bins. Here
-Spark groups the rows into *cells* of equal bins and label, and a cell takes about a byte per tree.
+tasks count their rows into *cells* of equal bins and label, Spark shuffles those by their hash, and
+a cell takes about a byte per tree.
 Each level is one job: tasks count their cells, and the counts are shuffled by tree and added up.
 
 The method is MLlib's: quantile bins, a Poisson bootstrap of the single rows, Gini impurity and the
@@ -14,8 +15,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import batched
+from functools import partial
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -24,24 +24,26 @@ import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrade.models import tree_levels
+from airgrade.models import cell_counts, tree_levels
 from airgrade.models.batch_scoring import load_forest
+from airgrade.models.cell_counts import Binning
 from airgrade.models.tree_levels import Block, Level, Recipe
 from airgrade.sources.store import small_table
-from airgrade.sources.workspace import Scratch, cached
+from airgrade.sources.workspace import Scratch
 
 # Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(cell_counts)
 cloudpickle.register_pickle_by_value(tree_levels)
 
 # The edges of the bins come from a sample of about this size; MLlib's has 10,000 rows.
 EDGE_SAMPLE_ROWS = 100_000
 # Each task ships a histogram per open tree node, so a task needs enough cells to be worth that.
 MIN_CELLS_PER_TASK = 150_000
-MAX_CELLS_PER_TASK = 1_000_000
+# Tasks are planned from the number of rows, so one has this many cells only if no rows are alike.
+MAX_ROWS_PER_TASK = 2_000_000
 
 _MODEL_CLASS = "org.apache.spark.ml.classification.{}ClassificationModel"
 _NODES_SCHEMA = """
@@ -70,42 +72,21 @@ def _thresholds(seen: pa.Table, n_bins: int) -> list[float]:
     return sorted(set(chosen))
 
 
-def _cells(rows: DataFrame, thresholds: Sequence[list[float]], code: np.dtype) -> DataFrame:
-    """The number of rows ``n`` per combination of bins and label, packed into 64-bit words."""
-    codes = []
-    for name, edges in zip(rows.columns, thresholds):
-        if edges:
-            # A bucket excludes its upper bound, while a threshold belongs to the left.
-            splits = [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
-            rows = Bucketizer(splits=splits, inputCol=name, outputCol=f"bin_{name}").transform(rows)
-        codes.append(F.col(f"bin_{name}") if edges else F.lit(0))
-    words = []
-    for group in batched([*codes, F.col("label")], 8 // code.itemsize):
-        shifted = [F.shiftleft(c.cast("long"), 8 * code.itemsize * k) for k, c in enumerate(group)]
-        words.append(reduce(Column.bitwiseOR, shifted).alias(f"word_{len(words)}"))
-    return rows.groupBy(*words).agg(F.count("*").alias("n"))
-
-
-def _drawn_blocks(cells: DataFrame, code: np.dtype, recipe: Recipe) -> RDD[Block]:
+def _drawn_blocks(rows: DataFrame, n_rows: int, binning: Binning, recipe: Recipe) -> RDD[Block]:
     """The cells with their bootstrap, in a fixed order so that a rebuilt task draws the same."""
-    n_cells, words = cells.count(), cells.columns[:-1]
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_cells / MAX_CELLS_PER_TASK / cores)
-    tasks = min(math.ceil(n_cells / MIN_CELLS_PER_TASK), waves * cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / MAX_ROWS_PER_TASK / cores)
+    tasks = min(math.ceil(n_rows / MIN_CELLS_PER_TASK), waves * cores)
 
-    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = np.column_stack([column.to_numpy() for column in batch.columns])
-            yield pa.record_batch({"cells": [table.astype("<i8").tobytes()]})
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return binning.tally(batches, tasks)
 
-    def draw(part: int, pieces: Iterable[tuple[bytes]]) -> Iterator[Block]:
-        numbers = np.frombuffer(b"".join(piece for (piece,) in pieces), "<i8")
-        table = numbers.reshape(-1, len(words) + 1)
-        codes = table.view(code)[:, : len(recipe.categories) + 1]
-        return tree_levels.draw_blocks(codes, table[:, -1], part, recipe)
+    def draw(part: int, pieces: Iterable[tuple[int, bytes]]) -> Iterator[Block]:
+        codes, sizes = binning.combine(cells for _, cells in pieces)
+        return tree_levels.draw_blocks(codes, sizes, part, recipe)
 
-    laid_out = cells.repartition(tasks, *words).sortWithinPartitions(words)
-    return laid_out.mapInArrow(as_bytes, "cells binary").rdd.mapPartitionsWithIndex(draw)
+    pieces = rows.mapInArrow(tally, "part int, cells binary")
+    return pieces.repartitionById(tasks, "part").rdd.mapPartitionsWithIndex(draw)
 
 
 def _next_levels(
@@ -193,9 +174,8 @@ def fit_counted(
         or _thresholds(seen.filter(pc.field("feature") == feature), recipe.n_bins)
         for feature, n_categories in enumerate(recipe.categories)
     ]
-    code = np.min_scalar_type(max(recipe.n_bins, recipe.n_classes)).newbyteorder("<")
-    with cached(_cells(rows, thresholds, code)) as cells:
-        trees = _grow(_drawn_blocks(cells, code, recipe), recipe)
+    binning = Binning(thresholds, bits=(max(recipe.n_bins, recipe.n_classes) - 1).bit_length())
+    trees = _grow(_drawn_blocks(rows, n_rows, binning, recipe), recipe)
     tasks = min(len(trees), spark.sparkContext.defaultParallelism)
 
     def down_to(depth: int) -> RandomForestClassificationModel:

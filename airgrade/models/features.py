@@ -45,7 +45,8 @@ def archive_examples(archive: DataFrame, means: Means | None = None) -> tuple[Da
     means = means or fit_means(archive)
     labelled = fill_and_label(archive.where(has_hour()), means)
     examples = labelled.select("row_id", "obs_date", *FEATURES, *LABELS, "stratum")
-    return examples.where(has_features([*FEATURES, *LABELS])), means
+    # No other feature can be null here, and testing the calendar parts would work them out twice.
+    return examples.where(has_features([*READINGS, *LABELS])), means
 
 
 def observed_examples(
