@@ -15,6 +15,10 @@ BLOCK_CELLS = 32_768
 _MASKS_AT_ONCE = 16_384
 # So many levels lead to at most 64 nodes, one for each bit of a word.
 TOP_LEVELS = 6
+# The draws of cells with up to so many rows are looked up among equally likely slots.
+_TABLED_ROWS = 100
+_SLOTS = 4096
+_UNDECIDED = 255
 
 
 class Recipe(NamedTuple):
@@ -66,16 +70,44 @@ class Level(NamedTuple):
         return np.append(self.feature, 0).astype(np.intp), child
 
 
+def _poisson_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Each mean plus its cumulative chances, and the draw that each of its slots stands for."""
+    means = np.arange(_TABLED_ROWS + 1)[:, None]
+    chances = np.hstack([np.exp(-means), means / np.arange(1, _UNDECIDED)]).cumprod(axis=1)
+    bounds = (means + chances.cumsum(axis=1).clip(max=1)).ravel()
+    below = bounds.searchsorted(np.arange(len(means) * _SLOTS + 1) / _SLOTS, "right")
+    by_slot = np.where(np.diff(below), _UNDECIDED, below[:-1] % _UNDECIDED)
+    return bounds, by_slot.astype(np.uint8)
+
+
+def _poisson(
+    random: np.random.Generator, means: np.ndarray, n_trees: int, tables: tuple
+) -> np.ndarray:
+    """By tree, a draw for each whole mean. In a slot that spans two draws, a finer one decides."""
+    (bounds, by_slot), is_large = tables, means > _TABLED_ROWS
+    large = random.poisson(means[is_large], (n_trees, is_large.sum()))
+    drawn = np.empty((n_trees, len(means)), np.min_scalar_type(large.max(initial=0)))
+    first_slot = np.where(is_large, 0, means) * _SLOTS
+    for own in drawn:
+        slots = first_slot + random.integers(_SLOTS, size=len(means), dtype=np.uint16)
+        own[:] = by_slot.take(slots)
+        undecided = np.flatnonzero(own == _UNDECIDED)
+        finer = (slots[undecided] + random.random(len(undecided))) / _SLOTS
+        own[undecided] = bounds.searchsorted(finer, "right") % _UNDECIDED
+    drawn[:, is_large] = large
+    return drawn
+
+
 def draw_blocks(cells: np.ndarray, sizes: np.ndarray, part: int, recipe: Recipe) -> Iterator[Block]:
     """Bootstrap ``cells``, given as bins and label, that stand for ``sizes`` rows each.
 
     A tree takes each row a Poisson(1) number of times, so it takes Poisson(n) of a cell's n rows.
     """
-    random = np.random.default_rng([recipe.seed, 1, part])
+    random, tables = np.random.default_rng([recipe.seed, 1, part]), _poisson_tables()
     for start in range(0, len(cells), BLOCK_CELLS):
         block, n = cells[start : start + BLOCK_CELLS], sizes[start : start + BLOCK_CELLS]
         expected = np.broadcast_to(n, (recipe.num_trees, len(n)))
-        drawn = random.poisson(expected) if recipe.bootstrap else expected
+        drawn = _poisson(random, n, recipe.num_trees, tables) if recipe.bootstrap else expected
         compact = drawn.astype(np.min_scalar_type(drawn.max()), order="C")
         yield Block(block[:, :-1].copy(), block[:, -1].copy(), compact)
 
