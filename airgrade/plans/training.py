@@ -82,7 +82,9 @@ def score_with_saved_forests(
     examples, means = archive_examples(archive, forests and forests.means)
     sampled = stratified_sample(examples, fit_fractions(examples), ["row_id"])
     if forests is None:
-        SiteForests.fit(sampled.where("is_train"), means).save(spark, f"{out_dir}/models")
+        with Scratch(spark, "sample") as scratch:
+            train = scratch.keep(sampled.where("is_train"))
+            SiteForests.fit(train, means).save(spark, f"{out_dir}/models")
         forests = SiteForests.load(spark, f"{out_dir}/models")
 
     scored = forests.score(use_all_cores(sampled), ["row_id", "is_train"], "probability").select(

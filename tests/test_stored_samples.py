@@ -11,6 +11,7 @@ JOBS = [
     (classification.exports_to_metrics, "/training-set-"),
     (classification.exports_to_confusion_grids, "/training-set-"),
     (training.tune_and_save_forests, "/training-set-"),
+    (training.score_with_saved_forests, "/sample-"),
 ]
 
 
