@@ -14,6 +14,7 @@ from airgrade.operators.drift import compare_distributions
 from airgrade.operators.screening import VALID, screen_readings
 from airgrade.operators.versions import SITE_KEY, current_site_hours
 from airgrade.sources.landing import export_lines
+from airgrade.sources.lines import even_tasks
 from airgrade.sources.store import publish
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import Scratch, new_folder
@@ -26,11 +27,12 @@ def audit_export_range(spark: SparkSession, data_dir: str, out_dir: str | None =
     The report is stored as ``range_audit``.
     """
     out_dir = out_dir or new_folder(spark, "range-audit")
-    checked = check_whole_exports(export_lines(spark, data_dir, out_dir))
+    exported = export_lines(spark, data_dir, out_dir)
+    checked = check_whole_exports(exported)
     hour = F.when(F.isnull("reason"), hour_index("obs_date", F.col("obs_time"))).alias("hour")
     before, after = F.col("line_no") < FIRST_DATA_LINE, F.col("line_no") > LAST_DATA_LINE
     cut_hour = F.when(before | after, F.col("hour"))
-    with Scratch(spark, "range-audit") as scratch:
+    with Scratch(spark, "range-audit") as scratch, even_tasks(exported):
         lines = scratch.keep(checked.select("file_id", "line_no", "pair_id", hour, "outcome"))
         counts = lines.groupBy("file_id").agg(
             F.count_if(before).alias("n_before"),

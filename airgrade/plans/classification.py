@@ -22,6 +22,7 @@ from airgrade.operators.sampling import fit_fractions, holdout_except, stratifie
 from airgrade.operators.sites import by_site, site_columns
 from airgrade.plans.exports import store_checked_lines, store_labelled_table
 from airgrade.sources.landing import export_lines, read_export_lines
+from airgrade.sources.lines import even_tasks
 from airgrade.sources.store import publish, read_published
 from airgrade.sources.workspace import Scratch, new_folder
 
@@ -106,7 +107,7 @@ def _grids(holdout_counts: DataFrame, band_counts: DataFrame, bands: Sequence[in
 
 
 def _confusion_counts(scored: DataFrame, settings: Settings) -> DataFrame:
-    is_train, values = F.col("split") == "train", [*_ROW_VALUES, *_PREDICTIONS]
+    is_train, values = F.col("split") == "train", ["pair_id", *FIELDS, *LABELS, *_PREDICTIONS]
     if settings.distinct_holdout:
         holdout = holdout_except(scored, is_train, values).withColumn("split", F.lit("holdout"))
         scored = scored.where(is_train).select(*values, "split").unionByName(holdout)
@@ -131,12 +132,7 @@ def _quality_tables(
     }
 
 
-def classify_lines(lines: DataFrame, out_dir: str, settings: Settings = Settings()) -> Report:
-    """Clean and label the lines of exports, tune a forest per site letter and report on it.
-
-    Both sites learn from one stratified sample. Besides the report, ``out_dir`` receives ``lines``
-    (with the quarantine and what lay outside the range), ``labelled``, ``models`` and ``scored``.
-    """
+def _classify(lines: DataFrame, out_dir: str, settings: Settings) -> Report:
     spark = lines.sparkSession
     checked = store_checked_lines(lines, out_dir, settings)
     labelled, means = store_labelled_table(checked, out_dir, settings.edges, settings.features)
@@ -163,6 +159,16 @@ def classify_lines(lines: DataFrame, out_dir: str, settings: Settings = Settings
     return Report(band_counts=band_counts, **stored)
 
 
+def classify_lines(lines: DataFrame, out_dir: str, settings: Settings = Settings()) -> Report:
+    """Clean and label the lines of exports, tune a forest per site letter and report on it.
+
+    Both sites learn from one stratified sample. Besides the report, ``out_dir`` receives ``lines``
+    (with the quarantine and what lay outside the range), ``labelled``, ``models`` and ``scored``.
+    """
+    with even_tasks(lines):
+        return _classify(lines, out_dir, settings)
+
+
 def classify_exports(
     spark: SparkSession, landing_dir: str, out_dir: str, settings: Settings = Settings()
 ) -> Report:

@@ -26,7 +26,7 @@ from airgrade.operators.labelling import band_counts, fill_and_label
 from airgrade.operators.parsing import export_fields
 from airgrade.operators.profiling import infer_types
 from airgrade.sources.landing import export_lines
-from airgrade.sources.lines import explode_lines
+from airgrade.sources.lines import even_tasks, explode_lines
 from airgrade.sources.store import publish
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import new_folder
@@ -36,7 +36,8 @@ def store_checked_lines(
     lines: DataFrame, out_dir: str, layout: ExportLayout = ExportLayout()
 ) -> DataFrame:
     """Parse exports once into ``lines``: accepted, quarantined or outside the range of data."""
-    return publish(check_whole_exports(lines, layout), f"{out_dir}/lines", BY_OUTCOME)
+    with even_tasks(lines):
+        return publish(check_whole_exports(lines, layout), f"{out_dir}/lines", BY_OUTCOME)
 
 
 def store_labelled_table(
@@ -103,7 +104,8 @@ def quarantine_export_lines(
     lines = export_lines(spark, data_dir, out_dir, landing_dir)
     unusable = quarantined(check_export_lines(lines))
     report = unusable.select("file_id", "line_no", "reason", F.col("raw").alias("line"))
-    return publish(report, f"{out_dir}/quarantine")
+    with even_tasks(lines):
+        return publish(report, f"{out_dir}/quarantine")
 
 
 def exports_to_band_counts(
@@ -114,7 +116,8 @@ def exports_to_band_counts(
     lines = export_lines(spark, data_dir, out_dir, landing_dir)
     counts = band_counts(accepted(check_export_lines(lines)))
     named = counts.select("site", "band", band_name(F.col("band")).alias("band_name"), "n")
-    return publish(named, f"{out_dir}/band_counts")
+    with even_tasks(lines):
+        return publish(named, f"{out_dir}/band_counts")
 
 
 def exports_to_labelled_table(

@@ -24,6 +24,7 @@ from airgrade.operators.cleaning import (
 from airgrade.operators.sites import by_site, site_columns
 from airgrade.operators.versions import SITE_KEY
 from airgrade.sources.landing import export_lines
+from airgrade.sources.lines import even_tasks
 from airgrade.sources.store import publish
 from airgrade.sources.tables import read_table, use_all_cores
 from airgrade.sources.workspace import Scratch, new_folder
@@ -47,7 +48,9 @@ def _checked_sources(
         read_table(spark, data_dir, name)
         for name in ("export_files", "hourly_readings", "staged_rows", "live_readings")
     )
-    lines = scratch.keep(check_export_lines(export_lines(spark, data_dir, out_dir)))
+    exported = export_lines(spark, data_dir, out_dir)
+    with even_tasks(exported):
+        lines = scratch.keep(check_export_lines(exported))
     obs_time = F.col("obs_time")
     archive = archive.withColumn("obs_time", F.when(is_clock_hour(obs_time), obs_time))
     as_fields = {

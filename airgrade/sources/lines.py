@@ -23,6 +23,11 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 FILES_PER_LISTING = 100_000
 # Scans deal out small files by their number, which would make tasks and output files tiny.
 BYTES_PER_TASK = 32 * 1024 * 1024
+# Lines that Spark estimates at no more than this are soon done, however their files are dealt out.
+SMALL_SCAN_BYTES = 64 * 1024 * 1024
+
+# Stored readings take few bytes each, so even this split holds several hundred thousand of them.
+_BY_SIZE = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "4k"}
 
 # The endings by which Hadoop recognises compressed text.
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
@@ -47,7 +52,8 @@ def _read_in_groups(
         return lines
     folder = new_folder(spark, "lines")
     for part in chain([lines], map(read, chain([second], groups))):
-        part.write.mode("append").parquet(folder)
+        with even_tasks(part):
+            part.write.mode("append").parquet(folder)
     return spark.read.schema(lines.schema).parquet(folder)
 
 
@@ -131,6 +137,16 @@ def number_lines(
     return _read_in_groups(spark, path, read, files_per_listing)
 
 
+def even_tasks(lines: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which to work through many ``lines``, and the tables made from them.
+
+    By default Spark sorts small files by size and deals them out by number, so the first task gets
+    all the longest ones, and every later step inherits its oversized output file.
+    """
+    estimate = lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return with_settings(lines.sparkSession, _BY_SIZE if estimate > SMALL_SCAN_BYTES else {})
+
+
 def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which to run a stream of many small files.
 
