@@ -175,7 +175,8 @@ def count_level(
 ) -> np.ndarray:
     """A tree's drawn rows by candidate, open node below ``levels``, class and bin.
 
-    ``tops`` holds the tree's :func:`top_nodes` for each block.
+    ``tops`` holds the tree's :func:`top_nodes` for each block. Cells that the bootstrap left out,
+    over a third where rows are unlike, add nothing and are not followed.
     """
     candidates = np.pad(recipe.candidates(tree, levels), ((0, 0), (0, 1)))
     routes, n_bins = [level.routes() for level in levels[TOP_LEVELS:]], recipe.n_bins
@@ -184,13 +185,15 @@ def count_level(
     # New arrays for every block would cost as much as the counting.
     most = max(map(len, tops), default=0)
     work, all_weights = np.empty((4, most), np.intp), np.empty(most)
-    work[0] = np.arange(most) * len(recipe.categories)
     for block, top in zip(blocks, tops):
-        (starts, node, first_bin, spare), weights = work[:, : len(top)], all_weights[: len(top)]
-        node[:], weights[:] = np.minimum(top, np.full_like(top, n_top)), block.drawn[tree]
+        cells = np.flatnonzero(block.drawn[tree] > 0)
+        (starts, node, first_bin, spare), weights = work[:, : len(cells)], all_weights[: len(cells)]
+        np.multiply(cells, len(recipe.categories), out=starts)
+        node[:] = np.minimum(top, np.full_like(top, n_top)).take(cells, mode="wrap")
+        weights[:] = block.drawn[tree].take(cells, mode="wrap")
         descend(block.bins, starts, node, routes, n_bins, spare)
         np.multiply(node, recipe.n_classes, out=first_bin)
-        first_bin += block.labels
+        first_bin += block.labels.take(cells, mode="wrap")
         first_bin *= n_bins
         for total, feature in zip(counts.reshape(len(candidates), -1), candidates):
             places = np.add(first_bin, _bin_of(feature, node, block.bins, starts, spare), out=spare)
